@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -38,6 +39,25 @@ def union_labelled(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     return union_all(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for several actions. Its lineage stays, so lost blocks are computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, such as a parsed line, that is computed once per row.
+
+    Spark copies an ordinary column's expression into each later filter that mentions it. It never
+    does so with the output of a generator.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
 def as_nullable(frame: DataFrame) -> DataFrame:
     """Declare every column nullable, to pass the strict check against a nullable table."""
     strict = [field.name for field in frame.schema if not field.nullable]

@@ -7,15 +7,14 @@ inside and no other escapes.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import backticked
 
-_LITERAL = r"'(?:[^']|'')*+'"
-_QUOTED_NAME = r'"(?:[^"]|"")*+"'
+LITERAL_PATTERN = r"'(?:[^']|'')*+'"
+_QUOTED_NAME_PATTERN = r'"(?:[^"]|"")*+"'
 
 
 def quoted(name: str) -> str:
@@ -26,23 +25,17 @@ def literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-def substitute(text: str, pattern: str, replacement: Callable[[str], str]) -> str:
-    """Replace the matches of `pattern` that lie outside literals and quoted names."""
-    either = f"(?P<wanted>{pattern})|{_LITERAL}|{_QUOTED_NAME}"
-    return re.sub(either, lambda match: replacement(match[0]) if match["wanted"] else match[0], text)
-
-
 def for_spark(text: str) -> str:
-    """Spark quotes names with backticks, and treats a backslash in a literal as an escape."""
+    """Spark quotes names with backticks, and gives a meaning to `\\` and `${` in a literal."""
 
-    def respell(token: str) -> str:
-        quote, inside = token[0], token[1:-1]
-        inside = inside.replace(quote * 2, quote)
+    def respell(match: re.Match) -> str:
+        quote = match[0][0]
+        inside = match[0][1:-1].replace(quote * 2, quote)
         if quote == '"':
             return backticked(inside)
         return "'" + inside.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
-    return substitute(text, f"{_LITERAL}|{_QUOTED_NAME}", respell)
+    return re.sub(f"{LITERAL_PATTERN}|{_QUOTED_NAME_PATTERN}", respell, text)
 
 
 def expression(text: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField
 
 from loadbay.functions.frames import named
 from loadbay.plans.definition import ColumnDefinition
@@ -21,8 +21,7 @@ JSON_TIME_FORMATS = {
 def stored_value(field: StructField, column: ColumnDefinition, options: LoadOptions) -> Column:
     """The frame column `field` in the type of the table column that it feeds.
 
-    A value that does not convert, or text that is too long, fails the load whatever the
-    session's ANSI setting is.
+    A value that does not convert, or text that is too long, fails the load.
     """
     value = named(field.name)
     if options.non_finite_as_null and isinstance(field.dataType, (FloatType, DoubleType)):
@@ -30,18 +29,24 @@ def stored_value(field: StructField, column: ColumnDefinition, options: LoadOpti
     if is_nested(field.dataType) and column.stored_type == StringType():
         value = F.to_json(value, JSON_TIME_FORMATS)
     elif field.dataType != column.stored_type:
-        converted = value.try_cast(column.stored_type)
-        problem = f"a value of column {column.name} is no {column.stored_type.simpleString()}"
-        value = failing_if(value.isNotNull() & converted.isNull(), problem, converted)
+        value = converted(value, column.stored_type, column.name)
     if column.max_length is not None:
         problem = f"a value of column {column.name} is longer than {column.max_length} characters"
-        value = failing_if(F.length(value) > column.max_length, problem, value)
+        fitted = F.rpad(value, column.max_length, " ") if column.padded else value
+        value = failing_if(F.length(value) > column.max_length, problem, fitted)
     return value.alias(column.name)
 
 
 def restored_value(column: ColumnDefinition) -> Column:
     """A nested column in its own type, from the JSON text that the table stores."""
-    return F.from_json(named(column.name), column.data_type, JSON_TIME_FORMATS)
+    return F.from_json(named(column.name), column.data_type, {**JSON_TIME_FORMATS, "mode": "FAILFAST"})
+
+
+def converted(value: Column, data_type: DataType, name: str) -> Column:
+    """A cast that fails on a value that does not convert, whatever the session's ANSI setting is."""
+    result = value.try_cast(data_type)
+    problem = f"a value of column {name} is no {data_type.simpleString()}"
+    return failing_if(value.isNotNull() & result.isNull(), problem, result)
 
 
 def failing_if(condition: Column, problem: str, value: Column) -> Column:

@@ -1,9 +1,13 @@
-"""Running several Spark actions side by side, and setting how many tasks a write has."""
+"""Running several Spark actions side by side, and keeping watch over the jobs that they start."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+import time
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_THREADS = 32
+SECONDS_TO_WIND_DOWN = 30
 
 
 def side_by_side(
@@ -33,6 +38,47 @@ def side_by_side(
     return [future.result() for future in futures]
 
 
-def at_least(frame: DataFrame, partitions: int) -> DataFrame:
-    """Spread a frame that has too few partitions. A large frame is left without a shuffle."""
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like `side_by_side`, for actions that differ from each other."""
+    return side_by_side(spark, lambda action: action(), actions)
+
+
+def at_least(frame: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a scan that has too few partitions, by default fewer than the cluster has cores.
+
+    A large input is left as it is, without a shuffle.
+    """
+    partitions = partitions or frame.sparkSession.sparkContext.defaultParallelism
     return frame if frame.rdd.getNumPartitions() >= partitions else frame.repartition(partitions)
+
+
+@contextmanager
+def supervised(spark: SparkSession, timeout_seconds: int = 0) -> Iterator[None]:
+    """Cancel the block's jobs after the timeout, if any, and let none of their tasks outlive it.
+
+    Spark reports a failed job at once, while its other tasks may still be writing. Cleaning up
+    before they have stopped would leave their output behind.
+    """
+    context, tag = spark.sparkContext, f"loadbay-{uuid.uuid4().hex}"
+    alarm = threading.Timer(timeout_seconds, context.cancelJobsWithTag, [tag])
+    context.addJobTag(tag)
+    try:
+        if timeout_seconds:
+            alarm.start()
+        yield
+    except Exception:
+        deadline = time.monotonic() + SECONDS_TO_WIND_DOWN
+        while _has_running_tasks(spark, tag) and time.monotonic() < deadline:
+            time.sleep(0.02)
+        raise
+    finally:
+        alarm.cancel()
+        context.removeJobTag(tag)
+
+
+def _has_running_tasks(spark: SparkSession, tag: str) -> bool:
+    tracker = spark.sparkContext.statusTracker()
+    job_ids = spark._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    jobs = [job for job in map(tracker.getJobInfo, job_ids) if job]
+    stages = (tracker.getStageInfo(stage_id) for job in jobs for stage_id in job.stageIds)
+    return any(job.status == "RUNNING" for job in jobs) or any(s and s.numActiveTasks for s in stages)

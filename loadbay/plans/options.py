@@ -18,6 +18,8 @@ NO_DUPLICATES = "NO_DUPLICATES"
 ROUND_ROBIN = "ROUND_ROBIN"
 REPLICATED = "REPLICATED"
 POLICIES = (ROUND_ROBIN, REPLICATED)
+BY_PARTITION = "PARTITIONS"
+BY_ROW = "ROWS"
 
 # Isolation levels with their JDBC codes.
 ISOLATION_LEVELS = {
@@ -78,10 +80,10 @@ def _setting(key: str, kind: Text | Flag | Choice | Count, default: Any = None)
 
 def fold_keys(options: Mapping[str, Any] | None) -> dict[str, str]:
     """Options as text under lower-case keys. Of two spellings of a key, the later wins."""
-    return {key.lower(): _as_text(value) for key, value in (options or {}).items() if value is not None}
+    return {key.lower(): option_text(value) for key, value in (options or {}).items() if value is not None}
 
 
-def _as_text(value: Any) -> str:
+def option_text(value: Any) -> str:
     return str(value).lower() if isinstance(value, bool) else str(value)
 
 
@@ -89,6 +91,8 @@ def _as_text(value: Any) -> str:
 class _Options:
     # Options that the library does not know. A JDBC database gets them as connection properties.
     passed_on: Mapping[str, str] = field(default_factory=dict, repr=False)
+    # The settings that the caller chose, as opposed to those left at their defaults.
+    given: frozenset[str] = frozenset()
 
     @classmethod
     def settings(cls) -> dict[str, Setting]:
@@ -104,11 +108,11 @@ class _Options:
                 continue
             known = by_key.get(cls._canonical(key.lower()))
             if known:
-                values[known] = _as_text(value)
+                values[known] = option_text(value)
             else:
-                passed_on[key] = _as_text(value)
+                passed_on[key] = option_text(value)
         parsed = {name: _parse(setting, text) for (name, setting), text in values.items()}
-        return cls(passed_on=passed_on, **parsed)
+        return cls(passed_on=passed_on, given=frozenset(parsed), **parsed)
 
     @staticmethod
     def _canonical(key: str) -> str:
@@ -152,8 +156,7 @@ class LoadOptions(_Options):
     load_sequence: int = _setting("loadSequence", Count(0, MAX_LONG), 0)
 
     policy: str = _setting("dataPoolDistPolicy", Text(), ROUND_ROBIN)
-    spread: str = _setting("dataPoolSpread", Choice(("PARTITIONS", "ROWS")), "PARTITIONS")
-    partition_column: str | None = _setting("dataPoolPartitionColumn", Text())
+    spread: str = _setting("dataPoolSpread", Choice((BY_PARTITION, BY_ROW)), BY_PARTITION)
 
     def __post_init__(self):
         if self.load_id is not None and not self.no_duplicates:
@@ -177,7 +180,6 @@ class ReadOptions(_Options):
     session_init_statement: str | None = _setting("sessionInitStatement", Text())
     push_down_predicate: bool = _setting("pushDownPredicate", Flag(), True)
     custom_schema: str | None = _setting("customSchema", Text())
-    nested_as_json: bool = _setting("nestedAsJson", Flag(), False)
 
     def __post_init__(self):
         split = (self.partition_column, self.lower_bound, self.upper_bound)
@@ -186,5 +188,5 @@ class ReadOptions(_Options):
 
     def as_text(self) -> dict[str, str]:
         """The options in the form that they were parsed from."""
-        known = {setting.key: getattr(self, name) for name, setting in self.settings().items()}
-        return {**self.passed_on, **{key: _as_text(value) for key, value in known.items() if value is not None}}
+        settings = self.settings()
+        return {**self.passed_on, **{settings[name].key: option_text(getattr(self, name)) for name in self.given}}

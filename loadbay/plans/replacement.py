@@ -14,7 +14,7 @@ class RowsWhere:
 
 @dataclass(frozen=True)
 class RowsWithSameKey:
-    """The rows whose key occurs among the new rows. A null key equals no other."""
+    """The rows whose key occurs among the new rows. Null equals null."""
 
     columns: tuple[str, ...]
 

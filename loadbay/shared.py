@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,10 @@ from loadbay.errors import LoadbayError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Paths that this process made up and still owns. Nothing else is ever deleted.
+# Paths that this process made up itself. Nothing else is ever deleted.
 _own_paths: set[str] = set()
+_scratch_paths: dict[str, str] = {}
+_scratch_lock = threading.Lock()
 
 
 class Folder:
@@ -33,20 +37,21 @@ class Folder:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
+    def make(self) -> Folder:
+        self._system.mkdirs(self._location)
+        return self
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        system, path = self._locate()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
-
-    def has(self, name: str) -> bool:
-        system, path = (self / name)._locate()
-        return system.exists(path)
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
 
     def read_text(self, name: str) -> str:
-        system, path = (self / name)._locate()
-        stream = system.open(path)
+        stream = self._system.open((self / name)._location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -54,17 +59,32 @@ class Folder:
 
     def create_once(self, name: str, text: str) -> bool:
         """Make a small file appear whole. False, and no change, if it exists already."""
-        draft = self.new_child("_draft")
-        system, source = draft._locate()
-        try:
-            stream = system.create(source)
+        with self.temporary_child("_draft") as draft:
+            stream = self._system.create(draft._location)
             try:
                 stream.write(text.encode())
             finally:
                 stream.close()
-            return self._claim(system, source, (self / name)._locate()[1])
-        finally:
-            draft.remove()
+            if self._system.getUri().getScheme() != "file":
+                return draft.become(self / name)
+            # On a mounted disk a rename replaces a file, whereas a hard link refuses to.
+            try:
+                os.link(*(self._system.pathToFile(item._location).getPath() for item in (draft, self / name)))
+            except FileExistsError:
+                return False
+            return True
+
+    def become(self, target: Folder) -> bool:
+        """Give finished output its final name. False, and no change, if that name is taken."""
+        try:
+            if not target.exists() and self._system.rename(self._location, target._location):
+                return True
+        except Py4JJavaError:
+            if not target.exists():
+                raise
+        if not target.exists():
+            raise LoadbayError(f"{self.path} could not be renamed to {target.path}")
+        return False
 
     def new_child(self, label: str) -> Folder:
         """A path inside this folder that nobody has used, owned by this process."""
@@ -72,65 +92,58 @@ class Folder:
         _own_paths.add(child.path)
         return child
 
-    def own_children(self, label: str) -> list[Folder]:
-        """The children made under `label` that this process still owns."""
-        prefix = f"{self.path}/{label}-"
-        return [Folder(self.spark, path) for path in list(_own_paths) if path.startswith(prefix)]
-
-    @property
-    def is_own(self) -> bool:
-        return self.path in _own_paths
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[Folder]:
+        """Like `new_child`, but removed when the block ends."""
+        child = self.new_child(label)
+        try:
+            yield child
+        finally:
+            child.remove_if_own()
 
-    def release(self) -> Folder:
-        """Give up ownership, so that the folder can no longer be removed."""
+    def remove_if_own(self) -> bool:
+        """Delete the folder if it came from `new_child` in this process, and say whether it did."""
+        if self.path not in _own_paths:
+            return False
+        self._system.delete(self._location, True)
         _own_paths.discard(self.path)
-        return self
+        return True
 
-    def remove(self, file_name: str | None = None) -> None:
-        """Delete the folder, or one file in it, provided that this process owns the folder."""
-        if not self.is_own:
-            return
-        system, path = (self / file_name if file_name else self.release())._locate()
-        system.delete(path, file_name is None)
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _claim(self, system, source, target) -> bool:
-        if system.getUri().getScheme() == "file":
-            # On a mounted disk a rename replaces its target, whereas a hard link refuses to.
-            try:
-                os.link(system.pathToFile(source).getPath(), system.pathToFile(target).getPath())
-            except FileExistsError:
-                return False
-            return True
-        try:
-            return system.rename(source, target)
-        except Py4JJavaError:
-            if system.exists(target):
-                return False
-            raise
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """This application's own folder under `spark.checkpoint.dir`. It goes when the application ends."""
+    application = spark.sparkContext.applicationId
+    with _scratch_lock:
+        if application not in _scratch_paths:
+            folder = Folder(spark, _shared_root(spark)).new_child("loadbay").make()
+            folder._system.deleteOnExit(folder._location)
+            _scratch_paths[application] = folder.path
+    return Folder(spark, _scratch_paths[application])
 
-def shared_folder(spark: SparkSession) -> Folder:
-    """The library's corner of the folder that the cluster names in `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
+def _shared_root(spark: SparkSession) -> str:
+    """Only a single-machine session may leave the setting out; it then gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise LoadbayError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root) / "loadbay"
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise LoadbayError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
+    return context.getCheckpointDir()
 
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a frame once and return the stored result, which outlives any executor."""
-    return _store(frame, shared_folder(frame.sparkSession).new_child("pinned").release())
+    return _store(frame, scratch_folder(frame.sparkSession).new_child("pinned"))
 
 
 @contextmanager
@@ -139,11 +152,8 @@ def pinned(frame: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]
 
     A filter on the `split_by` column reads only the files that it needs.
     """
-    folder = shared_folder(frame.sparkSession).new_child("pinned")
-    try:
+    with scratch_folder(frame.sparkSession).temporary_child("pinned") as folder:
         yield _store(frame, folder, split_by)
-    finally:
-        folder.remove()
 
 
 def _store(frame: DataFrame, folder: Folder, split_by: str | None = None) -> DataFrame:

@@ -1,0 +1,72 @@
+"""One JDBC connection for definitions and for publishing. No table rows ever pass through it."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Connection:
+    """Opened the way Spark's executors open theirs, so the same jars and sign-in methods apply."""
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str], timeout_seconds: int = 0):
+        jvm = spark._jvm
+        options_class = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        options = options_class(url, "unused", jvm.PythonUtils.toScalaMap(dict(properties)))
+        spark_dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
+        self.java = spark_dialect.createConnectionFactory(options).apply(-1)
+        self.metadata = self.java.getMetaData()
+        self._timeout_seconds = timeout_seconds
+
+    def __enter__(self) -> Connection:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.java.close()
+
+    def execute(self, sql: str, *parameters: str) -> int:
+        """Run a statement and return the number of rows that it changed."""
+        if not parameters:
+            # A session setting made by a prepared statement may end with that statement.
+            with self._limited(self.java.createStatement()) as statement:
+                statement.execute(sql)
+                return statement.getLargeUpdateCount()
+        with self._limited(self.java.prepareStatement(sql)) as statement:
+            for place, value in enumerate(parameters, 1):
+                statement.setString(place, value)
+            return statement.executeLargeUpdate()
+
+    def select(self, sql: str) -> list[tuple[str | None, ...]]:
+        """The few rows of a query about counts or definitions, as text."""
+        with self._limited(self.java.createStatement()) as statement:
+            result = statement.executeQuery(sql)
+            return fetch(result, range(1, result.getMetaData().getColumnCount() + 1))
+
+    @contextmanager
+    def transaction(self, isolation_code: int | None = None) -> Iterator[None]:
+        if isolation_code is not None:
+            self.java.setTransactionIsolation(isolation_code)
+        self.java.setAutoCommit(False)
+        try:
+            yield
+            self.java.commit()
+        except BaseException:
+            self.java.rollback()
+            raise
+        finally:
+            self.java.setAutoCommit(True)
+
+    def _limited(self, statement) -> closing:
+        statement.setQueryTimeout(self._timeout_seconds)
+        return closing(statement)
+
+
+def fetch(result, columns: Sequence[str | int]) -> list[tuple[str | None, ...]]:
+    """Read the given columns of a JDBC result set as text, and close it."""
+    with closing(result):
+        rows = []
+        while result.next():
+            rows.append(tuple(result.getString(column) for column in columns))
+        return rows

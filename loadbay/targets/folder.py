@@ -1,0 +1,308 @@
+"""Tables as Parquet folders on shared storage, for data that no single database could take.
+
+Each load writes a new folder with Spark's Parquet writer, and the table's manifest lists the
+folders that count. Publishing is one small file, whatever the size of the load, and a reader
+keeps the rows that were listed when its read began.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections import Counter
+from collections.abc import Callable, Iterable
+from dataclasses import replace
+from functools import reduce
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadbay.errors import ConcurrentChange, CountMismatch, NoSuchTable, TableExists
+from loadbay.functions.frames import backticked, named
+from loadbay.functions.ordering import numbered
+from loadbay.functions.sql_text import expression
+from loadbay.functions.values import converted
+from loadbay.journal import Journal
+from loadbay.parallel import supervised
+from loadbay.plans.definition import TableDefinition
+from loadbay.plans.load_plan import LoadPlan, plan_load
+from loadbay.plans.names import TableName
+from loadbay.plans.options import LoadOptions, ReadOptions
+from loadbay.plans.replacement import Replacement, RowsWhere
+from loadbay.plans.save_modes import Action
+from loadbay.shared import Folder
+from loadbay.targets.base import Database, Stage, Table
+from loadbay.targets.dialects import SparkSql
+from loadbay.targets.manifest import Manifest
+from loadbay.targets.row_rules import with_rules_applied
+from loadbay.targets.spark_reads import query_with_spark, with_read_options
+from loadbay.targets.writers import counted_write
+
+_SLICE = "loadbay_slice"
+_LISTED_FOLDER_OF_FILE = rf"/(rows-\w+(?:/{_SLICE}=[^/]*)?)/[^/]+$"
+
+# Each task moves its finished files into place itself, in parallel and all or nothing.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+# The stages of this process that hold, or may yet hold, unpublished rows.
+_open_stages: set[FolderStage] = set()
+
+
+class FolderDatabase(Database):
+    """The folder `path` holds one folder per schema, and each of those one folder per table."""
+
+    dialect = SparkSql()
+
+    def __init__(self, spark: SparkSession, path: str, read_only: bool = False):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.name = self.folder.name
+        self.read_only = read_only
+
+    def table(self, name: str) -> FolderTable:
+        return FolderTable(self, self._local_name(name))
+
+    def tables(self) -> list[Table]:
+        found = (
+            FolderTable(self, TableName(unquote(schema), unquote(table)))
+            for schema in self.folder.names()
+            for table in (self.folder / schema).names()
+        )
+        return [table for table in found if table.exists()]
+
+    def query(self, text: str, **options) -> DataFrame:
+        return query_with_spark(self, text, ReadOptions.parse(options))
+
+    def replica(self, **properties) -> FolderDatabase:
+        """Access to files is granted by the file system, so connection properties play no part."""
+        return FolderDatabase(self.spark, self.folder.path, read_only=True)
+
+
+class FolderTable(Table):
+    def __init__(self, database: FolderDatabase, name: TableName):
+        super().__init__(database, name)
+        self.folder = database.folder / _as_folder_name(name.schema) / _as_folder_name(name.table)
+        self._journal = Journal(self.folder)
+
+    def manifest(self) -> Manifest:
+        return Manifest.from_json(self._journal.read())
+
+    def definition(self) -> TableDefinition | None:
+        return self.manifest().definition
+
+    def scan(self, definition: TableDefinition, where: str | None, options: ReadOptions) -> DataFrame:
+        manifest = self.manifest()
+        rows = self.rows_in(manifest.folders, manifest.definition or definition)
+        return with_read_options(rows.where(expression(where)) if where else rows, options)
+
+    def rows_in(self, folders: Iterable[str], definition: TableDefinition) -> DataFrame:
+        paths = [(self.folder / name).path for name in folders]
+        return self.spark.read.schema(definition.stored_schema).parquet(*paths, recursiveFileLookup=True)
+
+    def create(self, definition: TableDefinition) -> None:
+        if not self.change(lambda manifest: None if manifest.definition else Manifest(definition)):
+            raise TableExists(f"{self.name} exists already")
+
+    def drop(self) -> None:
+        self._change_existing(lambda manifest: Manifest())
+
+    def truncate(self) -> None:
+        self._change_existing(lambda manifest: Manifest(manifest.definition))
+
+    def has_published(self, load_id: str, sequence: int = 0) -> bool:
+        return self.manifest().has_published(load_id, sequence)
+
+    def staging(self) -> list[str]:
+        return self._folders_except(name for entry in self._journal.history() for name in entry["folders"])
+
+    def vacuum(self) -> list[str]:
+        """Remove the replaced rows that this run wrote, once no reader needs them any more.
+
+        Unlisted folders of other runs are never removed. Their paths are returned, for whoever
+        manages the retention of the storage.
+        """
+        in_use = [folder.name for stage in list(_open_stages) for folder in stage.folders()]
+        unlisted = [self.folder / name for name in self._folders_except((*in_use, *self.manifest().folders))]
+        return [folder.path for folder in unlisted if not folder.remove_if_own()]
+
+    def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
+        """The folder is listed before it is filled, so readers see each partition as it finishes."""
+        folder = self.folder.new_child("rows").make()
+        self._change_existing(lambda manifest: replace(manifest, folders=(*manifest.folders, folder.name)))
+        written = self.write_files(rows, plan, folder)
+        if plan.definition.slice_by:
+            slices = _listed_as(folder, plan.definition)
+            self.change(lambda now: _swap(now, [folder.name], slices) if folder.name in now.folders else None)
+        self.fire_triggers([folder.name], plan)
+        return written
+
+    def open_stage(self, plan: LoadPlan) -> FolderStage:
+        attempt = self.folder.path, plan.options.load_id
+        for earlier in list(_open_stages):
+            if plan.options.load_id and (earlier.table.folder.path, earlier.plan.options.load_id) == attempt:
+                earlier.discard()
+        return FolderStage(self, plan)
+
+    def change(self, step: Callable[[Manifest], Manifest | None]) -> Manifest | None:
+        """Move the manifest on in one durable step. `step` returns None to leave it as it is."""
+        self.database.require_writable()
+
+        def step_json(state: dict) -> dict | None:
+            changed = step(Manifest.from_json(state))
+            return changed and changed.to_json()
+
+        state = self._journal.update(step_json)
+        return state and Manifest.from_json(state)
+
+    def write_files(self, rows: DataFrame, plan: LoadPlan, folder: Folder) -> Counter[int]:
+        """Complete the sent rows by the table's rules and store them in `folder`."""
+        with supervised(self.spark, plan.options.query_timeout):
+            whole = with_rules_applied(self._with_identity(rows, plan), plan)
+            return counted_write(
+                whole, plan.options.num_partitions, lambda counted: _store(counted, plan.definition, folder)
+            )
+
+    def fire_triggers(self, folders: list[str], plan: LoadPlan) -> None:
+        for trigger in plan.definition.triggers if plan.options.fire_triggers else ():
+            target = FolderTable(self.database, TableName(self.name.schema, trigger.into))
+            rows = self.rows_in(folders, plan.definition).select(*map(named, trigger.columns))
+            options = LoadOptions(ignore_nullability=True)
+            existing = target.existing_definition()
+            target.insert(rows, plan_load(rows.schema, target.name, existing, "append", options, True))
+
+    def _with_identity(self, rows: DataFrame, plan: LoadPlan) -> DataFrame:
+        """Keys come from a block reserved in the manifest, so that concurrent loads never share one."""
+        column = next((column for column in plan.definition.columns if column.identity), None)
+        if column is None:
+            return rows
+        if plan.options.keep_identity:
+            greatest = int(rows.agg(F.max(named(column.name))).first()[0] or 0)
+            self._change_existing(lambda now: replace(now, last_key=max(now.last_key, greatest)))
+            return rows
+        rows, count = numbered(rows, column.name)
+        last_key = self._change_existing(lambda now: replace(now, last_key=now.last_key + count)).last_key
+        key = named(column.name) + (last_key - count + 1)
+        return rows.withColumn(column.name, converted(key, column.data_type, column.name))
+
+    def _change_existing(self, step: Callable[[Manifest], Manifest]) -> Manifest:
+        changed = self.change(lambda manifest: manifest.definition and step(manifest))
+        if changed is None:
+            raise NoSuchTable(f"{self.name} does not exist")
+        return changed
+
+    def _folders_except(self, listed: Iterable[str]) -> list[str]:
+        used = {name.split("/")[0] for name in listed}
+        return [name for name in self.folder.names() if name.startswith("rows-") and name not in used]
+
+
+class FolderStage(Stage):
+    """Staged rows lie where they will stay. They are merely not listed yet."""
+
+    def __init__(self, table: FolderTable, plan: LoadPlan):
+        self.table = table
+        self.plan = plan
+        self._parts: dict[str | None, Folder] = {}
+        _open_stages.add(self)
+
+    def folders(self) -> list[Folder]:
+        return list(self._parts.values())
+
+    def write(self, part: str, rows: DataFrame) -> Counter[int]:
+        folder = self._fresh_folder(part)
+        written = self.table.write_files(rows, self.plan, folder)
+        stored = self.table.rows_in([folder.name], self.plan.definition).count()
+        if stored != written.total():
+            raise CountMismatch(f"{written.total()} rows were sent to {self.table.name}, {stored} are staged")
+        return written
+
+    def publish(self, replacing: Replacement | None) -> bool:
+        plan, options = self.plan, self.plan.options
+        if self not in _open_stages:
+            raise ConcurrentChange(f"the rows staged for {self.table.name} have been discarded")
+        new_rows = self._listed()
+        before = self.table.manifest().folders if replacing else ()
+        outdated = self._stage_survivors(before, new_rows, replacing) if before else []
+        added = self._listed() if outdated else new_rows
+
+        def step(now: Manifest) -> Manifest | None:
+            if now.has_published(options.load_id, options.load_sequence):
+                return None
+            expected = {Action.CREATE: None, Action.RECREATE: now.definition}.get(plan.action, plan.definition)
+            if now.definition != expected or (replacing and now.folders != before):
+                raise ConcurrentChange(f"{self.table.name} was changed while this load was running")
+            named_load = {options.load_id: options.load_sequence} if options.load_id else {}
+            swapped = _swap(now, outdated if plan.action is Action.APPEND else now.folders, added)
+            return replace(swapped, definition=plan.definition, loads={**now.loads, **named_load})
+
+        # If the storage fails in mid-step the folders may be listed, so they must not be discarded.
+        parts, self._parts = self._parts, {}
+        try:
+            published = self.table.change(step) is not None
+        except ConcurrentChange:
+            self._parts = parts
+            raise
+        if published:
+            self.table.fire_triggers(new_rows, plan)
+        else:
+            self._parts = parts
+        return published
+
+    def discard(self) -> None:
+        while self._parts:
+            self._parts.popitem()[1].remove_if_own()
+        _open_stages.discard(self)
+
+    def _fresh_folder(self, part: str | None) -> Folder:
+        if part in self._parts:
+            self._parts[part].remove_if_own()
+        self._parts[part] = self.table.folder.new_child("rows")
+        return self._parts[part]
+
+    def _listed(self) -> list[str]:
+        return [name for folder in self.folders() for name in _listed_as(folder, self.plan.definition)]
+
+    def _stage_survivors(self, listed: Iterable[str], new_rows: list[str], replacing: Replacement) -> list[str]:
+        """Find the folders that hold rows to replace, and stage their other rows. The rest stay put."""
+        definition = self.plan.definition
+
+        def select(rows: DataFrame, replaced: bool) -> DataFrame:
+            if isinstance(replacing, RowsWhere):
+                condition = expression(replacing.condition)
+                return rows.where(condition if replaced else ~condition.eqNullSafe(True))
+            keys = self.table.rows_in(new_rows, definition).select(*map(named, replacing.columns))
+            same = (rows[backticked(name)].eqNullSafe(keys[backticked(name)]) for name in replacing.columns)
+            return rows.join(keys, reduce(operator.and_, same), "left_semi" if replaced else "left_anti")
+
+        stored = self.table.rows_in(listed, definition).withColumn("_file", F.col("_metadata.file_path"))
+        hit = select(stored, replaced=True).select(F.regexp_extract("_file", _LISTED_FOLDER_OF_FILE, 1))
+        found = {row[0] for row in hit.distinct().collect()}
+        outdated = [name for name in listed if name in found or any(f.startswith(name + "/") for f in found)]
+        if outdated:
+            survivors = select(self.table.rows_in(outdated, definition), replaced=False)
+            with supervised(self.table.spark):
+                _store(survivors, definition, self._fresh_folder(None))
+        return outdated
+
+
+def _store(rows: DataFrame, definition: TableDefinition, folder: Folder) -> None:
+    if definition.slice_by:
+        writer = rows.withColumn(_SLICE, expression(definition.slice_by).cast("bigint")).write.partitionBy(_SLICE)
+    else:
+        writer = rows.write
+    writer.options(**_COMMIT_BY_TASK).mode("append").parquet(folder.path)
+
+
+def _listed_as(folder: Folder, definition: TableDefinition) -> list[str]:
+    """The manifest's entries for a written folder: the folder itself, or each of its slices."""
+    if not definition.slice_by:
+        return [folder.name]
+    return [f"{folder.name}/{name}" for name in folder.names() if name.startswith(_SLICE)]
+
+
+def _swap(manifest: Manifest, old: Iterable[str], new: Iterable[str]) -> Manifest:
+    gone = set(old)
+    return replace(manifest, folders=(*(name for name in manifest.folders if name not in gone), *new))
+
+
+def _as_folder_name(part: str) -> str:
+    return quote(part, safe="").replace(".", "%2E")

@@ -1,0 +1,354 @@
+"""Tables in a relational database. Rows move through Spark's JDBC source, one connection per task."""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from collections import Counter
+from collections.abc import Mapping
+from contextlib import nullcontext
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from loadbay.errors import CountMismatch, InvalidOption, LoadbayError, NoSuchTable, TableExists
+from loadbay.functions.frames import backticked, named
+from loadbay.functions.sql_text import LITERAL_PATTERN, expression, quoted
+from loadbay.parallel import supervised
+from loadbay.plans.definition import ColumnDefinition, TableDefinition, chosen_types
+from loadbay.plans.load_plan import LoadPlan
+from loadbay.plans.names import DEFAULT_SCHEMA, TableName
+from loadbay.plans.options import ISOLATION_LEVELS, LoadOptions, ReadOptions, fold_keys
+from loadbay.plans.replacement import Replacement, RowsWhere
+from loadbay.plans.save_modes import Action
+from loadbay.shared import pinned
+from loadbay.targets import jdbc_catalog as catalog
+from loadbay.targets.base import Database, Stage, Table
+from loadbay.targets.connection import Connection, fetch
+from loadbay.targets.dialects import dialect_for
+from loadbay.targets.jdbc_catalog import OWN_PREFIX, Register, catalog_lock, digest, sql_name
+from loadbay.targets.writers import counted_write
+
+STAGING_REPAIRS = 3
+
+_CHUNK = "loadbay_chunk"
+_DEFINITION = "definition"
+_CONSTANT_DEFAULT = rf"\(*N?({LITERAL_PATTERN}|[-+]?[0-9.]+|true|false|current_date|current_timestamp)\)*(::.*)?"
+
+
+class JdbcDatabase(Database):
+    """`properties` go to every connection as they are: user, password, token, encryption and so on."""
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
+        self.spark = spark
+        self.url = url
+        self.properties = dict(properties or {})
+        settings = fold_keys(dict(re.findall(r"[;?&](\w+)=([^;&]*)", url)) | self.properties)
+        self.read_only = settings.get("applicationintent", "").lower() == "readonly"
+        with self.connect() as connection:
+            metadata = connection.metadata
+            type_names = [name for (name,) in fetch(metadata.getTypeInfo(), ["TYPE_NAME"])]
+            self.dialect = dialect_for(metadata.getDatabaseProductName(), type_names)
+            self.name = connection.java.getCatalog() or re.split("[/:]", re.split("[;?]", url)[0])[-1]
+            self.default_schema = connection.java.getSchema() or DEFAULT_SCHEMA
+            self.isolation_levels = [
+                name for name, code in ISOLATION_LEVELS.items() if metadata.supportsTransactionIsolationLevel(code)
+            ]
+            self._reaches_other_databases = metadata.supportsCatalogsInDataManipulation()
+
+    def connect(self, timeout_seconds: int = 0) -> Connection:
+        return Connection(self.spark, self.url, self.properties, timeout_seconds)
+
+    def table(self, name: str) -> JdbcTable:
+        parsed = TableName.parse(name, self.default_schema)
+        elsewhere = self._reaches_other_databases and (parsed.database or self.name).lower() != self.name.lower()
+        return JdbcTable(self, parsed if elsewhere else self._local_name(name))
+
+    def tables(self) -> list[Table]:
+        with self.connect() as connection:
+            kinds = catalog.list_tables(connection)
+        names = [name for name, kind in kinds.items() if kind == "TABLE" and not name.table.startswith(OWN_PREFIX)]
+        return [JdbcTable(self, name) for name in names]
+
+    def query(self, text: str, **options) -> DataFrame:
+        return self.reader(f"({text}\n) {OWN_PREFIX}query").options(**ReadOptions.parse(options).as_text()).load()
+
+    def replica(self, **properties) -> JdbcDatabase:
+        return JdbcDatabase(self.spark, self.url, {**self.properties, **properties, "applicationIntent": "ReadOnly"})
+
+    def reader(self, source: str) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self.properties).options(url=self.url, dbtable=source)
+
+    def append(self, rows: DataFrame, name: TableName, options: LoadOptions) -> None:
+        """Each partition is sent in batches and committed as one transaction."""
+        # Spark's writer does not know SNAPSHOT. Its inserts read nothing, so a snapshot would change nothing.
+        level = "READ_COMMITTED" if options.isolation_level == "SNAPSHOT" else options.isolation_level
+        writer = rows.write.format("jdbc").mode("append")
+        writer = writer.options(**{**self.dialect.bulk_properties(options), **self.properties, **options.passed_on})
+        with supervised(self.spark):
+            writer.save(
+                url=self.url,
+                dbtable=sql_name(name),
+                batchsize=options.batch_size,
+                queryTimeout=options.query_timeout,
+                isolationLevel=level,
+            )
+
+
+class JdbcTable(Table):
+    database: JdbcDatabase
+
+    def definition(self) -> TableDefinition | None:
+        """The catalog's account, refined by what was recorded when the library created the table."""
+        with self.database.connect() as connection:
+            if not self._locate(connection):
+                return None
+            read_as = self.database.reader(sql_name(self.name)).load().schema
+            columns = catalog.describe_columns(connection, self.name, read_as)
+            recorded = json.loads(self.register(connection).get(_DEFINITION) or "{}")
+            if recorded.get("shape") != catalog.shape(connection, self.name):
+                return TableDefinition(tuple(columns))
+        created = TableDefinition.from_json(recorded[_DEFINITION])
+        refined = (replace(then, nullable=now.nullable, default=now.default) for then, now in zip(created.columns, columns))
+        return replace(created, columns=tuple(refined))
+
+    def scan(self, definition: TableDefinition, where: str | None, options: ReadOptions) -> DataFrame:
+        types = {field.name: field.dataType for field in definition.stored_schema}
+        types |= chosen_types(list(types), options.custom_schema, "customSchema")
+        schema = ", ".join(f"{backticked(name)} {data_type.simpleString()}" for name, data_type in types.items())
+        source = sql_name(self.name)
+        if where:
+            source = f"(SELECT * FROM {source} WHERE {where}) {OWN_PREFIX}query"
+        return self.database.reader(source).options(**options.as_text()).load(customSchema=schema)
+
+    def count(self) -> int:
+        with self.database.connect() as connection:
+            return _count(connection, self._existing_name(connection))
+
+    def create(self, definition: TableDefinition) -> None:
+        self.database.require_writable()
+        with catalog_lock, self.database.connect() as connection:
+            if self._locate(connection):
+                raise TableExists(f"{self.name} exists already")
+            with connection.transaction():
+                self.create_in(connection, definition)
+
+    def drop(self) -> None:
+        self.database.require_writable()
+        with catalog_lock, self.database.connect() as connection, connection.transaction():
+            connection.execute(f"DROP TABLE {sql_name(self._existing_name(connection))}")
+            self.register(connection).forget()
+
+    def truncate(self) -> None:
+        self.database.require_writable()
+        with catalog_lock, self.database.connect() as connection, connection.transaction():
+            connection.execute(f"TRUNCATE TABLE {sql_name(self._existing_name(connection))}")
+            self.register(connection).forget(but=_DEFINITION)
+
+    def has_published(self, load_id: str, sequence: int = 0) -> bool:
+        with self.database.connect() as connection:
+            return int(self.register(connection).get(f"load {load_id}") or -1) >= sequence
+
+    def staging(self) -> list[str]:
+        with self.database.connect() as connection:
+            return [name.table for name in self.staging_tables(connection, "")]
+
+    def check_load(self, plan: LoadPlan) -> None:
+        super().check_load(plan)
+        options = plan.options
+        if options.isolation_level not in self.database.isolation_levels:
+            raise InvalidOption("isolationLevel", f"the database does not offer {options.isolation_level}")
+        for flag in {"check_constraints", "fire_triggers"} & options.given:
+            if not getattr(options, flag) and not self.database.dialect.can_suspend_rules:
+                raise InvalidOption(options.settings()[flag].key, "cannot be switched off in this database")
+
+    def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
+        options = plan.options
+        if not options.keep_nulls and not self.database.dialect.can_suspend_rules:
+            rows = rows.select(*(_or_default(column).alias(column.name) for column in plan.sent_columns))
+        return counted_write(rows, options.num_partitions, lambda sent: self.database.append(sent, self.name, options))
+
+    def open_stage(self, plan: LoadPlan) -> JdbcStage:
+        return JdbcStage(self, plan)
+
+    def register(self, connection: Connection) -> Register:
+        return Register(connection, self.database.default_schema, self.name)
+
+    def staging_name(self, suffix: str) -> TableName:
+        table = f"{OWN_PREFIX}stage_{digest(sql_name(self.name).lower())}_{suffix}"
+        return TableName(self.database.default_schema, table)
+
+    def staging_tables(self, connection: Connection, suffix_start: str) -> list[TableName]:
+        start = self.staging_name(suffix_start)
+        return sorted(catalog.list_tables(connection, start.schema, start.table + "%"))
+
+    def create_in(self, connection: Connection, definition: TableDefinition) -> None:
+        """Create the table, and record its definition if the catalog alone would not give it back."""
+        if definition.triggers:
+            raise LoadbayError("the triggers of a JDBC table have to be created in the database")
+        dialect, register = self.database.dialect, self.register(connection)
+        if self.name.database is None:
+            catalog.ensure_schema(connection, self.name.schema)
+        connection.execute(dialect.create_table(sql_name(self.name), definition))
+        if register.exists or definition.policy or not all(map(_reads_back_unaided, definition.columns)):
+            register.ensure(dialect)
+            record = {_DEFINITION: definition.to_json(), "shape": catalog.shape(connection, self.name)}
+            register.swap(_DEFINITION, json.dumps(record))
+
+    def _locate(self, connection: Connection) -> bool:
+        found = catalog.find_table(connection, self.name)
+        self.name = found or self.name
+        return found is not None
+
+    def _existing_name(self, connection: Connection) -> TableName:
+        if not self._locate(connection):
+            raise NoSuchTable(f"{self.name} does not exist")
+        return self.name
+
+
+class JdbcStage(Stage):
+    """Each part is a table without keys or indexes. One transaction copies them all to the target."""
+
+    def __init__(self, table: JdbcTable, plan: LoadPlan):
+        self.table = table
+        self.plan = plan
+        self._database = table.database
+        self._load_key = digest(plan.options.load_id or uuid.uuid4().hex)
+        self._parts: dict[str, TableName] = {}
+        with catalog_lock, self._database.connect() as connection:
+            for leftover in table.staging_tables(connection, self._load_key):
+                connection.execute(f"DROP TABLE {sql_name(leftover)}")
+
+    def write(self, part: str, rows: DataFrame) -> Counter[int]:
+        """A task that commits and is then run again doubles its rows, which the count reveals.
+
+        The input is pinned in numbered chunks, so that only the chunks concerned are sent anew.
+        """
+        staging = self._fresh_table(part)
+        # Nobody else uses the staging table, so it is always locked, which is the fastest way to fill it.
+        options = replace(self.plan.options, table_lock=True, keep_nulls=True)
+
+        def send(chunks: DataFrame) -> Counter[int]:
+            return counted_write(chunks, options.num_partitions, lambda c: self._database.append(c, staging, options))
+
+        with pinned(rows.withColumn(_CHUNK, F.spark_partition_id())) as chunks:
+            written = send(chunks)
+            for repairs_left in range(STAGING_REPAIRS, -1, -1):
+                with self._database.connect(options.query_timeout) as connection:
+                    if _count(connection, staging) == written.total():
+                        return written
+                    doubled = _remove_doubled_chunks(connection, staging, chunks)
+                if repairs_left:
+                    send(chunks.where(F.col(_CHUNK).isin(doubled)))
+        raise CountMismatch(f"tasks kept repeating while rows were staged for {self.table.name}")
+
+    def publish(self, replacing: Replacement | None) -> bool:
+        options = self.plan.options
+        with self._database.connect(options.query_timeout) as connection:
+            register = self.table.register(connection)
+            if options.load_id:
+                register.ensure(self._database.dialect)
+            with catalog_lock if self.plan.action.defines_table else nullcontext():
+                with connection.transaction(ISOLATION_LEVELS[options.isolation_level]):
+                    if options.load_id:
+                        last = register.swap(f"load {options.load_id}", str(options.load_sequence))
+                        if int(last or -1) >= options.load_sequence:
+                            connection.java.rollback()
+                            return False
+                    self._make_room(connection, replacing)
+                    self._copy_parts(connection)
+        return True
+
+    def discard(self) -> None:
+        for part in list(self._parts):
+            self._drop(part)
+
+    def _fresh_table(self, part: str) -> TableName:
+        if part in self._parts:
+            self._drop(part)
+        plain = [replace(c, nullable=True, default=None, identity=False, sql_type=None) for c in self.plan.sent_columns]
+        definition = TableDefinition((*plain, ColumnDefinition(_CHUNK, IntegerType())))
+        name = self.table.staging_name(f"{self._load_key}_{uuid.uuid4().hex[:12]}")
+        with catalog_lock, self._database.connect() as connection:
+            catalog.ensure_schema(connection, name.schema)
+            connection.execute(self._database.dialect.create_table(sql_name(name), definition))
+        self._parts[part] = name
+        return name
+
+    def _drop(self, part: str) -> None:
+        with catalog_lock, self._database.connect() as connection:
+            name = self._parts.pop(part)
+            if catalog.find_table(connection, name):
+                connection.execute(f"DROP TABLE {sql_name(name)}")
+
+    def _make_room(self, connection: Connection, replacing: Replacement | None) -> None:
+        action, dialect, target = self.plan.action, self._database.dialect, sql_name(self.table.name)
+        if action is Action.RECREATE:
+            connection.execute(f"DROP TABLE {target}")
+        if action.defines_table:
+            self.table.create_in(connection, self.plan.definition)
+            return
+        if self.plan.options.table_lock:
+            connection.execute(dialect.lock(target))
+        if action is Action.TRUNCATE:
+            connection.execute(dialect.empty(target))
+        elif isinstance(replacing, RowsWhere):
+            connection.execute(f"DELETE FROM {target} WHERE {replacing.condition}")
+        elif replacing:
+            keys = [column for column in self.plan.sent_columns if column.name in replacing.columns]
+            same = " AND ".join(self._same_value(target, "staged", column) for column in keys)
+            for staging in map(sql_name, self._parts.values()):
+                connection.execute(f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same})")
+
+    def _same_value(self, left: str, right: str, column: ColumnDefinition) -> str:
+        first, second = (f"{side}.{quoted(column.name)}" for side in (left, right))
+        equal = " = ".join(self._database.dialect.comparable(value, column) for value in (first, second))
+        return f"({equal} OR ({first} IS NULL AND {second} IS NULL))" if column.nullable else equal
+
+    def _copy_parts(self, connection: Connection) -> None:
+        plan, dialect, target = self.plan, self._database.dialect, sql_name(self.table.name)
+        names = [quoted(column.name) for column in plan.sent_columns]
+        values = [
+            name if column.default is None or plan.options.keep_nulls else f"COALESCE({name}, {column.default})"
+            for name, column in zip(names, plan.sent_columns)
+        ]
+        insert = f"{dialect.insert_into(target, plan.options)} ({', '.join(names)}) SELECT {', '.join(values)}"
+        rules_query = dialect.active_rules(target)
+        switches = dialect.around_insert(target, plan, connection.select(rules_query) if rules_query else [])
+        inserts = [f"{insert} FROM {sql_name(staging)}" for staging in self._parts.values()]
+        for statement in (*(off for off, _ in switches), *inserts, *(on for _, on in switches)):
+            connection.execute(statement)
+
+
+def _count(connection: Connection, name: TableName) -> int:
+    # Some databases give COUNT only 32 bits.
+    return int(connection.select(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {sql_name(name)}")[0][0] or 0)
+
+
+def _remove_doubled_chunks(connection: Connection, staging: TableName, chunks: DataFrame) -> list[int]:
+    """Compare one count per partition of the input, and delete the chunks that are not stored once."""
+    table, chunk = sql_name(staging), quoted(_CHUNK)
+    counts = connection.select(f"SELECT {chunk}, SUM(CAST(1 AS BIGINT)) FROM {table} GROUP BY {chunk}")
+    stored = {int(number): int(count) for number, count in counts}
+    wrong = [number for number, count in chunks.groupBy(_CHUNK).count().collect() if stored.get(number) != count]
+    if wrong:
+        connection.execute(f"DELETE FROM {table} WHERE {chunk} IN ({', '.join(map(str, wrong))})")
+    return wrong
+
+
+def _or_default(column: ColumnDefinition) -> Column:
+    """A plain INSERT stores a null as it is, so the default has to be put in before sending."""
+    if column.default is None or column.default.strip("()").upper() == "NULL":
+        return named(column.name)
+    constant = re.fullmatch(_CONSTANT_DEFAULT, column.default, re.IGNORECASE)
+    problem = f"only the database can compute the default of {column.name}: set keepNulls or NO_DUPLICATES"
+    default = expression(constant[1]).cast(column.stored_type) if constant else F.raise_error(problem)
+    return F.coalesce(named(column.name), default)
+
+
+def _reads_back_unaided(column: ColumnDefinition) -> bool:
+    plain_types = ("integer", "long", "float", "double", "decimal", "boolean", "string", "binary", "date", "timestamp")
+    return column.data_type.typeName() in plain_types and column.max_length is None and not column.encrypted

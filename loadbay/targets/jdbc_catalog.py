@@ -1,0 +1,164 @@
+"""Looking up tables in a JDBC database, and the facts that the library keeps about them there."""
+
+from __future__ import annotations
+
+import hashlib
+import re
+import threading
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import StructType
+
+from loadbay.functions.sql_text import literal, quoted
+from loadbay.plans.definition import ColumnDefinition
+from loadbay.plans.names import TableName
+from loadbay.targets.connection import Connection, fetch
+from loadbay.targets.dialects import Dialect
+
+OWN_PREFIX = "loadbay_"
+
+_COLUMN_FACTS = (
+    "DATA_TYPE",
+    "TYPE_NAME",
+    "COLUMN_SIZE",
+    "IS_NULLABLE",
+    "COLUMN_DEF",
+    "IS_AUTOINCREMENT",
+    "IS_GENERATEDCOLUMN",
+)
+
+# The JDBC codes of CHAR, VARCHAR, NCHAR and NVARCHAR, and the size from which they count as unbounded.
+_BOUNDED_TEXT_CODES = ("1", "12", "-15", "-9")
+_UNBOUNDED_SIZE = 2**30 - 1
+
+# Catalog lookups and definition changes lock the same system tables, in different orders.
+catalog_lock = threading.RLock()
+
+
+def sql_name(name: TableName) -> str:
+    return ".".join(quoted(part) for part in (name.database, name.schema, name.table) if part is not None)
+
+
+def digest(*parts: str | None) -> str:
+    """A short stand-in for names of any length, which every database compares exactly."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def list_tables(
+    connection: Connection, schema: str | None = None, pattern: str = "%", database: str | None = None
+) -> dict[TableName, str]:
+    """The tables and views whose names are like the pattern, each with its kind."""
+    with catalog_lock:
+        found = connection.metadata.getTables(database, schema and _as_pattern(schema), pattern, None)
+        rows = fetch(found, ("TABLE_SCHEM", "TABLE_NAME", "TABLE_TYPE"))
+    return {TableName(in_schema, table, database): kind for in_schema, table, kind in rows}
+
+
+def find_table(connection: Connection, name: TableName) -> TableName | None:
+    """The name as the database spells it. A name created without quotes is stored in one case."""
+    spellings = (str, str.upper, str.lower)
+    for schema, table in dict.fromkeys((a(name.schema), b(name.table)) for a in spellings for b in spellings):
+        for found in list_tables(connection, schema, _as_pattern(table), name.database):
+            if (found.schema.lower(), found.table.lower()) == (schema.lower(), table.lower()):
+                return found
+    return None
+
+
+def ensure_schema(connection: Connection, schema: str) -> None:
+    with catalog_lock:
+        if (schema,) not in fetch(connection.metadata.getSchemas(), ["TABLE_SCHEM"]):
+            connection.execute(f"CREATE SCHEMA {quoted(schema)}")
+
+
+def shape(connection: Connection, name: TableName) -> str:
+    """A digest of the table's column names and types, which changes when someone alters them."""
+    return digest(*(repr((column, facts[:3])) for column, facts in _column_facts(connection, name).items()))
+
+
+def describe_columns(connection: Connection, name: TableName, read_as: StructType) -> list[ColumnDefinition]:
+    """Add what the catalog knows about each column to the types that Spark reads them as."""
+    by_name = _column_facts(connection, name)
+    columns = []
+    for field in read_as:
+        code, sql_type, size, nullable, default, identity, generated = by_name[field.name]
+        bounded = code in _BOUNDED_TEXT_CODES and 0 < int(size) < _UNBOUNDED_SIZE
+        columns.append(
+            ColumnDefinition(
+                field.name,
+                field.dataType,
+                nullable=nullable != "NO",
+                max_length=int(size) if bounded else None,
+                default=None if "YES" in (identity, generated) else default,
+                generated=(default or "") if generated == "YES" else None,
+                identity=identity == "YES",
+                sql_type=sql_type,
+            )
+        )
+    return columns
+
+
+def _column_facts(connection: Connection, name: TableName) -> dict[str, tuple]:
+    with catalog_lock:
+        found = connection.metadata.getColumns(name.database, *map(_as_pattern, (name.schema, name.table)), "%")
+        rows = fetch(found, ("TABLE_SCHEM", "TABLE_NAME", "COLUMN_NAME", *_COLUMN_FACTS))
+    return {row[2]: row[3:] for row in rows if row[:2] == (name.schema, name.table)}
+
+
+def _as_pattern(name: str) -> str:
+    """Databases escape patterns differently, so odd characters match anything and results are checked."""
+    return re.sub(r"[%\\\[]", "_", name)
+
+
+class Register:
+    """A small table of the library's own, with a value for each subject that it records about a table.
+
+    It holds the named loads that a table has received, and whatever part of a definition the
+    database cannot express. Being a table, it changes in the same transaction as the rows do.
+    """
+
+    def __init__(self, connection: Connection, schema: str, about: TableName):
+        self._connection = connection
+        self._name = TableName(schema, OWN_PREFIX + "register")
+        self._sql_name = sql_name(self._name)
+        self._key = digest(sql_name(about).lower())
+        self.exists = self._is_created()
+
+    def ensure(self, dialect: Dialect) -> None:
+        """Create the register on first use. Databases that never need one never get one."""
+        keys = "table_key CHAR(16) NOT NULL, subject_key CHAR(16) NOT NULL"
+        columns = f"{keys}, recorded {dialect.column_types['string']}, PRIMARY KEY (table_key, subject_key)"
+        with catalog_lock:
+            if not self.exists and not self._is_created():
+                ensure_schema(self._connection, self._name.schema)
+                try:
+                    self._connection.execute(f"CREATE TABLE {self._sql_name} ({columns})")
+                except Py4JJavaError:
+                    if not self._is_created():
+                        raise
+        self.exists = True
+
+    def get(self, subject: str) -> str | None:
+        query = f"SELECT recorded FROM {self._sql_name} {self._where(subject)}"
+        rows = self._connection.select(query) if self.exists else []
+        return rows[0][0] if rows else None
+
+    def swap(self, subject: str, value: str) -> str | None:
+        """Record a value and return the one before. Others wait for the end of the transaction."""
+        update, where = f"UPDATE {self._sql_name} SET", self._where(subject)
+        if not self._connection.execute(f"{update} recorded = recorded {where}"):
+            insert = f"INSERT INTO {self._sql_name} VALUES (?, ?, ?)"
+            self._connection.execute(insert, self._key, digest(subject), value)
+            return None
+        before = self.get(subject)
+        self._connection.execute(f"{update} recorded = ? {where}", value)
+        return before
+
+    def forget(self, but: str = "") -> None:
+        if self.exists:
+            self._connection.execute(f"DELETE FROM {self._sql_name} {self._where(but, '<>')}")
+
+    def _where(self, subject: str, comparison: str = "=") -> str:
+        return f"WHERE table_key = {literal(self._key)} AND subject_key {comparison} {literal(digest(subject))}"
+
+    def _is_created(self) -> bool:
+        return self._name in list_tables(self._connection, self._name.schema, self._name.table)

@@ -1,0 +1,35 @@
+"""What a table in a folder consists of at one moment."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from loadbay.plans.definition import TableDefinition
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """`folders` grows with the number of loads and slices, not with the number of files or rows.
+
+    `loads` holds the last sequence number published under each load id, and `last_key` the
+    greatest value handed out for the identity column.
+    """
+
+    definition: TableDefinition | None = None
+    folders: tuple[str, ...] = ()
+    loads: Mapping[str, int] = field(default_factory=dict)
+    last_key: int = 0
+
+    def has_published(self, load_id: str | None, sequence: int) -> bool:
+        return self.loads.get(load_id, -1) >= sequence
+
+    def to_json(self) -> dict:
+        return {**vars(self), "definition": self.definition and self.definition.to_json()}
+
+    @classmethod
+    def from_json(cls, value: dict) -> Manifest:
+        if not value.get("definition"):
+            return cls()
+        definition = TableDefinition.from_json(value["definition"])
+        return cls(definition, tuple(value["folders"]), value["loads"], value["last_key"])

@@ -1,0 +1,40 @@
+"""A table's defaults, generated columns and constraints as Spark expressions.
+
+A JDBC database applies these rules itself. For a table in a folder they run inside the tasks
+that write the files, in the same pass as the rest of the load.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadbay.functions.frames import named
+from loadbay.functions.sql_text import expression
+from loadbay.functions.values import converted, failing_if
+from loadbay.plans.load_plan import LoadPlan
+
+
+def with_rules_applied(rows: DataFrame, plan: LoadPlan) -> DataFrame:
+    """Turn the columns that a load sends into whole rows of the table."""
+    columns, options = plan.definition.columns, plan.options
+    defaults = {
+        column.name: F.coalesce(named(column.name), expression(column.default).cast(column.stored_type))
+        for column in columns
+        if column.default is not None and not options.keep_nulls
+    }
+    generated = {
+        column.name: converted(expression(column.generated), column.stored_type, column.name)
+        for column in columns
+        if column.generated is not None
+    }
+    for computed in filter(None, (defaults, generated)):
+        rows = rows.withColumns(computed)
+
+    violations = {f"column {c.name} must not be null": named(c.name).isNull() for c in columns if not c.nullable}
+    if options.check_constraints:
+        violations |= {f"a row fails the check {check}": ~expression(check) for check in plan.definition.checks}
+    first = named(columns[0].name)
+    for problem, violated in violations.items():
+        first = failing_if(violated, problem, first)
+    return rows.select(first.alias(columns[0].name), *(named(column.name) for column in columns[1:]))

@@ -1,0 +1,52 @@
+"""Ways of signing in to a database, as the connection properties that they need.
+
+Obtaining a token or a key file is the platform's business. Secrets never appear in a `repr`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import SparkSession
+
+from loadbay.errors import InvalidOption
+
+SETTING_PREFIX = "spark.loadbay.signIn."
+CERTIFICATE_HOST = "hostNameInCertificate"
+
+# For each method: the settings that it needs, and the fixed properties that select it.
+METHODS = {
+    "token": (("accessToken",), {}),
+    "directory_password": (("user", "password"), {"authentication": "ActiveDirectoryPassword"}),
+    "key_file": (("principal", "keytab"), {"integratedSecurity": "true", "authenticationScheme": "JavaKerberos"}),
+}
+
+
+@dataclass(frozen=True)
+class SignIn:
+    """The method "platform" sends no credentials: the identity that the job runs under counts."""
+
+    method: str
+    properties: Mapping[str, str] = field(repr=False)
+
+    @classmethod
+    def of(cls, **credentials: str) -> SignIn:
+        """Choose the method that fits the credentials. The connection is always encrypted and verified."""
+        properties = {"encrypt": "true", "trustServerCertificate": "false"}
+        if CERTIFICATE_HOST in credentials:
+            properties[CERTIFICATE_HOST] = credentials.pop(CERTIFICATE_HOST)
+        if not credentials:
+            return cls("platform", properties)
+        for method, (needed, selecting) in METHODS.items():
+            if set(credentials) == set(needed):
+                return cls(method, {**properties, **selecting, **credentials})
+        choices = "; ".join(" and ".join(needed) for needed, _ in METHODS.values())
+        raise InvalidOption(min(credentials), f"give exactly one of: {choices}")
+
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> SignIn:
+        """Take the credentials from settings such as `spark.loadbay.signIn.accessToken`."""
+        keys = [CERTIFICATE_HOST, *(key for needed, _ in METHODS.values() for key in needed)]
+        values = {key: spark.conf.get(SETTING_PREFIX + key, None) for key in keys}
+        return cls.of(**{key: value for key, value in values.items() if value})
