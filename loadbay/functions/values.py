@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField
 
-from loadbay.functions.frames import named
+from loadbay.functions.frames import backticked, named
 from loadbay.plans.definition import ColumnDefinition
 from loadbay.plans.options import LoadOptions
 from loadbay.plans.sql_types import is_nested
@@ -18,13 +18,16 @@ JSON_TIME_FORMATS = {
 }
 
 
-def stored_value(field: StructField, column: ColumnDefinition, options: LoadOptions) -> Column:
+def stored_value(field: StructField, column: ColumnDefinition, options: LoadOptions) -> Column | str:
     """The frame column `field` in the type of the table column that it feeds.
 
     A value that does not convert, or text that is too long, fails the load.
     """
+    finite_only = options.non_finite_as_null and isinstance(field.dataType, (FloatType, DoubleType))
+    if (field.name, field.dataType) == (column.name, column.stored_type) and not (finite_only or column.max_length):
+        return backticked(field.name)
     value = named(field.name)
-    if options.non_finite_as_null and isinstance(field.dataType, (FloatType, DoubleType)):
+    if finite_only:
         value = F.when(F.abs(value) < float("inf"), value)
     if is_nested(field.dataType) and column.stored_type == StringType():
         value = F.to_json(value, JSON_TIME_FORMATS)
@@ -37,9 +40,12 @@ def stored_value(field: StructField, column: ColumnDefinition, options: LoadOpti
     return value.alias(column.name)
 
 
-def restored_value(column: ColumnDefinition) -> Column:
-    """A nested column in its own type, from the JSON text that the table stores."""
-    return F.from_json(named(column.name), column.data_type, {**JSON_TIME_FORMATS, "mode": "FAILFAST"})
+def with_nested_restored(rows: DataFrame, definition: TableDefinition) -> DataFrame:
+    """Give the nested columns their own types back, from the JSON text that the table stores."""
+    strictly = {**JSON_TIME_FORMATS, "mode": "FAILFAST"}
+    nested = [column for column in definition.columns if is_nested(column.data_type)]
+    restored = {column.name: F.from_json(named(column.name), column.data_type, strictly) for column in nested}
+    return rows.withColumns(restored) if restored else rows
 
 
 def converted(value: Column, data_type: DataType, name: str) -> Column:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from loadbay.errors import CountMismatch, InvalidOption, LoadFailed
 from loadbay.functions.values import stored_value
+from loadbay.parallel import together
 from loadbay.plans.load_plan import LoadPlan, plan_load
 from loadbay.plans.options import NO_DUPLICATES, LoadOptions
 from loadbay.plans.reconcile import Finding
@@ -30,11 +31,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadResult:
-    """`rows_by_writer` tells the tasks apart if `numPartitions` is set, and the nodes of a sharded table."""
+    """`rows_by_writer` tells the tasks apart if `numPartitions` is set, and the nodes of a sharded table.
+
+    Only `load_verified` counts `source_rows` and `table_rows`.
+    """
 
     action: Action
     rows_by_writer: Counter[int] = field(default_factory=Counter)
     tolerated: list[Finding] = field(default_factory=list)
+    source_rows: int | None = None
+    table_rows: int | None = None
 
     @property
     def rows_written(self) -> int:
@@ -50,13 +56,13 @@ def load(
     """
     parsed = LoadOptions.parse(options)
     if parsed.no_duplicates:
-        with StagedLoad(table, frame.schema, mode, **options) as staged:
+        with StagedLoad(frame, table, mode, **options) as staged:
             staged.add("all", frame)
             return staged.publish(replacing)
     if replacing:
         raise InvalidOption("reliabilityLevel", f"must be {NO_DUPLICATES} to replace rows")
 
-    plan = _checked_plan(frame.schema, table, mode, parsed)
+    plan = _checked_plan(frame, table, mode, parsed)
     if plan.action is Action.SKIP:
         return LoadResult(Action.SKIP)
     rows = _as_sent(frame, plan)
@@ -77,12 +83,20 @@ def load_verified(frame: DataFrame, table: Table, mode: str | None = None, **opt
     """
     before = table.count() if table.exists() else 0
     result = load(frame, table, mode, **options)
-    if result.action is not Action.SKIP:
-        gained = table.count() - (before if result.action is Action.APPEND else 0)
-        counts = {"source": frame.count(), "written": result.rows_written, "table": gained}
-        if len(set(counts.values())) > 1:
-            raise CountMismatch(f"the row counts of the load into {table.name} disagree: {counts}")
-    return result
+    source_rows, table_rows = together(table.spark, frame.count, table.count)
+    gained = table_rows - (before if result.action is Action.APPEND else 0)
+    if result.action is not Action.SKIP and not source_rows == result.rows_written == gained:
+        counts = f"the source has {source_rows} rows, {result.rows_written} were written and {gained} arrived"
+        raise CountMismatch(f"loading {table.name}: {counts}")
+    return replace(result, source_rows=source_rows, table_rows=table_rows)
+
+
+def publish_deliveries(deliveries: Mapping[str, DataFrame], table: Table, **options) -> dict[str, LoadResult]:
+    """Append named deliveries in order, each all at once. A restart skips those that are published."""
+    return {
+        name: load(rows, table, "append", **options, reliabilityLevel=NO_DUPLICATES, loadId=name)
+        for name, rows in deliveries.items()
+    }
 
 
 class StagedLoad:
@@ -93,15 +107,16 @@ class StagedLoad:
     the `with` block removes whatever was not published.
     """
 
-    def __init__(self, table: Table, schema: StructType, mode: str | None = None, **options):
+    def __init__(self, like: DataFrame, table: Table, mode: str | None = None, **options):
+        """`like` is any frame with the schema of the parts. Its rows are not read."""
         parsed = LoadOptions.parse({**options, "reliabilityLevel": NO_DUPLICATES})
-        self._table, self._schema = table, schema
+        self._table, self._schema = table, like.schema
         self._parts: dict[str, Counter[int] | None] = {}
         self._stage = None
         if parsed.load_id and table.has_published(parsed.load_id, parsed.load_sequence):
             log.info("%s has received the load %s already", table.name, parsed.load_id)
             return
-        self._plan = _checked_plan(schema, table, mode, parsed)
+        self._plan = _checked_plan(like, table, mode, parsed)
         if self._plan.action is not Action.SKIP:
             self._stage = table.open_stage(self._plan)
 
@@ -119,7 +134,7 @@ class StagedLoad:
         self._parts[part] = None
         plan = self._plan
         if frame.schema != self._schema:
-            sensitive = _is_case_sensitive(self._table)
+            sensitive = _is_case_sensitive(frame)
             plan = plan_load(frame.schema, self._table.name, plan.definition, "append", plan.options, sensitive)
         with failures_explained(f"nothing was published to {self._table.name}"):
             self._parts[part] = self._stage.write(part, _as_sent(frame, plan))
@@ -136,15 +151,15 @@ class StagedLoad:
         return _finished(self._table, self._plan, sum(self._parts.values(), Counter()))
 
 
-def _checked_plan(schema: StructType, table: Table, mode: str | None, options: LoadOptions) -> LoadPlan:
-    plan = plan_load(schema, table.name, table.definition(), mode, options, _is_case_sensitive(table))
+def _checked_plan(frame: DataFrame, table: Table, mode: str | None, options: LoadOptions) -> LoadPlan:
+    plan = plan_load(frame.schema, table.name, table.definition(), mode, options, _is_case_sensitive(frame))
     if plan.action is not Action.SKIP:
         table.check_load(plan)
     return plan
 
 
-def _is_case_sensitive(table: Table) -> bool:
-    return table.spark.conf.get("spark.sql.caseSensitive").lower() == "true"
+def _is_case_sensitive(frame: DataFrame) -> bool:
+    return frame.sparkSession.conf.get("spark.sql.caseSensitive").lower() == "true"
 
 
 def _as_sent(frame: DataFrame, plan: LoadPlan) -> DataFrame:

@@ -157,6 +157,7 @@ class LoadOptions(_Options):
 
     policy: str = _setting("dataPoolDistPolicy", Text(), ROUND_ROBIN)
     spread: str = _setting("dataPoolSpread", Choice((BY_PARTITION, BY_ROW)), BY_PARTITION)
+    partition_by: str | None = _setting("dataPoolPartitionBy", Text())
 
     def __post_init__(self):
         if self.load_id is not None and not self.no_duplicates:

@@ -10,13 +10,12 @@ from pyspark.sql.types import StructType
 
 from loadbay.errors import InvalidName, NoSuchTable, ReadOnlyDatabase
 from loadbay.functions.frames import small_frame
-from loadbay.functions.values import restored_value
+from loadbay.functions.values import with_nested_restored
 from loadbay.plans.definition import TableDefinition
 from loadbay.plans.load_plan import LoadPlan
 from loadbay.plans.names import DEFAULT_SCHEMA, TableName
 from loadbay.plans.options import ReadOptions
 from loadbay.plans.replacement import Replacement
-from loadbay.plans.sql_types import is_nested
 from loadbay.targets.dialects import Dialect
 
 CATALOG_SCHEMA = (
@@ -105,8 +104,7 @@ class Table(ABC):
         """
         parsed, definition = ReadOptions.parse(options), self.existing_definition()
         rows = self.scan(definition, where, parsed)
-        nested = [] if as_stored else [c for c in definition.columns if is_nested(c.data_type)]
-        return rows.withColumns({c.name: restored_value(c) for c in nested}) if nested else rows
+        return rows if as_stored else with_nested_restored(rows, definition)
 
     @abstractmethod
     def scan(self, definition: TableDefinition, where: str | None, options: ReadOptions) -> DataFrame:
@@ -135,6 +133,10 @@ class Table(ABC):
     def staging(self) -> list[str]:
         """The names of the places that hold rows staged for this table but not published."""
 
+    def vacuum(self) -> list[str]:
+        """Free the room that replaced rows take, and list what is left to others. A database does this itself."""
+        return []
+
     def check_load(self, plan: LoadPlan) -> None:
         """Refuse a load that this kind of table cannot carry out."""
         self.database.require_writable()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.frames import named
+from loadbay.functions.frames import backticked, named
 from loadbay.functions.sql_text import expression
 from loadbay.functions.values import converted, failing_if
 from loadbay.plans.load_plan import LoadPlan
@@ -32,9 +32,9 @@ def with_rules_applied(rows: DataFrame, plan: LoadPlan) -> DataFrame:
         rows = rows.withColumns(computed)
 
     violations = {f"column {c.name} must not be null": named(c.name).isNull() for c in columns if not c.nullable}
-    if options.check_constraints:
-        violations |= {f"a row fails the check {check}": ~expression(check) for check in plan.definition.checks}
+    for check in plan.definition.checks if options.check_constraints else ():
+        violations[f"a row violates the check constraint {check}"] = ~expression(check)
     first = named(columns[0].name)
     for problem, violated in violations.items():
         first = failing_if(violated, problem, first)
-    return rows.select(first.alias(columns[0].name), *(named(column.name) for column in columns[1:]))
+    return rows.select(first.alias(columns[0].name), *(backticked(column.name) for column in columns[1:]))

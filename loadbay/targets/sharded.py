@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import CountMismatch, NoSuchTable, PlacementRefused
 from loadbay.functions.frames import union_all
+from loadbay.functions.sql_text import expression
 from loadbay.parallel import side_by_side
 from loadbay.plans.definition import TableDefinition
 from loadbay.plans.load_plan import LoadPlan
-from loadbay.plans.options import BY_ROW, POLICIES, REPLICATED, ROUND_ROBIN, ReadOptions
+from loadbay.plans.options import BY_ROW, POLICIES, REPLICATED, ROUND_ROBIN, LoadOptions, ReadOptions
 from loadbay.plans.sql_types import UNSHARDABLE_TYPES
 from loadbay.shared import pinned
 from loadbay.targets.base import Database, Stage, Table
@@ -64,7 +66,7 @@ class ShardedDatabase(Database):
 class ShardedTable(Table):
     database: ShardedDatabase
 
-    @property
+    @cached_property
     def shards(self) -> dict[int, Table]:
         """The ordinary table on each node."""
         return {no: node.table(str(self.name)) for no, node in self.database.nodes.items()}
@@ -112,6 +114,9 @@ class ShardedTable(Table):
     def staging(self) -> list[str]:
         return [name for shard in self.shards.values() for name in shard.staging()]
 
+    def vacuum(self) -> list[str]:
+        return [path for shard in self.shards.values() for path in shard.vacuum()]
+
     def check_load(self, plan: LoadPlan) -> None:
         wanted = _known_policy(plan.options.policy)
         if not plan.action.defines_table:
@@ -129,7 +134,7 @@ class ShardedTable(Table):
     def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
         """The writers that are counted are the nodes. A replicated row counts once."""
         if plan.options.policy != REPLICATED:
-            node = self._next_node(plan.options.spread)
+            node = self._next_node(plan.options)
             return Counter(self.distribute(rows, node, lambda shard, its: shard.insert(its, plan).total()))
         # Pinning computes the input once and makes sure that all nodes get the same rows.
         with pinned(rows) as fixed:
@@ -159,13 +164,13 @@ class ShardedTable(Table):
     def open_stage(self, plan: LoadPlan) -> Stage:
         raise PlacementRefused(_NO_TRANSACTION)
 
-    def _next_node(self, spread: str) -> Column:
+    def _next_node(self, options: LoadOptions) -> Column:
         """Nodes take turns by partition, or by row, which is even however unequal the partitions are."""
-        numbers = list(self.database.nodes)
-        turn = F.spark_partition_id()
-        if spread == BY_ROW:
+        turn = expression(options.partition_by) if options.partition_by else F.spark_partition_id()
+        if options.spread == BY_ROW:
             turn += F.monotonically_increasing_id() % 2**33
-        return F.get(F.lit(numbers), (turn % len(numbers)).cast("int"))
+        numbers = list(self.database.nodes)
+        return F.get(F.lit(numbers), F.pmod(F.coalesce(turn, F.lit(0)), len(numbers)).cast("int"))
 
     def _shards_to_read(self, definition: TableDefinition) -> list[Table]:
         """Any one replica holds a whole replicated table, but a round-robin table needs all nodes."""

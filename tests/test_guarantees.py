@@ -47,7 +47,7 @@ def test_a_failed_no_duplicates_load_changes_nothing(spark, table, mode, truncat
 
 
 def test_parts_appear_together_and_a_repeated_part_counts_once(spark, table):
-    with StagedLoad(table, spark.range(1).schema, "append", **EXACTLY_ONCE) as staged:
+    with StagedLoad(spark.range(1), table, "append", **EXACTLY_ONCE) as staged:
         for part, rows in (("low", spark.range(5)), ("high", spark.range(5, 9)), ("low", spark.range(5))):
             staged.add(part, rows)
         assert (table.count(), len(table.staging())) == (3, 2)
@@ -57,7 +57,7 @@ def test_parts_appear_together_and_a_repeated_part_counts_once(spark, table):
 
 
 def test_nothing_is_published_while_a_part_is_missing(spark, table):
-    with StagedLoad(table, spark.range(1).schema, "append", **EXACTLY_ONCE) as staged:
+    with StagedLoad(spark.range(1), table, "append", **EXACTLY_ONCE) as staged:
         staged.add("good", spark.range(5))
         with pytest.raises(SchemaMismatch):
             staged.add("bad", spark.range(5).toDF("other"))
@@ -78,7 +78,7 @@ def test_a_named_load_is_published_once(spark, table):
 
 
 def test_a_restart_discards_the_staging_of_its_own_load_only(spark, table):
-    stopped, other = (StagedLoad(table, spark.range(1).schema, "append", loadId=n, **EXACTLY_ONCE) for n in "ab")
+    stopped, other = (StagedLoad(spark.range(1), table, "append", loadId=n, **EXACTLY_ONCE) for n in "ab")
     stopped.add("all", spark.range(100, 105))
     other.add("all", spark.range(5, 7))
     load(spark.range(5), table, "append", loadId="a", **EXACTLY_ONCE)
