@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadFailed, SchemaMismatch
-from loadbay.functions.frames import union_all, union_labelled
+from loadbay.functions.frames import as_required, union_all, union_labelled
 from loadbay.functions.sql_text import expression
 from loadbay.jobs.workspace import new_database, refused, require_no_staging, source
 from loadbay.operators.load import load
@@ -27,7 +27,7 @@ def identity_column_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a table with an identity column twice: keeping the source's keys, and letting it assign new ones."""
     entries = source(spark, data_dir, "entries")
     keyed = entries.selectExpr("entry_id AS entry_key", "entry_id AS source_id", "entry_word")
-    tables = _loaded_with_and_without("keepIdentity", keyed, identity="entry_key")
+    tables = _loaded_with_and_without("keepIdentity", as_required(keyed, "entry_key"), identity="entry_key")
     return _read_both("keep_identity", tables).select("keep_identity", "source_id", "entry_key", "entry_word")
 
 

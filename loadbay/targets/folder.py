@@ -294,9 +294,8 @@ def _store(rows: DataFrame, definition: TableDefinition, folder: Folder) -> None
 
 def _listed_as(folder: Folder, definition: TableDefinition) -> list[str]:
     """The manifest's entries for a written folder: the folder itself, or each of its slices."""
-    if not definition.slice_by:
-        return [folder.name]
-    return [f"{folder.name}/{name}" for name in folder.names() if name.startswith(_SLICE)]
+    inside = folder.names() if definition.slice_by else []
+    return [f"{folder.name}/{name}" for name in inside if name.startswith(_SLICE)] or [folder.name]
 
 
 def _swap(manifest: Manifest, old: Iterable[str], new: Iterable[str]) -> Manifest:
