@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.errors import InvalidOption
 from loadbay.operators.load import LoadResult, load
 from loadbay.plans.options import LoadOptions, ReadOptions, fold_keys, option_text
-from loadbay.targets.base import Database
+from loadbay.targets.base import Database, Table
 from loadbay.targets.folder import FolderDatabase
 from loadbay.targets.jdbc import JdbcDatabase
 from loadbay.targets.sharded import ShardedDatabase
@@ -25,6 +25,8 @@ POOL_SETTING_PREFIX = "spark.loadbay.pool."
 
 _ADDRESS_KEYS = ("url", "dbtable", "query", "datapooldatasource")
 
+OptionsKind = type[LoadOptions] | type[ReadOptions]
+
 
 def connect(spark: SparkSession, address: str | Sequence[str], **properties: Any) -> Database:
     """Open a JDBC url, a folder on shared storage, or a list of either as the nodes of a sharded database."""
@@ -38,32 +40,40 @@ def connect(spark: SparkSession, address: str | Sequence[str], **properties: Any
 
 def save(frame: DataFrame, mode: str | None, options: Mapping[str, Any]) -> LoadResult:
     """Load a frame into the table `dbtable`. Invalid options are refused before anything is opened."""
-    database, others = _open(frame.sparkSession, options, LoadOptions.parse(options).passed_on)
-    return load(frame, database.table(_required(options, "dbtable")), mode, **others)
+    table, settings = open_table(frame.sparkSession, options, LoadOptions)
+    return load(frame, table, mode, **settings)
 
 
 def read(spark: SparkSession, options: Mapping[str, Any]) -> DataFrame:
     """Read the table `dbtable`, the statement `query`, or a `dbtable` of the form `(SELECT ...) alias`."""
-    database, others = _open(spark, options, ReadOptions.parse(options).passed_on)
+    database, settings = open_database(spark, options, ReadOptions)
     if query := fold_keys(options).get("query"):
-        return database.query(query, **others)
+        return database.query(query, **settings)
     source = _required(options, "dbtable")
     if re.match(r"\s*\(", source):
-        return database.query(f"SELECT * FROM {source}", **others)
-    return database.table(source).read(**others)
+        return database.query(f"SELECT * FROM {source}", **settings)
+    return database.table(source).read(**settings)
+
 
+def open_database(spark: SparkSession, options: Mapping[str, Any], kind: OptionsKind) -> tuple[Database, dict]:
+    """The database that the options name, and those of them that are settings of the given kind.
 
-def _open(
-    spark: SparkSession, options: Mapping[str, Any], unknown: Mapping[str, str]
-) -> tuple[Database, dict[str, Any]]:
-    """Options that are neither settings nor part of the address become connection properties."""
+    Options that are neither settings nor part of the address become connection properties.
+    """
+    unknown = kind.parse(options).passed_on
     pool = fold_keys(options).get("datapooldatasource")
     address = spark.conf.get(POOL_SETTING_PREFIX + pool, "").split() if pool else _required(options, "url")
     properties = {key: value for key, value in unknown.items() if key.lower() not in _ADDRESS_KEYS}
-    settings = {key: value for key, value in options.items() if key not in unknown}
+    settings = {key: value for key, value in options.items() if key not in unknown and value is not None}
     return connect(spark, address, **properties), settings
 
 
+def open_table(spark: SparkSession, options: Mapping[str, Any], kind: OptionsKind) -> tuple[Table, dict]:
+    """Like `open_database`, for the table `dbtable`."""
+    database, settings = open_database(spark, options, kind)
+    return database.table(_required(options, "dbtable")), settings
+
+
 def _required(options: Mapping[str, Any], key: str) -> str:
     value = fold_keys(options).get(key)
     if not value:

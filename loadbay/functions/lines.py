@@ -21,7 +21,9 @@ def is_blank(line: Column) -> Column:
 
 def csv_field_count(line: Column) -> Column:
     """The number of fields, empty ones included. Commas inside double quotes do not split."""
-    return F.length(F.regexp_replace(line, r'"[^"]*+"|[^,"]++|"', "")) + 1
+    all_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    unquoted_commas = F.length(F.regexp_replace(line, r'"[^"]*+"|[^,"]++|"', ""))
+    return F.when(line.contains('"'), unquoted_commas).otherwise(all_commas) + 1
 
 
 def is_json_object(line: Column) -> Column:

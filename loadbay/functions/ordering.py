@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 from loadbay.functions.frames import small_frame
 from loadbay.shared import pin
 
+# Spark's row ids hold the row's place in their lower 33 bits, and its partition above those.
+_IDS_PER_PARTITION = 2**33
+
+
+def place_in_partition() -> Column:
+    """Each row's place among the rows of its task, from 0."""
+    return F.monotonically_increasing_id() % _IDS_PER_PARTITION
+
 
 def numbered(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0 without gaps, as they lie in their partitions, and count them."""

@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from loadbay.functions.frames import lookup_in, small_frame, union_all
 from loadbay.functions.lines import STRICT_JSON
-from loadbay.jobs.workspace import drain_with_restart, new_database, new_nodes, new_path, source
+from loadbay.jobs.workspace import drain_with_restart, new_database, new_nodes, new_path, source, source_stream
 from loadbay.plans.options import BY_ROW
 from loadbay.sources.json_files import LandedFeed, leaves, with_declared
 from loadbay.streaming import posts
-from loadbay.streaming.replay import file_stream, replayed
+from loadbay.streaming.replay import file_stream
 from loadbay.streaming.sinks import append_best_effort, append_once, drain
 
 log = logging.getLogger(__name__)
@@ -75,7 +75,7 @@ def posts_stream_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = source(spark, data_dir, "post_lines")
     feed = _landed(lines.where(F.col("drop_no") < lines.agg(F.max("drop_no")).scalar()))
     schema = with_declared(feed.inferred_schema(), StructType.fromDDL(posts.POST_FIELDS))
-    records = file_stream(spark, feed.folder.path, "json", schema, batches=2, **STRICT_JSON)
+    records = file_stream(spark, feed.folder.path, "json", schema, batches=2, recursiveFileLookup=True, **STRICT_JSON)
     stream = posts.english_posts(posts.as_parsed(records))
 
     table = new_nodes(spark).create_table("posts", posts.FLAT_POST_SCHEMA)
@@ -140,7 +140,7 @@ def posts_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lines and distinct posts per hour and language up to date, however late a post comes."""
     database = new_database(spark)
     report = database.create_table("posts_per_hour", posts.HOURLY_SCHEMA)
-    sink = posts.hourly_sink(report, posts.create_known_posts(database, "counted_posts"))
+    sink = posts.hourly_sink(report, database.create_table("post_sightings", posts.SIGHTING_SCHEMA))
     drain_with_restart(_parsed_stream(spark, data_dir), sink)
     return report.read()
 
@@ -158,5 +158,4 @@ def _landed(lines: DataFrame) -> LandedFeed:
 
 
 def _parsed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = source(spark, data_dir, "post_lines").select("line_id", "drop_no", "raw_line")
-    return posts.with_post(replayed(lines, new_path(spark, "lines")))
+    return posts.with_post(source_stream(spark, data_dir, "post_lines"))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import small_frame
-from loadbay.jobs.workspace import new_database, new_path, source, table_holding
+from loadbay.jobs.workspace import new_database, new_path, source, source_stream, table_holding
 from loadbay.operators.load import load
 from loadbay.scoring import features
 from loadbay.scoring.model import DeathsModel, TrainingSet, with_held_out
-from loadbay.streaming.replay import replayed
 from loadbay.streaming.sinks import MicroBatch, drain
 
 FEATURE_NAMES = ("f_day", "f_month", "f_year", "f_cases", "f_country")
@@ -101,7 +100,7 @@ def reports_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     def store(batch: MicroBatch) -> None:
         load(model.score(batch.rows).drop("load_date", features.COUNTRY_INDEX), staging, "append", **batch.once)
 
-    arrivals = replayed(reports.where(f"NOT {KNOWN_AT_TRAINING}"), new_path(spark, "reports"))
+    arrivals = source_stream(spark, data_dir, "case_reports").where(f"NOT {KNOWN_AT_TRAINING}")
     drain(features.usable_reports(arrivals), store, new_path(spark, "progress"))
     return staging.read()
 

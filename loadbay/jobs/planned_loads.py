@@ -173,6 +173,45 @@ NEW_TABLE_COLUMNS_SQL = rf"""
     FROM ({_NEW_COLUMNS_SQL})"""
 
 
+def create_table_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write out the CREATE TABLE statement of every load that makes a table, for the database's owner to review."""
+    return preflight.create_statements(*_requests_and_catalog(spark, data_dir))
+
+
+def _bracketed_sql(name: str) -> str:
+    return f"'[' || replace({name}, ']', ']]') || ']'"
+
+
+CREATE_STATEMENTS_SQL = f"""
+    SELECT load_id, if(is_valid, 'CREATE TABLE ' || name || ' (' || columns || ')', NULL) AS statement
+    FROM (FROM load_requests ANTI JOIN catalog_columns USING (table_id))
+    JOIN (
+        SELECT *, concat_ws('.', {", ".join(map(_bracketed_sql, ("db_name", "db_schema", "db_table")))}) AS name
+        FROM ({RESOLVED_NAMES_SQL})) USING (load_id)
+    LEFT JOIN (
+        SELECT load_id,
+            string_agg(concat_ws(' ', {_bracketed_sql("col_name")}, sql_type, null_clause), ', ' ORDER BY col_pos)
+                AS columns
+        FROM ({NEW_TABLE_COLUMNS_SQL}) GROUP BY load_id) USING (load_id)"""
+
+
+def load_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each load whether it is ready to run, or else what would stop it first."""
+    return preflight.verdicts(*_requests_and_catalog(spark, data_dir))
+
+
+LOAD_VERDICTS_SQL = f"""
+    SELECT load_id, CASE
+        WHEN invalid_count > 0 THEN 'invalid_option' WHEN NOT is_valid THEN 'invalid_name'
+        WHEN action = 'invalid' THEN 'invalid_mode' WHEN action = 'fail' THEN 'table_exists'
+        WHEN action = 'skip' THEN 'skipped' WHEN refusal IS NOT NULL THEN refusal
+        WHEN action IN ('create', 'recreate') OR misses IS NULL THEN 'ready'
+        WHEN misses THEN 'missing_column' WHEN schema_check_enabled THEN 'schema_mismatch' ELSE 'ready' END AS verdict
+    FROM ({RESOLVED_OPTIONS_SQL}) JOIN ({RESOLVED_NAMES_SQL}) USING (load_id) JOIN ({WRITE_PLANS_SQL}) USING (load_id)
+    LEFT JOIN (SELECT load_id, bool_or(finding = 'missing') AS misses FROM ({SCHEMA_FINDINGS_SQL}) GROUP BY load_id)
+        USING (load_id)"""
+
+
 def catalog_read_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the catalog like any table, and give each table's Spark types and whether it can be sharded."""
     return preflight.read_schemas(table_holding(source(spark, data_dir, "catalog_columns"), "meta.columns").read())

@@ -39,8 +39,7 @@ def parallel_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _stored(spark, data_dir, "store_sales", slice_by=YEARLY_SLICES)
     sales = ranges.read_ranges(
         table,
-        "ss_sold_date_sk",
-        ranges.even_bounds(START_OF_2020, START_OF_2023, 4),
+        ranges.range_conditions("ss_sold_date_sk", ranges.even_bounds(START_OF_2020, START_OF_2023, 4)),
         fetchSize=10_000,
         queryTimeout=0,
         sessionInitStatement=spark.conf.get(SESSION_START_SETTING, None),

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from loadbay.jobs.workspace import (
     drain_with_restart,
     new_database,
-    new_path,
     require_no_staging,
     source,
+    source_stream,
     table_holding,
 )
 from loadbay.operators.load import StagedLoad, load
 from loadbay.operators.merge import add_new_members, newest_versions, upsert_newest
 from loadbay.parallel import side_by_side
 from loadbay.scoring.mart import Mart, as_facts, prediction_errors
-from loadbay.streaming.replay import replayed
 from loadbay.streaming.sinks import MicroBatch
 
 HISTORY_SCHEMA = (
@@ -48,7 +47,7 @@ def scores_stream_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     def store(batch: MicroBatch) -> None:
         load(as_facts(batch.rows, mart.countries.read()), mart.facts, "append", **batch.once)
 
-    drain_with_restart(replayed(source(spark, data_dir, "staged_scores"), new_path(spark, "scores")), store)
+    drain_with_restart(source_stream(spark, data_dir, "staged_scores"), store)
     return mart.facts.read()
 
 

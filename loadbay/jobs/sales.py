@@ -54,6 +54,23 @@ def store_sales_bulk_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 ALL_SALES_SQL = "SELECT * FROM store_sales"
 
 
+def store_sales_overwrite_no_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the sales table in one step. Its later part is stored twice, as after a restart, and counts once."""
+    sales = source(spark, data_dir, "store_sales")
+    earlier, later = sales.where(SOLD_BEFORE_2023), sales.where(f"NOT {SOLD_BEFORE_2023}")
+    table = table_holding(earlier, "store_sales")
+    with StagedLoad(sales, table, "overwrite", loadId="full reload") as staged:
+
+        def add_later_twice() -> None:
+            staged.add("later", later)
+            staged.add("later", later)
+
+        together(spark, lambda: staged.add("earlier", earlier), add_later_twice)
+        staged.publish()
+    require_no_staging(table)
+    return table.read()
+
+
 def store_sales_load_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the overwrite of the sales table with Spark's plain writer and under each guarantee, three times each."""
     return time_overwrites(source(spark, data_dir, "store_sales"), new_database(spark).table("store_sales"))

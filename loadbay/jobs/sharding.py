@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.errors import CountMismatch, LoadbayError, PlacementRefused
+from loadbay.errors import CountMismatch, LoadbayError, PlacementRefused, ReadOnlyDatabase
 from loadbay.functions.frames import union_labelled
 from loadbay.functions.joins import lookup_join
 from loadbay.jobs.sales import net_paid
-from loadbay.jobs.workspace import new_database, new_nodes, refused, source
+from loadbay.jobs.workspace import NODES, new_database, new_nodes, refused, require_no_staging, source
 from loadbay.operators import audit, shards
 from loadbay.operators.load import load
 from loadbay.parallel import side_by_side, together
 from loadbay.plans.options import BY_ROW, NO_DUPLICATES, POLICIES, REPLICATED, ROUND_ROBIN
-from loadbay.targets.sharded import NODE_COLUMN, ShardedTable
+from loadbay.targets.sharded import NODE_COLUMN, ShardedDatabase, ShardedTable
 
 WARNING_COLUMNS = ("warning_id", "record_time", "geography", "warning_level", "trend", "recovery_month")
 SALES_PARTITIONS = 10
@@ -117,6 +117,44 @@ REPLICA_DRIFT_SQL = f"""
     FROM versions WHERE min_copies <> max_copies"""
 
 
+def replica_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find by checksums the stretches of warning ids that each node of the replicated table has to reload."""
+    copies = _copies(spark, data_dir, REPLICATED)
+    return audit.differing_blocks(source(spark, data_dir, "geo_warnings"), copies, "warning_id", _node_numbers(copies))
+
+
+_BLOCK_SQL = f"""
+    warning_id - (warning_id & {audit.KEYS_PER_BLOCK - 1}) AS first_key, count(*) AS row_count,
+    {", ".join(f"list_sort(list((warning_id, {name}))) AS {name}_values" for name in WARNING_COLUMNS)}"""
+_DIFFERING_SQL = ", ".join(f"if(s.{n}_values IS DISTINCT FROM c.{n}_values, '{n}', NULL)" for n in WARNING_COLUMNS)
+DIFFERING_BLOCKS_SQL = f"""
+    WITH held AS (SELECT node_no, {_BLOCK_SQL} FROM node_copies WHERE dist_policy = 'REPLICATED' GROUP BY 1, 2),
+    wanted AS (
+        SELECT unnest((SELECT list(DISTINCT node_no) FROM held)) AS node_no, *
+        FROM (SELECT {_BLOCK_SQL} FROM geo_warnings GROUP BY 1))
+    SELECT node_no, first_key, coalesce(s.row_count, 0) AS source_rows, coalesce(c.row_count, 0) AS stored_rows,
+        concat_ws(',', {_DIFFERING_SQL}) AS differing_columns
+    FROM wanted s FULL JOIN held c USING (node_no, first_key) WHERE differing_columns <> ''"""
+
+
+def sharded_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the warnings to four nodes of which one takes no writes, and then again once it does.
+
+    The first run loads three nodes and fails. The second loads only the fourth, so every warning is stored once.
+    """
+    warnings, nodes = source(spark, data_dir, "geo_warnings"), new_nodes(spark)
+    table = nodes.create_table("warnings", warnings.schema)
+    one_node_down = ShardedDatabase(spark, {**nodes.nodes, NODES[-1]: nodes.nodes[NODES[-1]].replica()})
+    with refused(ReadOnlyDatabase):
+        shards.append_once_per_node(warnings, one_node_down.table("warnings"), "all warnings", ["warning_id"])
+    shards.append_once_per_node(warnings, table, "all warnings", ["warning_id"])
+    require_no_staging(table)
+    return table.read()
+
+
+ALL_WARNINGS_SQL = "SELECT * FROM geo_warnings"
+
+
 def sharded_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the warnings with what a best-effort load left on the nodes: lost, unknown, changed, doubled."""
     stored = _copies(spark, data_dir, ROUND_ROBIN)
@@ -187,12 +225,17 @@ def _copies(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
     return held.select(*WARNING_COLUMNS, NODE_COLUMN)
 
 
-def _restored_table(spark: SparkSession, data_dir: str, policy: str) -> ShardedTable:
-    """A sharded table whose nodes hold what `node_copies` says that they hold."""
-    copies = _copies(spark, data_dir, policy)
+def _node_numbers(copies: DataFrame) -> list[int]:
     numbers = [row[0] for row in copies.select(NODE_COLUMN).distinct().take(MOST_NODES + 1)]
     if len(numbers) > MOST_NODES:
         raise LoadbayError(f"the copies name more than {MOST_NODES} nodes")
-    table = new_nodes(spark, numbers or [0]).create_table("warnings", copies.drop(NODE_COLUMN).schema, policy=policy)
+    return numbers
+
+
+def _restored_table(spark: SparkSession, data_dir: str, policy: str) -> ShardedTable:
+    """A sharded table whose nodes hold what `node_copies` says that they hold."""
+    copies = _copies(spark, data_dir, policy)
+    nodes = new_nodes(spark, _node_numbers(copies) or NODES)
+    table = nodes.create_table("warnings", copies.drop(NODE_COLUMN).schema, policy=policy)
     shards.restore_nodes(copies, table)
     return table

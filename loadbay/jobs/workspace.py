@@ -14,6 +14,7 @@ from loadbay.connector import connect
 from loadbay.errors import LoadbayError
 from loadbay.operators.load import load
 from loadbay.shared import scratch_folder
+from loadbay.streaming.replay import replayed
 from loadbay.streaming.sinks import MicroBatch, Sink, drain
 from loadbay.targets.base import Database, Table
 from loadbay.targets.sharded import ShardedDatabase
@@ -31,6 +32,11 @@ def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of `source` as a stream of several micro-batches."""
+    return replayed(spark, f"{data_dir}/{name}.parquet")
+
+
 def new_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage, which is removed when the application ends."""
     return scratch_folder(spark).new_child(label).path

@@ -6,12 +6,16 @@ equals null, and a key that is stored very often costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.frames import first_match, union_labelled
+from loadbay.functions.frames import first_match, named, union_labelled
 from loadbay.targets.sharded import NODE_COLUMN
 
+KEYS_PER_BLOCK = 256
+
 
 def replica_drift(copies: DataFrame, node_count: int | None = None) -> DataFrame:
     """The rows that the nodes of a replicated table do not hold equally often.
@@ -65,6 +69,34 @@ def load_differences(source: DataFrame, stored: DataFrame, key: str) -> DataFram
     return keys.select(key, problem.alias("problem"), "copies", "matching_copies").where("problem IS NOT NULL")
 
 
+def differing_blocks(
+    source: DataFrame, copies: DataFrame, key: str, nodes: Sequence[int], block_size: int = KEYS_PER_BLOCK
+) -> DataFrame:
+    """The blocks of a whole-number `key` in which a replica is not like its source, and the columns concerned.
+
+    Each column of a block is reduced to an exact sum of hashes, which is the same in any row order.
+    Only these sums are shuffled, so this is the cheap way to find the stretches that need reloading.
+    """
+    first_key = (named(key) - F.pmod(named(key), block_size)).alias("first_key")
+    hashes = (F.xxhash64(named(key), named(name).isNull(), named(name)) for name in source.columns)
+    checksums = F.array(*(F.sum(value.cast("decimal(20,0)")) for value in hashes))
+    wanted = source.groupBy(first_key).agg(F.count("*").alias("source_rows"), checksums.alias("_wanted"))
+    held = copies.groupBy(NODE_COLUMN, first_key).agg(F.count("*").alias("stored_rows"), checksums.alias("_held"))
+
+    differing = (
+        F.when(~F.col("_wanted")[place].eqNullSafe(F.col("_held")[place]), name)
+        for place, name in enumerate(source.columns)
+    )
+    return (
+        wanted.withColumn(NODE_COLUMN, F.explode(F.lit(list(nodes)).cast("array<int>")))
+        .join(held, [NODE_COLUMN, "first_key"], "full")
+        .fillna(0, ["source_rows", "stored_rows"])
+        .withColumn("differing_columns", F.concat_ws(",", *differing))
+        .where("differing_columns <> ''")
+        .drop("_wanted", "_held")
+    )
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its `copies`."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("copies"))

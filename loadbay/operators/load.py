@@ -62,11 +62,11 @@ def load(
     if replacing:
         raise InvalidOption("reliabilityLevel", f"must be {NO_DUPLICATES} to replace rows")
 
-    plan = _checked_plan(frame, table, mode, parsed)
+    plan = checked_plan(frame, table, mode, parsed)
     if plan.action is Action.SKIP:
         return LoadResult(Action.SKIP)
     rows = _as_sent(frame, plan)
-    with failures_explained(f"the load into {table.name} failed, and finished partitions stay in the table"):
+    with failures_explained(f"the load into {table.name} failed, and finished partitions may stay in the table"):
         if plan.action is Action.RECREATE:
             table.drop()
         if plan.action.defines_table:
@@ -116,7 +116,7 @@ class StagedLoad:
         if parsed.load_id and table.has_published(parsed.load_id, parsed.load_sequence):
             log.info("%s has received the load %s already", table.name, parsed.load_id)
             return
-        self._plan = _checked_plan(like, table, mode, parsed)
+        self._plan = checked_plan(like, table, mode, parsed)
         if self._plan.action is not Action.SKIP:
             self._stage = table.open_stage(self._plan)
 
@@ -151,7 +151,8 @@ class StagedLoad:
         return _finished(self._table, self._plan, sum(self._parts.values(), Counter()))
 
 
-def _checked_plan(frame: DataFrame, table: Table, mode: str | None, options: LoadOptions) -> LoadPlan:
+def checked_plan(frame: DataFrame, table: Table, mode: str | None, options: LoadOptions) -> LoadPlan:
+    """What a load would do, or the error that it would be refused with. Nothing is read or changed."""
     plan = plan_load(frame.schema, table.name, table.definition(), mode, options, _is_case_sensitive(frame))
     if plan.action is not Action.SKIP:
         table.check_load(plan)

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.frames import first_match, lookup_in
+from loadbay.functions.frames import first_match, lookup_in, union_all
 from loadbay.functions.joins import lookup_join
 from loadbay.functions.ordering import with_previous
 from loadbay.plans import sql_types
@@ -25,7 +25,23 @@ from loadbay.plans.names import DEFAULT_SCHEMA, NAME_PATTERN
 from loadbay.plans.options import NO_DUPLICATES, POLICIES, Choice, Count, Flag, LoadOptions, Setting
 from loadbay.plans.save_modes import ACTION_ON_EXISTING, DEFAULT_MODE, Action
 
+# What can become of a load, in the order in which it is found out.
+VERDICTS = (
+    "invalid_option",
+    "invalid_name",
+    "invalid_mode",
+    "table_exists",
+    "skipped",
+    "unknown_policy",
+    "policy_mismatch",
+    "no_duplicates",
+    "missing_column",
+    "schema_mismatch",
+    "ready",
+)
+
 _SETTINGS = LoadOptions.settings()
+_NAME_PARTS = ("db_name", "db_schema", "db_table")
 
 
 def resolved_options(requests: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -40,8 +56,8 @@ def resolved_options(requests: DataFrame, columns: Mapping[str, str]) -> DataFra
     return values.select("load_id", *columns, sum(invalid).alias("invalid_count"))
 
 
-def resolved_names(requests: DataFrame) -> DataFrame:
-    """Each load's `dbtable` as database, schema and table. All three are null if it is malformed."""
+def resolved_names(requests: DataFrame, *kept: str) -> DataFrame:
+    """Each load's `dbtable` as database, schema and table, all null if it is malformed, then any `kept` columns."""
 
     def part(number: int) -> Column:
         return F.regexp_extract("dbtable", rf"\A{NAME_PATTERN}\z", number)
@@ -50,15 +66,15 @@ def resolved_names(requests: DataFrame) -> DataFrame:
         inside = F.replace(F.substr(name, F.lit(2), F.length(name) - 2), F.lit("]]"), F.lit("]"))
         return F.nullif(F.when(F.col(name).startswith("["), inside).otherwise(F.col(name)), F.lit(""))
 
-    names = ("db_name", "db_schema", "db_table")
-    parts = requests.select("load_id", *(part(number).alias(name) for number, name in enumerate(names, 1)))
+    parts = requests.withColumns({name: part(number) for number, name in enumerate(_NAME_PARTS, 1)})
     is_valid = F.isnotnull("db_table")
-    return parts.withColumns({name: unbracketed(name) for name in names}).select(
+    return parts.withColumns({name: unbracketed(name) for name in _NAME_PARTS}).select(
         "load_id",
         is_valid.alias("is_valid"),
         F.when(is_valid, F.col("db_name")).alias("db_name"),
         F.when(is_valid, F.coalesce("db_schema", F.lit(DEFAULT_SCHEMA))).alias("db_schema"),
         "db_table",
+        *kept,
     )
 
 
@@ -81,11 +97,10 @@ def write_plans(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     planned = loads.withColumns({"action": action, "policy": policy})
 
     action, policy = F.col("action"), F.col("policy")
-    keeps_table = action.isin(Action.APPEND.value, Action.TRUNCATE.value)
     refusal = first_match(
         [
             (~policy.isin(*POLICIES), "unknown_policy"),
-            (keeps_table & ~policy.eqNullSafe(F.col("table_policy")), "policy_mismatch"),
+            (_keeps_table(action) & ~policy.eqNullSafe(F.col("table_policy")), "policy_mismatch"),
             (F.col("reliability_level") == NO_DUPLICATES, "no_duplicates"),
         ]
     )
@@ -141,24 +156,59 @@ def schema_findings(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def new_table_columns(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """The column definitions for each load whose table is not in the catalog."""
-    tables = catalog.select("table_id").distinct().withColumn("table_exists", F.lit(True))
-    creating = lookup_join(requests, tables, "table_id").where("table_exists IS NULL")
-    spark_type = F.col("column.spark_type")
-    sql_type = F.coalesce(
-        F.when(spark_type.rlike(r"\Adecimal\([0-9]+,[0-9]+\)\z"), F.upper(spark_type)),
-        lookup_in(sql_types.CREATE_TYPES, spark_type),
-        F.lit(sql_types.UNBOUNDED_TEXT),
-    )
-    return creating.select("load_id", F.posexplode("frame_cols").alias("index", "column")).select(
+    columns = _creating(requests, catalog).select("load_id", F.posexplode("frame_cols").alias("index", "column"))
+    return columns.select(
         "load_id",
         (F.col("index") + 1).alias("col_pos"),
         "column.col_name",
-        sql_type.alias("sql_type"),
-        F.when(F.col("column.is_nullable"), "NULL").otherwise("NOT NULL").alias("null_clause"),
-        spark_type.rlike(rf"\A({'|'.join(sql_types.NESTED_PREFIXES)})").alias("as_json"),
+        _created_type(F.col("column")).alias("sql_type"),
+        _null_clause(F.col("column")).alias("null_clause"),
+        F.col("column.spark_type").rlike(rf"\A({'|'.join(sql_types.NESTED_PREFIXES)})").alias("as_json"),
     )
 
 
+def create_statements(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The CREATE TABLE `statement` of each load whose table is not in the catalog, for review before it runs.
+
+    It is null if the table's name is malformed or the frame has no columns.
+    """
+
+    def bracketed(name: Column) -> Column:
+        return F.concat(F.lit("["), F.replace(name, F.lit("]"), F.lit("]]")), F.lit("]"))
+
+    def defined(column: Column) -> Column:
+        return F.concat_ws(" ", bracketed(column["col_name"]), _created_type(column), _null_clause(column))
+
+    table = F.concat_ws(".", *(bracketed(F.col(part)) for part in _NAME_PARTS))
+    statement = F.format_string("CREATE TABLE %s (%s)", table, F.array_join(F.transform("frame_cols", defined), ", "))
+    is_possible = F.col("is_valid") & (F.size("frame_cols") > 0)
+    loads = resolved_names(_creating(requests, catalog), "frame_cols")
+    return loads.select("load_id", F.when(is_possible, statement).alias("statement"))
+
+
+def verdicts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All checks in one `verdict` per load: the first of `VERDICTS` that applies.
+
+    Each check names the loads that it stops, and one aggregate by load picks the earliest.
+    """
+    options = resolved_options(requests, {f"set_{name}": name for name in _SETTINGS})
+    bad_option = F.when(F.col("invalid_count") > 0, "invalid_option")
+    action, stops = F.col("action"), {"invalid": "invalid_mode", "fail": "table_exists", "skip": "skipped"}
+    stop_in_plan = F.coalesce(lookup_in(stops, action), "refusal")
+    checks = (
+        options.select("load_id", _rank(bad_option), F.col("set_schema_check_enabled").alias("is_strict")),
+        resolved_names(requests).where("NOT is_valid").select("load_id", _rank(F.lit("invalid_name"))),
+        write_plans(requests, catalog).select("load_id", _rank(stop_in_plan), _keeps_table(action).alias("keeps")),
+        schema_findings(requests, catalog).select("load_id", (F.col("finding") == "missing").alias("misses")),
+    )
+    # Only a load that keeps its table is held to that table's schema.
+    misfit = F.when(F.bool_or("misses"), "missing_column")
+    misfit = misfit.when((F.count("misses") > 0) & F.bool_or("is_strict"), "schema_mismatch")
+    earliest = F.get(F.lit(list(VERDICTS)), F.min("rank"))
+    verdict = F.coalesce(earliest, F.when(F.bool_or("keeps"), misfit), F.lit("ready"))
+    return union_all(checks).groupBy("load_id").agg(verdict.alias("verdict"))
+
+
 def read_schemas(catalog: DataFrame) -> DataFrame:
     """Each table's Spark types, null if some column has none, and whether the table can be sharded."""
     unreadable = F.count_if(F.isnull("read_type")).cast("int")
@@ -193,6 +243,32 @@ def schema_changes(requests: DataFrame) -> DataFrame:
     )
 
 
+def _keeps_table(action: Column) -> Column:
+    return action.isin(Action.APPEND.value, Action.TRUNCATE.value)
+
+
+def _creating(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    tables = catalog.select("table_id").distinct().withColumn("table_exists", F.lit(True))
+    return lookup_join(requests, tables, "table_id").where("table_exists IS NULL")
+
+
+def _created_type(column: Column) -> Column:
+    spark_type = column["spark_type"]
+    return F.coalesce(
+        F.when(spark_type.rlike(r"\Adecimal\([0-9]+,[0-9]+\)\z"), F.upper(spark_type)),
+        lookup_in(sql_types.CREATE_TYPES, spark_type),
+        F.lit(sql_types.UNBOUNDED_TEXT),
+    )
+
+
+def _null_clause(column: Column) -> Column:
+    return F.when(column["is_nullable"], "NULL").otherwise("NOT NULL")
+
+
+def _rank(verdict: Column) -> Column:
+    return lookup_in({name: place for place, name in enumerate(VERDICTS)}, verdict).alias("rank")
+
+
 def _with_options(requests: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Add a column for each option key, holding the text that was set last for it, or null."""
     last_first = requests.withColumns(

@@ -1,21 +1,53 @@
-"""Upkeep of sharded tables: restoring nodes, removing copies and moving to other nodes."""
+"""Loading and upkeep of sharded tables: placing rows, resuming, removing copies and moving to other nodes."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import PlacementRefused
+from loadbay.functions.frames import named
+from loadbay.functions.values import stored_value
 from loadbay.operators.copying import AS_STORED, copy_table
-from loadbay.operators.load import LoadResult, load
-from loadbay.plans.options import BY_ROW, NO_DUPLICATES, ROUND_ROBIN
+from loadbay.operators.load import LoadResult, checked_plan, load
+from loadbay.parallel import side_by_side
+from loadbay.plans.options import BY_ROW, NO_DUPLICATES, REPLICATED, ROUND_ROBIN, LoadOptions
 from loadbay.targets.base import Table
 from loadbay.targets.sharded import NODE_COLUMN, ShardedTable
+from loadbay.targets.writers import failures_explained
+
+
+def restore_nodes(copies: DataFrame, table: ShardedTable) -> Counter[int]:
+    """Append each row, as it is and whatever the policy, on the node that its `node_no` names."""
+    options = LoadOptions.parse({**AS_STORED, "dataPoolDistPolicy": table.existing_definition().policy})
+    plan = checked_plan(copies.drop(NODE_COLUMN), table, "append", options)
+    rows = copies.select(*(stored_value(field, column, options) for field, column in plan.pairs), NODE_COLUMN)
+    with failures_explained(f"the nodes of {table.name} could not be restored"):
+        return table.place(rows, F.col(NODE_COLUMN), plan)
 
 
-def restore_nodes(copies: DataFrame, table: ShardedTable) -> None:
-    """Make each node hold exactly the rows that carry its number in `node_no`, whatever the policy."""
-    table.distribute(copies, F.col(NODE_COLUMN), lambda shard, rows: _replace_rows(shard, rows.drop(NODE_COLUMN)))
+def append_once_per_node(
+    frame: DataFrame, table: ShardedTable, load_id: str, spread_by: Sequence[str] = (), **options
+) -> dict[int, LoadResult]:
+    """Append so that each node publishes its share in one step, and only the first time that it is offered.
+
+    No transaction spans the nodes, so a failure can leave some of them loaded and others not. The
+    same call then completes the rest. A round-robin row's node follows from a hash of its values in
+    `spread_by`, by default of all of them, so it is the same however the input is partitioned by then.
+    """
+    options = {**options, "reliabilityLevel": NO_DUPLICATES, "loadId": load_id, "ignoreNullability": True}
+
+    def publish(shard: Table, rows: DataFrame = frame) -> LoadResult:
+        return load(rows, shard, "append", **options)
+
+    if table.existing_definition().policy == REPLICATED:
+        return dict(zip(table.shards, side_by_side(table.spark, publish, table.all_shards().values())))
+    node = table.node_for(F.xxhash64(*map(named, spread_by or frame.columns)))
+    waiting = [no for no, shard in table.all_shards().items() if not shard.has_published(load_id)]
+    return table.distribute(frame.where(node.isin(waiting)), node, publish)
 
 
 def remove_copies(table: ShardedTable) -> None:
@@ -26,9 +58,14 @@ def remove_copies(table: ShardedTable) -> None:
     """
     if table.existing_definition().policy != ROUND_ROBIN:
         raise PlacementRefused(f"{table.name} is meant to have each row on every node")
+
+    def rewrite(shard: Table, rows: DataFrame) -> LoadResult:
+        replacing_all = {"truncate": True, "reliabilityLevel": NO_DUPLICATES}
+        return load(rows.drop(NODE_COLUMN), shard, "overwrite", **replacing_all, **AS_STORED)
+
     copies = table.read_nodes()
-    values = [name for name in copies.columns if name != NODE_COLUMN]
-    restore_nodes(copies.groupBy(*values).agg(F.min(NODE_COLUMN).alias(NODE_COLUMN)), table)
+    values = [named(name) for name in copies.columns if name != NODE_COLUMN]
+    table.distribute(copies.groupBy(values).agg(F.min(NODE_COLUMN).alias(NODE_COLUMN)), F.col(NODE_COLUMN), rewrite)
 
 
 def reshard(old: ShardedTable, new: ShardedTable) -> LoadResult:
@@ -39,7 +76,3 @@ def reshard(old: ShardedTable, new: ShardedTable) -> LoadResult:
     definition = old.existing_definition()
     new.create(definition)
     return copy_table(old, new, dataPoolDistPolicy=definition.policy, dataPoolSpread=BY_ROW)
-
-
-def _replace_rows(shard: Table, rows: DataFrame) -> LoadResult:
-    return load(rows, shard, "overwrite", truncate=True, reliabilityLevel=NO_DUPLICATES, **AS_STORED)

@@ -119,6 +119,10 @@ class TableDefinition:
         """The columns that a load sends. The table fills in the others."""
         return [c for c in self.columns if c.generated is None and (options.keep_identity or not c.identity)]
 
+    def sent_schema(self, options: LoadOptions) -> StructType:
+        """The schema of a frame that fits the table exactly."""
+        return replace(self, columns=tuple(self.writable(options))).schema
+
     def with_policy(self, policy: str | None) -> TableDefinition:
         return replace(self, policy=policy)
 

@@ -86,6 +86,10 @@ class Folder:
             raise LoadbayError(f"{self.path} could not be renamed to {target.path}")
         return False
 
+    def is_on_storage_of(self, other: Folder) -> bool:
+        """Whether both are on one file system, so that output can move between them without being copied."""
+        return self._system.getUri().equals(other._system.getUri())
+
     def new_child(self, label: str) -> Folder:
         """A path inside this folder that nobody has used, owned by this process."""
         child = self / f"{label}-{uuid.uuid4().hex}"

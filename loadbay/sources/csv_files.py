@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from loadbay.functions.frames import first_match, named, with_column_once
 from loadbay.functions.lines import csv_field_count
+from loadbay.functions.ordering import place_in_partition
 
 # A quote inside quotes is doubled, and a backslash is an ordinary character.
 QUOTING = {"escape": '"'}
@@ -25,8 +26,7 @@ def write_lines(lines: DataFrame, column: str, path: str, header: str | None = N
     """
     line = F.col(column)
     if header is not None:
-        opens_file = F.monotonically_increasing_id() % 2**33 == 0
-        line = F.concat(F.when(opens_file, header + "\n").otherwise(""), line)
+        line = F.concat(F.when(place_in_partition() == 0, header + "\n").otherwise(""), line)
     lines.select(line).write.option("maxRecordsPerFile", 0).text(path)
 
 
@@ -42,6 +42,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
     return texts.withColumns({f.name: named(f.name).try_cast(f.dataType) for f in _typed_fields(schema)})
 
 
+def infer_csv_schema(spark: SparkSession, path: str, **options) -> StructType:
+    """The names in the files' header, each with the narrowest type that fits the field in every record."""
+    header = spark.read.options(**QUOTING, **TRIMMING, **options).csv(path, header=True).schema
+    columns = inferred_types(read_csv(spark, path, header, **options)).collect()
+    return StructType([StructField(column.col_name, DataType.fromDDL(column.spark_type)) for column in columns])
+
+
 def read_untyped_csv(spark: SparkSession, path: str, width: int, **options) -> DataFrame:
     """Read every line, headers included, as the text columns c0, c1 and so on. Nothing is trimmed."""
     schema = StructType([StructField(f"c{place}", StringType()) for place in range(width)])

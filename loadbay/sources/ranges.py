@@ -1,4 +1,4 @@
-"""Reading a table in ranges of one column, so that several connections share the work."""
+"""Reading a table in ranges of whole-number columns, so that several connections share the work."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.errors import InvalidOption
-from loadbay.functions.frames import union_labelled
+from loadbay.functions.frames import named, union_labelled
 from loadbay.functions.sql_text import quoted
 from loadbay.targets.base import Table
 
@@ -18,6 +18,11 @@ RANGE_COLUMN = "range_no"
 # A bound's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
 
+# With this many keys to place each bound, the sizes of the ranges differ by about 5%.
+KEYS_PER_RANGE = 400
+
+_NEVER, _ALWAYS = "1 = 0", "1 = 1"
+
 
 def even_bounds(lower: int, upper: int, ranges: int) -> list[int]:
     """The points that cut the span from `lower` to `upper` into ranges of equal width."""
@@ -32,7 +37,7 @@ def balanced_bounds(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     Each task sums its rows up in a small sketch, so nothing is sorted and skew does no harm.
     """
     shares = [step / ranges for step in range(1, ranges)]
-    bounds = rows.agg(F.percentile_approx(column, shares, QUANTILE_ACCURACY).alias("bounds"))
+    bounds = rows.agg(F.percentile_approx(named(column), shares, QUANTILE_ACCURACY).alias("bounds"))
     return bounds.select(F.posexplode("bounds")).selectExpr("pos + 1 AS bound_no", "col AS upper_bound")
 
 
@@ -40,12 +45,34 @@ def range_conditions(column: str, bounds: Sequence[int]) -> list[str]:
     """SQL conditions of which every row meets exactly one. The outer two are open, and the first takes nulls."""
     name = quoted(column)
     if not bounds:
-        return ["1 = 1"]
+        return [_ALWAYS]
     inner = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(bounds)]
     return [f"{name} < {bounds[0]} OR {name} IS NULL", *inner, f"{name} >= {bounds[-1]}"]
 
 
-def read_ranges(table: Table, column: str, bounds: Sequence[int], **options) -> DataFrame:
-    """All rows, each with its `range_no`. The ranges are separate reads that run at the same time."""
-    conditions = range_conditions(column, bounds)
+def balanced_conditions(rows: DataFrame, columns: Sequence[str], ranges: int) -> list[str]:
+    """Like `range_conditions`, for near-equal ranges in the order of several columns.
+
+    No bound on one column can divide the rows of a frequent value, or of null. Here the next
+    column divides them. A small sample places the bounds; it has no say in which rows are read.
+    """
+    keys, wanted = rows.select(*map(named, columns)), KEYS_PER_RANGE * ranges
+    sample = keys.sample(min(1.0, wanted / max(1, keys.count())), seed=0).orderBy(*map(named, columns)).collect()
+    bounds = dict.fromkeys(tuple(sample[len(sample) * step // ranges]) for step in range(1, ranges) if sample)
+    edges = [_NEVER, *(_is_below(columns, bound) for bound in bounds), _ALWAYS]
+    return [f"NOT ({low}) AND ({high})" for low, high in pairwise(edges)]
+
+
+def read_ranges(table: Table, conditions: Sequence[str], **options) -> DataFrame:
+    """The rows of each condition, with its place as `range_no`. They are separate reads that run at the same time."""
     return union_labelled(RANGE_COLUMN, {no: table.read(where, **options) for no, where in enumerate(conditions)})
+
+
+def _is_below(columns: Sequence[str], bound: Sequence[int | None]) -> str:
+    """A condition, never unknown, for the rows that sort before `bound` with nulls first."""
+    if not columns:
+        return _NEVER
+    name, value, later = quoted(columns[0]), bound[0], _is_below(columns[1:], bound[1:])
+    if value is None:
+        return f"{name} IS NULL AND ({later})"
+    return f"{name} IS NULL OR {name} < {value} OR ({name} = {value} AND ({later}))"

@@ -18,6 +18,8 @@ from loadbay.functions.times import SECONDS_PER_HOUR, wall_time
 from loadbay.operators.load import load
 from loadbay.operators.merge import merge_totals
 from loadbay.parallel import side_by_side
+from loadbay.plans.replacement import RowsWithSameKey
+from loadbay.shared import pinned
 from loadbay.streaming.sinks import MicroBatch, Sink
 from loadbay.targets.base import Database, Table
 
@@ -34,12 +36,13 @@ AUTHOR_SCHEMA = (
     "line_count bigint, last_line_id bigint"
 )
 HOURLY_SCHEMA = "hour_start timestamp_ntz, lang string, line_count bigint, post_count bigint"
+SIGHTING_SCHEMA = "hour_no bigint, lang string, post_id bigint, line_count bigint, batch_no bigint"
 
 # The table that takes the lines of each route. Other lines are only noted.
 DESTINATIONS = {"post": "posts", "broken": "dead_letters", "bad_time": "dead_letters"}
 SKIPPED = "skipped"
 
-# Up to this many hours of a batch are named in the read of known posts. Beyond that, all are read.
+# Up to this many hours of a batch are counted anew by name. Beyond that, all hours are.
 MOST_HOURS_NAMED = 1000
 
 _TIME_FORM = r"\A[A-Za-z]{3} ([A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})\z"
@@ -66,13 +69,8 @@ def posted_seconds(created_at: Column) -> Column:
 
 def english_posts(parsed: DataFrame, *kept: str) -> DataFrame:
     """The English posts in the shape of `FLAT_POST_SCHEMA`, after any columns in `kept`."""
-    return parsed.where(F.col("post.lang") == "en").select(
-        *kept,
-        "post.user.screen_name",
-        wall_time(F.col("posted"), REPORT_UTC_OFFSET).alias("created_at"),
-        F.col("post.user.followers_count").alias("num_followers"),
-        "post.text",
-    )
+    flat = (value.alias(name) for name, value in _flat_post().items())
+    return parsed.where(F.col("post.lang") == "en").select(*kept, *flat)
 
 
 def with_route(parsed: DataFrame) -> DataFrame:
@@ -101,17 +99,21 @@ def routing_sink(tables: Mapping[str, Table]) -> Sink:
 
     Each table records the batch for itself, so a stop between two of them is made up on restart.
     """
-    kept = ("line_id", "drop_no", "route")
-    destination = lookup_in(DESTINATIONS, F.col("route"))
+    columns = {name: table.existing_definition().schema.names for name, table in tables.items()}
+    destination = F.col("destination")
 
     def store(batch: MicroBatch) -> None:
-        with cached(with_route(batch.rows)) as lines:
-            shares = {
-                "posts": english_posts(lines.where(destination == "posts"), *kept),
-                "dead_letters": lines.where(destination == "dead_letters").select(*kept, "raw_line"),
-                SKIPPED: lines.where(destination.isNull()).select(*kept),
-            }
-            side_by_side(lines.sparkSession, lambda to: load(shares[to], tables[to], "append", **batch.once), shares)
+        routed = with_route(batch.rows)
+        routed = routed.withColumn("destination", F.coalesce(lookup_in(DESTINATIONS, F.col("route")), F.lit(SKIPPED)))
+        # The lines are parsed once for all tables. Of each, only what its own table takes is kept meanwhile.
+        post = (F.when(destination == "posts", value).alias(name) for name, value in _flat_post().items())
+        raw_line = F.when(destination == "dead_letters", F.col("raw_line")).alias("raw_line")
+        with cached(routed.select(destination, *columns[SKIPPED], *post, raw_line)) as lines:
+
+            def append_to(name: str) -> None:
+                load(lines.where(destination == name).select(columns[name]), tables[name], "append", **batch.once)
+
+            side_by_side(lines.sparkSession, append_to, tables)
 
     return store
 
@@ -133,49 +135,49 @@ def author_sink(authors: Table) -> Sink:
             F.lit(1).alias("line_count"),
             F.col("line_id").alias("last_line_id"),
         )
-        with cached(per_author(lines.dropna(subset=["author_id", "last_post_at"]))) as totals:
+        with pinned(per_author(lines.dropna(subset=["author_id", "last_post_at"]))) as totals:
             merge_totals(totals, authors, ["author_id"], per_author, **batch.once)
 
     return store
 
 
-def create_known_posts(database: Database, name: str) -> Table:
-    """The table in which `hourly_sink` remembers the posts that it has counted, filed by day."""
-    return database.create_table(name, "hour_no bigint, lang string, post_id bigint", slice_by='FLOOR("hour_no" / 24)')
-
-
-def hourly_sink(report: Table, known_posts: Table) -> Sink:
-    """Keep a table of `HOURLY_SCHEMA` up to date. A post counts once, in whichever batches it comes."""
-    keys = ["hour_start", "lang"]
+def hourly_sink(report: Table, sightings: Table) -> Sink:
+    """Keep a table of `HOURLY_SCHEMA` up to date. A post counts once, in whichever batches it comes.
 
-    def per_hour(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("line_count", "post_count")))
+    Each batch notes its posts in `sightings`, a table of `SIGHTING_SCHEMA`. The hours that it
+    touches are then counted anew from there, and take the place of their rows in the report.
+    """
 
     def store(batch: MicroBatch) -> None:
-        if known_posts.has_published(batch.stream_id, batch.number):
-            return
+        options = {**batch.once, "ignoreNullability": True}
         hour_no = F.floor(F.col("posted") / SECONDS_PER_HOUR).alias("hour_no")
         lines = batch.rows.select(hour_no, "post.lang", F.col("post.id").alias("post_id"))
-        posts = lines.dropna(subset=["hour_no", "post_id"]).groupBy(*lines.columns).agg(F.count("*").alias("line_count"))
-        with cached(posts), cached(_with_is_new(posts, known_posts)) as judged:
-            counts = judged.withColumns(
-                {
-                    "hour_start": wall_time(F.col("hour_no") * SECONDS_PER_HOUR, REPORT_UTC_OFFSET),
-                    "post_count": F.col("is_new").cast("int"),
-                }
-            )
-            # The report comes first: once a batch's posts are known, they can no longer be told from older ones.
-            merge_totals(per_hour(counts), report, keys, per_hour, **batch.once)
-            new_posts = judged.where("is_new").select(*lines.columns)
-            load(new_posts, known_posts, "append", ignoreNullability=True, **batch.once)
+        totals = F.count("*").alias("line_count"), F.lit(batch.number).cast("bigint").alias("batch_no")
+        posts = lines.dropna(subset=["hour_no", "post_id"]).groupBy(*lines.columns).agg(*totals)
+        load(posts, sightings, "append", **options)
+
+        touched = sightings.read(_is_hour_of(sightings.read(f'"batch_no" = {batch.number}')))
+        hour_start = wall_time(F.col("hour_no") * SECONDS_PER_HOUR, REPORT_UTC_OFFSET).alias("hour_start")
+        counts = touched.groupBy(hour_start, "lang").agg(
+            F.sum("line_count").alias("line_count"), F.count_distinct("post_id").alias("post_count")
+        )
+        load(counts, report, "append", replacing=RowsWithSameKey(("hour_start", "lang")), **options)
 
     return store
 
 
-def _with_is_new(posts: DataFrame, known_posts: Table) -> DataFrame:
-    """Only the batch's own hours are read, so the work does not grow with the age of the stream."""
-    hours = [str(row[0]) for row in posts.select("hour_no").distinct().limit(MOST_HOURS_NAMED + 1).collect()]
-    where = f'"hour_no" IN ({", ".join(hours or ["0"])})' if len(hours) <= MOST_HOURS_NAMED else None
-    known = known_posts.read(where).toDF("known_hour", "known_lang", "known_id")
-    same = F.expr("hour_no = known_hour AND lang <=> known_lang AND post_id = known_id")
-    return posts.join(known, same, "left").select(*posts.columns, F.isnull("known_id").alias("is_new"))
+def _flat_post() -> dict[str, Column]:
+    return {
+        "screen_name": F.col("post.user.screen_name"),
+        "created_at": wall_time(F.col("posted"), REPORT_UTC_OFFSET),
+        "num_followers": F.col("post.user.followers_count"),
+        "text": F.col("post.text"),
+    }
+
+
+def _is_hour_of(posts: DataFrame) -> str | None:
+    """A condition for the hours of some posts, so that the work does not grow with the age of the stream."""
+    hours = [str(row.hour_no) for row in posts.select("hour_no").distinct().take(MOST_HOURS_NAMED + 1)]
+    if len(hours) > MOST_HOURS_NAMED:
+        return None
+    return f'"hour_no" IN ({", ".join(hours)})' if hours else "1 = 0"

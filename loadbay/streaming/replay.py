@@ -5,26 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadbay.parallel import at_least
+from loadbay.shared import scratch_folder
 
 BATCHES = 3
 
+# Enough files to keep every core busy, and few enough that a failed batch is quickly repeated.
+MOST_FILES_PER_CORE = 8
+
 
 def file_stream(
     spark: SparkSession, path: str, file_format: str, schema: StructType, batches: int = BATCHES, **options
 ) -> DataFrame:
     """Stream the files under `path`, those present now in at least `batches` micro-batches.
 
-    A batch is a share of the backlog, not a fixed number of files, so it keeps a cluster of any size busy.
+    The size of a batch follows the backlog and the cluster, so a larger backlog takes more batches.
     """
-    options = {**options, "recursiveFileLookup": "true"}
     files = len(spark.read.options(**options).load(path, file_format, schema).inputFiles())
-    per_batch = max(1, min(-(-files // batches), (files - 1) // max(1, batches - 1)))
+    even_share = min(-(-files // batches), (files - 1) // max(1, batches - 1))
+    per_batch = max(1, min(even_share, MOST_FILES_PER_CORE * spark.sparkContext.defaultParallelism))
     return spark.readStream.options(**options, maxFilesPerTrigger=per_batch).load(path, file_format, schema)
 
 
-def replayed(rows: DataFrame, path: str, batches: int = BATCHES) -> DataFrame:
-    """Write the rows to the new folder `path` and stream them from there, with their schema declared."""
-    spark = rows.sparkSession
-    at_least(rows, max(batches, spark.sparkContext.defaultParallelism)).write.parquet(path)
+def replayed(spark: SparkSession, path: str, batches: int = BATCHES) -> DataFrame:
+    """Stream a Parquet table, with its schema declared, from where it lies.
+
+    Only a table that has fewer files than batches is first cut into more, without a shuffle.
+    """
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) < batches:
+        files = batches * rows.rdd.getNumPartitions()
+        path = scratch_folder(spark).new_child("replay").path
+        rows.write.option("maxRecordsPerFile", max(1, -(-rows.count() // files))).parquet(path)
     return file_stream(spark, path, "parquet", rows.schema, batches)

@@ -133,8 +133,11 @@ class Table(ABC):
     def staging(self) -> list[str]:
         """The names of the places that hold rows staged for this table but not published."""
 
-    def vacuum(self) -> list[str]:
-        """Free the room that replaced rows take, and list what is left to others. A database does this itself."""
+    def vacuum(self) -> None:
+        """Free the room of replaced rows that this run wrote. A JDBC database does this itself."""
+
+    def unused_folders(self) -> list[str]:
+        """The paths that hold replaced or never published rows. Only tables in folders have any."""
         return []
 
     def check_load(self, plan: LoadPlan) -> None:

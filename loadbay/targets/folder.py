@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import operator
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import ConcurrentChange, CountMismatch, NoSuchTable, TableExists
@@ -23,7 +23,7 @@ from loadbay.functions.ordering import numbered
 from loadbay.functions.sql_text import expression
 from loadbay.functions.values import converted
 from loadbay.journal import Journal
-from loadbay.parallel import supervised
+from loadbay.parallel import side_by_side, supervised
 from loadbay.plans.definition import TableDefinition
 from loadbay.plans.load_plan import LoadPlan, plan_load
 from loadbay.plans.names import TableName
@@ -36,10 +36,13 @@ from loadbay.targets.dialects import SparkSql
 from loadbay.targets.manifest import Manifest
 from loadbay.targets.row_rules import with_rules_applied
 from loadbay.targets.spark_reads import query_with_spark, with_read_options
-from loadbay.targets.writers import counted_write
+from loadbay.targets.writers import counted_by_value, counted_write
 
+_ROWS = "rows"
+_DRAFT = "_draft"
 _SLICE = "loadbay_slice"
-_LISTED_FOLDER_OF_FILE = rf"/(rows-\w+(?:/{_SLICE}=[^/]*)?)/[^/]+$"
+_SHARE = "loadbay_share"
+_LISTED_FOLDER_OF_FILE = rf"/({_ROWS}-\w+(?:/{_SLICE}=[^/]*)?)/[^/]+$"
 
 # Each task moves its finished files into place itself, in parallel and all or nothing.
 _COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -115,27 +118,43 @@ class FolderTable(Table):
     def staging(self) -> list[str]:
         return self._folders_except(name for entry in self._journal.history() for name in entry["folders"])
 
-    def vacuum(self) -> list[str]:
-        """Remove the replaced rows that this run wrote, once no reader needs them any more.
+    def vacuum(self) -> None:
+        """Call this once no reader needs the replaced rows. The folders of other runs are never removed."""
+        for path in self.unused_folders():
+            Folder(self.spark, path).remove_if_own()
 
-        Unlisted folders of other runs are never removed. Their paths are returned, for whoever
-        manages the retention of the storage.
-        """
+    def unused_folders(self) -> list[str]:
+        """A load that another application is running right now shows up here as well."""
         in_use = [folder.name for stage in list(_open_stages) for folder in stage.folders()]
-        unlisted = [self.folder / name for name in self._folders_except((*in_use, *self.manifest().folders))]
-        return [folder.path for folder in unlisted if not folder.remove_if_own()]
+        return [(self.folder / name).path for name in self._folders_except((*in_use, *self.manifest().folders))]
 
     def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
-        """The folder is listed before it is filled, so readers see each partition as it finishes."""
-        folder = self.folder.new_child("rows").make()
-        self._change_existing(lambda manifest: replace(manifest, folders=(*manifest.folders, folder.name)))
+        """Readers see each partition as it finishes or, under a table lock, all of them at the end."""
+        if plan.options.table_lock:
+            with self.folder.temporary_child(_DRAFT) as draft:
+                written = self.write_files(rows, plan, draft)
+                self.adopt(draft, plan)
+            return written
+
+        folder = self.folder.new_child(_ROWS).make()
+        self._change_existing(lambda now: now.listing([folder.name]))
         written = self.write_files(rows, plan, folder)
         if plan.definition.slice_by:
             slices = _listed_as(folder, plan.definition)
-            self.change(lambda now: _swap(now, [folder.name], slices) if folder.name in now.folders else None)
+            self.change(lambda now: now.listing(slices, [folder.name]) if folder.name in now.folders else None)
         self.fire_triggers([folder.name], plan)
         return written
 
+    def adopt(self, files: Folder, plan: LoadPlan) -> None:
+        """Make a finished folder on the same file system part of the table, by giving it a new name."""
+        folder = self.folder.new_child(_ROWS)
+        files.become(folder)
+        added = _listed_as(folder, plan.definition)
+        if not self.change(lambda now: now.listing(added) if now.has_columns_of(plan.definition) else None):
+            folder.remove_if_own()
+            raise ConcurrentChange(f"{self.name} was changed while this load was running")
+        self.fire_triggers([folder.name], plan)
+
     def open_stage(self, plan: LoadPlan) -> FolderStage:
         attempt = self.folder.path, plan.options.load_id
         for earlier in list(_open_stages):
@@ -192,7 +211,7 @@ class FolderTable(Table):
 
     def _folders_except(self, listed: Iterable[str]) -> list[str]:
         used = {name.split("/")[0] for name in listed}
-        return [name for name in self.folder.names() if name.startswith("rows-") and name not in used]
+        return [name for name in self.folder.names() if name.startswith(_ROWS) and name not in used]
 
 
 class FolderStage(Stage):
@@ -231,7 +250,7 @@ class FolderStage(Stage):
             if now.definition != expected or (replacing and now.folders != before):
                 raise ConcurrentChange(f"{self.table.name} was changed while this load was running")
             named_load = {options.load_id: options.load_sequence} if options.load_id else {}
-            swapped = _swap(now, outdated if plan.action is Action.APPEND else now.folders, added)
+            swapped = now.listing(added, outdated if plan.action is Action.APPEND else now.folders)
             return replace(swapped, definition=plan.definition, loads={**now.loads, **named_load})
 
         # If the storage fails in mid-step the folders may be listed, so they must not be discarded.
@@ -255,7 +274,7 @@ class FolderStage(Stage):
     def _fresh_folder(self, part: str | None) -> Folder:
         if part in self._parts:
             self._parts[part].remove_if_own()
-        self._parts[part] = self.table.folder.new_child("rows")
+        self._parts[part] = self.table.folder.new_child(_ROWS)
         return self._parts[part]
 
     def _listed(self) -> list[str]:
@@ -284,12 +303,29 @@ class FolderStage(Stage):
         return outdated
 
 
-def _store(rows: DataFrame, definition: TableDefinition, folder: Folder) -> None:
+def insert_shares(rows: DataFrame, share: Column, tables: Mapping[int, FolderTable], plan: LoadPlan) -> Counter[int]:
+    """Add each row to the table whose key is its `share`, and return the rows that each table got.
+
+    The tables have one definition and lie on one file system. Every row is then written just once,
+    without a shuffle, and each table adopts the folder of its share.
+    """
+    first = next(iter(tables.values()))
+    whole = with_rules_applied(rows.withColumn(_SHARE, share), plan, _SHARE)
+    if plan.options.num_partitions:
+        whole = whole.coalesce(plan.options.num_partitions)
+    with first.folder.temporary_child(_DRAFT) as draft:
+        with supervised(first.spark, plan.options.query_timeout):
+            store = partial(_store, definition=plan.definition, folder=draft, split_by=[_SHARE])
+            written = counted_by_value(whole, _SHARE, len(tables), store)
+        shares = {int(name.partition("=")[2]): draft / name for name in draft.names() if name.startswith(_SHARE)}
+        side_by_side(first.spark, lambda key: tables[key].adopt(shares[key], plan), shares)
+    return written
+
+
+def _store(rows: DataFrame, definition: TableDefinition, folder: Folder, split_by: Sequence[str] = ()) -> None:
     if definition.slice_by:
-        writer = rows.withColumn(_SLICE, expression(definition.slice_by).cast("bigint")).write.partitionBy(_SLICE)
-    else:
-        writer = rows.write
-    writer.options(**_COMMIT_BY_TASK).mode("append").parquet(folder.path)
+        rows, split_by = rows.withColumn(_SLICE, expression(definition.slice_by).cast("bigint")), [*split_by, _SLICE]
+    rows.write.options(**_COMMIT_BY_TASK).parquet(folder.path, "append", partitionBy=list(split_by))
 
 
 def _listed_as(folder: Folder, definition: TableDefinition) -> list[str]:
@@ -298,10 +334,5 @@ def _listed_as(folder: Folder, definition: TableDefinition) -> list[str]:
     return [f"{folder.name}/{name}" for name in inside if name.startswith(_SLICE)] or [folder.name]
 
 
-def _swap(manifest: Manifest, old: Iterable[str], new: Iterable[str]) -> Manifest:
-    gone = set(old)
-    return replace(manifest, folders=(*(name for name in manifest.folders if name not in gone), *new))
-
-
 def _as_folder_name(part: str) -> str:
     return quote(part, safe="").replace(".", "%2E")

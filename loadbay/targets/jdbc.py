@@ -193,7 +193,8 @@ class JdbcTable(Table):
         if self.name.database is None:
             catalog.ensure_schema(connection, self.name.schema)
         connection.execute(dialect.create_table(sql_name(self.name), definition))
-        if register.exists or definition.policy or not all(map(_reads_back_unaided, definition.columns)):
+        is_plain = not (definition.policy or definition.checks) and all(map(_reads_back_unaided, definition.columns))
+        if register.exists or not is_plain:
             register.ensure(dialect)
             record = {_DEFINITION: definition.to_json(), "shape": catalog.shape(connection, self.name)}
             register.swap(_DEFINITION, json.dumps(record))

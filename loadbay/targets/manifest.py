@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from loadbay.plans.definition import TableDefinition
 
@@ -24,6 +24,13 @@ class Manifest:
     def has_published(self, load_id: str | None, sequence: int) -> bool:
         return self.loads.get(load_id, -1) >= sequence
 
+    def has_columns_of(self, definition: TableDefinition) -> bool:
+        return self.definition is not None and self.definition.columns == definition.columns
+
+    def listing(self, added: Iterable[str], instead_of: Iterable[str] = ()) -> Manifest:
+        gone = set(instead_of)
+        return replace(self, folders=(*(name for name in self.folders if name not in gone), *added))
+
     def to_json(self) -> dict:
         return {**vars(self), "definition": self.definition and self.definition.to_json()}
 

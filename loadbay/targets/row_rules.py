@@ -15,8 +15,8 @@ from loadbay.functions.values import converted, failing_if
 from loadbay.plans.load_plan import LoadPlan
 
 
-def with_rules_applied(rows: DataFrame, plan: LoadPlan) -> DataFrame:
-    """Turn the columns that a load sends into whole rows of the table."""
+def with_rules_applied(rows: DataFrame, plan: LoadPlan, *kept: str) -> DataFrame:
+    """Turn the columns that a load sends into whole rows of the table, followed by any columns in `kept`."""
     columns, options = plan.definition.columns, plan.options
     defaults = {
         column.name: F.coalesce(named(column.name), expression(column.default).cast(column.stored_type))
@@ -37,4 +37,4 @@ def with_rules_applied(rows: DataFrame, plan: LoadPlan) -> DataFrame:
     first = named(columns[0].name)
     for problem, violated in violations.items():
         first = failing_if(violated, problem, first)
-    return rows.select(first.alias(columns[0].name), *(backticked(column.name) for column in columns[1:]))
+    return rows.select(first.alias(columns[0].name), *(backticked(column.name) for column in columns[1:]), *kept)

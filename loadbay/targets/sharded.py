@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import CountMismatch, NoSuchTable, PlacementRefused
-from loadbay.functions.frames import union_all
+from loadbay.functions.frames import lookup_in, named, union_all
+from loadbay.functions.ordering import place_in_partition
 from loadbay.functions.sql_text import expression
 from loadbay.parallel import side_by_side
 from loadbay.plans.definition import TableDefinition
@@ -25,6 +26,7 @@ from loadbay.plans.sql_types import UNSHARDABLE_TYPES
 from loadbay.shared import pinned
 from loadbay.targets.base import Database, Stage, Table
 from loadbay.targets.dialects import SparkSql
+from loadbay.targets.folder import FolderTable, insert_shares
 from loadbay.targets.spark_reads import query_with_spark
 
 NODE_COLUMN = "node_no"
@@ -92,6 +94,12 @@ class ShardedTable(Table):
             raise NoSuchTable(f"{self.name} does not exist")
         return shards
 
+    def all_shards(self) -> dict[int, Table]:
+        """Like `shards`, but every node has to have the table."""
+        if lacking := sorted(self.shards.keys() - self.existing_shards().keys()):
+            raise NoSuchTable(f"{self.name} is missing on the nodes {lacking}")
+        return self.shards
+
     def create(self, definition: TableDefinition) -> None:
         definition = definition.with_policy(_known_policy(definition.policy or ROUND_ROBIN))
         for column in definition.columns:
@@ -114,28 +122,28 @@ class ShardedTable(Table):
     def staging(self) -> list[str]:
         return [name for shard in self.shards.values() for name in shard.staging()]
 
-    def vacuum(self) -> list[str]:
-        return [path for shard in self.shards.values() for path in shard.vacuum()]
+    def vacuum(self) -> None:
+        for shard in self.shards.values():
+            shard.vacuum()
+
+    def unused_folders(self) -> list[str]:
+        return [path for shard in self.shards.values() for path in shard.unused_folders()]
 
     def check_load(self, plan: LoadPlan) -> None:
         wanted = _known_policy(plan.options.policy)
-        if not plan.action.defines_table:
-            if plan.definition.policy != wanted:
-                raise PlacementRefused(f"{self.name} is {plan.definition.policy or 'not sharded'}, not {wanted}")
-            if lacking := sorted(self.shards.keys() - self.existing_shards().keys()):
-                raise PlacementRefused(f"{self.name} is missing on the nodes {lacking}")
+        if not plan.action.defines_table and plan.definition.policy != wanted:
+            raise PlacementRefused(f"{self.name} is {plan.definition.policy or 'not sharded'}, not {wanted}")
         if plan.options.no_duplicates:
             raise PlacementRefused(_NO_TRANSACTION)
         if any(column.identity for column in plan.definition.columns) and not plan.options.keep_identity:
             raise PlacementRefused("each node would assign identity values on its own: set keepIdentity")
-        for shard in self.shards.values():
+        for shard in (self.shards if plan.action.defines_table else self.all_shards()).values():
             shard.check_load(plan)
 
     def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
         """The writers that are counted are the nodes. A replicated row counts once."""
         if plan.options.policy != REPLICATED:
-            node = self._next_node(plan.options)
-            return Counter(self.distribute(rows, node, lambda shard, its: shard.insert(its, plan).total()))
+            return self.place(rows, self._next_node(plan.options), plan)
         # Pinning computes the input once and makes sure that all nodes get the same rows.
         with pinned(rows) as fixed:
             counts = side_by_side(self.spark, lambda s: s.insert(fixed, plan).total(), self.shards.values())
@@ -143,6 +151,13 @@ class ShardedTable(Table):
             raise CountMismatch(f"the replicas of {self.name} received {counts} rows")
         return Counter({min(self.shards): counts[0]})
 
+    def place(self, rows: DataFrame, node: Column, plan: LoadPlan) -> Counter[int]:
+        """Insert each row on the node whose number `node` gives, and return the rows that each node got."""
+        if self._has_folders_on_one_storage():
+            return insert_shares(rows, self._checked(node), self.shards, plan)
+        sent = [named(column.name) for column in plan.sent_columns]
+        return Counter(self.distribute(rows, node, lambda shard, its: shard.insert(its.select(sent), plan).total()))
+
     def distribute(
         self, rows: DataFrame, node: Column, write: Callable[[Table, DataFrame], Result]
     ) -> dict[int, Result]:
@@ -151,15 +166,17 @@ class ShardedTable(Table):
         The input is computed once and filed by node without a shuffle, so the cost does not grow
         with the number of nodes, and a node's share is still written by many tasks.
         """
-        shards = self.shards
-        known = F.when(F.col(_NODE).isin(list(shards)), F.col(_NODE))
-        checked = known.otherwise(F.raise_error(f"a row is meant for a node that {self.name} does not have"))
-        with pinned(rows.withColumn(_NODE, node).withColumn(_NODE, checked), split_by=_NODE) as filed:
+        with pinned(rows.withColumn(_NODE, self._checked(node)), split_by=_NODE) as filed:
 
             def write_share(no: int) -> Result:
-                return write(shards[no], filed.where(F.col(_NODE) == no).drop(_NODE))
+                return write(self.shards[no], filed.where(F.col(_NODE) == no).drop(_NODE))
 
-            return dict(zip(shards, side_by_side(self.spark, write_share, shards)))
+            return dict(zip(self.shards, side_by_side(self.spark, write_share, self.shards)))
+
+    def node_for(self, turn: Column) -> Column:
+        """The number of the node whose turn a whole number is. Null counts as 0."""
+        numbers = list(self.shards)
+        return F.get(F.lit(numbers), F.pmod(F.coalesce(turn, F.lit(0)), len(numbers)).cast("int"))
 
     def open_stage(self, plan: LoadPlan) -> Stage:
         raise PlacementRefused(_NO_TRANSACTION)
@@ -167,19 +184,22 @@ class ShardedTable(Table):
     def _next_node(self, options: LoadOptions) -> Column:
         """Nodes take turns by partition, or by row, which is even however unequal the partitions are."""
         turn = expression(options.partition_by) if options.partition_by else F.spark_partition_id()
-        if options.spread == BY_ROW:
-            turn += F.monotonically_increasing_id() % 2**33
-        numbers = list(self.database.nodes)
-        return F.get(F.lit(numbers), F.pmod(F.coalesce(turn, F.lit(0)), len(numbers)).cast("int"))
+        return self.node_for(turn + place_in_partition() if options.spread == BY_ROW else turn)
+
+    def _checked(self, node: Column) -> Column:
+        """The node is evaluated only once, since a count of rows would otherwise advance twice."""
+        known = lookup_in({no: no for no in self.shards}, node)
+        return F.coalesce(known, F.raise_error(f"a row is meant for a node that {self.name} does not have"))
+
+    def _has_folders_on_one_storage(self) -> bool:
+        first = next(iter(self.shards.values()))
+        return all(isinstance(s, FolderTable) and s.folder.is_on_storage_of(first.folder) for s in self.shards.values())
 
     def _shards_to_read(self, definition: TableDefinition) -> list[Table]:
         """Any one replica holds a whole replicated table, but a round-robin table needs all nodes."""
-        existing = self.existing_shards()
         if definition.policy == REPLICATED:
-            return [existing[min(existing)]]
-        if lacking := sorted(self.shards.keys() - existing.keys()):
-            raise NoSuchTable(f"{self.name} is missing on the nodes {lacking}")
-        return list(existing.values())
+            return [next(iter(self.existing_shards().values()))]
+        return list(self.all_shards().values())
 
 
 def _known_policy(policy: str) -> str:

@@ -15,22 +15,32 @@ from loadbay.errors import LoadFailed
 
 _WRITER = "_loadbay_writer"
 
+Write = Callable[[DataFrame], None]
 
-def counted_write(rows: DataFrame, most_writers: int | None, write: Callable[[DataFrame], None]) -> Counter[int]:
+
+def counted_write(rows: DataFrame, most_writers: int | None, write: Write) -> Counter[int]:
     """Call `write` and return how many rows passed through each task, without a second scan.
 
     The number of tasks is lowered to `most_writers`, never raised. Without such a cap there may
     be millions of tasks, so all rows are then counted under writer 0.
     """
-    seen = Observation()
     if most_writers is None:
+        seen = Observation()
         write(rows.observe(seen, F.count("*").alias("rows")))
         return Counter({0: seen.get["rows"]})
-    # A histogram with a bin for each value is exact.
-    histogram = F.histogram_numeric(_WRITER, F.lit(most_writers + 1)).alias("bins")
     numbered = rows.coalesce(most_writers).withColumn(_WRITER, F.spark_partition_id())
-    write(numbered.observe(seen, histogram).drop(_WRITER))
-    return Counter({writer: int(count) for writer, count in seen.get["bins"] or []})
+    return counted_by_value(numbered, _WRITER, most_writers, lambda counted: write(counted.drop(_WRITER)))
+
+
+def counted_by_value(rows: DataFrame, column: str, most_values: int, write: Write) -> Counter[int]:
+    """Call `write` and return how many of its rows had each of the few whole numbers in `column`."""
+    # A histogram with more bins than values only ever merges bins of one value, so its counts are exact.
+    seen, counts = Observation(), Counter()
+    histogram = F.histogram_numeric(F.col(column).cast("double"), F.lit(most_values + 1))
+    write(rows.observe(seen, histogram.alias("bins")))
+    for value, count in seen.get["bins"] or []:
+        counts[round(value)] += int(count)
+    return counts
 
 
 @contextmanager
