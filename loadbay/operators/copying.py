@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from loadbay.operators.load import LoadResult, load_verified
 from loadbay.targets.base import Table
 
@@ -16,5 +18,8 @@ def copy_table(old: Table, new: Table, **options) -> LoadResult:
     another key, which is why the option `allowEncryptedValueModifications` has to permit that.
     """
     if not new.exists():
-        new.create(old.existing_definition())
+        definition = old.existing_definition()
+        # Some catalogs do not tell how a column is generated. Its values are then copied like any others.
+        columns = tuple(replace(column, generated=column.generated or None) for column in definition.columns)
+        new.create(replace(definition, columns=columns))
     return load_verified(old.read(as_stored=True), new, "append", **AS_STORED | options)

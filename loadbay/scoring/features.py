@@ -50,7 +50,7 @@ def with_coded_features(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw").transform(rows)
     schema = "feature string, value double, code int"
     if rows.isEmpty():
-        return rows.withColumn("coded", F.array().cast("array<double>")), small_frame(rows.sparkSession, [], schema)
+        return rows.withColumn("coded", F.lit(None).cast("array<double>")), small_frame(rows.sparkSession, [], schema)
     indexer = VectorIndexer(inputCol="_raw", outputCol="_coded", maxCategories=MOST_CATEGORIES).fit(assembled)
     codes = [(FEATURES[place], *pair) for place, values in indexer.categoryMaps.items() for pair in values.items()]
     coded = indexer.transform(assembled).select(*rows.columns, vector_to_array(F.col("_coded")).alias("coded"))

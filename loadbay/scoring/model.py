@@ -21,7 +21,7 @@ from loadbay.shared import Folder, pin
 TREES = 10
 FOLDS = 3
 # Smaller leaves learn the noise of single reports: they take longer to grow and predict worse.
-LEAST_EXAMPLES_PER_LEAF = 20
+LEAST_REPORTS_PER_LEAF = 20
 
 # A report's side of the split is drawn from these columns. Its deaths have no say in it.
 DRAWN_BY = ("report_id", "load_date", "cases")
@@ -101,24 +101,31 @@ class TrainingSet:
         distinct = labelled.groupBy(*FEATURES, LABEL, "fold").agg(F.count("*").alias("weight"))
         # Bin edges come from a sample, so a fixed order is what makes a fit repeatable.
         self.examples = pin(distinct.sortWithinPartitions(*distinct.columns))
-        totals = F.count("*"), F.sum("weight"), F.sum(F.col(LABEL).cast("double") * F.col("weight"))
-        by_fold = self.examples.groupBy("fold").agg(*totals).collect()
-        if not by_fold:
+        self._folds = (
+            self.examples.groupBy("fold")
+            .agg(
+                F.count("*").alias("examples"),
+                F.sum("weight").alias("reports"),
+                F.sum(F.col(LABEL).cast("double") * F.col("weight")).alias("deaths"),
+            )
+            .collect()
+        )
+        if not self._folds:
             raise LoadbayError("there is no usable report with known deaths to learn from")
-        self._fold_sizes = {fold: size for fold, size, _, _ in by_fold}
-        self.mean = sum(row[3] for row in by_fold) / sum(row[2] for row in by_fold)
+        self.mean = sum(fold.deaths for fold in self._folds) / sum(fold.reports for fold in self._folds)
 
     def fit(self, candidate: Candidate = CANDIDATES[0], without_fold: int = -1) -> DeathsModel:
-        # Spark wants no more categories than examples.
-        size = sum(size for fold, size in self._fold_sizes.items() if fold != without_fold)
-        categories = min(MOST_CATEGORIES, size)
+        used = [totals for totals in self._folds if totals.fold != without_fold]
+        # Spark wants no more categories than examples, and lets no leaf demand half of all reports.
+        categories = min(MOST_CATEGORIES, sum(fold.examples for fold in used))
+        least_share = min(LEAST_REPORTS_PER_LEAF / sum(fold.reports for fold in used), 0.49)
         learner = GBTRegressor(
             labelCol=LABEL,
             weightCol="weight",
             maxIter=TREES,
             maxDepth=candidate.max_depth,
             maxBins=candidate.max_bins,
-            minInstancesPerNode=LEAST_EXAMPLES_PER_LEAF,
+            minWeightFractionPerNode=least_share,
             seed=SEED,
         )
         examples = _with_features(self.examples.where(F.col("fold") != without_fold), categories)
@@ -129,7 +136,7 @@ class TrainingSet:
 
         Growing a tree is a chain of short jobs, so all fits run at once to keep the cluster busy.
         """
-        folds = sorted(self._fold_sizes)
+        folds = sorted(totals.fold for totals in self._folds)
         if len(folds) < 2:
             raise LoadbayError("there are too few reports with known deaths for cross validation")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from loadbay.errors import NoSuchTable
 from loadbay.functions.frames import named
@@ -14,6 +14,7 @@ from loadbay.journal import Journal
 from loadbay.parallel import supervised
 from loadbay.shared import Folder
 from loadbay.targets.base import Table
+from loadbay.targets.writers import failures_explained
 
 RUN_COLUMN = "run_no"
 
@@ -35,10 +36,14 @@ class Export:
 
         The rows are not shuffled, so a value with most of the rows is still written by all tasks.
         """
-        copy = self.folder.new_child(file_format)
+        copy, written, folder_key = self.folder.new_child(file_format), rows, split_by
+        if split_by and rows.schema[split_by].dataType == StringType():
+            # A folder name cannot tell empty text from null, so text also stays in the files.
+            folder_key = f"{split_by}_folder"
+            written = rows.withColumn(folder_key, named(split_by))
         try:
-            with supervised(self.spark):
-                rows.write.options(**JSON_TIME_FORMATS).save(copy.path, file_format, partitionBy=split_by)
+            with failures_explained(f"the export to {self.folder.path} was left as it was"), supervised(self.spark):
+                written.write.options(**JSON_TIME_FORMATS).save(copy.path, file_format, partitionBy=folder_key)
         except Exception:
             copy.remove_if_own()
             raise

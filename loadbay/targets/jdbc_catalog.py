@@ -89,7 +89,7 @@ def describe_columns(connection: Connection, name: TableName, read_as: StructTyp
                 nullable=nullable != "NO",
                 max_length=int(size) if bounded else None,
                 default=None if "YES" in (identity, generated) else default,
-                generated=(default or "") if generated == "YES" else None,
+                generated=(default or "").removeprefix("GENERATED ALWAYS AS ") if generated == "YES" else None,
                 identity=identity == "YES",
                 sql_type=sql_type,
             )
