@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 import loadbay
+from tests import odd_tables
 from tests.helpers import derby_url
 
 
@@ -31,8 +32,16 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables.ROWS.items():
+        odd_tables.write_table(folder, name, rows())
+    return str(folder)
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import io
+import json
 import math
 import uuid
 from collections import Counter
@@ -17,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.frames import small_frame
+
 # Derby ships with Spark and runs inside its JVM, so the JDBC tests need no server.
 DERBY_TEMPLATE = 'jdbc:derby:memory:{id}/{name};create=true;user="dbo"'
 
@@ -25,6 +28,10 @@ def derby_url() -> str:
     return DERBY_TEMPLATE.format(id=uuid.uuid4().hex, name="depot")
 
 
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    return small_frame(spark, rows, schema)
+
+
 def rows_of(source: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with floating-point values cut to 12 digits."""
     if isinstance(source, DataFrame):
@@ -34,28 +41,41 @@ def rows_of(source: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     return Counter(_plain(row) for row in source)
 
 
-def assert_rows(frame: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
-    found, wanted = rows_of(frame), rows_of(expected)
+def assert_rows(rows: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+    found, wanted = rows_of(rows), rows_of(expected)
     surplus, lacking = list((found - wanted).items()), list((wanted - found).items())
     assert not surplus and not lacking, (
         f"{len(surplus)} unexpected, like {str(surplus[:3])[:900]}; {len(lacking)} missing, like {str(lacking[:3])[:900]}"
     )
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: Path) -> None:
+def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     """Compare a result with DuckDB's answer over the Parquet tables in `folder`."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for file in folder.glob("*.parquet"):
+        for file in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file / '*.parquet' if file.is_dir() else file}'")
         expected = connection.sql(sql).to_arrow_table()
-    assert frame.columns == expected.column_names
-    assert_rows(frame, expected)
+    assert rows.columns == expected.column_names
+    assert_rows(rows, expected)
+
+
+def json_object(line: str) -> dict | None:
+    """The one JSON object that a line consists of, according to Python's parser."""
+
+    def refuse(word: str) -> None:
+        raise ValueError(f"{word} is not JSON")
+
+    try:
+        value = json.loads(line, parse_constant=refuse)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
+        rows.explain("formatted")
     return printed.getvalue()
 
 
@@ -74,7 +94,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def failing_at(frame: DataFrame, column: str, value: int, attempts: int) -> DataFrame:
+def failing_at(rows: DataFrame, column: str, value: int, attempts: int) -> DataFrame:
     """The same rows, but the task that meets `value` fails there in its first `attempts` attempts."""
 
     @F.udf("bigint")
@@ -83,7 +103,7 @@ def failing_at(frame: DataFrame, column: str, value: int, attempts: int) -> Data
             raise RuntimeError("provoked failure")
         return number
 
-    return frame.withColumn(column, trip(column))
+    return rows.withColumn(column, trip(column))
 
 
 def _plain(value):
