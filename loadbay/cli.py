@@ -169,7 +169,8 @@ def _options(args: argparse.Namespace) -> dict[str, str | None]:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.getOrCreate()
+    """The commands run unattended, so they serve no web page."""
+    return SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
 def _read_files(args: argparse.Namespace) -> DataFrame:

@@ -58,12 +58,6 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
-def as_nullable(frame: DataFrame) -> DataFrame:
-    """Declare every column nullable, to pass the strict check against a nullable table."""
-    strict = [field.name for field in frame.schema if not field.nullable]
-    return frame.withColumns({name: F.when(named(name).isNotNull(), named(name)) for name in strict})
-
-
 def as_required(frame: DataFrame, *names: str) -> DataFrame:
     """Declare columns of plain types not null. A null in one of them fails the job."""
 

@@ -98,7 +98,8 @@ COMPLETED_DIMENSION_SQL = """
 
 def case_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the reports and revisions delivered since 2022 into a table of each report's current version."""
-    reports, version = source(spark, data_dir, "case_reports"), ("load_date", "cases", "deaths")
+    version = "load_date", "cases", "deaths"
+    reports = source(spark, data_dir, "case_reports").select("report_id", *version)
     start = newest_versions(reports.where(LOADED_BEFORE_2022), "report_id", version)
     table = table_holding(start.withColumn("change_kind", F.lit("kept")), "current_reports")
     upsert_newest(reports.where(f"NOT {LOADED_BEFORE_2022}"), table, "report_id", version, "change_kind")

@@ -148,8 +148,8 @@ CUSTOMER_SUMMARY_SQL = """
     SELECT ss_customer_sk, count(*) AS line_count, count(DISTINCT ss_ticket_number) AS ticket_count,
         sum(ss_net_paid)::DECIMAL(17, 2) AS net_paid, min(sold) AS first_sale, max(sold) AS last_sale
     FROM (
-        SELECT DISTINCT *,
-            DATE '1970-01-01' + (if(ss_sold_date_sk BETWEEN 1721426 AND 5373484, ss_sold_date_sk, NULL) - 2440588) AS sold
+        SELECT DISTINCT *, if(ss_sold_date_sk BETWEEN 1721426 AND 5373484, ss_sold_date_sk, NULL) AS day_no,
+            DATE '1970-01-01' + (day_no - 2440588) AS sold
         FROM store_sales)
     GROUP BY ss_customer_sk"""
 

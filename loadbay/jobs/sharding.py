@@ -102,7 +102,8 @@ LOGICAL_TABLES_SQL = f"""
 
 def replica_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that the nodes of the replicated table do not all hold equally often."""
-    return audit.replica_drift(_copies(spark, data_dir, REPLICATED))
+    copies = _copies(spark, data_dir, REPLICATED)
+    return audit.replica_drift(copies, _node_numbers(copies))
 
 
 REPLICA_DRIFT_SQL = f"""

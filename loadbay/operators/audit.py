@@ -17,25 +17,22 @@ from loadbay.targets.sharded import NODE_COLUMN
 KEYS_PER_BLOCK = 256
 
 
-def replica_drift(copies: DataFrame, node_count: int | None = None) -> DataFrame:
-    """The rows that the nodes of a replicated table do not hold equally often.
+def replica_drift(copies: DataFrame, nodes: Sequence[int]) -> DataFrame:
+    """The rows that the `nodes` of a replicated table do not hold equally often.
 
     `copies` has what every node holds, with its `node_no`. The result has each such row once, with
-    `min_copies`, `max_copies` and `nodes_lacking`. Without `node_count`, only the nodes that hold
-    any row count.
+    `min_copies`, `max_copies` and `nodes_lacking`.
     """
-    if node_count is None:
-        node_count = copies.select(NODE_COLUMN).distinct().count()
-    values = [name for name in copies.columns if name != NODE_COLUMN]
-    lacking = (node_count - F.count("*")).cast("int")
+    values = [named(name) for name in copies.columns if name != NODE_COLUMN]
+    by_node = F.array(*(F.count_if(F.col(NODE_COLUMN) == node) for node in nodes)).cast("array<bigint>")
     return (
-        copies.groupBy(*values, NODE_COLUMN)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*values)
-        .agg(
-            F.when(lacking > 0, 0).otherwise(F.min("_copies")).alias("min_copies"),
-            F.max("_copies").alias("max_copies"),
-            lacking.alias("nodes_lacking"),
+        copies.groupBy(values)
+        .agg(by_node.alias("_by_node"))
+        .select(
+            *values,
+            F.array_min("_by_node").alias("min_copies"),
+            F.array_max("_by_node").alias("max_copies"),
+            (len(nodes) - F.size(F.array_remove("_by_node", 0))).alias("nodes_lacking"),
         )
         .where("min_copies <> max_copies")
     )

@@ -27,7 +27,8 @@ def newest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFr
 
     An aggregate, unlike a window, shrinks a much revised key before the shuffle.
     """
-    return rows.groupBy(key).agg(F.max(F.struct(*version)).alias("newest")).select(key, "newest.*")
+    whole = F.struct(*version, *(name for name in rows.columns if name not in (key, *version)))
+    return rows.groupBy(key).agg(F.max(whole).alias("newest")).select(key, "newest.*")
 
 
 def upsert_newest(
@@ -37,10 +38,10 @@ def upsert_newest(
 
     If the table has a `change_column`, it is set to "inserted" or "updated" in the rows written.
     """
-    stored = table.read().select(key, F.struct(*version).alias("_stored"))
+    stored = table.read().select(F.col(key).alias("_key"), F.struct(*version).alias("_stored"))
     is_unknown = F.col("_stored").isNull()
-    changes = newest_versions(delivery, key, version).join(stored, key, "left")
-    changes = changes.where(is_unknown | (F.struct(*version) > F.col("_stored")))
+    changes = newest_versions(delivery, key, version).join(stored, F.col(key).eqNullSafe(F.col("_key")), "left")
+    changes = changes.where(is_unknown | (F.struct(*version) > F.col("_stored"))).drop("_key")
     if change_column:
         changes = changes.withColumn(change_column, F.when(is_unknown, "inserted").otherwise("updated"))
     return load(changes.drop("_stored"), table, "append", replacing=RowsWithSameKey((key,)), **_MERGE_OPTIONS | options)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.frames import as_required, first_match, named
+from loadbay.functions.frames import first_match, named
 from loadbay.operators.load import LoadResult, load
 from loadbay.parallel import together
 from loadbay.plans.definition import TableDefinition
@@ -35,13 +35,12 @@ def append_with_rejects(frame: DataFrame, table: Table, rejects: Table, **option
     parsed = LoadOptions.parse(options)
     definition = table.definition() or TableDefinition.for_new_table(frame.schema, parsed)
     unfit = first_unfit_column(definition, parsed)
-    required = [c.name for c in definition.writable(parsed) if not c.nullable and c.default is None]
-    fitting = as_required(frame.where(unfit.isNull()), *required)
+    fitting = frame.where(unfit.isNull())
     others = frame.withColumn(UNFIT_COLUMN, unfit).where(F.col(UNFIT_COLUMN).isNotNull())
     guarantee = {key: value for key, value in options.items() if key.lower().startswith(("reliability", "load"))}
     accepted, rejected = together(
         frame.sparkSession,
-        lambda: load(fitting, table, "append", **options),
+        lambda: load(fitting, table, "append", **options | {"ignoreNullability": True}),
         lambda: load(others, rejects, "append", **guarantee),
     )
     return accepted, rejected

@@ -24,7 +24,9 @@ def with_draw(rows: DataFrame, by: Sequence[str], seed: int = SEED, block: int =
     """
     copy = F.col("_copy")
     hashed = F.xxhash64(F.lit(seed), *by, F.when(copy >= COPIES_KEPT_TOGETHER, copy))
-    return _with_copy_number(rows, block).select(*rows.columns, (F.shiftrightunsigned(hashed, 11) / 2**53).alias("draw"))
+    # A double holds exactly the upper 53 of the hash's 64 bits.
+    draw = F.shiftrightunsigned(hashed, 11) / 2**53
+    return _with_copy_number(rows, block).select(*rows.columns, draw.alias("draw"))
 
 
 def _with_copy_number(rows: DataFrame, block: int) -> DataFrame:

@@ -94,7 +94,8 @@ def judged_lines(lines: DataFrame, column: str, schema: StructType) -> DataFrame
     )
     texts, count = F.col("_split.texts"), F.col("_split.count")
     values = {field.name: texts[field.name].try_cast(field.dataType) for field in schema}
-    unreadable = first_match((texts[f.name].isNotNull() & values[f.name].isNull(), f.name) for f in _typed_fields(schema))
+    typed = [field.name for field in _typed_fields(schema)]
+    unreadable = first_match((texts[name].isNotNull() & values[name].isNull(), name) for name in typed)
     is_complete = count == len(schema)
     verdict = {
         "record": F.struct(*(value.alias(name) for name, value in values.items())),

@@ -48,9 +48,9 @@ class Dialect:
         """The clause after ORDER BY that keeps the first rows."""
         return f"OFFSET 0 ROWS FETCH NEXT {count} ROWS ONLY"
 
-    def comparable(self, reference: str, column: ColumnDefinition) -> str:
+    def comparable(self, value: str, column: ColumnDefinition) -> str:
         """A column's value in a form that can be tested for equality."""
-        return reference
+        return value
 
     def bounded_text(self, column: ColumnDefinition) -> str:
         return f"{'CHAR' if column.padded else 'VARCHAR'}({column.max_length})"
@@ -110,8 +110,8 @@ class Derby(Dialect):
         # Spark sends null text as a CLOB, which a VARCHAR refuses. The load checks the length itself.
         return self.column_types["string"]
 
-    def comparable(self, reference: str, column: ColumnDefinition) -> str:
-        return f"CAST({reference} AS VARCHAR(32672))" if column.stored_type == StringType() else reference
+    def comparable(self, value: str, column: ColumnDefinition) -> str:
+        return f"CAST({value} AS VARCHAR(32672))" if column.stored_type == StringType() else value
 
 
 class Postgres(Dialect):

@@ -12,7 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, IntegralType
 
 from loadbay.errors import CountMismatch, InvalidOption, LoadbayError, NoSuchTable, TableExists
 from loadbay.functions.frames import backticked, named
@@ -34,6 +34,10 @@ from loadbay.targets.writers import counted_write
 
 STAGING_REPAIRS = 3
 
+# Unless told otherwise, a read opens a connection for each this many keys, up to a number that a server can bear.
+KEYS_PER_CONNECTION = 1_000_000
+MOST_CONNECTIONS = 64
+
 _CHUNK = "loadbay_chunk"
 _DEFINITION = "definition"
 _CONSTANT_DEFAULT = rf"\(*N?({LITERAL_PATTERN}|[-+]?[0-9.]+|true|false|current_date|current_timestamp)\)*(::.*)?"
@@ -112,8 +116,10 @@ class JdbcTable(Table):
             if recorded.get("shape") != catalog.shape(connection, self.name):
                 return TableDefinition(tuple(columns))
         created = TableDefinition.from_json(recorded[_DEFINITION])
-        refined = (replace(then, nullable=now.nullable, default=now.default) for then, now in zip(created.columns, columns))
-        return replace(created, columns=tuple(refined))
+        refined = tuple(
+            replace(then, nullable=now.nullable, default=now.default) for then, now in zip(created.columns, columns)
+        )
+        return replace(created, columns=refined)
 
     def scan(self, definition: TableDefinition, where: str | None, options: ReadOptions) -> DataFrame:
         types = {field.name: field.dataType for field in definition.stored_schema}
@@ -122,7 +128,8 @@ class JdbcTable(Table):
         source = sql_name(self.name)
         if where:
             source = f"(SELECT * FROM {source} WHERE {where}) {OWN_PREFIX}query"
-        return self.database.reader(source).options(**options.as_text()).load(customSchema=schema)
+        split = {} if options.partition_column else self._split_by_key(definition, options)
+        return self.database.reader(source).options(**options.as_text() | split).load(customSchema=schema)
 
     def count(self) -> int:
         with self.database.connect() as connection:
@@ -199,6 +206,21 @@ class JdbcTable(Table):
             record = {_DEFINITION: definition.to_json(), "shape": catalog.shape(connection, self.name)}
             register.swap(_DEFINITION, json.dumps(record))
 
+    def _split_by_key(self, definition: TableDefinition, options: ReadOptions) -> dict[str, object]:
+        """Read options that spread a large table over connections by the first column of its primary key.
+
+        The key's index gives its least and greatest value at once, and finds each range without a scan.
+        """
+        whole_numbers = [column.name for column in definition.columns if isinstance(column.data_type, IntegralType)]
+        with self.database.connect() as connection:
+            key = catalog.first_key_column(connection, self.name)
+            if key not in whole_numbers:
+                return {}
+            queries = (f"SELECT {end}({quoted(key)}) FROM {sql_name(self.name)}" for end in ("MIN", "MAX"))
+            lower, upper = (int(connection.select(query)[0][0] or 0) for query in queries)
+        ranges = options.num_partitions or min((upper - lower) // KEYS_PER_CONNECTION + 1, MOST_CONNECTIONS)
+        return {"partitionColumn": quoted(key), "lowerBound": lower, "upperBound": upper, "numPartitions": ranges}
+
     def _locate(self, connection: Connection) -> bool:
         found = catalog.find_table(connection, self.name)
         self.name = found or self.name

@@ -97,6 +97,13 @@ def describe_columns(connection: Connection, name: TableName, read_as: StructTyp
     return columns
 
 
+def first_key_column(connection: Connection, name: TableName) -> str | None:
+    """The first column of the table's primary key, if it has one."""
+    with catalog_lock:
+        found = connection.metadata.getPrimaryKeys(name.database, name.schema, name.table)
+        return dict(fetch(found, ("KEY_SEQ", "COLUMN_NAME"))).get("1")
+
+
 def _column_facts(connection: Connection, name: TableName) -> dict[str, tuple]:
     with catalog_lock:
         found = connection.metadata.getColumns(name.database, *map(_as_pattern, (name.schema, name.table)), "%")

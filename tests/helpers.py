@@ -43,10 +43,8 @@ def rows_of(source: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
 
 def assert_rows(rows: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     found, wanted = rows_of(rows), rows_of(expected)
-    surplus, lacking = list((found - wanted).items()), list((wanted - found).items())
-    assert not surplus and not lacking, (
-        f"{len(surplus)} unexpected, like {str(surplus[:3])[:900]}; {len(lacking)} missing, like {str(lacking[:3])[:900]}"
-    )
+    surplus, lacking = (str(difference.most_common(3))[:900] for difference in (found - wanted, wanted - found))
+    assert found == wanted, f"unexpected rows like {surplus}; missing rows like {lacking}"
 
 
 def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 INT_MIN, INT_MAX, LONG_MIN, LONG_MAX = -(2**31), 2**31 - 1, -(2**63), 2**63 - 1
-COMPOSED, DECOMPOSED, EMOJI = "cafés", "café", "\U0001f600"
+COMPOSED, DECOMPOSED, EMOJI = "caf\u00e9s", "cafe\u0301", "\U0001f600"
 
 _MONEY_COLUMNS = (
     "wholesale_cost list_price sales_price ext_discount_amt ext_sales_price ext_wholesale_cost ext_list_price "
@@ -90,7 +90,7 @@ def census_line(**fields: str) -> str:
 
 
 def census_lines() -> list[tuple]:
-    ages = ("", " ", "?", "+5", "-0", "007", " 38", "\t38\t", '"38"', "3.0", "1e2", "3 8", "0x1F", "３", "-", "5L")
+    ages = ("", " ", "?", "+5", "-0", "007", " 38", "\t38\t", '"38"', "3.0", "1e2", "3 8", "0x1F", "\uff13", "-", "5L")
     ages += (str(INT_MAX), str(INT_MAX + 1), str(INT_MIN), "0" * 30 + "1", "9" * 30)
     words = ("", '""', "?", '"a, b"', '",,"', "back\\slash", "#hash", "null", "it's", DECOMPOSED, EMOJI, "x" * 70_000)
     records = [
@@ -121,7 +121,7 @@ def post_lines() -> list[tuple]:
         *(post(number, at=at) for number, at in enumerate(times, 100)),
         *(post(number, lang=lang) for number, lang in enumerate(("EN", "en-gb", "en ", "", None), 200)),
         *(post(post_id, author=post_id) for post_id in (LONG_MAX, -3, 2**53 + 1, "12", 1.5, None)),
-        post(300, text=f'line\nbreak "quoted" \\   {EMOJI}', entities={"hashtags": [{"text": "a"}, None]}),
+        post(300, text=f'line\nbreak "quoted" \\ \u2028 {EMOJI}', entities={"hashtags": [{"text": "a"}, None]}),
         post(301, text="", entities={"hashtags": []}, delete=None),
         post(302, text="y" * 70_000, user=None),
         post(303, user={"id": 6}, quoted_status={"id": 9, "lang": "de", "user": {"id": 77}}),
@@ -136,7 +136,7 @@ def post_lines() -> list[tuple]:
     return [(line_id, line_id % 4, datetime(2021, 3, 14), line) for line_id, line in enumerate(lines)]
 
 
-COUNTRY_NAMES = ("Avalor", "avalor", "Avalor ", "", None, "Twice", COMPOSED, DECOMPOSED, EMOJI, "Ａ", "Avalor")
+COUNTRY_NAMES = ("Avalor", "avalor", "Avalor ", "", None, "Twice", COMPOSED, DECOMPOSED, EMOJI, "\uff21", "Avalor")
 DATE_PARTS = ((1, 1, 2021), (31, 4, 2021), (29, 2, 2020), (0, 13, 2022), (10, 10, 1582), (1, 1, 0), (1, 1, 10000))
 DATE_PARTS += ((31, 12, 9999), (None, 5, 2022), (5, 5, None), (1, 1, -1), (30, 6, 2022), (1, 1, 1))
 
@@ -183,48 +183,51 @@ def entries() -> list[tuple]:
 
 
 def typed_rows() -> list[tuple]:
-    def decimals(*texts: str) -> list[Decimal]:
-        return [Decimal(text) for text in texts]
+    def decimals(*texts: str) -> tuple:
+        return tuple(map(Decimal, texts))
 
     def times(*parts: int) -> tuple:
         return date(*parts[:3]), datetime(*parts), datetime(*parts, tzinfo=UTC)
 
     least = -128, -32768, INT_MIN, LONG_MIN, -3.4e38, -1.7e308
+    least += decimals("-999.99", "-9999999.950", "-999999.9999", "-999999999999999.9999")
     most = 127, 32767, INT_MAX, LONG_MAX, float("inf"), float("nan")
-    zero = 0, 0, 0, 0, 0.1, float("-inf")
+    most += decimals("999.99", "0.050", "999999.9999", "900719925474099.3001")
+    near_zero = 0, 0, 0, 0, 0.1, float("-inf"), *decimals("0", "0.049", "0", "0.1")
     return [
-        (1, 3, *least, *decimals("-999.99", "-9999999.950", "-999999.9999", "-999999999999999.9999"), False, "", "", b"")
-        + (*times(1905, 1, 1, 0, 0, 0, 1), "", "", "", [], {"site": None, "floor_no": None, "codes": None}),
-        (2, 3, *most, *decimals("999.99", "0.050", "999999.9999", "900719925474099.3001"), True, EMOJI * 8)
-        + (" a\r\n" * 9000, b"\x00\xff", *times(2021, 3, 14, 2, 30), "2021-03-14 02:30:00 +01:00", "0" * 36, "<a/>")
-        + (['"', None, "null", EMOJI, '"'], {"site": "\\\n", "floor_no": INT_MIN, "codes": [None, 1, 1]}),
-        (3, 999, *zero, *decimals("0", "0.049", "0", "0.1"), None, "12345678 ", DECOMPOSED, b" ")
-        + (*times(2199, 12, 31, 23, 59, 59, 999999), None, None, None, [None], {"site": "", "codes": []}),
+        (1, 3, *least, False, "", "", b"", *times(1905, 1, 1, 0, 0, 0, 1))
+        + ("", "", "", [], {"site": None, "floor_no": None, "codes": None}),
+        (2, 3, *most, True, EMOJI * 8, " a\r\n" * 9000, b"\x00\xff", *times(2021, 3, 14, 2, 30))
+        + ("2021-03-14 02:30:00 +01:00", "0" * 36, "<a/>", ['"', None, "null", EMOJI, '"'])
+        + ({"site": "\\\n", "floor_no": INT_MIN, "codes": [None, 1, 1]},),
+        (3, 999, *near_zero, None, "12345678 ", DECOMPOSED, b" ", *times(2199, 12, 31, 23, 59, 59, 999999))
+        + (None, None, None, [None], {"site": "", "codes": []}),
         (4, 4),
         (5,),
     ]
 
 
 def geo_warnings() -> list[tuple]:
-    times, levels = cycle((None, 1656633599, 1656633600, INT_MIN, INT_MAX)), cycle(("calm", "", None, " ", "Calm", None))
+    times = cycle((None, 1656633599, 1656633600, INT_MIN, INT_MAX))
+    levels = cycle(("calm", "", None, " ", "Calm", None))
     varied = zip((-300, -1, *range(1, 30), 256, LONG_MAX), times, cycle(COUNTRY_NAMES), levels, cycle(("up", None)))
     return [(*values, values[0] % 4 or None) for values in varied] + [(77,) + (None,) * 5]
 
 
 def node_copies() -> list[tuple]:
     copies = []
-    for number, (warning_id, *values) in enumerate(geo_warnings()):
-        outdated = [*values[:2], "old", *values[3:]]
-        spread = ([(1, values)], [], [(3, values), (1, values), (3, values)], [(2, outdated)], [(3, outdated), (2, values)])
+    for number, (warning_id, *good) in enumerate(geo_warnings()):
+        old = [*good[:2], "outdated", *good[3:]]
+        spread = ([(1, good)], [], [(3, good), (1, good), (3, good)], [(2, old)], [(3, old), (2, good)])
         copies += [(warning_id, "ROUND_ROBIN", node, *held) for node, held in spread[number % 5]]
         for node, times in enumerate(((1, 1, 1), (2, 2, 2), (0, 1, 1), (1, 3, 1))[number % 4], 1):
-            copies += [(warning_id, "REPLICATED", node, *(outdated if number == 4 * node else values))] * times
+            copies += [(warning_id, "REPLICATED", node, *(old if number == 4 * node else good))] * times
     return [*copies, *[(555, "ROUND_ROBIN", 3)] * 90, (1, "round_robin", 0), (1, "HASH", 0)]
 
 
 _CATALOG = {
     1: (None, [("Id", "bigint", False, False), ("small", "tinyint", True, False), ("Total", "money", True, True)]),
-    2: ("REPLICATED", [("a.b]", "xml", True, False), ("É", "geography", False, False)]),
+    2: ("REPLICATED", [("a.b]", "xml", True, False), ("\u00c9", "geography", False, False)]),
     3: ("ROUND_ROBIN", [("twin", "decimal", True, False), ("TWIN", "numeric", True, False), ("n", "INT", True, False)]),
     4: (None, [("only", "int", True, True), ("ONLY", "datetime2", True, True)]),
 }
@@ -265,7 +268,7 @@ def load_requests() -> list[tuple]:
         fitting[::-1],
         [],
         [("ID", "int", True), ("id", "bigint", False), ("SMALL", "smallint", False), ("total", "string", True)],
-        [("a.b]", "array<float>", True), ("é", "struct<a:int>", False), ("only", "timestamp_ntz", True)],
+        [("a.b]", "array<float>", True), ("\u00e9", "struct<a:int>", False), ("only", "timestamp_ntz", True)],
         [("twin", "decimal(10,3)", True), ("twin", "decimal(10, 3)", True), ("n ", "INT", True), ("", "void", True)],
     )
     modes = ("append", "OverWrite", "ignore", "error", "ErrorIfExists", None, " append", "upsert")

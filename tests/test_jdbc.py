@@ -62,6 +62,15 @@ def test_a_split_read_has_a_connection_per_range_and_loses_nothing(derby, number
     assert derby.table("sessions").count() == 4
 
 
+def test_a_wide_span_of_primary_keys_is_read_through_several_connections(derby):
+    execute(derby, "CREATE TABLE keyed (note INT, id BIGINT PRIMARY KEY)")
+    assert derby.table("keyed").read().rdd.getNumPartitions() == 1
+    execute(derby, "INSERT INTO keyed VALUES (1, -1000000), (2, 5), (3, 2500000)")
+    assert derby.table("keyed").read().rdd.getNumPartitions() == 4
+    assert derby.table("keyed").read(numPartitions=2).rdd.getNumPartitions() == 2
+    assert_rows(derby.table("keyed").read("note <> 2"), [(1, -1000000), (3, 2500000)])
+
+
 def test_query_text_stands_in_for_a_table(spark, derby, numbers):
     text = 'SELECT "twice" FROM "numbers" ORDER BY "twice" DESC {limit 2}'
     for source in ({"query": text}, {"DBTABLE": f"({text}) newest"}):
@@ -95,7 +104,9 @@ def test_endlessly_repeating_tasks_fail_the_load(spark, derby, monkeypatch):
     assert not table.exists() and table.staging() == []
 
 
-@pytest.mark.parametrize("option", [{"isolationLevel": "SNAPSHOT"}, {"checkConstraints": False}, {"fireTriggers": False}])
+@pytest.mark.parametrize(
+    "option", [{"isolationLevel": "SNAPSHOT"}, {"checkConstraints": False}, {"fireTriggers": False}]
+)
 def test_what_the_database_cannot_do_is_refused_before_the_overwrite(spark, numbers, option):
     with pytest.raises(InvalidOption, match=next(iter(option))):
         load(spark.range(1), numbers, "overwrite", **option)

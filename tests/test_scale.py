@@ -110,7 +110,7 @@ def test_versions_are_reduced_before_the_shuffle(skewed):
         (planned_loads.load_column_mapping, 1),
         (planned_loads.load_schema_check_report, 1),
         (modelling.report_feature_rows, 0),
-        (sharding.replica_drift_audit, 2),
+        (sharding.replica_drift_audit, 1),
         (sharding.sharded_load_reconcile, 2),
     ],
     ids=lambda value: getattr(value, "__name__", value),

@@ -26,7 +26,8 @@ def invented_reports():
     """Deaths follow cases at a rate per country. Some reports lack values, are corrections or come twice."""
     draw, reports = random.Random(1), []
     for report_id in range(2400):
-        name, cases, month = draw.choice([*FATALITY, *FATALITY, None]), draw.choice((0, 40, 200, 900)), report_id % 2 + 6
+        name, cases = draw.choice([*FATALITY, *FATALITY, None]), draw.choice((0, 40, 200, 900))
+        month = report_id % 2 + 6
         deaths = None if report_id % 25 == 0 else round(cases * FATALITY.get(name, 0))
         loaded = None if report_id % 40 == 0 else datetime(2022, month, 2)
         day = None if report_id % 70 == 0 else 1

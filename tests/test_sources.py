@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, datetime
+from operator import contains, eq
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def test_text_is_matched_character_for_character(spark, database):
     texts = ["a%", "a_", "ab", "A%", "a% ", "[a]", "a!", "a\\", "'a", "${a}", "{limit 1}", '"a"']
     table = database.table("texts")
     load(frame(spark, "text string", *zip([*texts, None])), table)
-    rules = {"equals": str.__eq__, "starts_with": str.startswith, "ends_with": str.endswith, "contains": str.__contains__}
+    rules = {"equals": eq, "starts_with": str.startswith, "ends_with": str.endswith, "contains": contains}
     for number, wanted in enumerate([*texts, "%", "_", "!", "["]):
         kind, rule = list(rules.items())[number % len(rules)]
         assert_rows(read_matching(table, "text", kind, wanted), [(text,) for text in texts if rule(text, wanted)])

@@ -24,7 +24,8 @@ def test_a_generated_column_is_never_sent(spark, database, guarantee):
 
 @each_guarantee
 def test_defaults_replace_nulls_unless_those_are_kept(spark, database, guarantee):
-    table = database.create_table("levels", "id int, level string, step int", defaults={"level": "'it''s'", "step": "-1"})
+    defaults = {"level": "'it''s'", "step": "-1"}
+    table = database.create_table("levels", "id int, level string, step int", defaults=defaults)
     for row_id, keep in ((1, False), (2, True)):
         rows = frame(spark, "id int, level string, step int", (row_id, None, None), (None, "", 0))
         load(rows, table, "append", keepNulls=keep, reliabilityLevel=guarantee)
@@ -86,7 +87,7 @@ def test_nested_columns_are_stored_as_text_and_restored(spark, database):
 
 def test_unfit_rows_go_whole_to_the_reject_table(spark, database):
     table, rejects = database.create_table("codes", "id int not null, code varchar(2)"), database.table("rejects")
-    rows = frame(spark, "code string, id int", ("ab", 1), ("abc", 2), ("abc", None), (None, 3))
+    rows = frame(spark, "code string, ID int", ("ab", 1), ("abc", 2), ("abc", None), (None, 3))
     accepted, rejected = append_with_rejects(rows, table, rejects)
     assert (accepted.rows_written, rejected.rows_written) == (2, 2)
     assert_rows(table.read(), [(1, "ab"), (3, None)])
