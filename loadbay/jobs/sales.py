@@ -48,6 +48,7 @@ def store_sales_bulk_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = source(spark, data_dir, "store_sales")
     table = table_holding(sales.where(SOLD_BEFORE_2023), "store_sales")
     load(sales, table, "overwrite", tableLock=True)
+    table.vacuum()
     return table.read()
 
 
@@ -68,6 +69,7 @@ def store_sales_overwrite_no_duplicates(spark: SparkSession, data_dir: str) -> D
         together(spark, lambda: staged.add("earlier", earlier), add_later_twice)
         staged.publish()
     require_no_staging(table)
+    table.vacuum()
     return table.read()
 
 
@@ -115,6 +117,7 @@ def sales_period_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     year = f'"ss_sold_date_sk" BETWEEN {START_OF_2023} AND {END_OF_2023}'
     load(table.read(year).distinct(), table, "append", replacing=RowsWhere(year), reliabilityLevel=NO_DUPLICATES)
     require_no_staging(table)
+    table.vacuum()
     return table.read()
 
 

@@ -45,6 +45,9 @@ SKIPPED = "skipped"
 # Up to this many hours of a batch are counted anew by name. Beyond that, all hours are.
 MOST_HOURS_NAMED = 1000
 
+# How long the rows that a batch has replaced stay readable for queries that began before it.
+SECONDS_FOR_READERS = SECONDS_PER_HOUR
+
 _TIME_FORM = r"\A[A-Za-z]{3} ([A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})\z"
 
 
@@ -137,6 +140,7 @@ def author_sink(authors: Table) -> Sink:
         )
         with pinned(per_author(lines.dropna(subset=["author_id", "last_post_at"]))) as totals:
             merge_totals(totals, authors, ["author_id"], per_author, **batch.once)
+        authors.vacuum(SECONDS_FOR_READERS)
 
     return store
 
@@ -162,6 +166,7 @@ def hourly_sink(report: Table, sightings: Table) -> Sink:
             F.sum("line_count").alias("line_count"), F.count_distinct("post_id").alias("post_count")
         )
         load(counts, report, "append", replacing=RowsWithSameKey(("hour_start", "lang")), **options)
+        report.vacuum(SECONDS_FOR_READERS)
 
     return store
 

@@ -133,8 +133,12 @@ class Table(ABC):
     def staging(self) -> list[str]:
         """The names of the places that hold rows staged for this table but not published."""
 
-    def vacuum(self) -> None:
-        """Free the room of replaced rows that this run wrote. A JDBC database does this itself."""
+    def vacuum(self, grace_seconds: float = 0) -> None:
+        """Free the room of replaced rows that this run wrote. A JDBC database does this itself.
+
+        Readers that began before the replacement get `grace_seconds` to finish, counted from the
+        first call that finds the rows unused.
+        """
 
     def unused_folders(self) -> list[str]:
         """The paths that hold replaced or never published rows. Only tables in folders have any."""

@@ -8,6 +8,7 @@ keeps the rows that were listed when its read began.
 from __future__ import annotations
 
 import operator
+import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
@@ -86,6 +87,7 @@ class FolderTable(Table):
         super().__init__(database, name)
         self.folder = database.folder / _as_folder_name(name.schema) / _as_folder_name(name.table)
         self._journal = Journal(self.folder)
+        self._unused_since: dict[str, float] = {}
 
     def manifest(self) -> Manifest:
         return Manifest.from_json(self._journal.read())
@@ -118,10 +120,12 @@ class FolderTable(Table):
     def staging(self) -> list[str]:
         return self._folders_except(name for entry in self._journal.history() for name in entry["folders"])
 
-    def vacuum(self) -> None:
-        """Call this once no reader needs the replaced rows. The folders of other runs are never removed."""
-        for path in self.unused_folders():
-            Folder(self.spark, path).remove_if_own()
+    def vacuum(self, grace_seconds: float = 0) -> None:
+        now = time.monotonic()
+        self._unused_since = {path: self._unused_since.get(path, now) for path in self.unused_folders()}
+        for path, since in self._unused_since.items():
+            if now - since >= grace_seconds:
+                Folder(self.spark, path).remove_if_own()
 
     def unused_folders(self) -> list[str]:
         """A load that another application is running right now shows up here as well."""

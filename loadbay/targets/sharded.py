@@ -122,9 +122,9 @@ class ShardedTable(Table):
     def staging(self) -> list[str]:
         return [name for shard in self.shards.values() for name in shard.staging()]
 
-    def vacuum(self) -> None:
+    def vacuum(self, grace_seconds: float = 0) -> None:
         for shard in self.shards.values():
-            shard.vacuum()
+            shard.vacuum(grace_seconds)
 
     def unused_folders(self) -> list[str]:
         return [path for shard in self.shards.values() for path in shard.unused_folders()]

@@ -58,6 +58,7 @@ def test_a_vacuum_removes_only_replaced_rows_of_its_own_run(spark, folders):
     foreign = (table.folder / "rows-of_an_earlier_run").make()
     with StagedLoad(spark.range(1), table, "append") as staged:
         staged.add("all", spark.range(4, 6))
+        table.vacuum(grace_seconds=600)
         assert len(table.unused_folders()) == 2
         table.vacuum()
         staged.publish()
