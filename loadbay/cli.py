@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay import connector
@@ -32,12 +33,12 @@ Command = Callable[[argparse.Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. A refused or failed load is reported in one line, with exit status 1."""
+    """Run one command. A refused or failed load is reported without a traceback, with exit status 1."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         args.command(args)
-    except LoadbayError as error:
+    except (LoadbayError, AnalysisException) as error:
         print(f"loadbay: {error}", file=sys.stderr)
         return 1
     return 0

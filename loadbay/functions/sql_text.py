@@ -7,6 +7,7 @@ inside and no other escapes.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def for_spark(text: str) -> str:
     return re.sub(f"{LITERAL_PATTERN}|{_QUOTED_NAME_PATTERN}", respell, text)
 
 
+def with_names_replaced(text: str, replacements: Mapping[str, str]) -> str:
+    """Swap quoted names of one or more parts, such as `"mart"."sales"`, and leave literals as they are."""
+    name = rf"{_QUOTED_NAME_PATTERN}(?:\.{_QUOTED_NAME_PATTERN})*"
+    return re.sub(f"{LITERAL_PATTERN}|{name}", lambda match: replacements.get(match[0], match[0]), text)
+
+
 def expression(text: str) -> Column:
     """A standard SQL expression as a Spark column."""
     return F.expr(for_spark(text))

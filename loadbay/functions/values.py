@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, Struc
 from loadbay.functions.frames import backticked, named
 from loadbay.plans.definition import ColumnDefinition, TableDefinition
 from loadbay.plans.options import LoadOptions
-from loadbay.plans.sql_types import is_nested
+from loadbay.plans.sql_types import READ_TYPES, TEXT_FORMS, VALUE_RANGES, is_nested
 
 # Spark's JSON writer stops at milliseconds unless told otherwise.
 JSON_TIME_FORMATS = {
@@ -40,6 +40,19 @@ def stored_value(field: StructField, column: ColumnDefinition, options: LoadOpti
     return value.alias(column.name)
 
 
+def outside_native_type(column: ColumnDefinition) -> Column | None:
+    """Whether a value is one that the column's database type cannot hold. None if there are no such values."""
+    if READ_TYPES.get(column.sql_type) != column.data_type.simpleString():
+        # Another kind of database uses the type's name for something else.
+        return None
+    if column.sql_type in VALUE_RANGES:
+        least, greatest = (F.lit(bound).cast(column.data_type) for bound in VALUE_RANGES[column.sql_type])
+        return ~named(column.name).between(least, greatest)
+    if column.sql_type in TEXT_FORMS:
+        return ~named(column.name).rlike(TEXT_FORMS[column.sql_type])
+    return None
+
+
 def with_nested_restored(rows: DataFrame, definition: TableDefinition) -> DataFrame:
     """Give the nested columns their own types back, from the JSON text that the table stores."""
     strictly = {**JSON_TIME_FORMATS, "mode": "FAILFAST"}

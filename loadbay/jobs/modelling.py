@@ -67,15 +67,7 @@ def deaths_model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def deaths_boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the training and held-out error as trees are added, to see whether more of them would help."""
     usable, training = _split_reports(spark, data_dir)
-    labelled = features.with_country_index(usable.dropna(subset=["deaths"]), training.countries)
-    held_out, deaths = F.col("held_out"), F.col("deaths")
-    miss = F.col("prediction") - deaths
-    by_round = training.fit().predict_by_round(labelled).groupBy("round_no")
-    return by_round.agg(
-        F.sqrt(F.avg(F.when(~held_out, miss * miss))).alias("train_rmse"),
-        F.avg(F.when(held_out, F.abs(miss))).alias("held_out_mae"),
-        F.avg(F.when(held_out, F.abs(deaths - training.mean))).alias("baseline_mae"),
-    )
+    return training.fit().errors_by_round(usable, baseline=training.mean)
 
 
 def deaths_score_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

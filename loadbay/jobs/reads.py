@@ -161,16 +161,23 @@ RETYPED_VALUES_SQL = """
 
 
 def authenticated_replica_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the country dimension from a read-only replica, signing in as the session's settings say.
+    """List the countries, each with its number of staged scores, from a read-only replica of the mart.
 
     A JDBC database is asked for an encrypted connection, with the token, directory password or key
     file that `SignIn.from_session` finds. A folder needs none of these.
     """
-    primary = _stored(spark, data_dir, "dim_country").database
-    return primary.replica(**SignIn.from_session(spark).properties).table("dim_country").read()
-
-
-ALL_COUNTRIES_SQL = "SELECT * FROM dim_country"
+    primary = new_database(spark)
+    side_by_side(spark, lambda name: _stored(spark, data_dir, name, primary), ("dim_country", "staged_scores"))
+    replica = primary.replica(**SignIn.from_session(spark).properties)
+    countries = replica.table("dim_country").read()
+    scores = replica.table("staged_scores").read().groupBy("country_name").count()
+    score_count = F.coalesce("count", F.lit(0)).alias("score_count")
+    return countries.join(scores, "country_name", "left").select(*countries.columns, score_count)
+
+
+COUNTRIES_WITH_SCORE_COUNTS_SQL = """
+    SELECT *, (SELECT count(*) FROM staged_scores s WHERE s.country_name = c.country_name) AS score_count
+    FROM dim_country c"""
 
 
 def column_sizing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

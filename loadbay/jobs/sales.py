@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import small_frame
-from loadbay.functions.times import julian_date
+from loadbay.functions.times import SECONDS_PER_DAY, julian_date
 from loadbay.jobs.workspace import new_database, require_no_staging, source, table_holding
 from loadbay.operators.load import StagedLoad, load, load_verified, publish_deliveries
 from loadbay.operators.timing import time_overwrites
 from loadbay.parallel import at_least, side_by_side, together
-from loadbay.plans.options import NO_DUPLICATES
+from loadbay.plans.options import BEST_EFFORT, NO_DUPLICATES
 from loadbay.plans.replacement import RowsWhere
 from loadbay.targets.base import Table
 
@@ -34,8 +34,13 @@ SUMMARY_SCHEMA = (
     "net_paid decimal(17,2), first_sale date, last_sale date"
 )
 
-# Isolation level, table lock and timeout in seconds of the loads that run while others read.
-ISOLATION_TRIALS = (("READ_COMMITTED", False, 0), ("READ_COMMITTED", True, 0), ("SERIALIZABLE", True, 86400))
+# The options of the loads that run while others read. Each of them keeps unfinished work out of sight.
+ISOLATION_OPTIONS = ("reliabilityLevel", "isolationLevel", "tableLock", "queryTimeout")
+ISOLATION_TRIALS = (
+    (BEST_EFFORT, "READ_COMMITTED", True, 0),
+    (NO_DUPLICATES, "READ_COMMITTED", False, 0),
+    (NO_DUPLICATES, "SERIALIZABLE", True, SECONDS_PER_DAY),
+)
 SECONDS_BETWEEN_READS = 0.2
 
 
@@ -164,15 +169,15 @@ def isolated_load_under_readers(spark: SparkSession, data_dir: str) -> DataFrame
     """
     sales = source(spark, data_dir, "store_sales").select(*NARROW_COLUMNS)
 
-    def run_trial(trial: tuple[str, bool, int]) -> tuple:
+    def run_trial(trial: tuple[str, str, bool, int]) -> tuple:
         table = table_holding(sales.where(SOLD_BEFORE_2023), "store_sales")
-        options = dict(zip(("isolationLevel", "tableLock", "queryTimeout"), trial))
+        options = dict(zip(ISOLATION_OPTIONS, trial))
         before = table.count()
         seen = _counts_during_load(sales.where(f"NOT {SOLD_BEFORE_2023}"), table, options)
         after = table.count()
         return *trial, before, after, sum(count not in (before, after) for count in seen)
 
-    settings = "isolation_level string, table_lock boolean, timeout_seconds int"
+    settings = "reliability_level string, isolation_level string, table_lock boolean, timeout_seconds int"
     schema = f"{settings}, rows_before bigint, rows_after bigint, partial_reads int"
     return small_frame(spark, side_by_side(spark, run_trial, ISOLATION_TRIALS), schema)
 
@@ -180,7 +185,8 @@ def isolated_load_under_readers(spark: SparkSession, data_dir: str) -> DataFrame
 ISOLATED_LOAD_COUNTS_SQL = f"""
     SELECT *, (SELECT count(*) FROM store_sales WHERE {SOLD_BEFORE_2023}) AS rows_before,
         (SELECT count(*) FROM store_sales) AS rows_after, 0 AS partial_reads
-    FROM (VALUES {", ".join(map(str, ISOLATION_TRIALS))}) trials(isolation_level, table_lock, timeout_seconds)"""
+    FROM (VALUES {", ".join(map(str, ISOLATION_TRIALS))})
+        trials(reliability_level, isolation_level, table_lock, timeout_seconds)"""
 
 
 def _counts_during_load(rows: DataFrame, table: Table, options: dict) -> list[int]:
@@ -188,7 +194,7 @@ def _counts_during_load(rows: DataFrame, table: Table, options: dict) -> list[in
 
     def write() -> None:
         try:
-            load(rows, table, "append", reliabilityLevel=NO_DUPLICATES, **options)
+            load(rows, table, "append", **options)
         finally:
             loaded.set()
 

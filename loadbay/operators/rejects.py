@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import first_match, named
+from loadbay.functions.values import outside_native_type
 from loadbay.operators.load import LoadResult, load
 from loadbay.parallel import together
 from loadbay.plans.definition import TableDefinition
@@ -16,13 +17,15 @@ UNFIT_COLUMN = "unfit_column"
 
 
 def first_unfit_column(definition: TableDefinition, options: LoadOptions) -> Column:
-    """The name of the first column that lacks a required value or has too long a text, or null."""
+    """The name of the first column that lacks a required value or has one that its type cannot hold, or null."""
     cases = []
     for column in definition.writable(options):
         if not column.nullable and (column.default is None or options.keep_nulls):
             cases.append((named(column.name).isNull(), column.name))
         if column.max_length is not None:
             cases.append((F.length(named(column.name)) > column.max_length, column.name))
+        if (is_outside := outside_native_type(column)) is not None:
+            cases.append((is_outside, column.name))
     return first_match(cases).cast("string")
 
 

@@ -37,6 +37,20 @@ READ_TYPES = {
 # Column types that are read as a decimal of their own precision and scale.
 DECIMAL_TYPES = ("decimal", "numeric")
 
+# The least and greatest value of the column types that hold less than the Spark type that they are read as.
+VALUE_RANGES = {
+    "tinyint": ("0", "255"),
+    "smallmoney": ("-214748.3648", "214748.3647"),
+    "money": ("-922337203685477.5808", "922337203685477.5807"),
+    "datetime": ("1753-01-01", "9999-12-31 23:59:59.997"),
+}
+
+# The form of the column types that are read as text, but do not take any text.
+TEXT_FORMS = {
+    "uniqueidentifier": r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z",
+    "datetimeoffset": r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,7})?( ?[+-]\d\d:\d\d|Z)?\z",
+}
+
 # Large-object types that a sharded table cannot have.
 UNSHARDABLE_TYPES = ("text", "ntext", "image", "xml")
 

@@ -61,15 +61,21 @@ class DeathsModel:
         """Add `features` and the unrounded `prediction` to rows that have their country index."""
         return self.trees.transform(_with_features(indexed, self.categories))
 
-    def predict_by_round(self, indexed: DataFrame) -> DataFrame:
-        """Repeat each row for every `round_no`, with the `prediction` of the trees up to that one."""
-        rows, so_far, predictions = _with_features(indexed, self.categories), F.lit(0.0), []
-        for number, (tree, weight) in enumerate(zip(self.trees.trees, self.trees.treeWeights)):
+    def errors_by_round(self, reports: DataFrame, baseline: float) -> DataFrame:
+        """For each `round_no`, the `train_rmse` and `held_out_mae` of the trees up to that one, from one pass.
+
+        `reports` have the column `held_out`. `baseline_mae` is the held-out error of always predicting `baseline`.
+        """
+        rows = _with_features(with_country_index(reports.dropna(subset=[LABEL]), self.countries), self.categories)
+        held_out, miss, errors = F.col("held_out"), F.col(LABEL).cast("double"), []
+        baseline_mae = F.avg(F.when(held_out, F.abs(miss - baseline))).alias("baseline_mae")
+        for number, (tree, weight) in enumerate(zip(self.trees.trees, self.trees.treeWeights), 1):
             rows = tree.setPredictionCol(f"_tree{number}").transform(rows)
-            so_far += F.col(f"_tree{number}") * weight
-            predictions.append(so_far)
-        repeated = rows.select(*indexed.columns, F.posexplode(F.array(*predictions)).alias("round_no", "prediction"))
-        return repeated.withColumn("round_no", F.col("round_no") + 1)
+            miss -= F.col(f"_tree{number}") * weight
+            train_rmse = F.sqrt(F.avg(F.when(~held_out, miss * miss))).alias("train_rmse")
+            held_out_mae = F.avg(F.when(held_out, F.abs(miss))).alias("held_out_mae")
+            errors.append(F.struct(F.lit(number).alias("round_no"), train_rmse, held_out_mae))
+        return rows.agg(F.array(*errors).alias("errors"), baseline_mae).select(F.inline("errors"), "baseline_mae")
 
     def save(self, path: str) -> None:
         """Write the model to a new folder. It is complete once the file `categories` is there."""

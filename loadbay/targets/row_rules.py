@@ -6,12 +6,14 @@ that write the files, in the same pass as the rest of the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import backticked, named
 from loadbay.functions.sql_text import expression
-from loadbay.functions.values import converted, failing_if
+from loadbay.functions.values import converted, failing_if, outside_native_type
 from loadbay.plans.load_plan import LoadPlan
 
 
@@ -31,10 +33,18 @@ def with_rules_applied(rows: DataFrame, plan: LoadPlan, *kept: str) -> DataFrame
     for computed in filter(None, (defaults, generated)):
         rows = rows.withColumns(computed)
 
-    violations = {f"column {c.name} must not be null": named(c.name).isNull() for c in columns if not c.nullable}
-    for check in plan.definition.checks if options.check_constraints else ():
-        violations[f"a row violates the check constraint {check}"] = ~expression(check)
+    # The checks ride on the first column, so that they run for every row that is written.
     first = named(columns[0].name)
-    for problem, violated in violations.items():
+    for problem, violated in _violations(plan):
         first = failing_if(violated, problem, first)
     return rows.select(first.alias(columns[0].name), *(backticked(column.name) for column in columns[1:]), *kept)
+
+
+def _violations(plan: LoadPlan) -> Iterator[tuple[str, Column]]:
+    for column in plan.definition.columns:
+        if not column.nullable:
+            yield f"column {column.name} must not be null", named(column.name).isNull()
+        if (is_outside := outside_native_type(column)) is not None:
+            yield f"a value of column {column.name} is no {column.sql_type}", is_outside
+    for check in plan.definition.checks if plan.options.check_constraints else ():
+        yield f"a row violates the check constraint {check}", ~expression(check)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import backticked, named
-from loadbay.functions.sql_text import for_spark
+from loadbay.functions.sql_text import for_spark, quoted, with_names_replaced
 from loadbay.functions.values import converted
 from loadbay.plans.definition import chosen_types
 from loadbay.plans.options import ReadOptions
@@ -14,20 +14,19 @@ from loadbay.targets.base import Database
 
 
 def query_with_spark(database: Database, text: str, options: ReadOptions) -> DataFrame:
-    """Run a SELECT statement with Spark SQL. It can name the tables of the default schema."""
-    mentioned = {
-        f"table{number}": table
-        for number, table in enumerate(database.tables())
-        if table.name.schema == database.default_schema and table.name.table.lower() in text.lower()
-    }
-    statement = for_spark(text)
+    """Run a SELECT statement with Spark SQL. A table of any but the default schema is named `"schema"."table"`."""
+    tables = database.tables()
+    qualified = {f"{quoted(t.name.schema)}.{quoted(t.name.table)}": quoted(str(t.name)) for t in tables}
+    text = with_names_replaced(text, qualified)
+
+    by_alias = {str(table.name): table for table in tables}
+    by_alias |= {table.name.table: table for table in tables if table.name.schema == database.default_schema}
+    mentioned = {f"table{no}": alias for no, alias in enumerate(by_alias) if alias.lower() in text.lower()}
+    statement = f"SELECT * FROM ({for_spark(text)}\n)"
     if mentioned:
-        aliases = (
-            f"{_plain_braces(backticked(table.name.table))} AS (SELECT * FROM {{{key}}})"
-            for key, table in mentioned.items()
-        )
-        statement = f"WITH {', '.join(aliases)} SELECT * FROM ({_plain_braces(statement)}\n)"
-    frames = {key: table.read(as_stored=True) for key, table in mentioned.items()}
+        views = (f"{_plain_braces(backticked(alias))} AS (SELECT * FROM {{{key}}})" for key, alias in mentioned.items())
+        statement = f"WITH {', '.join(views)} {_plain_braces(statement)}"
+    frames = {key: by_alias[alias].read(as_stored=True) for key, alias in mentioned.items()}
     return with_read_options(database.spark.sql(statement, **frames), options)
 
 

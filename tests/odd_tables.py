@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import cycle, product
 from pathlib import Path
+from uuid import UUID
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -196,9 +197,9 @@ def typed_rows() -> list[tuple]:
     near_zero = 0, 0, 0, 0, 0.1, float("-inf"), *decimals("0", "0.049", "0", "0.1")
     return [
         (1, 3, *least, False, "", "", b"", *times(1905, 1, 1, 0, 0, 0, 1))
-        + ("", "", "", [], {"site": None, "floor_no": None, "codes": None}),
+        + (None, None, "", [], {"site": None, "floor_no": None, "codes": None}),
         (2, 3, *most, True, EMOJI * 8, " a\r\n" * 9000, b"\x00\xff", *times(2021, 3, 14, 2, 30))
-        + ("2021-03-14 02:30:00 +01:00", "0" * 36, "<a/>", ['"', None, "null", EMOJI, '"'])
+        + ("2021-03-14 02:30:00 +01:00", str(UUID(int=255)), "<a/>", ['"', None, "null", EMOJI, '"'])
         + ({"site": "\\\n", "floor_no": INT_MIN, "codes": [None, 1, 1]},),
         (3, 999, *near_zero, None, "12345678 ", DECOMPOSED, b" ", *times(2199, 12, 31, 23, 59, 59, 999999))
         + (None, None, None, [None], {"site": "", "codes": []}),

@@ -1,6 +1,7 @@
 """What only a JDBC database has: tables made by others, pushdown, staging repair and SQL dialects."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +12,8 @@ from loadbay.plans.load_plan import plan_load
 from loadbay.plans.names import TableName
 from loadbay.plans.options import LoadOptions
 from loadbay.targets.dialects import Postgres, TransactSql, dialect_for
-from tests.helpers import assert_rows, frame, plan_of
+from loadbay.targets.sign_in import SignIn
+from tests.helpers import assert_rows, frame, plan_of, settings
 
 
 def execute(database, *statements):
@@ -77,6 +79,21 @@ def test_query_text_stands_in_for_a_table(spark, derby, numbers):
         assert_rows(loadbay.read(spark, {"url": derby.url, **source}), [(198,), (196,)])
 
 
+def test_the_credentials_of_the_session_reach_every_connection_of_a_replica(spark, derby, numbers):
+    # The user's password is made up for the test.
+    execute(derby, """CALL SYSCS_UTIL.SYSCS_CREATE_USER('"dbo"', 'made-up')""")
+    with pytest.raises(Py4JJavaError, match="shutdown"):
+        loadbay.connect(spark, derby.url.replace("create=true", "shutdown=true"))
+
+    def replica_with(password):
+        with settings(spark, {"spark.loadbay.signIn.user": '"dbo"', "spark.loadbay.signIn.password": password}):
+            return derby.replica(**SignIn.from_session(spark).properties)
+
+    assert replica_with("made-up").table("numbers").read().count() == 100
+    with pytest.raises(Py4JJavaError, match="authentication failure"):
+        replica_with("wrong")
+
+
 def repeat_tasks(monkeypatch, database, times):
     """Have one task commit its rows twice, as after the loss of its executor, in the first `times` writes."""
     append, repeats = database.append, iter(range(times))

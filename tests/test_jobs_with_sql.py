@@ -49,7 +49,7 @@ SQL_BY_JOB = {
     planned_loads.frame_schema_drift: planned_loads.SCHEMA_CHANGES_SQL,
     planned_loads.load_readiness_report: planned_loads.LOAD_VERDICTS_SQL,
     planned_loads.create_table_statements: planned_loads.CREATE_STATEMENTS_SQL,
-    reads.authenticated_replica_read: reads.ALL_COUNTRIES_SQL,
+    reads.authenticated_replica_read: reads.COUNTRIES_WITH_SCORE_COUNTS_SQL,
     reads.parallel_range_read: reads.SALES_BY_RANGE_SQL,
     reads.pushed_query_read: reads.QUERIED_ENTRIES_SQL,
     reads.filtered_column_read: reads.FILTERED_SALES_SQL,

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from loadbay.jobs import census, column_types, feed, reads, sales, sharding, table_rules
-from loadbay.plans.sql_types import READ_TYPES, UNSHARDABLE_TYPES
+from loadbay.plans.sql_types import READ_TYPES
 from tests import odd_tables
 from tests.helpers import assert_matches_sql, assert_rows, json_object
 
@@ -66,18 +66,19 @@ def test_nested_values_come_back_from_their_json_text(spark, odd_dir):
         assert "null" not in (row["tags_json"], row["origin_json"])
 
 
-def test_every_native_type_takes_its_values(spark, odd_dir):
+def test_every_native_type_takes_the_values_that_it_can_hold(spark, odd_dir):
     def is_storable(value):
         return value is not None and not (isinstance(value, float) and not math.isfinite(value))
 
-    rows = spark.read.parquet(f"{odd_dir}/typed_rows.parquet").toArrow().to_pylist()
-    fitting = [row for row in rows if len(row["v_code"] or "") <= 8]
-    expected = [
-        (target, sql_type, len(fitting), sum(is_storable(row[column]) for row in fitting))
-        for column, sql_types in column_types.NATIVE_TYPES.items()
-        for sql_type in sql_types
-        for target in (("single",) if sql_type in UNSHARDABLE_TYPES else ("single", "sharded"))
-    ]
+    # For each table, the first type that cannot hold a value, and the rows that have such a one.
+    unfit = {"numbers": ("tinyint", [1]), "amounts": ("smallmoney", [1, 2]), "codes": ("char(8)", [3])}
+    rows, expected = spark.read.parquet(f"{odd_dir}/typed_rows.parquet").toArrow().to_pylist(), []
+    for table, feeds in column_types.NATIVE_TABLES.items():
+        culprit, row_ids = unfit.get(table, (None, []))
+        fitting = [row for row in rows if row["row_id"] not in row_ids]
+        for column, sql_types in feeds.items():
+            values = sum(is_storable(row[column]) for row in fitting)
+            expected += [(name, len(fitting), values, len(row_ids) * (name == culprit)) for name in sql_types]
     report = column_types.native_types_append(spark, odd_dir)
     assert_rows(report.drop("spark_type"), expected)
     read_as = dict(report.select("sql_type", "spark_type").collect())

@@ -73,6 +73,14 @@ def test_text_is_matched_character_for_character(spark, database):
         assert_rows(read_matching(table, "text", kind, wanted), [(text,) for text in texts if rule(text, wanted)])
 
 
+def test_query_text_can_name_the_tables_of_any_schema(spark, database):
+    for first, name in enumerate(("ledger", "stage.ledger", "[stage.ledger]")):
+        load(spark.range(first, first + 1), database.table(name))
+    names = '"ledger"', '"dbo"."ledger"', '"stage"."ledger"', '"stage.ledger"'
+    text = " UNION ALL ".join(f"""SELECT CAST('{name}' AS VARCHAR(20)) AS "name", "id" FROM {name}""" for name in names)
+    assert_rows(database.query(text), zip(names, (0, 0, 1, 2)))
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_an_export_replaces_the_one_before_only_when_it_is_complete(spark, tmp_path, file_format):
     export, rows = Export(spark, str(tmp_path)), spark.range(6).selectExpr("nullif(id % 3, 0) AS rest", "id")

@@ -3,8 +3,9 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from loadbay import BEST_EFFORT, NO_DUPLICATES, load
+from loadbay import BEST_EFFORT, NO_DUPLICATES, ColumnDefinition, TableDefinition, load
 from loadbay.errors import InvalidOption, LoadFailed
 from loadbay.operators.copying import copy_table
 from loadbay.operators.rejects import append_with_rejects
@@ -94,6 +95,27 @@ def test_unfit_rows_go_whole_to_the_reject_table(spark, database):
     assert_rows(rejects.read(), [("abc", 2, "code"), ("abc", None, "id")])
 
 
+@pytest.mark.parametrize(
+    ("sql_type", "held", "not_held"),
+    [
+        ("tinyint", "255", "-1"),
+        ("smallmoney", "-214748.3648", "214748.3648"),
+        ("money", "922337203685477.5807", "922337203685477.5808"),
+        ("datetime", "1753-01-01", "1752-12-31"),
+        ("uniqueidentifier", "00000000-0000-0000-0000-0000000000aB", ""),
+        ("datetimeoffset", "2021-03-14 02:30:00.1234567 -08:00", "2021-03-14 noon"),
+    ],
+)
+def test_a_native_type_holds_only_its_own_values(spark, folders, sql_type, held, not_held):
+    column, table = ColumnDefinition.native("value", sql_type), folders.table("native")
+    table.create(TableDefinition((column,)))
+    good, bad = (spark.range(1).select(F.lit(text).cast(column.data_type).alias("value")) for text in (held, not_held))
+    with pytest.raises(LoadFailed, match=f"is no {sql_type}"):
+        load(bad, table, "append", ignoreNullability=True)
+    append_with_rejects(good.union(bad), table, folders.table("rejects"))
+    assert_rows(table.read(), good)
+
+
 def test_a_copy_keeps_definition_keys_and_nulls_across_kinds_of_database(spark, folders, derby):
     rules = {"identity": "key", "defaults": {"amount": "7"}, "generated": {"twice": '"amount" * 2'}}
     original = folders.create_table("amounts", "key bigint, amount int, twice int", **rules)
