@@ -85,7 +85,7 @@ def show(args: argparse.Namespace) -> None:
 
 
 def unused(args: argparse.Namespace) -> None:
-    """List the folders that a folder table no longer uses, for the storage's retention to remove."""
+    """List the folders that a folder table does not use. They can be removed while no load of it runs."""
     table, _ = connector.open_table(_session(), _options(args), ReadOptions)
     for path in table.unused_folders():
         print(path)

@@ -16,8 +16,8 @@ from loadbay.errors import InvalidOption
 from loadbay.operators.load import LoadResult, load
 from loadbay.plans.options import LoadOptions, ReadOptions, fold_keys, option_text
 from loadbay.targets.base import Database, Table
-from loadbay.targets.folder import FolderDatabase
-from loadbay.targets.jdbc import JdbcDatabase
+from loadbay.targets.folder.table import FolderDatabase
+from loadbay.targets.jdbc.table import JdbcDatabase
 from loadbay.targets.sharded import ShardedDatabase
 
 # Followed by the name of a pool, this setting lists the addresses of its nodes, separated by blanks.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import small_frame
-from loadbay.shared import pin
+from loadbay.shared import Folder, pin
 
 # Spark's row ids hold the row's place in their lower 33 bits, and its partition above those.
 _IDS_PER_PARTITION = 2**33
@@ -24,9 +24,9 @@ def place_in_partition() -> Column:
     return F.monotonically_increasing_id() % _IDS_PER_PARTITION
 
 
-def numbered(frame: DataFrame, name: str) -> tuple[DataFrame, int]:
+def numbered(frame: DataFrame, name: str, folder: Folder | None = None) -> tuple[DataFrame, int]:
     """Number the rows from 0 without gaps, as they lie in their partitions, and count them."""
-    stored, spans = _pinned_with_spans(frame)
+    stored, spans = _pinned_with_spans(frame, folder)
     starts = list(accumulate((last - first + 1 for _, first, last in spans), initial=0))
     shifts = [(partition, start - first) for (partition, first, _), start in zip(spans, starts)]
     one_per_partition = F.broadcast(small_frame(frame.sparkSession, shifts, "_partition int, _shift bigint"))
@@ -59,9 +59,9 @@ def with_previous(frame: DataFrame, key: str, order: Sequence[str], name: str) -
     )
 
 
-def _pinned_with_spans(frame: DataFrame) -> tuple[DataFrame, list[tuple[int, int, int]]]:
+def _pinned_with_spans(frame: DataFrame, folder: Folder | None = None) -> tuple[DataFrame, list[tuple[int, int, int]]]:
     """Pin the rows with ids that are consecutive in each partition, and list each one's first and last."""
     ids = {"_partition": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    stored = pin(frame.withColumns(ids))
+    stored = pin(frame.withColumns(ids), folder)
     spans = stored.groupBy("_partition").agg(F.min("_row"), F.max("_row"))
     return stored, sorted(map(tuple, spans.collect()))

@@ -15,7 +15,7 @@ from loadbay.sources import ranges
 from loadbay.sources.exports import Export, IncrementalExtract
 from loadbay.sources.text_match import read_matching
 from loadbay.targets.base import Database, Table
-from loadbay.targets.sign_in import SignIn
+from loadbay.targets.jdbc.sign_in import SignIn
 
 # A statement that each connection of `parallel_range_read` runs before it reads.
 SESSION_START_SETTING = "spark.loadbay.jobs.sessionInitStatement"

@@ -30,7 +30,7 @@ def restore_nodes(copies: DataFrame, table: ShardedTable) -> Counter[int]:
 
 
 def append_once_per_node(
-    frame: DataFrame, table: ShardedTable, load_id: str, spread_by: Sequence[str] = (), **options
+    frame: DataFrame, table: ShardedTable, load_id: str, spread_by: Sequence[str] = (), sequence: int = 0, **options
 ) -> dict[int, LoadResult]:
     """Append so that each node publishes its share in one step, and only the first time that it is offered.
 
@@ -38,15 +38,15 @@ def append_once_per_node(
     same call then completes the rest. A round-robin row's node follows from a hash of its values in
     `spread_by`, by default of all of them, so it is the same however the input is partitioned by then.
     """
-    options = {**options, "reliabilityLevel": NO_DUPLICATES, "loadId": load_id, "ignoreNullability": True}
+    once = {"reliabilityLevel": NO_DUPLICATES, "loadId": load_id, "loadSequence": sequence, "ignoreNullability": True}
 
     def publish(shard: Table, rows: DataFrame = frame) -> LoadResult:
-        return load(rows, shard, "append", **options)
+        return load(rows, shard, "append", **options | once)
 
     if table.existing_definition().policy == REPLICATED:
         return dict(zip(table.shards, side_by_side(table.spark, publish, table.all_shards().values())))
     node = table.node_for(F.xxhash64(*map(named, spread_by or frame.columns)))
-    waiting = [no for no, shard in table.all_shards().items() if not shard.has_published(load_id)]
+    waiting = [no for no, shard in table.all_shards().items() if not shard.has_published(load_id, sequence)]
     return table.distribute(frame.where(node.isin(waiting)), node, publish)
 
 

@@ -15,8 +15,8 @@ from loadbay.operators.load import load
 from loadbay.plans.options import BEST_EFFORT, NO_DUPLICATES
 from loadbay.shared import scratch_folder
 from loadbay.targets.base import Table
-from loadbay.targets.jdbc import JdbcTable
-from loadbay.targets.jdbc_catalog import sql_name
+from loadbay.targets.jdbc.catalog import sql_name
+from loadbay.targets.jdbc.table import JdbcTable
 
 PLAIN = "PLAIN"
 RUNS = 3

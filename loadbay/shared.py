@@ -145,9 +145,12 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def pin(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and return the stored result, which outlives any executor."""
-    return _store(frame, scratch_folder(frame.sparkSession).new_child("pinned"))
+def pin(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute a frame once and return the stored result, which outlives any executor.
+
+    Without a `folder`, it is kept until the application ends.
+    """
+    return _store(frame, folder or scratch_folder(frame.sparkSession).new_child("pinned"))
 
 
 @contextmanager

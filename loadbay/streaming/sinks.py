@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.operators.load import load
+from loadbay.operators.shards import append_once_per_node
 from loadbay.plans.options import NO_DUPLICATES
 from loadbay.shared import Folder
 from loadbay.targets.base import Table
+from loadbay.targets.sharded import ShardedTable
 
 _STREAM_ID_FILE = "stream_id"
 
@@ -33,12 +35,17 @@ Sink = Callable[[MicroBatch], object]
 
 
 def append_once(table: Table, **options) -> Sink:
-    """Publish each batch in one step and record its number with the table, in that same step."""
-    return lambda batch: load(batch.rows, table, "append", **options, **batch.once)
+    """Publish each batch in one step and record its number with the table, in that same step.
+
+    Each node of a sharded table does so for its own share.
+    """
+    if isinstance(table, ShardedTable):
+        return lambda batch: append_once_per_node(batch.rows, table, batch.stream_id, sequence=batch.number, **options)
+    return lambda batch: load(batch.rows, table, "append", **options | batch.once)
 
 
 def append_best_effort(table: Table, **options) -> Sink:
-    """Append each batch at least once. This is the guarantee that a sharded table can give."""
+    """Append each batch straight to the table. This is the fastest way, but a restart may repeat a batch."""
     return lambda batch: load(batch.rows, table, "append", **options)
 
 

@@ -134,14 +134,14 @@ class Table(ABC):
         """The names of the places that hold rows staged for this table but not published."""
 
     def vacuum(self, grace_seconds: float = 0) -> None:
-        """Free the room of replaced rows that this run wrote. A JDBC database does this itself.
+        """Free the room of rows that this run wrote, and that were replaced through this object.
 
-        Readers that began before the replacement get `grace_seconds` to finish, counted from the
-        first call that finds the rows unused.
+        Readers that began before a replacement get `grace_seconds` to finish. A JDBC database sees
+        to all this itself.
         """
 
     def unused_folders(self) -> list[str]:
-        """The paths that hold replaced or never published rows. Only tables in folders have any."""
+        """The paths that hold replaced or unpublished rows, those of running loads included."""
         return []
 
     def check_load(self, plan: LoadPlan) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from loadbay.plans.definition import TableDefinition
+from loadbay.targets.folder.files import load_folder_of
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,11 @@ class Manifest:
     loads: Mapping[str, int] = field(default_factory=dict)
     last_key: int = 0
 
+    @property
+    def load_folders(self) -> set[str]:
+        """The folders of the loads that still have rows in the table."""
+        return set(map(load_folder_of, self.folders))
+
     def has_published(self, load_id: str | None, sequence: int) -> bool:
         return self.loads.get(load_id, -1) >= sequence
 

@@ -1,4 +1,4 @@
-"""Looking up tables in a JDBC database, and the facts that the library keeps about them there."""
+"""Looking up tables and their columns in a JDBC database."""
 
 from __future__ import annotations
 
@@ -6,14 +6,12 @@ import hashlib
 import re
 import threading
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
-from loadbay.functions.sql_text import literal, quoted
+from loadbay.functions.sql_text import quoted
 from loadbay.plans.definition import ColumnDefinition
 from loadbay.plans.names import TableName
-from loadbay.targets.connection import Connection, fetch
-from loadbay.targets.dialects import Dialect
+from loadbay.targets.jdbc.connection import Connection, fetch
 
 OWN_PREFIX = "loadbay_"
 
@@ -64,6 +62,11 @@ def find_table(connection: Connection, name: TableName) -> TableName | None:
     return None
 
 
+def count_rows(connection: Connection, name: TableName) -> int:
+    # Some databases give COUNT only 32 bits.
+    return int(connection.select(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {sql_name(name)}")[0][0] or 0)
+
+
 def ensure_schema(connection: Connection, schema: str) -> None:
     with catalog_lock:
         if (schema,) not in fetch(connection.metadata.getSchemas(), ["TABLE_SCHEM"]):
@@ -114,58 +117,3 @@ def _column_facts(connection: Connection, name: TableName) -> dict[str, tuple]:
 def _as_pattern(name: str) -> str:
     """Databases escape patterns differently, so odd characters match anything and results are checked."""
     return re.sub(r"[%\\\[]", "_", name)
-
-
-class Register:
-    """A small table of the library's own, with a value for each subject that it records about a table.
-
-    It holds the named loads that a table has received, and whatever part of a definition the
-    database cannot express. Being a table, it changes in the same transaction as the rows do.
-    """
-
-    def __init__(self, connection: Connection, schema: str, about: TableName):
-        self._connection = connection
-        self._name = TableName(schema, OWN_PREFIX + "register")
-        self._sql_name = sql_name(self._name)
-        self._key = digest(sql_name(about).lower())
-        self.exists = self._is_created()
-
-    def ensure(self, dialect: Dialect) -> None:
-        """Create the register on first use. Databases that never need one never get one."""
-        keys = "table_key CHAR(16) NOT NULL, subject_key CHAR(16) NOT NULL"
-        columns = f"{keys}, recorded {dialect.column_types['string']}, PRIMARY KEY (table_key, subject_key)"
-        with catalog_lock:
-            if not self.exists and not self._is_created():
-                ensure_schema(self._connection, self._name.schema)
-                try:
-                    self._connection.execute(f"CREATE TABLE {self._sql_name} ({columns})")
-                except Py4JJavaError:
-                    if not self._is_created():
-                        raise
-        self.exists = True
-
-    def get(self, subject: str) -> str | None:
-        query = f"SELECT recorded FROM {self._sql_name} {self._where(subject)}"
-        rows = self._connection.select(query) if self.exists else []
-        return rows[0][0] if rows else None
-
-    def swap(self, subject: str, value: str) -> str | None:
-        """Record a value and return the one before. Others wait for the end of the transaction."""
-        update, where = f"UPDATE {self._sql_name} SET", self._where(subject)
-        if not self._connection.execute(f"{update} recorded = recorded {where}"):
-            insert = f"INSERT INTO {self._sql_name} VALUES (?, ?, ?)"
-            self._connection.execute(insert, self._key, digest(subject), value)
-            return None
-        before = self.get(subject)
-        self._connection.execute(f"{update} recorded = ? {where}", value)
-        return before
-
-    def forget(self, but: str = "") -> None:
-        if self.exists:
-            self._connection.execute(f"DELETE FROM {self._sql_name} {self._where(but, '<>')}")
-
-    def _where(self, subject: str, comparison: str = "=") -> str:
-        return f"WHERE table_key = {literal(self._key)} AND subject_key {comparison} {literal(digest(subject))}"
-
-    def _is_created(self) -> bool:
-        return self._name in list_tables(self._connection, self._name.schema, self._name.table)

@@ -26,7 +26,7 @@ from loadbay.plans.sql_types import UNSHARDABLE_TYPES
 from loadbay.shared import pinned
 from loadbay.targets.base import Database, Stage, Table
 from loadbay.targets.dialects import SparkSql
-from loadbay.targets.folder import FolderTable, insert_shares
+from loadbay.targets.folder.table import FolderTable, insert_shares
 from loadbay.targets.spark_reads import query_with_spark
 
 NODE_COLUMN = "node_no"

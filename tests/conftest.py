@@ -10,6 +10,9 @@ import loadbay
 from tests import odd_tables
 from tests.helpers import derby_url
 
+# Tests run many short jobs, for which the optimizing compiler costs more time than it saves.
+JVM_OPTIONS = "-Duser.timezone=UTC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -22,7 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home} -Duser.timezone=UTC")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home} {JVM_OPTIONS}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

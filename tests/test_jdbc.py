@@ -12,7 +12,7 @@ from loadbay.plans.load_plan import plan_load
 from loadbay.plans.names import TableName
 from loadbay.plans.options import LoadOptions
 from loadbay.targets.dialects import Postgres, TransactSql, dialect_for
-from loadbay.targets.sign_in import SignIn
+from loadbay.targets.jdbc.sign_in import SignIn
 from tests.helpers import assert_rows, frame, plan_of, settings
 
 

@@ -11,7 +11,7 @@ from loadbay.jobs.planned_loads import REPORTED_OPTIONS, load_option_validation,
 from loadbay.plans.names import TableName
 from loadbay.plans.options import LoadOptions, ReadOptions
 from loadbay.plans.reconcile import reconcile, same_schema
-from loadbay.targets.sign_in import SignIn
+from loadbay.targets.jdbc.sign_in import SignIn
 from tests import odd_tables
 from tests.helpers import assert_rows
 

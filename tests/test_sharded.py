@@ -7,6 +7,7 @@ import loadbay
 from loadbay import NO_DUPLICATES, REPLICATED, ROUND_ROBIN, ColumnDefinition, TableDefinition, load
 from loadbay.errors import LoadFailed, NoSuchTable, PlacementRefused, ReadOnlyDatabase, SchemaMismatch
 from loadbay.operators import shards
+from loadbay.streaming.sinks import MicroBatch, append_once
 from loadbay.targets.sharded import ShardedDatabase
 from tests.helpers import assert_rows, derby_url, failing_at, frame, settings
 
@@ -92,6 +93,13 @@ def test_an_interrupted_append_is_completed_from_differently_partitioned_input(s
     assert table.read_nodes().count() == (180 if policy == REPLICATED else 60)
 
 
+def test_each_node_takes_a_repeated_micro_batch_once(spark, nodes):
+    table = nodes.create_table("numbers", "id bigint")
+    for number in (0, 1, 1):
+        append_once(table)(MicroBatch(spark.range(number * 10, number * 10 + 10), "stream", number))
+    assert_rows(table.read(), spark.range(20))
+
+
 def test_a_cleanup_that_stops_halfway_loses_no_row(spark, nodes):
     table = nodes.create_table("words", "word string")
     held = [("a", 0), ("a", 0), ("a", 2), (None, 1), (None, 2), ("b", 2), ("b", 2)]

@@ -59,7 +59,7 @@ def test_a_vacuum_removes_only_replaced_rows_of_its_own_run(spark, folders):
     with StagedLoad(spark.range(1), table, "append") as staged:
         staged.add("all", spark.range(4, 6))
         table.vacuum(grace_seconds=600)
-        assert len(table.unused_folders()) == 2
+        assert len(table.unused_folders()) == 3
         table.vacuum()
         staged.publish()
     assert table.unused_folders() == [foreign.path]
@@ -77,11 +77,18 @@ def test_replacing_a_period_leaves_the_files_of_other_slices_in_place(spark, fol
     assert_rows(table.read(), [(number,) for number in (*range(13), 15, *range(20, 30))])
 
 
-def test_a_failed_load_under_a_table_lock_shows_no_partition(spark, folders):
+def test_a_load_under_a_table_lock_shows_all_partitions_or_none(spark, folders):
     table = folders.create_table("numbers", "id bigint")
     with pytest.raises(LoadFailed):
         load(failing_at(spark.range(0, 400, 1, 4), "id", 399, attempts=9), table, "append", tableLock=True)
     assert table.count() == 0 and table.folder.names() == ["_journal"]
+    load(failing_at(spark.range(0, 400, 1, 4), "id", 399, attempts=1), table, "append", tableLock=True)
+    assert_rows(table.read(), spark.range(400))
+
+
+def test_a_misspelled_option_is_pointed_out(spark, folders, caplog):
+    load(spark.range(1), folders.table("numbers"), reliability=NO_DUPLICATES)
+    assert "no use for the options reliability" in caplog.text
 
 
 def test_rows_staged_for_an_old_definition_are_not_published(spark, folders):
@@ -93,6 +100,17 @@ def test_rows_staged_for_an_old_definition_are_not_published(spark, folders):
     assert table.count() == 1 and table.staging() == []
 
 
+def test_a_replacement_does_not_swallow_rows_that_arrived_while_it_ran(spark, folders):
+    table = folders.table("numbers")
+    load(spark.range(3), table)
+    with StagedLoad(spark.range(1), table, "append") as staged, pytest.raises(ConcurrentChange):
+        staged.add("all", spark.range(3))
+        load(spark.range(3, 5), table, "append")
+        staged.publish(RowsWhere('"id" < 10'))
+    assert_rows(table.read(), spark.range(5))
+    assert table.staging() == []
+
+
 def test_a_load_is_cancelled_after_its_timeout(spark, folders):
     endless = spark.range(0, 10**15, 1, 1).where(F.xxhash64("id") == 0)
     with pytest.raises(LoadFailed, match="cancelled"):
