@@ -1,6 +1,7 @@
 """Ready-made jobs over a folder of Parquet tables. Each takes `(spark, data_dir)` and returns a frame.
 
 A job sets its own targets up through `loadbay.jobs.workspace`, does its work with the library,
-and returns what it reads back. Where SQL can state the result, a constant after the job does so
-in DuckDB's dialect, and the tests compare the two.
+and returns what it reads back. Some jobs are drills: they stop halfway or offer a write that must
+be refused, and fail unless the target holds up. Where SQL can state the result, a constant after
+the job does so in DuckDB's dialect, and the tests compare the two.
 """

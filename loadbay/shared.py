@@ -17,6 +17,9 @@ from loadbay.errors import LoadbayError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# File systems on which renaming a folder is one step. Object stores copy every file instead.
+_SCHEMES_WITH_TRUE_FOLDERS = ("file", "hdfs")
+
 # Paths that this process made up itself. Nothing else is ever deleted.
 _own_paths: set[str] = set()
 _scratch_paths: dict[str, str] = {}
@@ -86,9 +89,10 @@ class Folder:
             raise LoadbayError(f"{self.path} could not be renamed to {target.path}")
         return False
 
-    def is_on_storage_of(self, other: Folder) -> bool:
-        """Whether both are on one file system, so that output can move between them without being copied."""
-        return self._system.getUri().equals(other._system.getUri())
+    def can_move_to(self, other: Folder) -> bool:
+        """Whether a folder can get from here to there by a rename that copies nothing."""
+        own, others = self._system.getUri(), other._system.getUri()
+        return own.equals(others) and own.getScheme() in _SCHEMES_WITH_TRUE_FOLDERS
 
     def new_child(self, label: str) -> Folder:
         """A path inside this folder that nobody has used, owned by this process."""
@@ -105,6 +109,16 @@ class Folder:
         finally:
             child.remove_if_own()
 
+    @contextmanager
+    def child_unless_failed(self, label: str) -> Iterator[Folder]:
+        """Like `new_child`, but removed if the block raises an error."""
+        child = self.new_child(label)
+        try:
+            yield child
+        except BaseException:
+            child.remove_if_own()
+            raise
+
     def remove_if_own(self) -> bool:
         """Delete the folder if it came from `new_child` in this process, and say whether it did."""
         if self.path not in _own_paths:
@@ -139,7 +153,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise LoadbayError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
     return context.getCheckpointDir()

@@ -36,17 +36,17 @@ class Export:
 
         The rows are not shuffled, so a value with most of the rows is still written by all tasks.
         """
-        copy, written, folder_key = self.folder.new_child(file_format), rows, split_by
+        written, folder_key = rows, split_by
         if split_by and rows.schema[split_by].dataType == StringType():
             # A folder name cannot tell empty text from null, so text also stays in the files.
             folder_key = f"{split_by}_folder"
             written = rows.withColumn(folder_key, named(split_by))
-        try:
-            with failures_explained(f"the export to {self.folder.path} was left as it was"), supervised(self.spark):
-                written.write.options(**JSON_TIME_FORMATS).save(copy.path, file_format, partitionBy=folder_key)
-        except Exception:
-            copy.remove_if_own()
-            raise
+        with (
+            failures_explained(f"the export to {self.folder.path} was left as it was"),
+            self.folder.child_unless_failed(file_format) as copy,
+            supervised(self.spark),
+        ):
+            written.write.options(**JSON_TIME_FORMATS).save(copy.path, file_format, partitionBy=folder_key)
         before = self._journal.read()
         self._journal.update(lambda _: {"folder": copy.name, "format": file_format, "schema": rows.schema.jsonValue()})
         if before:

@@ -15,8 +15,8 @@ from loadbay.targets.base import Table
 
 RANGE_COLUMN = "range_no"
 
-# A bound's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+# With a quantile sketch of this size, a bound's rank is off by less than 0.1% of the rows.
+SKETCH_SIZE = 4096
 
 # With this many keys to place each bound, the sizes of the ranges differ by about 5%.
 KEYS_PER_RANGE = 400
@@ -34,11 +34,14 @@ def even_bounds(lower: int, upper: int, ranges: int) -> list[int]:
 def balanced_bounds(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     """The values that cut a column into ranges of near-equal row counts, as `bound_no` and `upper_bound`.
 
-    Each task sums its rows up in a small sketch, so nothing is sorted and skew does no harm.
+    Each task sums its rows up in a small sketch, so nothing is sorted and skew does no harm. Unlike
+    `percentile_approx`, the sketch keeps all 64 bits of a key.
     """
-    shares = [step / ranges for step in range(1, ranges)]
-    bounds = rows.agg(F.percentile_approx(named(column), shares, QUANTILE_ACCURACY).alias("bounds"))
-    return bounds.select(F.posexplode("bounds")).selectExpr("pos + 1 AS bound_no", "col AS upper_bound")
+    shares = F.lit([step / ranges for step in range(1, ranges)])
+    sketch = F.kll_sketch_agg_bigint(named(column), SKETCH_SIZE)
+    bounds = F.when(F.count(named(column)) > 0, F.kll_sketch_get_quantile_bigint(sketch, shares))
+    listed = rows.agg(bounds.alias("bounds")).select(F.posexplode("bounds"))
+    return listed.selectExpr("pos + 1 AS bound_no", "col AS upper_bound")
 
 
 def range_conditions(column: str, bounds: Sequence[int]) -> list[str]:

@@ -48,7 +48,7 @@ MOST_HOURS_NAMED = 1000
 # How long the rows that a batch has replaced stay readable for queries that began before it.
 SECONDS_FOR_READERS = SECONDS_PER_HOUR
 
-_TIME_FORM = r"\A[A-Za-z]{3} ([A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4})\z"
+_TIME_FORM = r"\A[A-Za-z]{3} ([A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} (?!0000)\d{4})\z"
 
 
 def with_post(lines: DataFrame) -> DataFrame:

@@ -127,9 +127,9 @@ class FolderTable(Table):
     def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
         """Readers see each partition as it finishes or, under a table lock, all of them at the end."""
         if plan.options.table_lock:
-            with self.folder.temporary_child(_DRAFT) as draft:
-                written = self.write_files(rows, plan, draft)
-                self.adopt(draft, plan)
+            with self.folder.child_unless_failed(files.ROWS) as folder:
+                written = self.write_files(rows, plan, folder)
+            self._list_finished(folder, plan)
             return written
 
         folder = self.folder.new_child(files.ROWS).make()
@@ -145,11 +145,7 @@ class FolderTable(Table):
         """Make a finished folder on the same file system part of the table, by giving it a new name."""
         folder = self.folder.new_child(files.ROWS)
         finished.become(folder)
-        added = files.entries_for(folder, plan.definition)
-        if not self.change(lambda now: now.listing(added) if now.has_columns_of(plan.definition) else None):
-            folder.remove_if_own()
-            raise ConcurrentChange(f"{self.name} was changed while this load was running")
-        self.fire_triggers([folder.name], plan)
+        self._list_finished(folder, plan)
 
     def open_stage(self, plan: LoadPlan) -> FolderStage:
         return FolderStage(self, plan)
@@ -200,6 +196,13 @@ class FolderTable(Table):
                 key = named(column.name) + (last_key - count + 1)
                 yield rows.withColumn(column.name, converted(key, column.data_type, column.name))
 
+    def _list_finished(self, folder: Folder, plan: LoadPlan) -> None:
+        added = files.entries_for(folder, plan.definition)
+        if not self.change(lambda now: now.listing(added) if now.has_columns_of(plan.definition) else None):
+            folder.remove_if_own()
+            raise ConcurrentChange(f"{self.name} was changed while this load was running")
+        self.fire_triggers([folder.name], plan)
+
     def _change_existing(self, step: Callable[[Manifest], Manifest]) -> Manifest:
         changed = self.change(lambda manifest: manifest.definition and step(manifest))
         if changed is None:

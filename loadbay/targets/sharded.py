@@ -193,7 +193,7 @@ class ShardedTable(Table):
 
     def _has_folders_on_one_storage(self) -> bool:
         first = next(iter(self.shards.values()))
-        return all(isinstance(s, FolderTable) and s.folder.is_on_storage_of(first.folder) for s in self.shards.values())
+        return all(isinstance(s, FolderTable) and first.folder.can_move_to(s.folder) for s in self.shards.values())
 
     def _shards_to_read(self, definition: TableDefinition) -> list[Table]:
         """Any one replica holds a whole replicated table, but a round-robin table needs all nodes."""

@@ -87,11 +87,11 @@ def test_every_native_type_takes_the_values_that_it_can_hold(spark, odd_dir):
 
 
 def test_range_bounds_are_quantiles_of_a_skewed_column(spark, tmp_path):
-    customers = [*[7] * 2000, *range(-1000, 3000), *[None] * 500]
+    customers = [*[7] * 2000, *range(-1000, 1000), *range(2**62 + 1, 2**62 + 4001, 2), *[None] * 500]
     odd_tables.write_table(tmp_path, "store_sales", [(1, item, None, None, key) for item, key in enumerate(customers)])
     known = [key for key in customers if key is not None]
     bounds = dict(reads.balanced_range_bounds(spark, str(tmp_path)).collect())
-    assert list(bounds) == list(range(1, 16))
+    assert list(bounds) == list(range(1, 16)) and set(bounds.values()) <= set(known)
     for number, bound in bounds.items():
         assert sum(key < bound for key in known) <= (number / 16 + 0.01) * len(known)
         assert sum(key <= bound for key in known) >= (number / 16 - 0.01) * len(known)

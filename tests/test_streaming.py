@@ -76,6 +76,13 @@ def test_a_post_counts_once_in_its_hour_whichever_batches_bring_it(spark, folder
     assert_rows(report.read(), [(datetime(2021, 3, 13, 2), None, 3, 2), (datetime(2001, 1, 1), "en", 1, 1)])
 
 
+def test_only_real_times_are_read(spark):
+    times = "Jan 01 00:00:00 +0000 0000", "Mar 13 24:00:00 +0000 2021", "Mar 13 08:05:60 +0000 2021"
+    times += "Mar 13 08:05:09 +0160 2021", "Feb 29 08:05:09 +0000 2021", "Mar 13 08:05:09 +0000 2021 "
+    routed = posts.with_route(parsed(spark, *(post(at=f"Sat {time}") for time in times)))
+    assert_rows(routed.select("route"), [("bad_time",)] * len(times))
+
+
 def test_a_field_of_the_wrong_kind_costs_only_itself(spark):
     users = ("someone", "", [1], {"followers_count": "12", "screen_name": "a"}, {"followers_count": {}, "id": 2**70})
     flat = posts.english_posts(parsed(spark, *(post(post_id=[], user=user) for user in users)))
