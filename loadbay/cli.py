@@ -21,8 +21,7 @@ from loadbay.sources import csv_files
 from loadbay.sources.exports import Export, IncrementalExtract
 from loadbay.sources.json_files import infer_json_schema
 from loadbay.streaming.replay import file_stream
-from loadbay.streaming.sinks import append_best_effort, append_once, drain
-from loadbay.targets.sharded import ShardedTable
+from loadbay.streaming.sinks import append_once, drain
 
 ROWS_SHOWN = 20
 
@@ -62,8 +61,7 @@ def stream(args: argparse.Namespace) -> None:
     table, settings = connector.open_table(_session(), _options(args), LoadOptions)
     schema = table.existing_definition().sent_schema(LoadOptions.parse(settings))
     files = file_stream(table.spark, args.path, args.format, schema, batches=1, **_JSON_OR_FAIL)
-    append = append_best_effort if isinstance(table, ShardedTable) else append_once
-    drain(files, append(table, **{"ignoreNullability": True, **settings}), args.progress)
+    drain(files, append_once(table, **{"ignoreNullability": True, **settings}), args.progress)
     print(f"{table.name} holds {table.count()} rows")
 
 

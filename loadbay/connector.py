@@ -23,7 +23,10 @@ from loadbay.targets.sharded import ShardedDatabase
 # Followed by the name of a pool, this setting lists the addresses of its nodes, separated by blanks.
 POOL_SETTING_PREFIX = "spark.loadbay.pool."
 
-_ADDRESS_KEYS = ("url", "dbtable", "query", "datapooldatasource")
+# The keys that never become connection properties. A load passes over those of reads, and a read those of loads.
+_OWN_KEYS = {"url", "dbtable", "query", "datapooldatasource"} | {
+    setting.key.lower() for kind in (LoadOptions, ReadOptions) for setting in kind.settings().values()
+}
 
 OptionsKind = type[LoadOptions] | type[ReadOptions]
 
@@ -63,7 +66,7 @@ def open_database(spark: SparkSession, options: Mapping[str, Any], kind: Options
     unknown = kind.parse(options).passed_on
     pool = fold_keys(options).get("datapooldatasource")
     address = spark.conf.get(POOL_SETTING_PREFIX + pool, "").split() if pool else _required(options, "url")
-    properties = {key: value for key, value in unknown.items() if key.lower() not in _ADDRESS_KEYS}
+    properties = {key: value for key, value in unknown.items() if key.lower() not in _OWN_KEYS}
     settings = {key: value for key, value in options.items() if key not in unknown and value is not None}
     return connect(spark, address, **properties), settings
 

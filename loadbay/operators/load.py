@@ -21,7 +21,7 @@ from loadbay.parallel import together
 from loadbay.plans.load_plan import LoadPlan, plan_load
 from loadbay.plans.options import NO_DUPLICATES, LoadOptions
 from loadbay.plans.reconcile import Finding
-from loadbay.plans.replacement import Replacement
+from loadbay.plans.replacement import Replacement, RowsWithSameKey
 from loadbay.plans.save_modes import Action
 from loadbay.targets.base import Table
 from loadbay.targets.writers import failures_explained
@@ -145,6 +145,8 @@ class StagedLoad:
         nothing_published = f"nothing was published to {self._table.name}"
         if unfinished := [part for part, written in self._parts.items() if written is None]:
             raise LoadFailed(f"{nothing_published}: the parts {unfinished} are not staged")
+        if isinstance(replacing, RowsWithSameKey):
+            replacing = replacing.spelled_as([column.name for column in self._plan.sent_columns])
         with failures_explained(nothing_published):
             if not self._stage.publish(replacing if self._plan.action is Action.APPEND else None):
                 return LoadResult(Action.SKIP)

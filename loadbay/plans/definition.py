@@ -5,9 +5,10 @@ Expressions are standard SQL with names in double quotes, like `"gain" - "loss"`
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.errors import ParseException
 from pyspark.sql.types import CharType, DataType, StringType, StructField, StructType, VarcharType
 
 from loadbay.errors import InvalidOption
@@ -145,10 +146,18 @@ def type_from_json(value: dict | str) -> DataType:
 
 def chosen_types(names: list[str], text: str | None, option: str) -> dict[str, DataType]:
     """Resolve a partial schema like `id bigint, code varchar(8)` against a list of columns."""
-    chosen = {}
-    for field in StructType.fromDDL(text) if text else []:
-        alike = [name for name in names if name.lower() == field.name.lower()]
-        if field.name not in alike and len(alike) != 1:
-            raise InvalidOption(option, f"there is no column {field.name}")
-        chosen[field.name if field.name in alike else alike[0]] = field.dataType
-    return chosen
+    try:
+        fields = StructType.fromDDL(text) if text else StructType()
+    except ParseException:
+        fields = None
+    if not isinstance(fields, StructType):
+        raise InvalidOption(option, f"{text!r} is not a list of names with their Spark types")
+    return {column_named(field.name, names, option): field.dataType for field in fields}
+
+
+def column_named(name: str, names: Sequence[str], option: str) -> str:
+    """The column that an option means: the one spelled exactly so, or the only one that differs just in case."""
+    alike = [name] if name in names else [other for other in names if other.lower() == name.lower()]
+    if len(alike) != 1:
+        raise InvalidOption(option, f"there is no column {name}")
+    return alike[0]

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from loadbay.errors import InvalidOption
+from loadbay.plans.definition import column_named
+
 
 @dataclass(frozen=True)
 class RowsWhere:
@@ -18,5 +22,11 @@ class RowsWithSameKey:
 
     columns: tuple[str, ...]
 
+    def spelled_as(self, names: Sequence[str]) -> RowsWithSameKey:
+        """The key in a table's own spelling. A part left out would replace too many rows, so that is refused."""
+        if not self.columns:
+            raise InvalidOption("replacing", "needs at least one key column")
+        return RowsWithSameKey(tuple(column_named(name, names, "replacing") for name in self.columns))
+
 
 Replacement = RowsWhere | RowsWithSameKey

@@ -22,6 +22,8 @@ TREES = 10
 FOLDS = 3
 # Smaller leaves learn the noise of single reports: they take longer to grow and predict worse.
 LEAST_REPORTS_PER_LEAF = 20
+# Every task gets the trees and sends back a histogram per leaf, so their size must not grow with the data.
+MOST_LEAVES = 1000
 
 # A report's side of the split is drawn from these columns. Its deaths have no say in it.
 DRAWN_BY = ("report_id", "load_date", "cases")
@@ -124,14 +126,14 @@ class TrainingSet:
         used = [totals for totals in self._folds if totals.fold != without_fold]
         # Spark wants no more categories than examples, and lets no leaf demand half of all reports.
         categories = min(MOST_CATEGORIES, sum(fold.examples for fold in used))
-        least_share = min(LEAST_REPORTS_PER_LEAF / sum(fold.reports for fold in used), 0.49)
+        leaves = min(MOST_LEAVES, sum(fold.reports for fold in used) / LEAST_REPORTS_PER_LEAF)
         learner = GBTRegressor(
             labelCol=LABEL,
             weightCol="weight",
             maxIter=TREES,
             maxDepth=candidate.max_depth,
             maxBins=candidate.max_bins,
-            minWeightFractionPerNode=least_share,
+            minWeightFractionPerNode=min(1 / leaves, 0.49),
             seed=SEED,
         )
         examples = _with_features(self.examples.where(F.col("fold") != without_fold), categories)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
 from loadbay.errors import NoSuchTable
 from loadbay.functions.frames import named
-from loadbay.functions.sql_text import quoted
 from loadbay.functions.values import JSON_TIME_FORMATS
 from loadbay.journal import Journal
 from loadbay.parallel import supervised
@@ -66,7 +65,7 @@ class Export:
 class IncrementalExtract:
     """The folders `<path>/run_no=<n>`, each with the rows that one run found to be new.
 
-    A row is new if its `column`, a number or a wall time, is above the mark: the greatest value
+    A row is new if its `column`, a number, date or time, is above the mark: the greatest value
     extracted so far. The first run takes all rows, also those without a value.
     """
 
@@ -81,12 +80,21 @@ class IncrementalExtract:
         self.copy_new_rows()
         self.save_mark()
 
+    def new_rows(self) -> DataFrame:
+        """The rows that the next run would take. Spark hands the comparison to the database."""
+        rows, state = self.table.read(**self._read_options), self._journal.read()
+        if not state:
+            return rows
+        if state["mark"] is None:
+            return rows.where(named(self.column).isNotNull())
+        return rows.where(named(self.column) > F.lit(state["mark"]).cast(self._mark_type(rows)))
+
     def copy_new_rows(self) -> None:
         """Fill the next run's folder. It appears whole, so one left by a stopped run is simply kept."""
         state = self._journal.read()
         target = self._next_folder(state)
         if not target.exists():
-            rows = self.table.read(self._is_new(state), **self._read_options)
+            rows = self.new_rows()
             with self.folder.temporary_child("_copying") as draft, supervised(self.table.spark):
                 rows.write.parquet(draft.path)
                 draft.become(target)
@@ -95,7 +103,11 @@ class IncrementalExtract:
         """End the run. The mark comes from the copied rows, as the table may have grown since."""
         state = self._journal.read()
         copied = self._read(self._next_folder(state))
-        mark = copied.agg(F.max(named(self.column)).cast("string")).first()[0] or state.get("mark")
+        greatest = F.max(named(self.column))
+        if self._mark_type(copied) == TimestampType():
+            # With its offset, an instant means the same to a later run in any time zone.
+            greatest = F.date_format(greatest, JSON_TIME_FORMATS["timestampFormat"])
+        mark = copied.agg(greatest.cast("string")).first()[0] or state.get("mark")
         self._journal.update(lambda now: {"runs": state.get("runs", 0) + 1, "mark": mark} if now == state else None)
 
     def read(self) -> DataFrame:
@@ -108,11 +120,5 @@ class IncrementalExtract:
     def _next_folder(self, state: dict) -> Folder:
         return self.folder / f"{RUN_COLUMN}={state.get('runs', 0) + 1}"
 
-    def _is_new(self, state: dict) -> str | None:
-        if not state:
-            return None
-        if state["mark"] is None:
-            return f"{quoted(self.column)} IS NOT NULL"
-        is_number = isinstance(self.table.existing_definition().schema[self.column].dataType, NumericType)
-        mark = state["mark"] if is_number else self.table.database.dialect.timestamp(state["mark"])
-        return f"{quoted(self.column)} > {mark}"
+    def _mark_type(self, rows: DataFrame) -> DataType:
+        return rows.select(named(self.column)).schema[0].dataType

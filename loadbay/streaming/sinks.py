@@ -39,9 +39,17 @@ def append_once(table: Table, **options) -> Sink:
 
     Each node of a sharded table does so for its own share.
     """
-    if isinstance(table, ShardedTable):
-        return lambda batch: append_once_per_node(batch.rows, table, batch.stream_id, sequence=batch.number, **options)
-    return lambda batch: load(batch.rows, table, "append", **options | batch.once)
+
+    def store(batch: MicroBatch) -> None:
+        if table.has_published(batch.stream_id, batch.number):
+            # A stream with state saves that state only while its rows are computed.
+            batch.rows.write.format("noop").mode("append").save()
+        elif isinstance(table, ShardedTable):
+            append_once_per_node(batch.rows, table, batch.stream_id, sequence=batch.number, **options)
+        else:
+            load(batch.rows, table, "append", **options | batch.once)
+
+    return store
 
 
 def append_best_effort(table: Table, **options) -> Sink:

@@ -40,10 +40,6 @@ class Dialect:
     def text(self, value: str) -> str:
         return literal(value)
 
-    def timestamp(self, value: str) -> str:
-        """A wall time given like `2021-03-13 08:05:09.5`."""
-        return f"CAST({literal(value)} AS {self.column_types['timestamp_ntz']})"
-
     def first_rows(self, count: int) -> str:
         """The clause after ORDER BY that keeps the first rows."""
         return f"OFFSET 0 ROWS FETCH NEXT {count} ROWS ONLY"
@@ -191,8 +187,6 @@ class TransactSql(Dialect):
 class SparkSql(Dialect):
     """What query text and conditions look like for tables in folders."""
 
-    column_types = {**Dialect.column_types, "timestamp_ntz": "TIMESTAMP_NTZ"}
-
     def first_rows(self, count: int) -> str:
         return f"LIMIT {count}"
 

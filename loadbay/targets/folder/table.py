@@ -33,7 +33,7 @@ from loadbay.targets.folder.manifest import Manifest
 from loadbay.targets.folder.row_rules import with_rules_applied
 from loadbay.targets.folder.stage import FolderStage
 from loadbay.targets.spark_reads import query_with_spark, with_read_options
-from loadbay.targets.writers import counted_by_value, counted_write
+from loadbay.targets.writers import counted_by_value, counted_write, failures_explained
 
 log = logging.getLogger(__name__)
 
@@ -175,9 +175,10 @@ class FolderTable(Table):
         for trigger in plan.definition.triggers if plan.options.fire_triggers else ():
             target = FolderTable(self.database, TableName(self.name.schema, trigger.into))
             rows = self.rows_in(folders, plan.definition).select(*map(named, trigger.columns))
-            options = LoadOptions(ignore_nullability=True)
-            existing = target.existing_definition()
-            target.insert(rows, plan_load(rows.schema, target.name, existing, "append", options, True))
+            existing, options = target.existing_definition(), LoadOptions(ignore_nullability=True)
+            copying = plan_load(rows.schema, target.name, existing, "append", options, case_sensitive=True)
+            with failures_explained(f"the rows are in {self.name}, but its trigger {trigger.name} failed"):
+                target.insert(rows, copying)
 
     @contextmanager
     def _with_identity(self, rows: DataFrame, plan: LoadPlan) -> Iterator[DataFrame]:

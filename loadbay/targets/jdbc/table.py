@@ -160,6 +160,9 @@ class JdbcTable(Table):
     def check_load(self, plan: LoadPlan) -> None:
         super().check_load(plan)
         options = plan.options
+        if plan.action.defines_table:
+            # Writing the statement is what finds a column that the database has no type for.
+            self.database.dialect.create_table(sql_name(self.name), plan.definition)
         if options.isolation_level not in self.database.isolation_levels:
             raise InvalidOption("isolationLevel", f"the database does not offer {options.isolation_level}")
         for flag in {"check_constraints", "fire_triggers"} & options.given:

@@ -109,6 +109,7 @@ def test_a_table_can_be_overwritten_from_itself(table):
         (RowsWhere('"k" >= 2'), [(1, "a"), (None, "d")]),
         (RowsWithSameKey(("k",)), [(1, "a"), (3, "c")]),
         (RowsWithSameKey(("k", "v")), [(1, "a"), (2, "b"), (2, "b"), (3, "c")]),
+        (RowsWithSameKey(("k", "V")), [(1, "a"), (2, "b"), (2, "b"), (3, "c")]),
     ],
 )
 def test_replacing_rows(spark, database, replacing, kept):
@@ -125,3 +126,10 @@ def test_names_and_replacement_need_the_guarantee(spark, table):
         load(spark.range(1), table, "append", loadId="a")
     with pytest.raises(InvalidOption):
         load(spark.range(1), table, "append", replacing=RowsWhere("1 = 1"))
+
+
+@pytest.mark.parametrize("key", [("id", "misspelled"), ()])
+def test_replacing_by_a_key_that_the_table_lacks_is_refused(spark, table, key):
+    with pytest.raises(InvalidOption, match="replacing"):
+        load(spark.range(-1, 1), table, "append", replacing=RowsWithSameKey(key), **EXACTLY_ONCE)
+    assert table.count() == 3

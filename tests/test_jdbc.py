@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 import loadbay
 from loadbay import NO_DUPLICATES, ColumnDefinition, TableDefinition, load
-from loadbay.errors import CountMismatch, InvalidOption
+from loadbay.errors import CountMismatch, InvalidOption, LoadbayError
 from loadbay.plans.load_plan import plan_load
 from loadbay.plans.names import TableName
 from loadbay.plans.options import LoadOptions
@@ -73,6 +73,15 @@ def test_a_wide_span_of_primary_keys_is_read_through_several_connections(derby):
     assert_rows(derby.table("keyed").read("note <> 2"), [(1, -1000000), (3, 2500000)])
 
 
+def test_one_set_of_options_serves_both_loading_and_reading(spark, derby):
+    split = {"partitionColumn": "id", "lowerBound": "0", "upperBound": "9", "NUMPARTITIONS": "2"}
+    options = {"URL": derby.url, "dbTable": "numbers", "customSchema": "id double", "truncate": "true", **split}
+    for _ in range(2):
+        loadbay.save(spark.range(9), "overwrite", options)
+    assert loadbay.read(spark, options).dtypes == [("id", "double")]
+    assert_rows(loadbay.read(spark, options), spark.range(9))
+
+
 def test_query_text_stands_in_for_a_table(spark, derby, numbers):
     text = 'SELECT "twice" FROM "numbers" ORDER BY "twice" DESC {limit 2}'
     for source in ({"query": text}, {"DBTABLE": f"({text}) newest"}):
@@ -130,6 +139,14 @@ def test_what_the_database_cannot_do_is_refused_before_the_overwrite(spark, numb
     assert numbers.count() == 100
 
 
+def test_a_table_that_could_not_be_created_anew_is_not_dropped(spark, numbers):
+    with pytest.raises(LoadbayError, match="no type for column pause"):
+        load(spark.sql("SELECT INTERVAL '1' DAY AS pause"), numbers, "overwrite")
+    with pytest.raises(InvalidOption, match="createTableColumnTypes"):
+        load(spark.range(1), numbers, "overwrite", createTableColumnTypes="id no_such_type")
+    assert numbers.count() == 100
+
+
 @pytest.mark.parametrize("level", ["READ_UNCOMMITTED", "READ_COMMITTED", "REPEATABLE_READ", "SERIALIZABLE"])
 def test_loads_run_at_each_isolation_level_and_under_a_lock(spark, derby, level):
     table = derby.table("numbers")

@@ -1,7 +1,8 @@
 """Files in and out, and split or filtered reads. The malformed lines are made up for the tests."""
 
 import random
-from datetime import UTC, datetime
+import re
+from datetime import UTC, date, datetime
 from operator import contains, eq
 
 import pytest
@@ -14,7 +15,7 @@ from loadbay.sources import csv_files, ranges
 from loadbay.sources.exports import Export, IncrementalExtract
 from loadbay.sources.json_files import LandedFeed
 from loadbay.sources.text_match import read_matching
-from tests.helpers import assert_rows, failing_at, frame, json_object
+from tests.helpers import assert_rows, failing_at, frame, json_object, plan_of, settings
 
 
 def test_json_lines_are_judged_as_a_strict_parser_judges_them(spark):
@@ -102,6 +103,7 @@ def test_an_export_split_by_text_keeps_empty_text_apart_from_null(spark, tmp_pat
     ("data_type", "marks"),
     [
         ("bigint", [-5, 9, 10]),
+        ("date", [date(2021, 3, day) for day in (13, 14, 15)]),
         ("timestamp_ntz", [datetime(2021, 3, 14, 2, 30, 0, micros) for micros in (1, 2, 3)]),
         ("timestamp", [datetime(2021, 11, 7, 5, 30, 0, micros, UTC) for micros in (1, 2, 3)]),
     ],
@@ -115,7 +117,10 @@ def test_an_extract_resumes_from_its_mark(spark, database, tmp_path, data_type,
 
     extract_after_adding(None).run()
     extract_after_adding(*marks[:2]).copy_new_rows()
-    extract_after_adding(marks[2]).run()
+    extract = extract_after_adding(marks[2])
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        extract.run()
+    assert re.search(r"PushedFilters: .*GreaterThan\(mark", plan_of(extract.new_rows()))
     extract_after_adding().run()
     extract_after_adding().run()
     assert_rows(extract_after_adding().read(), zip([None, *marks], [1, 2, 2, 3]))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadbay.errors import ReadOnlyDatabase
+from loadbay.jobs.workspace import drain_with_restart
 from loadbay.streaming import posts
 from loadbay.streaming.replay import replayed
 from loadbay.streaming.sinks import MicroBatch, append_once, drain
@@ -33,19 +34,27 @@ def test_a_batch_stored_before_a_stop_is_skipped_but_a_new_stream_is_not(spark,
     offers = []
 
     def store_and_stop_once(batch):
-        offers.append((batch.number, append_once(table)(batch).action))
+        append_once(table)(batch)
+        offers.append((batch.number, table.count()))
         if len(offers) == 2:
             raise InterruptedError
 
     with pytest.raises(StreamingQueryException):
         drain(stream, store_and_stop_once, str(tmp_path / "first"))
     drain(stream, store_and_stop_once, str(tmp_path / "first"))
-    assert offers == [(0, "append"), (1, "append"), (1, "skip"), (2, "append")]
+    assert offers == [(0, 10), (1, 20), (1, 20), (2, 30)]
     assert_rows(table.read(), spark.range(30))
     drain(stream, append_once(table), str(tmp_path / "second"))
     assert table.count() == 60
 
 
+def test_a_stream_with_state_keeps_it_across_a_skipped_batch(spark, folders, tmp_path):
+    spark.range(0, 30, 1, 3).selectExpr("id % 15 AS id").write.parquet(str(tmp_path / "numbers"))
+    table = folders.create_table("numbers", "id bigint")
+    drain_with_restart(replayed(spark, str(tmp_path / "numbers")).dropDuplicates(), append_once(table))
+    assert_rows(table.read(), spark.range(15))
+
+
 def test_a_stop_between_the_routing_tables_is_made_up_for(spark, folders):
     tables = posts.create_routing_tables(folders)
     batch = MicroBatch(parsed(spark, post(), " {cut off", ""), "stream", 0)
