@@ -1,10 +1,11 @@
-"""Copying a table as it is stored, within a database or into another."""
+"""Copying a table as it is stored, into another table or database or onto itself."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from loadbay.operators.load import LoadResult, load_verified
+from loadbay.operators.load import LoadResult, StagedLoad, load_verified
+from loadbay.plans.replacement import RowsWhere
 from loadbay.targets.base import Table
 
 # Stored rows go back in as they are: no default replaces a null, and no new identity is assigned.
@@ -23,3 +24,15 @@ def copy_table(old: Table, new: Table, **options) -> LoadResult:
         columns = tuple(replace(column, generated=column.generated or None) for column in definition.columns)
         new.create(replace(definition, columns=columns))
     return load_verified(old.read(as_stored=True), new, "append", **AS_STORED | options)
+
+
+def rewrite_table(table: Table) -> LoadResult:
+    """Replace a table's rows by themselves, which gathers the folders of many small loads into one.
+
+    Rows that arrive in a folder table meanwhile make this fail, rather than get lost.
+    """
+    options = {**AS_STORED, "allowEncryptedValueModifications": True}
+    with StagedLoad(table.read(as_stored=True), table, "append", **options) as staged:
+        # The rows are listed only now that the stage has noted what the table holds.
+        staged.add("all", table.read(as_stored=True))
+        return staged.publish(RowsWhere("1 = 1"))

@@ -112,7 +112,7 @@ def column_mappings(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """The frame position that feeds each written column: by name, or by position for a new table."""
     tables = _table_columns(catalog).select("table_id", F.col("writable.col_name").alias("table_names"))
     written = F.coalesce("table_names", "frame_cols.col_name")
-    columns = lookup_join(_with_frame_names(requests), tables, "table_id").select(
+    columns = _with_frame_names(lookup_join(requests, tables, "table_id")).select(
         "load_id",
         "case_sensitive",
         "frame_names",
@@ -126,7 +126,7 @@ def column_mappings(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def schema_findings(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row for each way in which a load's frame differs from its existing table."""
-    loads = lookup_join(_with_frame_names(requests), _table_columns(catalog), "table_id", "inner")
+    loads = _with_frame_names(lookup_join(requests, _table_columns(catalog), "table_id", "inner"))
     sent = F.filter("frame_names", lambda name: ~F.array_contains("computed_names", name))
     columns = (
         loads.withColumn("computed_names", F.transform("computed_names", _as_compared))
@@ -318,8 +318,7 @@ def _as_compared(name: Column) -> Column:
 
 def _with_frame_names(requests: DataFrame) -> DataFrame:
     """Add the frame's names as they are compared, last first, since the last of equal names wins."""
-    names = F.reverse(F.transform("frame_cols.col_name", _as_compared))
-    return requests.select("load_id", "table_id", "case_sensitive", "frame_cols", names.alias("frame_names"))
+    return requests.withColumn("frame_names", F.reverse(F.transform("frame_cols.col_name", _as_compared)))
 
 
 def _frame_position(name: Column) -> Column:

@@ -181,7 +181,7 @@ def _flat_post() -> dict[str, Column]:
 
 
 def _is_hour_of(posts: DataFrame) -> str | None:
-    """A condition for the hours of some posts, so that the work does not grow with the age of the stream."""
+    """A condition for the hours of some posts, so that a batch does not read the sightings of all others."""
     hours = [str(row.hour_no) for row in posts.select("hour_no").distinct().take(MOST_HOURS_NAMED + 1)]
     if len(hours) > MOST_HOURS_NAMED:
         return None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from collections import Counter
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from loadbay.shared import Folder
 from loadbay.targets.base import Stage
 from loadbay.targets.folder import files
 from loadbay.targets.folder.manifest import Manifest
+from loadbay.targets.writers import counted_write
 
 if TYPE_CHECKING:
     from loadbay.targets.folder.table import FolderTable
@@ -123,6 +124,9 @@ class FolderStage(Stage):
         outdated = [entry for entry in self._listed_at_start if entry in found]
         if outdated:
             survivors = select(table.rows_in(outdated, definition), replaced=False)
+            store = partial(files.store, definition=definition, folder=self._fresh_folder(_SURVIVORS))
             with supervised(table.spark):
-                files.store(survivors, definition, self._fresh_folder(_SURVIVORS))
+                kept = counted_write(survivors, None, store).total()
+            if not kept:
+                self._parts.pop(_SURVIVORS).remove_if_own()
         return outdated

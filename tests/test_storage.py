@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from loadbay import NO_DUPLICATES, RowsWhere, StagedLoad, load, shared
 from loadbay.errors import ConcurrentChange, LoadbayError, LoadFailed
 from loadbay.journal import Journal
+from loadbay.operators.copying import rewrite_table
+from loadbay.operators.load import publish_deliveries
 from loadbay.parallel import side_by_side
 from loadbay.shared import Folder, pinned
-from tests.helpers import assert_rows, failing_at
+from tests.helpers import assert_rows, failing_at, frame
 
 
 def test_no_update_of_a_journal_is_lost(spark, tmp_path):
@@ -111,6 +113,15 @@ def test_a_replacement_does_not_swallow_rows_that_arrived_while_it_ran(spark, fo
     assert table.staging() == []
 
 
+def test_a_rewrite_gathers_the_folders_and_keeps_keys_nulls_and_named_loads(spark, folders):
+    table = folders.create_table("amounts", "key bigint, amount int", identity="key", defaults={"amount": "7"})
+    for name, amount in (("first", None), ("second", 4)):
+        publish_deliveries({name: frame(spark, "amount int", (amount,))}, table, keepNulls=True)
+    rewrite_table(table)
+    assert len(table.manifest().folders) == 1 and table.has_published("first")
+    assert_rows(table.read(), [(1, None), (2, 4)])
+
+
 def test_a_load_is_cancelled_after_its_timeout(spark, folders):
     endless = spark.range(0, 10**15, 1, 1).where(F.xxhash64("id") == 0)
     with pytest.raises(LoadFailed, match="cancelled"):
