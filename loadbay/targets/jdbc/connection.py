@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -70,3 +71,10 @@ def fetch(result, columns: Sequence[str | int]) -> list[tuple[str | None, ...]]:
         while result.next():
             rows.append(tuple(result.getString(column) for column in columns))
         return rows
+
+
+def was_rolled_back(error: Py4JJavaError) -> bool:
+    """Whether the database undid the whole transaction, as after a deadlock. State 40003 leaves that unknown."""
+    cause = error.java_exception
+    state = cause.getSQLState() if "getSQLState" in dir(cause) else None
+    return state is not None and state.startswith("40") and state != "40003"

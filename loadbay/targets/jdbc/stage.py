@@ -5,12 +5,14 @@ Each part is staged in a table without keys or indexes. One transaction then cop
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections import Counter
 from contextlib import nullcontext
 from dataclasses import replace
 from typing import TYPE_CHECKING
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -27,13 +29,14 @@ from loadbay.shared import pinned
 from loadbay.targets.base import Stage
 from loadbay.targets.jdbc import catalog
 from loadbay.targets.jdbc.catalog import catalog_lock, digest, sql_name
-from loadbay.targets.jdbc.connection import Connection
+from loadbay.targets.jdbc.connection import Connection, was_rolled_back
 from loadbay.targets.writers import counted_write
 
 if TYPE_CHECKING:
     from loadbay.targets.jdbc.table import JdbcTable
 
 STAGING_REPAIRS = 3
+SECONDS_BEFORE_RETRIES = (0.1, 1, 10)
 
 _CHUNK = "loadbay_chunk"
 
@@ -73,6 +76,21 @@ class JdbcStage(Stage):
         raise CountMismatch(f"tasks kept repeating while rows were staged for {self.table.name}")
 
     def publish(self, replacing: Replacement | None) -> bool:
+        """A transaction that loses out to another one is tried again, since staging anew would cost far more."""
+        for seconds in SECONDS_BEFORE_RETRIES:
+            try:
+                return self._publish_in_one_transaction(replacing)
+            except Py4JJavaError as error:
+                if not was_rolled_back(error):
+                    raise
+            time.sleep(seconds)
+        return self._publish_in_one_transaction(replacing)
+
+    def discard(self) -> None:
+        for part in list(self._parts):
+            self._drop(part)
+
+    def _publish_in_one_transaction(self, replacing: Replacement | None) -> bool:
         options = self.plan.options
         with self._database.connect(options.query_timeout) as connection:
             register = self.table.register(connection)
@@ -89,10 +107,6 @@ class JdbcStage(Stage):
                     self._copy_parts(connection)
         return True
 
-    def discard(self) -> None:
-        for part in list(self._parts):
-            self._drop(part)
-
     def _fresh_table(self, part: str) -> TableName:
         if part in self._parts:
             self._drop(part)

@@ -1,5 +1,7 @@
 """What only a JDBC database has: tables made by others, pushdown, staging repair and SQL dialects."""
 
+from contextlib import nullcontext
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -7,11 +9,12 @@ from pyspark.sql.types import StructType
 
 import loadbay
 from loadbay import NO_DUPLICATES, ColumnDefinition, TableDefinition, load
-from loadbay.errors import CountMismatch, InvalidOption, LoadbayError
+from loadbay.errors import CountMismatch, InvalidOption, LoadbayError, LoadFailed
 from loadbay.plans.load_plan import plan_load
 from loadbay.plans.names import TableName
 from loadbay.plans.options import LoadOptions
 from loadbay.targets.dialects import Postgres, TransactSql, dialect_for
+from loadbay.targets.jdbc.connection import Connection
 from loadbay.targets.jdbc.sign_in import SignIn
 from tests.helpers import assert_rows, frame, plan_of, settings
 
@@ -122,6 +125,22 @@ def test_a_task_that_commits_twice_is_staged_anew_and_real_repeats_stay(spark, d
     assert_rows(table.read(), rows)
 
 
+@pytest.mark.parametrize(("state", "rows_after"), [("40001", 105), ("40003", 100), ("23505", 100), (None, 100)])
+def test_publishing_is_repeated_only_after_a_rollback_by_the_database(spark, numbers, monkeypatch, state, rows_after):
+    run, errors = Connection.execute, [spark._jvm.java.sql.SQLException("provoked failure", state)]
+
+    def fail_once_after_inserting(connection, sql, *parameters):
+        changed = run(connection, sql, *parameters)
+        if sql.startswith("INSERT") and errors:
+            raise Py4JJavaError("provoked failure", errors.pop())
+        return changed
+
+    monkeypatch.setattr(Connection, "execute", fail_once_after_inserting)
+    with nullcontext() if rows_after > 100 else pytest.raises(LoadFailed, match="provoked"):
+        load(numbers.read('"id" <= 5'), numbers, "append", reliabilityLevel=NO_DUPLICATES, ignoreNullability=True)
+    assert numbers.count() == rows_after and numbers.staging() == []
+
+
 def test_endlessly_repeating_tasks_fail_the_load(spark, derby, monkeypatch):
     table = derby.table("numbers")
     repeat_tasks(monkeypatch, derby, times=99)
