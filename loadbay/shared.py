@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -60,12 +61,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_once(self, name: str, text: str) -> bool:
+    def create_once(self, name: str, content: str | bytes) -> bool:
         """Make a small file appear whole. False, and no change, if it exists already."""
         with self.temporary_child("_draft") as draft:
             stream = self._system.create(draft._location)
             try:
-                stream.write(text.encode())
+                stream.write(content.encode() if isinstance(content, str) else content)
             finally:
                 stream.close()
             if self._system.getUri().getScheme() != "file":
@@ -148,15 +149,14 @@ def scratch_folder(spark: SparkSession) -> Folder:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """Only a single-machine session may leave the setting out; it then gets a temporary folder."""
+    """Only a session that runs in one process may leave the setting out, since it shares its disk with itself."""
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise LoadbayError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def pin(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
@@ -177,6 +177,13 @@ def pinned(frame: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]
         yield _store(frame, folder, split_by)
 
 
+@contextmanager
+def pinning() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `pin` for the steps of one computation. All its copies are removed when the block ends."""
+    with ExitStack() as copies:
+        yield lambda frame: copies.enter_context(pinned(frame))
+
+
 def _store(frame: DataFrame, folder: Folder, split_by: str | None = None) -> DataFrame:
     frame.write.parquet(folder.path, partitionBy=split_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
