@@ -41,6 +41,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system, so that it means the same to readers other than Hadoop's."""
+        return self._system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
