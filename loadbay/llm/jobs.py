@@ -7,16 +7,51 @@ from pyspark.sql import functions as F
 
 from loadbay.jobs.workspace import source
 from loadbay.llm import packing, quality_rules
+from loadbay.llm.jaccard_join import similarity_classes
+from loadbay.llm.labels import is_held_out, training_labels
 from loadbay.llm.line_dedup import LineIndex
+from loadbay.llm.neighbours import ForestIndex
+from loadbay.llm.quality_classifier import QualityModel, document_statistics
+from loadbay.llm.segmentation import sample_segmentations
 from loadbay.llm.sharding import Ring, assign_shards
 from loadbay.llm.tokenizing import tokenizer_file
+from loadbay.llm.toxicity import ToxicityModel
+from loadbay.shared import pin
 
+LEAST_TOXICITY = 0.5
+LEAST_QUALITY = 0.3
+NEIGHBOURS, IDS_PER_QUERY = 10, 100
+SEGMENTATION_MODEL, SEGMENTATIONS = "piece_bpe_32k.model", 3
 COMMON_LINE_DOCUMENTS = 10
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learnt from the labels that are not held out."""
+    documents = source(spark, data_dir, "documents").select("doc_id", "text")
+    model = ToxicityModel.fit(documents, training_labels(source(spark, data_dir, "labels"), "toxic"))
+    return _predictions(model.score(documents), LEAST_TOXICITY)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, having learnt from the labels that are not held out."""
+    statistics = pin(document_statistics(source(spark, data_dir, "documents")))
+    score = quality_model(statistics, data_dir).probability(F.col("statistics"))
+    return _predictions(statistics.withColumn("score", score), LEAST_QUALITY)
+
+
+def quality_model(statistics: DataFrame, data_dir: str) -> QualityModel:
+    """The model behind `quality_scores`."""
+    return QualityModel.fit(statistics, training_labels(source(statistics.sparkSession, data_dir, "labels"), "quality"))
+
+
+def _predictions(scored: DataFrame, least_score: float) -> DataFrame:
+    predicted = (F.col("score") >= least_score).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it fails one of the two base rules and whether it passes all rules."""
     reported = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -75,6 +110,22 @@ FROM judged GROUP BY row, doc_id
 """
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the documents whose five-word shingles have a Jaccard similarity of 0.8 or more, and give each its class."""
+    return similarity_classes(source(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = source(spark, data_dir, "embeddings")
+    return ForestIndex.build(vectors).search(vectors.where(F.col("vec_id") % IDS_PER_QUERY == 0), NEIGHBOURS)
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw three distinct SentencePiece segmentations of every document, and check that each decodes to its text."""
+    return sample_segmentations(source(spark, data_dir, "documents"), tokenizer_file(SEGMENTATION_MODEL), SEGMENTATIONS)
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into eight shards whose numbers of rows are at most one apart."""
     content = F.coalesce("text", F.lit("")).cast("binary")
