@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 from statistics import fmean
 
@@ -20,10 +21,6 @@ from loadbay.shared import Folder, pin
 
 TREES = 10
 FOLDS = 3
-# Smaller leaves learn the noise of single reports: they take longer to grow and predict worse.
-LEAST_REPORTS_PER_LEAF = 20
-# Every task gets the trees and sends back a histogram per leaf, so their size must not grow with the data.
-MOST_LEAVES = 1000
 
 # A report's side of the split is drawn from these columns. Its deaths have no say in it.
 DRAWN_BY = ("report_id", "load_date", "cases")
@@ -45,13 +42,34 @@ def with_held_out(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return with_draw(rows, DRAWN_BY, seed).withColumns({"held_out": draw >= TRAINING_SHARE, "fold": fold}).drop("draw")
 
 
+@dataclass(frozen=True)
+class CountryCoding:
+    """A country's index as digits, each a category that fits the bins, so that any number of countries stay apart.
+
+    A country that the numbering lacks has the index after the last.
+    """
+
+    countries: int
+    base: int
+
+    def with_features(self, indexed: DataFrame) -> DataFrame:
+        index, digits, unit = F.coalesce(COUNTRY_INDEX, F.lit(self.countries)), {}, 1
+        while self.base > 1 and unit <= self.countries:
+            name, values = f"_country_{unit}", min(self.base, self.countries // unit + 1)
+            as_category = {"ml_attr": {"type": "nominal", "num_vals": values}}
+            digits[name] = (F.floor(index / unit) % self.base).cast("double").alias(name, metadata=as_category)
+            unit *= self.base
+        assembler = VectorAssembler(inputCols=[*MEASURES, *digits], outputCol="features")
+        return assembler.transform(indexed.select("*", *digits.values()))
+
+
 @dataclass(frozen=True)
 class DeathsModel:
     """The trees, with the country numbering that they were fitted on."""
 
     trees: GBTRegressionModel
     countries: DataFrame
-    categories: int
+    coding: CountryCoding
 
     def score(self, reports: DataFrame) -> DataFrame:
         """Add the country index and `prediction`, cut toward zero, to usable reports."""
@@ -61,14 +79,14 @@ class DeathsModel:
 
     def predict(self, indexed: DataFrame) -> DataFrame:
         """Add `features` and the unrounded `prediction` to rows that have their country index."""
-        return self.trees.transform(_with_features(indexed, self.categories))
+        return self.trees.transform(self.coding.with_features(indexed))
 
     def errors_by_round(self, reports: DataFrame, baseline: float) -> DataFrame:
         """For each `round_no`, the `train_rmse` and `held_out_mae` of the trees up to that one, from one pass.
 
         `reports` have the column `held_out`. `baseline_mae` is the held-out error of always predicting `baseline`.
         """
-        rows = _with_features(with_country_index(reports.dropna(subset=[LABEL]), self.countries), self.categories)
+        rows = self.coding.with_features(with_country_index(reports.dropna(subset=[LABEL]), self.countries))
         held_out, miss, errors = F.col("held_out"), F.col(LABEL).cast("double"), []
         baseline_mae = F.avg(F.when(held_out, F.abs(miss - baseline))).alias("baseline_mae")
         for number, (tree, weight) in enumerate(zip(self.trees.trees, self.trees.treeWeights), 1):
@@ -80,18 +98,18 @@ class DeathsModel:
         return rows.agg(F.array(*errors).alias("errors"), baseline_mae).select(F.inline("errors"), "baseline_mae")
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder. It is complete once the file `categories` is there."""
+        """Write the model to a new folder. It is complete once the file `coding.json` is there."""
         folder = Folder(self.countries.sparkSession, path)
         self.trees.save((folder / "trees").path)
         self.countries.write.parquet((folder / "countries").path)
-        folder.create_once("categories", str(self.categories))
+        folder.create_once("coding.json", json.dumps(asdict(self.coding)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DeathsModel:
         folder = Folder(spark, path)
-        categories = int(folder.read_text("categories"))
+        coding = CountryCoding(**json.loads(folder.read_text("coding.json")))
         countries = spark.read.parquet((folder / "countries").path)
-        return cls(GBTRegressionModel.load((folder / "trees").path), countries, categories)
+        return cls(GBTRegressionModel.load((folder / "trees").path), countries, coding)
 
 
 class TrainingSet:
@@ -102,7 +120,7 @@ class TrainingSet:
     """
 
     def __init__(self, reports: DataFrame, countries: DataFrame):
-        self.countries = countries
+        self.countries, self._country_count = countries, countries.count()
         labelled = with_country_index(reports.dropna(subset=[LABEL]), countries)
         if "fold" not in labelled.columns:
             labelled = labelled.withColumn("fold", F.lit(0))
@@ -123,21 +141,19 @@ class TrainingSet:
         self.mean = sum(fold.deaths for fold in self._folds) / sum(fold.reports for fold in self._folds)
 
     def fit(self, candidate: Candidate = CANDIDATES[0], without_fold: int = -1) -> DeathsModel:
-        used = [totals for totals in self._folds if totals.fold != without_fold]
-        # Spark wants no more categories than examples, and lets no leaf demand half of all reports.
-        categories = min(MOST_CATEGORIES, sum(fold.examples for fold in used))
-        leaves = min(MOST_LEAVES, sum(fold.reports for fold in used) / LEAST_REPORTS_PER_LEAF)
+        # Spark wants no more categories than examples.
+        examples = sum(totals.examples for totals in self._folds if totals.fold != without_fold)
+        coding = CountryCoding(self._country_count, min(MOST_CATEGORIES, candidate.max_bins, examples))
         learner = GBTRegressor(
             labelCol=LABEL,
             weightCol="weight",
             maxIter=TREES,
             maxDepth=candidate.max_depth,
             maxBins=candidate.max_bins,
-            minWeightFractionPerNode=min(1 / leaves, 0.49),
             seed=SEED,
         )
-        examples = _with_features(self.examples.where(F.col("fold") != without_fold), categories)
-        return DeathsModel(learner.fit(examples), self.countries, categories)
+        used = coding.with_features(self.examples.where(F.col("fold") != without_fold))
+        return DeathsModel(learner.fit(used), self.countries, coding)
 
     def tune(self, candidates: Sequence[Candidate] = CANDIDATES) -> Tuning:
         """Cross validate the candidates and fit the best one on all examples.
@@ -175,11 +191,3 @@ class Tuning:
 
 def _weighted_error(examples: DataFrame, prediction: Column) -> float:
     return examples.agg(F.sum(F.abs(prediction - F.col(LABEL)) * F.col("weight")) / F.sum("weight")).first()[0]
-
-
-def _with_features(indexed: DataFrame, categories: int) -> DataFrame:
-    """Unknown countries, and the rarest ones if there are too many, share the last category."""
-    as_category = {"ml_attr": {"type": "nominal", "num_vals": categories}} if categories > 1 else {}
-    country = F.least(COUNTRY_INDEX, F.lit(categories - 1)).cast("double").alias("_country", metadata=as_category)
-    assembler = VectorAssembler(inputCols=[*MEASURES, "_country"], outputCol="features")
-    return assembler.transform(indexed.select("*", country))

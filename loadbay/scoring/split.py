@@ -8,22 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.audit import count_copies
+from loadbay.shared import pin
 
 SEED = 42
 TRAINING_SHARE = 0.7
 
-COPIES_KEPT_TOGETHER = 4
 COPIES_PER_BLOCK = 100_000
 
 
 def with_draw(rows: DataFrame, by: Sequence[str], seed: int = SEED, block: int = COPIES_PER_BLOCK) -> DataFrame:
     """Add `draw`, a number spread evenly from 0 to 1, that is a hash of the seed and the columns `by`.
 
-    The few copies of a redelivered row share one draw, so a model is not tested on a row that it
-    has seen. Any further copies draw on their own, so one much repeated row cannot tip the shares.
+    Every copy of a repeated row draws on its own, so one much repeated row cannot tip the shares.
+    The copies are counted here, once, however often the result is used.
     """
-    copy = F.col("_copy")
-    hashed = F.xxhash64(F.lit(seed), *by, F.when(copy >= COPIES_KEPT_TOGETHER, copy))
+    hashed = F.xxhash64(F.lit(seed), *by, "_copy")
     # A double holds exactly the upper 53 of the hash's 64 bits.
     draw = F.shiftrightunsigned(hashed, 11) / 2**53
     return _with_copy_number(rows, block).select(*rows.columns, draw.alias("draw"))
@@ -31,7 +30,7 @@ def with_draw(rows: DataFrame, by: Sequence[str], seed: int = SEED, block: int =
 
 def _with_copy_number(rows: DataFrame, block: int) -> DataFrame:
     """Copies are counted and made anew, in blocks that go to different tasks. A window would gather them."""
-    groups, copies, first = count_copies(rows), F.col("copies"), F.col("_first")
+    groups, copies, first = pin(count_copies(rows)), F.col("copies"), F.col("_first")
     blocks = groups.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block))))
     spread = blocks.where(copies > block).repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first")
     numbers = F.sequence(first, F.least(first + block, copies) - 1)

@@ -74,6 +74,10 @@ def test_the_draw_depends_on_the_seed_but_not_on_order_or_blocks(spark):
     assert with_draw(rows, ["id"], seed=7).intersect(drawn).isEmpty()
 
 
+def test_every_copy_of_a_row_draws_on_its_own(spark):
+    assert with_draw(spark.range(6).select(F.lit(1).alias("id")), ["id"]).distinct().count() == 6
+
+
 def test_tuned_scores_are_accurate_on_held_out_reports(spark, reports_dir):
     staged = modelling.deaths_score_to_staging(spark, reports_dir)
     assert_rows(staged.select("report_id", "cases", "deaths", "country_name"), [(r[0], *r[5:8]) for r in USABLE])
@@ -124,19 +128,23 @@ def test_a_refresh_replaces_the_old_scores_by_one_fact_per_report_and_match(spar
 
 def test_held_out_deaths_do_not_reach_the_training_examples(spark, reports_dir):
     reports = source(spark, reports_dir, "case_reports")
-    countries, split = features.number_countries(reports), with_held_out(features.usable_reports(reports))
+    countries, split = features.number_countries(reports), with_held_out(features.usable_reports(reports).distinct())
     falsified = split.withColumn("deaths", F.when(F.col("held_out"), 10_000).otherwise(F.col("deaths")))
     split_again = with_held_out(falsified.drop("held_out", "fold"))
     first, second = (TrainingSet(rows.where("NOT held_out"), countries).examples for rows in (split, split_again))
     assert_rows(first, second)
 
 
-def test_more_countries_than_bins_share_the_last_category(spark, tmp_path):
-    odd_tables.write_table(tmp_path, "case_reports", [(n, None, 1, 1, 2022, 5, 3, f"land {n}") for n in range(400)])
+def test_the_rarest_of_more_countries_than_bins_keep_their_own_rates(spark, tmp_path):
+    draw = random.Random(3)
+    deaths = {f"land {number:03}": draw.choice((0, 400, 1000)) for number in range(300)}
+    reports = [(0, None, 1, 1, 2022, 5, deaths[name], name) for name in (*deaths, *list(deaths)[:200])]
+    odd_tables.write_table(tmp_path, "case_reports", reports)
     reports = source(spark, str(tmp_path), "case_reports")
     usable = features.usable_reports(reports)
-    scored = TrainingSet(usable, features.number_countries(reports)).fit(Candidate(max_depth=1)).score(usable)
-    assert_rows(scored.select("country_ml_index", "prediction"), [(index, 3) for index in range(400)])
+    scored = TrainingSet(usable, features.number_countries(reports)).fit(Candidate()).score(usable).collect()
+    assert {row.country_ml_index for row in scored} == set(range(300))
+    assert max(abs(row.prediction - row.deaths) for row in scored) <= 1
 
 
 def test_training_needs_known_deaths(spark, tmp_path):
