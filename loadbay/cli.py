@@ -66,7 +66,7 @@ def stream(args: argparse.Namespace) -> None:
 
 
 def export(args: argparse.Namespace) -> None:
-    """Write a full copy of a table to a new folder under PATH, and print that folder."""
+    """Replace the full copy of a table in PATH/current, and print that folder."""
     rows = connector.read(_session(), _options(args))
     print(Export(rows.sparkSession, args.path).replace(rows, args.format, args.split_by))
 

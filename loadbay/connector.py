@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.errors import InvalidOption
 from loadbay.operators.load import LoadResult, load
-from loadbay.plans.options import LoadOptions, ReadOptions, fold_keys, option_text
+from loadbay.plans.options import LoadOptions, ReadOptions, fold_keys, names_isolation_level, option_text
 from loadbay.targets.base import Database, Table
 from loadbay.targets.folder.table import FolderDatabase
 from loadbay.targets.jdbc.table import JdbcDatabase
@@ -67,7 +67,8 @@ def open_database(spark: SparkSession, options: Mapping[str, Any], kind: Options
     pool = fold_keys(options).get("datapooldatasource")
     address = spark.conf.get(POOL_SETTING_PREFIX + pool, "").split() if pool else _required(options, "url")
     properties = {key: value for key, value in unknown.items() if key.lower() not in _OWN_KEYS}
-    settings = {key: value for key, value in options.items() if key not in unknown and value is not None}
+    given = {key: value for key, value in options.items() if value is not None}
+    settings = {key: value for key, value in given.items() if key not in unknown or names_isolation_level(key, value)}
     return connect(spark, address, **properties), settings
 
 

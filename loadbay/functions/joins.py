@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadbay.functions.frames import named
 from loadbay.shared import pin
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_TASK = 2_000_000
-MOST_SALTED_KEYS = 10_000
 
 # What an entry of a hash table takes besides its values.
 _BYTES_PER_ROW = 48
@@ -25,15 +25,16 @@ def lookup_join(
 ) -> DataFrame:
     """A left or inner join on `key`.
 
-    The dimension is measured first. A small one is broadcast, so the facts are not shuffled at
-    all. With a large one, each frequent key is split over as many tasks as its rows call for.
+    The dimension is computed once, and measured as it is stored. A small one is broadcast, so the
+    facts are not shuffled at all. With a large one, each frequent key is split over as many tasks
+    as its rows call for.
     """
-    if size_in_bytes(dimension) <= broadcast_bytes:
+    dimension, size = _pinned_with_size(dimension)
+    if size <= broadcast_bytes:
         return facts.join(F.broadcast(dimension), key, how)
 
-    # Keys that do not make this list are joined like any other, so the limit costs no rows.
-    counts = facts.groupBy(key).count().where(F.col("count") > rows_per_task)
-    frequent = counts.orderBy(F.desc("count")).limit(MOST_SALTED_KEYS)
+    # There is at most one such key for each `rows_per_task` facts, so no more than the join has tasks.
+    frequent = facts.groupBy(key).count().where(F.col("count") > rows_per_task)
     shares = pin(frequent.select(F.col(key).alias("_key"), F.ceil(F.col("count") / rows_per_task).alias("_shares")))
 
     def with_shares(side: DataFrame) -> DataFrame:
@@ -46,7 +47,9 @@ def lookup_join(
     return salted.drop("_shares").join(repeated.drop("_shares").hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def size_in_bytes(frame: DataFrame) -> int:
-    """A generous measure of the room that the rows take in memory."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})) + _BYTES_PER_ROW
-    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+def _pinned_with_size(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The size is a generous measure of the room that the rows take in memory."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*map(named, frame.columns)), {"ignoreNullFields": "false"}))
+    seen = Observation()
+    stored = pin(frame.observe(seen, F.sum(row_bytes + _BYTES_PER_ROW).alias("bytes")))
+    return stored, seen.get["bytes"] or 0

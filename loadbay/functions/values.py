@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructField
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    NullType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+)
 
 from loadbay.functions.frames import backticked, named
 from loadbay.plans.definition import ColumnDefinition, TableDefinition
@@ -18,10 +28,13 @@ JSON_TIME_FORMATS = {
 }
 
 
-def stored_value(field: StructField, column: ColumnDefinition, options: LoadOptions) -> Column | str:
+def stored_value(
+    field: StructField, column: ColumnDefinition, options: LoadOptions, may_round: bool = False
+) -> Column | str:
     """The frame column `field` in the type of the table column that it feeds.
 
-    A value that does not convert, or text that is too long, fails the load.
+    A value that does not convert, or text that is too long, fails the load. So does a value that
+    would lose digits or its time of day, unless it `may_round`.
     """
     finite_only = options.non_finite_as_null and isinstance(field.dataType, (FloatType, DoubleType))
     if (field.name, field.dataType) == (column.name, column.stored_type) and not (finite_only or column.max_length):
@@ -32,14 +45,25 @@ def stored_value(field: StructField, column: ColumnDefinition, options: LoadOpti
     if is_nested(field.dataType) and column.stored_type == StringType():
         value = F.to_json(value, JSON_TIME_FORMATS)
     elif field.dataType != column.stored_type:
-        value = converted(value, column.stored_type, column.name)
+        result = converted(value, column.stored_type, column.name)
+        changed = F.lit(False) if may_round else _is_changed(value, field.dataType, result, column.stored_type)
+        problem = f"a value of column {column.name} would not be the same as {column.stored_type.simpleString()}"
+        value = failing_if(changed, problem, result)
     if column.max_length is not None:
         problem = f"a value of column {column.name} is longer than {column.max_length} characters"
         fitted = F.rpad(value, column.max_length, " ") if column.padded else value
-        value = failing_if(F.length(value) > column.max_length, problem, fitted)
+        value = failing_if(is_too_long(value, column), problem, fitted)
     return value.alias(column.name)
 
 
+def is_too_long(text: Column, column: ColumnDefinition) -> Column:
+    return (utf16_length(text) if column.counts_utf16 else F.length(text)) > column.max_length
+
+
+def utf16_length(text: Column) -> Column:
+    return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
+
+
 def outside_native_type(column: ColumnDefinition) -> Column | None:
     """Whether a value is one that the column's database type cannot hold. None if there are no such values."""
     if READ_TYPES.get(column.sql_type) != column.data_type.simpleString():
@@ -70,3 +94,18 @@ def converted(value: Column, data_type: DataType, name: str) -> Column:
 
 def failing_if(condition: Column, problem: str, value: Column) -> Column:
     return F.when(condition, F.raise_error(problem)).otherwise(value)
+
+
+def _is_changed(value: Column, value_type: DataType, result: Column, result_type: DataType) -> Column:
+    """Whether a cast has lost something. Text is compared by what it means, not by how it is spelled."""
+    if result_type == StringType() or is_nested(result_type) or value_type == NullType():
+        return F.lit(False)
+    if value_type != StringType():
+        return ~result.try_cast(value_type).eqNullSafe(value)
+    if isinstance(result_type, DecimalType):
+        finest = DecimalType(38, 38 - result_type.precision + result_type.scale)
+    elif result_type == DateType():
+        finest = TimestampNTZType()
+    else:
+        return F.lit(False)
+    return result.try_cast(finest) != value.try_cast(finest)

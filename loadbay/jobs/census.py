@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -163,15 +163,47 @@ CENSUS_COLUMN_TYPES_SQL = rf"""
     FROM names LEFT JOIN widths USING (col_pos)"""
 
 
+def csv_inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a table of the types that fit every record of the files, load it, and list its values by kind."""
+    path, table = _files(spark, data_dir), new_database(spark).table("census")
+    schema = csv_files.infer_csv_schema(spark, path, FILE_SCHEMA, lineSep="\n")
+    records = csv_files.with_clean_names(csv_files.read_csv(spark, path, schema, lineSep="\n"))
+    load(records, table, nonFiniteAsNull=True)
+    stored = table.read()
+
+    def values(*types: str) -> Column:
+        return F.array(*(name for name, kind in stored.dtypes if kind in types)).cast(f"array<{types[-1]}>")
+
+    return stored.select(
+        F.lit(";".join(kind for _, kind in stored.dtypes)).alias("column_types"),
+        values("int", "bigint").alias("whole_values"),
+        values("double").alias("double_values"),
+        values("string").alias("text_values"),
+    )
+
+
+CENSUS_VALUES_BY_KIND_SQL = f"""
+    SELECT array_to_string(types, ';') AS column_types,
+        [fields[i]::BIGINT FOR i IN range(1, 16) IF types[i] IN ('int', 'bigint')] AS whole_values,
+        [if(isfinite(fields[i]::DOUBLE), fields[i]::DOUBLE, NULL) FOR i IN range(1, 16) IF types[i] = 'double']
+            AS double_values,
+        [fields[i] FOR i IN range(1, 16) IF types[i] = 'string'] AS text_values
+    FROM ({_FIELDS_SQL}), (SELECT list(spark_type ORDER BY col_pos) AS types FROM ({CENSUS_COLUMN_TYPES_SQL}))"""
+
+
 def _record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return source(spark, data_dir, "census_lines").where((F.col("line_no") != 1) & ~is_blank(F.col("raw_line")))
 
 
 def _records(spark: SparkSession, data_dir: str, schema: StructType = FILE_SCHEMA) -> DataFrame:
-    """Save the received lines as CSV files, and read those under clean column names."""
+    return csv_files.with_clean_names(csv_files.read_csv(spark, _files(spark, data_dir), schema, lineSep="\n"))
+
+
+def _files(spark: SparkSession, data_dir: str) -> str:
+    """Save the received lines as CSV files, and return their folder."""
     path = new_path(spark, "census")
     csv_files.write_lines(_record_lines(spark, data_dir), "raw_line", path, header=",".join(HEADER))
-    return csv_files.with_clean_names(csv_files.read_csv(spark, path, schema, lineSep="\n"))
+    return path
 
 
 def _table_with_net_gain(spark: SparkSession, fields: list[StructField]) -> Table:

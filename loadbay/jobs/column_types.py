@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadbayError, SchemaMismatch
-from loadbay.functions.frames import union_all, union_labelled
+from loadbay.functions.frames import union_labelled
 from loadbay.functions.values import with_nested_restored
 from loadbay.jobs.workspace import new_database, refused, source
 from loadbay.operators.load import load
-from loadbay.operators.rejects import UNFIT_COLUMN, append_with_rejects
-from loadbay.parallel import side_by_side
-from loadbay.plans.definition import ColumnDefinition, TableDefinition
+from loadbay.operators.rejects import append_with_rejects, is_unfit
+from loadbay.plans.definition import ColumnDefinition
 from loadbay.plans.reconcile import same_schema
 
 # Text for the end of the CREATE TABLE statement of `create_with_column_types`, such as a storage clause.
@@ -23,25 +22,26 @@ DECIMAL_COLUMNS = ("v_price", "v_dec", "v_small_money", "v_money")
 OTHER_PLAIN_COLUMNS = ("v_flag", "v_code", "v_text", "v_bytes", "v_date", "v_local", "v_instant")
 PLAIN_COLUMNS = ("row_id", *NUMBER_COLUMNS, *DECIMAL_COLUMNS, *OTHER_PLAIN_COLUMNS)
 
-# For each table of `native_types_append`: columns of typed_rows, with the native types that they are loaded into.
-NATIVE_TABLES = {
-    "numbers": {
-        "v_tiny": ["tinyint"],
-        "v_small": ["smallint"],
-        "v_int": ["int"],
-        "v_big": ["bigint"],
-        "v_real": ["real"],
-        "v_double": ["float"],
-        "v_flag": ["bit"],
-    },
-    "amounts": {"v_dec": ["decimal(10,3)", "numeric(10,3)"], "v_small_money": ["smallmoney"], "v_money": ["money"]},
-    "codes": {"v_code": ["char(8)", "nchar(8)", "varchar(8)", "nvarchar(8)"], "v_guid": ["uniqueidentifier"]},
-    "bodies": {
-        "v_text": ["nvarchar(max)", "text", "ntext"],
-        "v_bytes": ["binary(8000)", "varbinary(max)", "image"],
-        "v_xml": ["xml"],
-    },
-    "times": {"v_date": ["date"], "v_instant": ["datetime", "datetime2"], "v_offset_text": ["datetimeoffset"]},
+# Columns of typed_rows, each with the native types that it is meant for.
+NATIVE_TYPES = {
+    "v_tiny": ["tinyint"],
+    "v_small": ["smallint"],
+    "v_int": ["int"],
+    "v_big": ["bigint"],
+    "v_real": ["real"],
+    "v_double": ["float"],
+    "v_flag": ["bit"],
+    "v_dec": ["decimal(10,3)", "numeric(10,3)"],
+    "v_small_money": ["smallmoney"],
+    "v_money": ["money"],
+    "v_code": ["char(8)", "nchar(8)", "varchar(8)", "nvarchar(8)"],
+    "v_guid": ["uniqueidentifier"],
+    "v_text": ["nvarchar(max)", "text", "ntext"],
+    "v_bytes": ["binary(8000)", "varbinary(max)", "image"],
+    "v_xml": ["xml"],
+    "v_date": ["date"],
+    "v_instant": ["datetime", "datetime2"],
+    "v_offset_text": ["datetimeoffset"],
 }
 
 
@@ -60,39 +60,24 @@ PLAIN_VALUES_SQL = f"""
     FROM (SELECT {", ".join(PLAIN_COLUMNS)} FROM typed_rows)"""
 
 
-def native_types_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append to existing tables that have, between them, a column of each of the 27 native types.
+def native_type_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, before any load, the values that each of 27 native column types could not hold.
 
-    A row with a value that its column cannot hold, such as a negative tinyint, too much money or
-    too long a code, is set aside. The result has, for each type, the Spark type that it is read as,
-    the rows and non-null values that were stored, and the rows that were set aside because of it.
+    Such values are a negative tinyint, too much money or too long a code. Ranges, text lengths and
+    the forms of identifiers and zoned times are checked in one pass; XML and binary values are not.
     """
-    typed, database = source(spark, data_dir, "typed_rows"), new_database(spark)
-
-    def stored_in(name: str) -> DataFrame:
-        feeds = {
-            ColumnDefinition.native(f"{value}_{number}", sql_type): value
-            for value, sql_types in NATIVE_TABLES[name].items()
-            for number, sql_type in enumerate(sql_types)
-        }
-        table, rejects = database.table(name), database.table(f"rejected_{name}")
-        table.create(TableDefinition(tuple(feeds)))
-        rows = typed.select([F.col(value).alias(column.name) for column, value in feeds.items()])
-        append_with_rejects(rows, table, rejects, nonFiniteAsNull=True)
-        both = union_all([table.read(), rejects.read().select(UNFIT_COLUMN)])
-        return both.agg(F.array(*map(_native_summary, feeds)).alias("types")).select(F.inline("types"))
-
-    return union_all(side_by_side(spark, stored_in, NATIVE_TABLES))
-
-
-def _native_summary(column: ColumnDefinition) -> Column:
-    return F.struct(
-        F.lit(column.sql_type).alias("sql_type"),
-        F.lit(column.data_type.simpleString()).alias("spark_type"),
-        F.count_if(F.isnull(UNFIT_COLUMN)).alias("row_count"),
-        F.count(column.name).alias("value_count"),
-        F.count_if(F.col(UNFIT_COLUMN) == column.name).alias("rejected_rows"),
-    )
+
+    def summary(column: ColumnDefinition) -> Column:
+        return F.struct(
+            F.lit(column.name).alias("col_name"),
+            F.lit(column.sql_type).alias("sql_type"),
+            F.count(column.name).alias("value_count"),
+            F.count_if(is_unfit(column)).alias("unfit_count"),
+        )
+
+    columns = (ColumnDefinition.native(name, sql_type) for name, types in NATIVE_TYPES.items() for sql_type in types)
+    summaries = F.array(*map(summary, columns)).alias("summaries")
+    return source(spark, data_dir, "typed_rows").agg(summaries).select(F.inline("summaries"))
 
 
 def lenient_type_conversion_load(spark: SparkSession, data_dir: str) -> DataFrame:

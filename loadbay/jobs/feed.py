@@ -12,10 +12,10 @@ from loadbay.functions.frames import lookup_in, small_frame, union_all
 from loadbay.functions.lines import STRICT_JSON
 from loadbay.jobs.workspace import drain_with_restart, new_database, new_nodes, new_path, source, source_stream
 from loadbay.plans.options import BY_ROW
-from loadbay.sources.json_files import LandedFeed, leaves, with_declared
+from loadbay.sources.json_files import LandedFeed, leaves, session_for, with_declared
 from loadbay.streaming import posts
 from loadbay.streaming.replay import file_stream
-from loadbay.streaming.sinks import append_best_effort, append_once, drain
+from loadbay.streaming.sinks import LatestRows, append_best_effort, append_once, drain
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,8 @@ def posts_stream_to_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = source(spark, data_dir, "post_lines")
     feed = _landed(lines.where(F.col("drop_no") < lines.agg(F.max("drop_no")).scalar()))
     schema = with_declared(feed.inferred_schema(), StructType.fromDDL(posts.POST_FIELDS))
-    records = file_stream(spark, feed.folder.path, "json", schema, batches=2, recursiveFileLookup=True, **STRICT_JSON)
+    options = {"recursiveFileLookup": True, **STRICT_JSON}
+    records = file_stream(session_for(spark, schema), feed.folder.path, "json", schema, batches=2, **options)
     stream = posts.english_posts(posts.as_parsed(records))
 
     table = new_nodes(spark).create_table("posts", posts.FLAT_POST_SCHEMA)
@@ -124,9 +125,9 @@ LINE_ROUTES_SQL = rf"""
 
 def posts_stream_author_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each author's latest name, follower count and number of lines up to date, across a restart."""
-    authors = new_database(spark).create_table("authors", posts.AUTHOR_SCHEMA)
-    drain_with_restart(_parsed_stream(spark, data_dir), posts.author_sink(authors))
-    return authors.read().drop("last_line_id")
+    authors = LatestRows(new_database(spark).create_table("authors", posts.AUTHOR_SCHEMA), "author_id")
+    drain_with_restart(posts.author_totals(_parsed_stream(spark, data_dir)), authors.store, "update")
+    return authors.read()
 
 
 LATEST_BY_AUTHOR_SQL = f"""
@@ -138,10 +139,8 @@ LATEST_BY_AUTHOR_SQL = f"""
 
 def posts_stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lines and distinct posts per hour and language up to date, however late a post comes."""
-    database = new_database(spark)
-    report = database.create_table("posts_per_hour", posts.HOURLY_SCHEMA)
-    sink = posts.hourly_sink(report, database.create_table("post_sightings", posts.SIGHTING_SCHEMA))
-    drain_with_restart(_parsed_stream(spark, data_dir), sink)
+    report = new_database(spark).create_table("posts_per_hour", posts.HOURLY_SCHEMA, slice_by=posts.DAILY_SLICES)
+    drain_with_restart(posts.sightings(_parsed_stream(spark, data_dir)), posts.hourly_sink(report), "update")
     return report.read()
 
 

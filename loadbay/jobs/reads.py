@@ -15,7 +15,6 @@ from loadbay.sources import ranges
 from loadbay.sources.exports import Export, IncrementalExtract
 from loadbay.sources.text_match import read_matching
 from loadbay.targets.base import Database, Table
-from loadbay.targets.jdbc.sign_in import SignIn
 
 # A statement that each connection of `parallel_range_read` runs before it reads.
 SESSION_START_SETTING = "spark.loadbay.jobs.sessionInitStatement"
@@ -66,6 +65,13 @@ def balanced_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.balanced_bounds(source(spark, data_dir, "store_sales"), "ss_customer_sk", 16)
 
 
+def balanced_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the sales in sixteen near-equal ranges of customer and ticket, so that a large customer is shared out."""
+    table = _stored(spark, data_dir, "store_sales")
+    conditions = ranges.balanced_conditions(table.read(), ["ss_customer_sk", "ss_ticket_number"], 16)
+    return ranges.read_ranges(table, conditions).select(*NARROW_COLUMNS, ranges.RANGE_COLUMN)
+
+
 def filtered_column_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a few columns of the large, loss-making or unpromoted sales, filtering in the database and after it."""
     table = _stored(spark, data_dir, "store_sales")
@@ -160,26 +166,6 @@ RETYPED_VALUES_SQL = """
     FROM typed_rows"""
 
 
-def authenticated_replica_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the countries, each with its number of staged scores, from a read-only replica of the mart.
-
-    A JDBC database is asked for an encrypted connection, with the token, directory password or key
-    file that `SignIn.from_session` finds. A folder needs none of these.
-    """
-    primary = new_database(spark)
-    side_by_side(spark, lambda name: _stored(spark, data_dir, name, primary), ("dim_country", "staged_scores"))
-    replica = primary.replica(**SignIn.from_session(spark).properties)
-    countries = replica.table("dim_country").read()
-    scores = replica.table("staged_scores").read().groupBy("country_name").count()
-    score_count = F.coalesce("count", F.lit(0)).alias("score_count")
-    return countries.join(scores, "country_name", "left").select(*countries.columns, score_count)
-
-
-COUNTRIES_WITH_SCORE_COUNTS_SQL = """
-    SELECT *, (SELECT count(*) FROM staged_scores s WHERE s.country_name = c.country_name) AS score_count
-    FROM dim_country c"""
-
-
 def column_sizing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the entries' text columns, to choose bounded column types instead of unbounded text."""
     return text_column_sizes(source(spark, data_dir, "entries"), TEXT_COLUMNS)

@@ -14,7 +14,7 @@ from loadbay.jobs.workspace import (
     table_holding,
 )
 from loadbay.operators.load import StagedLoad, load
-from loadbay.operators.merge import add_new_members, newest_versions, upsert_newest
+from loadbay.operators.merge import add_new_members, key_slices, newest_versions, upsert_newest
 from loadbay.parallel import side_by_side
 from loadbay.scoring.mart import Mart, as_facts, prediction_errors
 from loadbay.streaming.sinks import MicroBatch
@@ -101,7 +101,7 @@ def case_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     version = "load_date", "cases", "deaths"
     reports = source(spark, data_dir, "case_reports").select("report_id", *version)
     start = newest_versions(reports.where(LOADED_BEFORE_2022), "report_id", version)
-    table = table_holding(start.withColumn("change_kind", F.lit("kept")), "current_reports")
+    table = table_holding(start.withColumn("change_kind", F.lit("kept")), "reports", slice_by=key_slices("report_id"))
     upsert_newest(reports.where(f"NOT {LOADED_BEFORE_2022}"), table, "report_id", version, "change_kind")
     require_no_staging(table)
     return table.read()

@@ -34,12 +34,13 @@ SUMMARY_SCHEMA = (
     "net_paid decimal(17,2), first_sale date, last_sale date"
 )
 
-# The options of the loads that run while others read. Each of them keeps unfinished work out of sight.
-ISOLATION_OPTIONS = ("reliabilityLevel", "isolationLevel", "tableLock", "queryTimeout")
+# The options of the loads that run while others read. Only the first lets unfinished work be seen.
+ISOLATION_OPTIONS = ("reliabilityLevel", "tableLock", "queryTimeout")
 ISOLATION_TRIALS = (
-    (BEST_EFFORT, "READ_COMMITTED", True, 0),
-    (NO_DUPLICATES, "READ_COMMITTED", False, 0),
-    (NO_DUPLICATES, "SERIALIZABLE", True, SECONDS_PER_DAY),
+    (BEST_EFFORT, False, 0),
+    (BEST_EFFORT, True, 0),
+    (NO_DUPLICATES, False, 0),
+    (NO_DUPLICATES, True, SECONDS_PER_DAY),
 )
 SECONDS_BETWEEN_READS = 0.2
 
@@ -61,10 +62,14 @@ ALL_SALES_SQL = "SELECT * FROM store_sales"
 
 
 def store_sales_overwrite_no_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the sales table in one step. Its later part is stored twice, as after a restart, and counts once."""
+    """Overwrite the sales table in one step, so that every line counts once.
+
+    An earlier attempt has left its staging behind, and the later part is stored twice, as after a restart.
+    """
     sales = source(spark, data_dir, "store_sales")
     earlier, later = sales.where(SOLD_BEFORE_2023), sales.where(f"NOT {SOLD_BEFORE_2023}")
     table = table_holding(earlier, "store_sales")
+    StagedLoad(sales, table, "overwrite", loadId="full reload").add("undated", sales.where("ss_sold_date_sk IS NULL"))
     with StagedLoad(sales, table, "overwrite", loadId="full reload") as staged:
 
         def add_later_twice() -> None:
@@ -163,13 +168,13 @@ CUSTOMER_SUMMARY_SQL = """
 
 
 def isolated_load_under_readers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the recent sales while a reader keeps counting, with several isolation and lock settings.
+    """Append the recent sales while a reader keeps counting, under each guarantee, with and without table lock.
 
     `partial_reads` is how often the reader saw neither the table before the load nor the one after.
     """
     sales = source(spark, data_dir, "store_sales").select(*NARROW_COLUMNS)
 
-    def run_trial(trial: tuple[str, str, bool, int]) -> tuple:
+    def run_trial(trial: tuple[str, bool, int]) -> tuple:
         table = table_holding(sales.where(SOLD_BEFORE_2023), "store_sales")
         options = dict(zip(ISOLATION_OPTIONS, trial))
         before = table.count()
@@ -177,18 +182,11 @@ def isolated_load_under_readers(spark: SparkSession, data_dir: str) -> DataFrame
         after = table.count()
         return *trial, before, after, sum(count not in (before, after) for count in seen)
 
-    settings = "reliability_level string, isolation_level string, table_lock boolean, timeout_seconds int"
+    settings = "reliability_level string, table_lock boolean, timeout_seconds int"
     schema = f"{settings}, rows_before bigint, rows_after bigint, partial_reads int"
     return small_frame(spark, side_by_side(spark, run_trial, ISOLATION_TRIALS), schema)
 
 
-ISOLATED_LOAD_COUNTS_SQL = f"""
-    SELECT *, (SELECT count(*) FROM store_sales WHERE {SOLD_BEFORE_2023}) AS rows_before,
-        (SELECT count(*) FROM store_sales) AS rows_after, 0 AS partial_reads
-    FROM (VALUES {", ".join(map(str, ISOLATION_TRIALS))})
-        trials(reliability_level, isolation_level, table_lock, timeout_seconds)"""
-
-
 def _counts_during_load(rows: DataFrame, table: Table, options: dict) -> list[int]:
     loaded = threading.Event()
 

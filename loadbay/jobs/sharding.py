@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.errors import CountMismatch, LoadbayError, PlacementRefused, ReadOnlyDatabase
-from loadbay.functions.frames import union_labelled
+from loadbay.connector import connect
+from loadbay.errors import CountMismatch, NoSuchTable, PlacementRefused, ReadOnlyDatabase
+from loadbay.functions.frames import lookup_in, union_labelled
 from loadbay.functions.joins import lookup_join
 from loadbay.jobs.sales import net_paid
-from loadbay.jobs.workspace import NODES, new_database, new_nodes, refused, require_no_staging, source
+from loadbay.jobs.workspace import (
+    NODES,
+    new_address,
+    new_database,
+    new_nodes,
+    refused,
+    require_no_staging,
+    source,
+    table_holding,
+)
 from loadbay.operators import audit, shards
 from loadbay.operators.load import load
+from loadbay.operators.merge import key_slices
 from loadbay.parallel import side_by_side, together
 from loadbay.plans.options import BY_ROW, NO_DUPLICATES, POLICIES, REPLICATED, ROUND_ROBIN
 from loadbay.targets.sharded import NODE_COLUMN, ShardedDatabase, ShardedTable
 
 WARNING_COLUMNS = ("warning_id", "record_time", "geography", "warning_level", "trend", "recovery_month")
 SALES_PARTITIONS = 10
-MOST_NODES = 1024
+WARNING_PARTITIONS = 8
 
 _WARNING_SQL = ", ".join(WARNING_COLUMNS)
 
@@ -102,8 +115,7 @@ LOGICAL_TABLES_SQL = f"""
 
 def replica_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that the nodes of the replicated table do not all hold equally often."""
-    copies = _copies(spark, data_dir, REPLICATED)
-    return audit.replica_drift(copies, _node_numbers(copies))
+    return audit.replica_drift(_copies(spark, data_dir, REPLICATED))
 
 
 REPLICA_DRIFT_SQL = f"""
@@ -121,7 +133,7 @@ REPLICA_DRIFT_SQL = f"""
 def replica_checksum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find by checksums the stretches of warning ids that each node of the replicated table has to reload."""
     copies = _copies(spark, data_dir, REPLICATED)
-    return audit.differing_blocks(source(spark, data_dir, "geo_warnings"), copies, "warning_id", _node_numbers(copies))
+    return audit.differing_blocks(source(spark, data_dir, "geo_warnings"), copies, "warning_id")
 
 
 _BLOCK_SQL = f"""
@@ -156,6 +168,63 @@ def sharded_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 ALL_WARNINGS_SQL = "SELECT * FROM geo_warnings"
 
 
+def sharded_recorded_nodes_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Have four callers append to and count one sharded table, each with another list of its nodes.
+
+    The reversed list and the one with a stranger are corrected. The short one is refused, and is tried again in full.
+    """
+    warnings, addresses = source(spark, data_dir, "geo_warnings"), [new_address(spark) for _ in NODES]
+
+    def append_and_count(caller_no: int, listed: list[str]) -> int:
+        table, rows = connect(spark, listed).table("warnings"), warnings.select(F.lit(caller_no).alias("caller_no"), "*")
+        load(rows, table, "append", dataPoolPartitionBy=f"pmod(warning_id, {WARNING_PARTITIONS})")
+        return table.count()
+
+    seen = {1: append_and_count(1, addresses), 2: append_and_count(2, addresses[::-1])}
+    with refused(NoSuchTable, naming=f"nodes [{NODES[-1]}]"):
+        append_and_count(3, addresses[:-1])
+    seen |= {3: append_and_count(3, addresses), 4: append_and_count(4, [*addresses, new_address(spark)])}
+    stored = connect(spark, addresses).table("warnings").read_nodes()
+    return stored.withColumn("rows_seen", lookup_in(seen, F.col("caller_no")).cast("bigint"))
+
+
+WARNINGS_BY_CALLER_SQL = f"""
+    SELECT caller_no::INTEGER AS caller_no, {_WARNING_SQL}, (warning_id & 3)::INTEGER AS node_no,
+        caller_no * (SELECT count(*) FROM geo_warnings) AS rows_seen
+    FROM (SELECT unnest(range(1, 5)) AS caller_no, * FROM geo_warnings)"""
+
+
+def existing_node_tables_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register plain tables that others have made and filled on each node as sharded ones, and append to them."""
+    warnings = source(spark, data_dir, "geo_warnings")
+
+    def appended(policy: str) -> DataFrame:
+        copies = _copies(spark, data_dir, policy)
+        database = _nodes_for(copies, NODES)
+
+        def fill(no: int) -> None:
+            table_holding(copies.where(F.col(NODE_COLUMN) == no).drop(NODE_COLUMN), "warnings", database.nodes[no])
+
+        side_by_side(spark, fill, database.nodes)
+        table = database.table("warnings")
+        table.register_nodes(policy)
+        with refused(PlacementRefused, naming=f"is {policy}"):
+            load(warnings, table, "append", dataPoolDistPolicy=REPLICATED if policy == ROUND_ROBIN else ROUND_ROBIN)
+        load(warnings, table, "append", dataPoolDistPolicy=policy, dataPoolSpread=BY_ROW)
+        return table.read_nodes().select(NODE_COLUMN, *WARNING_COLUMNS)
+
+    return union_labelled("dist_policy", dict(zip(POLICIES, side_by_side(spark, appended, POLICIES))))
+
+
+def sharded_load_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the round-robin table: send the lost, changed and doubled warnings anew, and remove the unknown ones."""
+    table = _restored_table(spark, data_dir, ROUND_ROBIN, NODES)
+    problems = shards.repair(source(spark, data_dir, "geo_warnings"), table, "warning_id")
+    stored = table.read_nodes().join(problems, "warning_id", "left")
+    action = F.when(F.isnull("problem"), "kept").otherwise("resent")
+    return stored.select(*WARNING_COLUMNS, action.alias("action"), NODE_COLUMN)
+
+
 def sharded_load_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the warnings with what a best-effort load left on the nodes: lost, unknown, changed, doubled."""
     stored = _copies(spark, data_dir, ROUND_ROBIN)
@@ -226,17 +295,16 @@ def _copies(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
     return held.select(*WARNING_COLUMNS, NODE_COLUMN)
 
 
-def _node_numbers(copies: DataFrame) -> list[int]:
-    numbers = [row[0] for row in copies.select(NODE_COLUMN).distinct().take(MOST_NODES + 1)]
-    if len(numbers) > MOST_NODES:
-        raise LoadbayError(f"the copies name more than {MOST_NODES} nodes")
-    return numbers
+def _nodes_for(copies: DataFrame, at_least: Iterable[int] = ()) -> ShardedDatabase:
+    """A new database for each node that the copies name."""
+    numbers = {number for (number,) in copies.select(NODE_COLUMN).distinct().collect()}
+    return new_nodes(copies.sparkSession, numbers.union(at_least) or NODES)
 
 
-def _restored_table(spark: SparkSession, data_dir: str, policy: str) -> ShardedTable:
+def _restored_table(spark: SparkSession, data_dir: str, policy: str, at_least: Iterable[int] = ()) -> ShardedTable:
     """A sharded table whose nodes hold what `node_copies` says that they hold."""
     copies = _copies(spark, data_dir, policy)
-    nodes = new_nodes(spark, _node_numbers(copies) or NODES)
-    table = nodes.create_table("warnings", copies.drop(NODE_COLUMN).schema, policy=policy)
+    rules = {"policy": policy, "slice_by": key_slices("warning_id")}
+    table = _nodes_for(copies, at_least).create_table("warnings", copies.drop(NODE_COLUMN).schema, **rules)
     shards.restore_nodes(copies, table)
     return table

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadFailed, SchemaMismatch
 from loadbay.functions.frames import as_required, union_all, union_labelled
+from loadbay.functions.joins import lookup_join
 from loadbay.functions.sql_text import expression
 from loadbay.jobs.workspace import new_database, refused, require_no_staging, source
+from loadbay.operators.families import append_children
 from loadbay.operators.load import load
-from loadbay.operators.rejects import UNFIT_COLUMN, append_with_rejects
+from loadbay.operators.rejects import UNFIT_COLUMN, append_with_rejects, first_unfit_column
 from loadbay.parallel import side_by_side
-from loadbay.plans.definition import InsertTrigger
+from loadbay.plans.definition import ColumnDefinition, TableDefinition
 from loadbay.plans.options import NO_DUPLICATES
 from loadbay.targets.base import Table
 
+log = logging.getLogger(__name__)
+
+SHORT_ENTRY_COLUMNS = {
+    "entry_id": "bigint",
+    "entry_number": "int",
+    "entry_word": "nvarchar(8)",
+    "remark": "nvarchar(100)",
+}
 COUNTS_ARE_NOT_NEGATIVE = '"cases" >= 0 AND "deaths" >= 0'
 REQUIRED_REPORT_SCHEMA = (
     "report_id bigint not null, date_rep date not null, cases int not null, deaths int not null, "
@@ -46,26 +58,51 @@ WARNINGS_WITH_AND_WITHOUT_DEFAULTS_SQL = """
     FROM geo_warnings"""
 
 
-def trigger_firing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a table whose insert trigger keeps an audit table, with triggers on and off, and count both tables."""
-    entries = source(spark, data_dir, "entries").select("entry_id", "entry_number", "entry_word")
-    trigger = InsertTrigger("audit_entries", into="audit", columns=("entry_id",))
-
-    def counts_after_load(fire: bool) -> DataFrame:
-        database = new_database(spark)
-        audit = database.create_table("audit", "entry_id bigint")
-        table = database.create_table("entries", entries.schema, triggers=(trigger,))
-        load(entries, table, "append", fireTriggers=fire)
-        both = union_labelled("audited", {False: table.read(), True: audit.read()})
-        return both.selectExpr("count_if(NOT audited) AS table_rows", "count_if(audited) AS audit_rows")
-
-    settings = (True, False)
-    return union_labelled("fire_triggers", dict(zip(settings, side_by_side(spark, counts_after_load, settings))))
-
-
-AUDITED_ENTRY_COUNTS_SQL = """
-    SELECT true AS fire_triggers, count(*) AS table_rows, count(*) AS audit_rows FROM entries
-    UNION ALL SELECT false, count(*), 0 FROM entries"""
+def orders_with_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load orders into a table that assigns its own keys, then their lines under those keys, and list all three tables."""
+    database = new_database(spark)
+    orders = database.create_table("orders", "o_orderkey bigint, o_custkey bigint, order_id bigint", identity="order_id")
+    lines = database.create_table("order_lines", "order_id bigint, l_linenumber int, l_partkey bigint")
+    rejects = database.table("rejected_lines")
+    new_orders = source(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
+    load(new_orders, orders, "append", reliabilityLevel=NO_DUPLICATES)
+    new_lines = source(spark, data_dir, "lineitem").selectExpr("l_orderkey AS o_orderkey", "l_linenumber", "l_partkey")
+    append_children(new_lines, lines, orders, "o_orderkey", rejects)
+    stored = {
+        "line": lookup_join(lines.read(), orders.read(), "order_id", "inner"),
+        "empty_order": orders.read().join(lines.read().select("order_id").distinct(), "order_id", "left_anti"),
+        "rejected": rejects.read(),
+    }
+    columns = "row_kind", "o_orderkey AS source_key", "order_id", "o_custkey", "l_linenumber", "l_partkey"
+    return union_labelled("row_kind", stored).selectExpr(*columns)
+
+
+def existing_bounded_text_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append entries to someone else's table of short text columns. One overlong value stops the whole load.
+
+    The entries that fit are then appended, nulls as nulls and nothing cut.
+    """
+    entries, table = source(spark, data_dir, "entries"), new_database(spark).table("short_entries")
+    table.create(TableDefinition(tuple(ColumnDefinition.native(*column) for column in SHORT_ENTRY_COLUMNS.items())))
+    definition, is_old = table.existing_definition(), F.col("year_text").eqNullSafe("2023")
+    fits = first_unfit_column(definition).isNull()
+    old, new = (entries.where(period).select(*definition.schema.names) for period in (is_old, ~is_old))
+    load(old.where(fits), table, "append")
+    try:
+        load(new, table, "append", reliabilityLevel=NO_DUPLICATES)
+    except LoadFailed as failure:
+        if "is longer than" not in str(failure):
+            raise
+        log.warning("appending only the entries that fit, since %s", failure)
+        load(new.where(fits), table, "append")
+    require_no_staging(table)
+    return table.read()
+
+
+_UTF16_UNITS_SQL = r"coalesce(length(regexp_replace({}, '[\x{{10000}}-\x{{10FFFF}}]', '..', 'g')), 0)"
+SHORT_ENTRIES_SQL = f"""
+    SELECT entry_id, entry_number, entry_word, remark FROM entries
+    WHERE {_UTF16_UNITS_SQL.format("entry_word")} <= 8 AND {_UTF16_UNITS_SQL.format("remark")} <= 100"""
 
 
 def constraint_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:

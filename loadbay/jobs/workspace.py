@@ -81,7 +81,7 @@ def require_no_staging(*tables: Table) -> None:
         raise LoadbayError(f"staging was left behind: {', '.join(leftovers)}")
 
 
-def drain_with_restart(stream: DataFrame, sink: Sink, stop_after_batch: int = 1) -> None:
+def drain_with_restart(stream: DataFrame, sink: Sink, output_mode: str = "append", stop_after_batch: int = 1) -> None:
     """Drain a stream in two runs. The first stops at the worst moment, so the second repeats a batch.
 
     That moment is after the batch has been stored and before its progress has been saved.
@@ -95,8 +95,8 @@ def drain_with_restart(stream: DataFrame, sink: Sink, stop_after_batch: int = 1)
             raise InterruptedError("the stream is stopped before it saves its progress")
 
     try:
-        drain(stream, store_and_stop, progress)
+        drain(stream, store_and_stop, progress, output_mode)
     except StreamingQueryException:
         if not stopped:
             raise
-    drain(stream, sink, progress)
+    drain(stream, sink, progress, output_mode)

@@ -6,33 +6,44 @@ equals null, and a key that is stored very often costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from loadbay.functions.frames import first_match, named, union_labelled
 from loadbay.targets.sharded import NODE_COLUMN
 
 KEYS_PER_BLOCK = 256
 
+# What a value that is no exact number adds to its column's control total.
+_AMOUNTS = {
+    "string": F.octet_length,
+    "binary": F.octet_length,
+    "float": F.hash,
+    "double": F.hash,
+    "date": F.unix_date,
+    "timestamp": F.unix_micros,
+    "timestamp_ntz": lambda time: F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01'"), time),
+}
+
 
-def replica_drift(copies: DataFrame, nodes: Sequence[int]) -> DataFrame:
-    """The rows that the `nodes` of a replicated table do not hold equally often.
+def replica_drift(copies: DataFrame, node_count: int | None = None) -> DataFrame:
+    """The rows that the nodes of a replicated table do not hold equally often.
 
-    `copies` has what every node holds, with its `node_no`. The result has each such row once, with
-    `min_copies`, `max_copies` and `nodes_lacking`.
+    `copies` has what every node holds, with its `node_no`; give the `node_count` if a node may be
+    empty. The result has each such row once, with `min_copies`, `max_copies` and `nodes_lacking`.
     """
+    node_count = node_count or copies.select(NODE_COLUMN).distinct().count()
     values = [named(name) for name in copies.columns if name != NODE_COLUMN]
-    by_node = F.array(*(F.count_if(F.col(NODE_COLUMN) == node) for node in nodes)).cast("array<bigint>")
+    lacking = (node_count - F.count("*")).cast("int")
     return (
-        copies.groupBy(values)
-        .agg(by_node.alias("_by_node"))
-        .select(
-            *values,
-            F.array_min("_by_node").alias("min_copies"),
-            F.array_max("_by_node").alias("max_copies"),
-            (len(nodes) - F.size(F.array_remove("_by_node", 0))).alias("nodes_lacking"),
+        copies.groupBy(*values, NODE_COLUMN)
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(values)
+        .agg(
+            F.when(lacking > 0, 0).otherwise(F.min("_copies")).alias("min_copies"),
+            F.max("_copies").alias("max_copies"),
+            lacking.alias("nodes_lacking"),
         )
         .where("min_copies <> max_copies")
     )
@@ -66,9 +77,7 @@ def load_differences(source: DataFrame, stored: DataFrame, key: str) -> DataFram
     return keys.select(key, problem.alias("problem"), "copies", "matching_copies").where("problem IS NOT NULL")
 
 
-def differing_blocks(
-    source: DataFrame, copies: DataFrame, key: str, nodes: Sequence[int], block_size: int = KEYS_PER_BLOCK
-) -> DataFrame:
+def differing_blocks(source: DataFrame, copies: DataFrame, key: str, block_size: int = KEYS_PER_BLOCK) -> DataFrame:
     """The blocks of a whole-number `key` in which a replica is not like its source, and the columns concerned.
 
     Each column of a block is reduced to an exact sum of hashes, which is the same in any row order.
@@ -85,7 +94,8 @@ def differing_blocks(
         for place, name in enumerate(source.columns)
     )
     return (
-        wanted.withColumn(NODE_COLUMN, F.explode(F.lit(list(nodes)).cast("array<int>")))
+        wanted.withColumn(NODE_COLUMN, copies.agg(F.collect_set(NODE_COLUMN)).scalar())
+        .withColumn(NODE_COLUMN, F.explode(NODE_COLUMN))
         .join(held, [NODE_COLUMN, "first_key"], "full")
         .fillna(0, ["source_rows", "stored_rows"])
         .withColumn("differing_columns", F.concat_ws(",", *differing))
@@ -94,6 +104,27 @@ def differing_blocks(
     )
 
 
+def control_totals(rows: DataFrame) -> DataFrame:
+    """One row per column, from one pass: `col_pos`, `col_name`, `row_count`, `null_count` and an exact `control_total`.
+
+    The total adds up numbers, the bytes of texts, the days of dates and the microseconds of times
+    since 1970. Floating-point numbers count by their hashes, as their sum depends on the order.
+    """
+
+    def summary(field: StructField) -> Column:
+        value = named(field.name)
+        amount = _AMOUNTS.get(field.dataType.typeName(), lambda number: number)(value).cast("decimal(38,2)")
+        return F.struct(
+            F.lit(field.name).alias("col_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.coalesce(F.sum(F.when(value.isNotNull(), amount)), F.lit(0)).alias("control_total"),
+        )
+
+    columns = rows.agg(F.array(*map(summary, rows.schema)).alias("all")).select(F.posexplode("all"))
+    return columns.select((F.col("pos") + 1).alias("col_pos"), "col.*")
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its `copies`."""
     return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("copies"))

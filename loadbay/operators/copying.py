@@ -1,12 +1,21 @@
-"""Copying a table as it is stored, into another table or database or onto itself."""
+"""Copying a table as it is stored, into another table or onto itself, and copying a whole database."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import chain
 
-from loadbay.operators.load import LoadResult, StagedLoad, load_verified
+from pyspark.sql import DataFrame
+
+from loadbay.errors import CountMismatch
+from loadbay.functions.frames import small_frame
+from loadbay.operators.audit import control_totals
+from loadbay.operators.load import LoadResult, StagedLoad, load, load_verified
+from loadbay.parallel import side_by_side
+from loadbay.plans.definition import TableDefinition
+from loadbay.plans.options import NO_DUPLICATES
 from loadbay.plans.replacement import RowsWhere
-from loadbay.targets.base import Table
+from loadbay.targets.base import Database, Table
 
 # Stored rows go back in as they are: no default replaces a null, and no new identity is assigned.
 AS_STORED = {"keepNulls": True, "keepIdentity": True, "ignoreNullability": True}
@@ -19,13 +28,30 @@ def copy_table(old: Table, new: Table, **options) -> LoadResult:
     another key, which is why the option `allowEncryptedValueModifications` has to permit that.
     """
     if not new.exists():
-        definition = old.existing_definition()
-        # Some catalogs do not tell how a column is generated. Its values are then copied like any others.
-        columns = tuple(replace(column, generated=column.generated or None) for column in definition.columns)
-        new.create(replace(definition, columns=columns))
+        new.create(_copied(old.existing_definition()))
     return load_verified(old.read(as_stored=True), new, "append", **AS_STORED | options)
 
 
+def copy_database(old: Database, new: Database) -> DataFrame:
+    """Copy every table that `old` lists, each in one step and in place of any of its name, and prove the copies.
+
+    Columns and rows are copied, not rules such as defaults. Returns the `control_totals` measured
+    in `new`, by `db_table`. It fails unless they and the columns' types are those of `old`.
+    """
+
+    def copy(table: Table) -> list[tuple]:
+        target = new.table(str(table.name))
+        load(table.read(), target, "overwrite", reliabilityLevel=NO_DUPLICATES)
+        original, copied = (side.read(as_stored=True) for side in (table, target))
+        expected, found = side_by_side(old.spark, lambda rows: control_totals(rows).collect(), (original, copied))
+        if (original.dtypes, expected) != (copied.dtypes, found):
+            raise CountMismatch(f"the copy of {table.name} differs from its original")
+        return [(table.name.table, *totals) for totals in found]
+
+    schema = "db_table string, col_pos int, col_name string, row_count long, null_count long, control_total decimal(38,2)"
+    return small_frame(old.spark, chain.from_iterable(side_by_side(old.spark, copy, old.tables())), schema)
+
+
 def rewrite_table(table: Table) -> LoadResult:
     """Replace a table's rows by themselves, which gathers the folders of many small loads into one.
 
@@ -36,3 +62,9 @@ def rewrite_table(table: Table) -> LoadResult:
         # The rows are listed only now that the stage has noted what the table holds.
         staged.add("all", table.read(as_stored=True))
         return staged.publish(RowsWhere("1 = 1"))
+
+
+def _copied(definition: TableDefinition) -> TableDefinition:
+    """Some catalogs do not tell how a column is generated. Its values are then copied like any others."""
+    columns = tuple(replace(column, generated=column.generated or None) for column in definition.columns)
+    return replace(definition, columns=columns, membership=None)

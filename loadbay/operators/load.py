@@ -167,7 +167,9 @@ def _is_case_sensitive(frame: DataFrame) -> bool:
 
 def _as_sent(frame: DataFrame, plan: LoadPlan) -> DataFrame:
     """Only the columns that the table takes, in its order and types. Spark reads no others."""
-    return frame.select(*(stored_value(source, column, plan.options) for source, column in plan.pairs))
+    # A new table has other types than its frame only where the options ask for them.
+    may_round = plan.action.defines_table
+    return frame.select(*(stored_value(source, column, plan.options, may_round) for source, column in plan.pairs))
 
 
 def _finished(table: Table, plan: LoadPlan, written: Counter[int]) -> LoadResult:

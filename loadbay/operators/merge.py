@@ -13,15 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.ordering import ranked
+from loadbay.functions.sql_text import quoted
 from loadbay.operators.load import LoadResult, load
 from loadbay.plans.options import NO_DUPLICATES
 from loadbay.plans.replacement import RowsWithSameKey
+from loadbay.shared import pinned
 from loadbay.targets.base import Table
 
 # Joins and aggregates change which columns Spark declares nullable, without changing any value.
 _MERGE_OPTIONS = {"reliabilityLevel": NO_DUPLICATES, "ignoreNullability": True}
 
 
+def key_slices(key: str, width: int = 2**16, slices: int = 1024) -> str:
+    """A `slice_by` for a table that is merged by a whole-number key. Neighbouring keys, like recent ones, share a slice."""
+    return f"PMOD(FLOOR({quoted(key)} / {width}), {slices})"
+
+
 def newest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the `version` columns, taken whole. Null is lowest.
 
@@ -36,15 +43,20 @@ def upsert_newest(
 ) -> LoadResult:
     """Insert unknown keys and replace stored versions by newer ones. Merging again changes nothing.
 
-    If the table has a `change_column`, it is set to "inserted" or "updated" in the rows written.
+    If the table has a `change_column`, it is set to "inserted" or "updated" in the rows written. Of a
+    folder table that is sliced by the key, only the slices of the delivered keys are read, and only
+    those with a change are written.
     """
-    stored = table.read().select(F.col(key).alias("_key"), F.struct(*version).alias("_stored"))
-    is_unknown = F.col("_stored").isNull()
-    changes = newest_versions(delivery, key, version).join(stored, F.col(key).eqNullSafe(F.col("_key")), "left")
-    changes = changes.where(is_unknown | (F.struct(*version) > F.col("_stored"))).drop("_key")
-    if change_column:
-        changes = changes.withColumn(change_column, F.when(is_unknown, "inserted").otherwise("updated"))
-    return load(changes.drop("_stored"), table, "append", replacing=RowsWithSameKey((key,)), **_MERGE_OPTIONS | options)
+    with pinned(newest_versions(delivery, key, version)) as offered:
+        stored = table.read_around(offered.select(key))
+        stored = stored.select(F.col(key).alias("_key"), F.struct(*version).alias("_stored"))
+        is_unknown = F.col("_stored").isNull()
+        changes = offered.join(stored, F.col(key).eqNullSafe(F.col("_key")), "left")
+        changes = changes.where(is_unknown | (F.struct(*version) > F.col("_stored")))
+        if change_column:
+            changes = changes.withColumn(change_column, F.when(is_unknown, "inserted").otherwise("updated"))
+        same_key = RowsWithSameKey((key,))
+        return load(changes.drop("_key", "_stored"), table, "append", replacing=same_key, **_MERGE_OPTIONS | options)
 
 
 def merge_totals(
@@ -55,7 +67,7 @@ def merge_totals(
     `combine` reduces rows of the table's shape to one per key. Adding up is not repeatable by
     nature, so a caller that may repeat itself passes the option `loadId`.
     """
-    stored, new = table.read().alias("stored"), totals.select(*keys).alias("new")
+    stored, new = table.read_around(totals.select(*keys)).alias("stored"), totals.select(*keys).alias("new")
     same_key = reduce(operator.and_, (F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys))
     merged = combine(totals.unionByName(stored.join(new, same_key, "left_semi")))
     return load(merged, table, "append", replacing=RowsWithSameKey(tuple(keys)), **_MERGE_OPTIONS | options)

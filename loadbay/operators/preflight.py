@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.frames import first_match, lookup_in, union_all
+from loadbay.functions.frames import first_match, lookup_in
 from loadbay.functions.joins import lookup_join
 from loadbay.functions.ordering import with_previous
 from loadbay.plans import sql_types
@@ -41,6 +41,7 @@ VERDICTS = (
 )
 
 _SETTINGS = LoadOptions.settings()
+_WHOLE_NAME = rf"\A{NAME_PATTERN}\z"
 _NAME_PARTS = ("db_name", "db_schema", "db_table")
 
 
@@ -49,18 +50,22 @@ def resolved_options(requests: DataFrame, columns: Mapping[str, str]) -> DataFra
 
     `columns` maps each output column to a field of `LoadOptions`.
     """
+    return _with_settings(requests, columns).select("load_id", *columns, "invalid_count")
+
+
+def _with_settings(requests: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     settings = {column: _SETTINGS[name] for column, name in columns.items()}
     texts = _with_options(requests, {f"_{column}": setting.key for column, setting in settings.items()})
     values = texts.withColumns({column: _effective(F.col(f"_{column}"), s) for column, s in settings.items()})
     invalid = ((F.isnotnull(f"_{column}") & F.isnull(column)).cast("int") for column in columns)
-    return values.select("load_id", *columns, sum(invalid).alias("invalid_count"))
+    return values.withColumn("invalid_count", sum(invalid))
 
 
 def resolved_names(requests: DataFrame, *kept: str) -> DataFrame:
     """Each load's `dbtable` as database, schema and table, all null if it is malformed, then any `kept` columns."""
 
     def part(number: int) -> Column:
-        return F.regexp_extract("dbtable", rf"\A{NAME_PATTERN}\z", number)
+        return F.regexp_extract("dbtable", _WHOLE_NAME, number)
 
     def unbracketed(name: str) -> Column:
         inside = F.replace(F.substr(name, F.lit(2), F.length(name) - 2), F.lit("]]"), F.lit("]"))
@@ -80,10 +85,13 @@ def resolved_names(requests: DataFrame, *kept: str) -> DataFrame:
 
 def write_plans(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each load's save mode does, its policy if it is sharded, and why it must be refused, if so."""
-    tables = catalog.groupBy("table_id").agg(F.min_by("dist_policy", "col_pos").alias("table_policy"))
+    loads = lookup_join(requests, catalog.groupBy("table_id").agg(*_placement()), "table_id")
+    return _with_plan(loads).select("load_id", "action", "policy", "refusal")
+
+
+def _with_plan(loads: DataFrame) -> DataFrame:
     keys = {name: _SETTINGS[name].key for name in ("truncate", "policy", "reliability_level")}
-    loads = _with_options(requests, {**keys, "pool": "dataPoolDataSource"})
-    loads = lookup_join(loads, tables.withColumn("table_exists", F.lit(True)), "table_id")
+    loads = _with_options(loads, {**keys, "pool": "dataPoolDataSource"})
 
     mode = F.lower(F.coalesce("save_mode", F.lit(DEFAULT_MODE)))
     on_existing = lookup_in({name: action.value for name, action in ACTION_ON_EXISTING.items()}, mode)
@@ -105,7 +113,7 @@ def write_plans(requests: DataFrame, catalog: DataFrame) -> DataFrame:
         ]
     )
     writes_to_nodes = policy.isNotNull() & ~action.isin("invalid", Action.FAIL.value, Action.SKIP.value)
-    return planned.select("load_id", "action", "policy", F.when(writes_to_nodes, refusal).alias("refusal"))
+    return planned.withColumn("refusal", F.when(writes_to_nodes, refusal))
 
 
 def column_mappings(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -126,32 +134,32 @@ def column_mappings(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def schema_findings(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row for each way in which a load's frame differs from its existing table."""
-    loads = _with_frame_names(lookup_join(requests, _table_columns(catalog), "table_id", "inner"))
-    sent = F.filter("frame_names", lambda name: ~F.array_contains("computed_names", name))
-    columns = (
-        loads.withColumn("computed_names", F.transform("computed_names", _as_compared))
-        .withColumns({"frame_count": F.size(sent), "table_count": F.size("writable")})
-        .select("*", F.posexplode_outer("writable").alias("index", "wanted"))
-        .withColumn("offered", F.get("frame_cols", _frame_position(F.col("wanted.col_name")) - 1))
-    )
+    loads = _with_findings(lookup_join(requests, _table_columns(catalog), "table_id", "inner"))
+    # The outer form keeps Spark from computing the findings once more, just to see whether there are any.
+    return loads.select("load_id", F.inline_outer("findings")).where("finding IS NOT NULL")
 
+
+def _with_findings(loads: DataFrame) -> DataFrame:
     def finding(name: str, applies: Column, place: Column, frame_value: Column, table_value: Column) -> Column:
         values = (frame_value.cast("string").alias("frame_value"), table_value.cast("string").alias("table_value"))
         return F.when(applies, F.struct(F.lit(name).alias("finding"), place.alias("col_pos"), *values))
 
-    offered, wanted, nothing = F.col("offered"), F.col("wanted"), F.lit(None)
-    place, types = wanted["col_pos"], (offered["spark_type"], wanted["read_type"])
-    flags, counts = (offered["is_nullable"], wanted["is_nullable"]), (F.col("frame_count"), F.col("table_count"))
-    fits = types[0].eqNullSafe(types[1]) | (F.array(*types) == F.lit(list(sql_types.ALLOWED_WIDENING)))
-    once_per_load = F.coalesce("index", F.lit(0)) == 0
-    findings = F.array(
-        finding("missing", wanted.isNotNull() & offered.isNull(), place, nothing, wanted["col_name"]),
-        finding("type", offered.isNotNull() & ~fits, place, *types),
-        finding("nullability", flags[0] != flags[1], place, *flags),
-        finding("count", once_per_load & (counts[0] != counts[1]), nothing.cast("int"), *counts),
-    )
-    found = columns.select("load_id", F.explode(findings).alias("found")).where("found IS NOT NULL")
-    return found.select("load_id", "found.*")
+    def of_column(wanted: Column, offered: Column) -> Column:
+        place, types = wanted["col_pos"], (offered["spark_type"], wanted["read_type"])
+        flags = offered["is_nullable"], wanted["is_nullable"]
+        fits = types[0].eqNullSafe(types[1]) | (F.array(*types) == F.lit(list(sql_types.ALLOWED_WIDENING)))
+        return F.array(
+            finding("missing", offered.isNull(), place, F.lit(None), wanted["col_name"]),
+            finding("type", offered.isNotNull() & ~fits, place, *types),
+            finding("nullability", flags[0] != flags[1], place, *flags),
+        )
+
+    computed = F.transform("computed_names", _as_compared)
+    counts = F.size(F.filter("frame_names", lambda name: ~F.array_contains(computed, name))), F.size("writable")
+    offers = F.transform("writable", lambda wanted: F.get("frame_cols", _frame_position(wanted["col_name"]) - 1))
+    of_load = F.array(finding("count", counts[0] != counts[1], F.lit(None).cast("int"), *counts))
+    findings = F.array_compact(F.concat(F.flatten(F.zip_with("writable", offers, of_column)), of_load))
+    return _with_frame_names(loads).withColumn("findings", findings)
 
 
 def new_table_columns(requests: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -187,26 +195,22 @@ def create_statements(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def verdicts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    """All checks in one `verdict` per load: the first of `VERDICTS` that applies.
-
-    Each check names the loads that it stops, and one aggregate by load picks the earliest.
-    """
-    options = resolved_options(requests, {f"set_{name}": name for name in _SETTINGS})
-    bad_option = F.when(F.col("invalid_count") > 0, "invalid_option")
-    action, stops = F.col("action"), {"invalid": "invalid_mode", "fail": "table_exists", "skip": "skipped"}
-    stop_in_plan = F.coalesce(lookup_in(stops, action), "refusal")
-    checks = (
-        options.select("load_id", _rank(bad_option), F.col("set_schema_check_enabled").alias("is_strict")),
-        resolved_names(requests).where("NOT is_valid").select("load_id", _rank(F.lit("invalid_name"))),
-        write_plans(requests, catalog).select("load_id", _rank(stop_in_plan), _keeps_table(action).alias("keeps")),
-        schema_findings(requests, catalog).select("load_id", (F.col("finding") == "missing").alias("misses")),
-    )
+    """All checks in one `verdict` per load, the first of `VERDICTS` that applies, from one lookup and one pass."""
+    loads = _with_plan(_with_findings(lookup_join(requests, _table_columns(catalog), "table_id")))
+    loads = _with_settings(loads, {f"set_{name}": name for name in _SETTINGS})
+    action, findings = F.col("action"), F.col("findings.finding")
     # Only a load that keeps its table is held to that table's schema.
-    misfit = F.when(F.bool_or("misses"), "missing_column")
-    misfit = misfit.when((F.count("misses") > 0) & F.bool_or("is_strict"), "schema_mismatch")
-    earliest = F.get(F.lit(list(VERDICTS)), F.min("rank"))
-    verdict = F.coalesce(earliest, F.when(F.bool_or("keeps"), misfit), F.lit("ready"))
-    return union_all(checks).groupBy("load_id").agg(verdict.alias("verdict"))
+    misfit = F.when(F.array_contains(findings, "missing"), "missing_column")
+    misfit = misfit.when((F.size(findings) > 0) & F.col("set_schema_check_enabled"), "schema_mismatch")
+    verdict = F.coalesce(
+        F.when(F.col("invalid_count") > 0, "invalid_option"),
+        F.when(~F.col("dbtable").rlike(_WHOLE_NAME).eqNullSafe(True), "invalid_name"),
+        lookup_in({"invalid": "invalid_mode", "fail": "table_exists", "skip": "skipped"}, action),
+        "refusal",
+        F.when(_keeps_table(action), misfit),
+        F.lit("ready"),
+    )
+    return loads.select("load_id", verdict.alias("verdict"))
 
 
 def read_schemas(catalog: DataFrame) -> DataFrame:
@@ -265,10 +269,6 @@ def _null_clause(column: Column) -> Column:
     return F.when(column["is_nullable"], "NULL").otherwise("NOT NULL")
 
 
-def _rank(verdict: Column) -> Column:
-    return lookup_in({name: place for place, name in enumerate(VERDICTS)}, verdict).alias("rank")
-
-
 def _with_options(requests: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Add a column for each option key, holding the text that was set last for it, or null."""
     last_first = requests.withColumns(
@@ -309,9 +309,14 @@ def _table_columns(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("table_id").agg(
         F.sort_array(F.collect_list(F.when(~is_computed, column))).alias("writable"),
         F.collect_list(F.when(is_computed, F.col("col_name"))).alias("computed_names"),
+        *_placement(),
     )
 
 
+def _placement() -> tuple[Column, Column]:
+    return F.min_by("dist_policy", "col_pos").alias("table_policy"), F.lit(True).alias("table_exists")
+
+
 def _as_compared(name: Column) -> Column:
     return F.when(F.col("case_sensitive"), name).otherwise(F.lower(name))
 

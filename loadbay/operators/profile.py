@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import named
+from loadbay.functions.values import utf16_length
 from loadbay.plans.sql_types import LONGEST_BOUNDED_TEXT, UNBOUNDED_TEXT
 
 # 2**14 registers: a standard error of 0.8% in a few kilobytes per column and task.
@@ -28,12 +29,11 @@ def text_column_sizes(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _measures(name: str) -> Column:
     text = named(name)
-    units = F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
     # The sketch would skip the empty string, but it does not skip that string's hash.
     sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
     return F.struct(
         F.lit(name).alias("col_name"),
         F.count_if(text.isNull()).alias("null_count"),
-        F.coalesce(F.max(units), F.lit(0)).alias("max_units"),
+        F.coalesce(F.max(utf16_length(text)), F.lit(0)).alias("max_units"),
         F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
     )

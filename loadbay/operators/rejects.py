@@ -6,27 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import first_match, named
-from loadbay.functions.values import outside_native_type
+from loadbay.functions.values import is_too_long, outside_native_type
 from loadbay.operators.load import LoadResult, load
 from loadbay.parallel import together
-from loadbay.plans.definition import TableDefinition
+from loadbay.plans.definition import ColumnDefinition, TableDefinition
 from loadbay.plans.options import LoadOptions
 from loadbay.targets.base import Table
 
 UNFIT_COLUMN = "unfit_column"
 
 
-def first_unfit_column(definition: TableDefinition, options: LoadOptions) -> Column:
+def first_unfit_column(definition: TableDefinition, options: LoadOptions = LoadOptions()) -> Column:
     """The name of the first column that lacks a required value or has one that its type cannot hold, or null."""
-    cases = []
-    for column in definition.writable(options):
-        if not column.nullable and (column.default is None or options.keep_nulls):
-            cases.append((named(column.name).isNull(), column.name))
-        if column.max_length is not None:
-            cases.append((F.length(named(column.name)) > column.max_length, column.name))
-        if (is_outside := outside_native_type(column)) is not None:
-            cases.append((is_outside, column.name))
-    return first_match(cases).cast("string")
+    return first_match((is_unfit(column, options), column.name) for column in definition.writable(options)).cast("string")
+
+
+def is_unfit(column: ColumnDefinition, options: LoadOptions = LoadOptions()) -> Column:
+    """Whether a table's column would refuse the value of the same name. This is never null."""
+    value, unfit = named(column.name), F.lit(False)
+    if not column.nullable and (column.default is None or options.keep_nulls):
+        unfit |= value.isNull()
+    if column.max_length is not None:
+        unfit |= is_too_long(value, column)
+    if (is_outside := outside_native_type(column)) is not None:
+        unfit |= is_outside
+    return unfit.eqNullSafe(True)
 
 
 def append_with_rejects(frame: DataFrame, table: Table, rejects: Table, **options) -> tuple[LoadResult, LoadResult]:

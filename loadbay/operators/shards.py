@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.errors import PlacementRefused
+from loadbay.errors import CountMismatch, PlacementRefused
 from loadbay.functions.frames import named
 from loadbay.functions.values import stored_value
+from loadbay.operators.audit import load_differences
 from loadbay.operators.copying import AS_STORED, copy_table
 from loadbay.operators.load import LoadResult, checked_plan, load
 from loadbay.parallel import side_by_side
 from loadbay.plans.options import BY_ROW, NO_DUPLICATES, REPLICATED, ROUND_ROBIN, LoadOptions
+from loadbay.plans.replacement import RowsWithSameKey
+from loadbay.shared import pin
 from loadbay.targets.base import Table
 from loadbay.targets.sharded import NODE_COLUMN, ShardedTable
 from loadbay.targets.writers import failures_explained
@@ -68,6 +71,30 @@ def remove_copies(table: ShardedTable) -> None:
     table.distribute(copies.groupBy(values).agg(F.min(NODE_COLUMN).alias(NODE_COLUMN)), F.col(NODE_COLUMN), rewrite)
 
 
+def repair(source: DataFrame, table: ShardedTable, key: str) -> DataFrame:
+    """Make a round-robin table equal to its source, whose `key` is unique, and return the problems that it had.
+
+    Only the keys that are lost, unknown, changed or doubled are removed and sent anew. Each node
+    does its part in one step, so a repair that stops halfway is finished by the next.
+    """
+    if table.existing_definition().policy != ROUND_ROBIN:
+        raise PlacementRefused(f"{table.name} is meant to have each row on every node")
+    problems = pin(load_differences(source, table.read(), key))
+    if problems.isEmpty():
+        return problems
+    unsound = problems.select(named(key).alias("_key"))
+    replacing = RowsWithSameKey((key,), removed=unsound)
+
+    def mend(shard: Table, rows: DataFrame) -> LoadResult:
+        return load(rows, shard, "append", replacing=replacing, reliabilityLevel=NO_DUPLICATES, **AS_STORED)
+
+    resent = source.join(unsound, named(key).eqNullSafe(F.col("_key")), "left_semi")
+    table.distribute(resent, table.node_for(F.xxhash64(named(key))), mend)
+    if left := load_differences(source, table.read(), key).count():
+        raise CountMismatch(f"{left} keys of {table.name} still differ from the source")
+    return problems
+
+
 def reshard(old: ShardedTable, new: ShardedTable) -> LoadResult:
     """Copy a table, with its definition, onto other nodes and verify the total. `old` is only read.
 

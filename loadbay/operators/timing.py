@@ -10,7 +10,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 
 from loadbay.errors import TableExists
-from loadbay.functions.frames import small_frame
+from loadbay.functions.frames import cached, small_frame
 from loadbay.operators.load import load
 from loadbay.plans.options import BEST_EFFORT, NO_DUPLICATES
 from loadbay.shared import scratch_folder
@@ -22,18 +22,25 @@ PLAIN = "PLAIN"
 RUNS = 3
 
 TIMING_SCHEMA = (
-    "writer string, table_lock boolean, runs int, row_count bigint, "
+    "target string, writer string, table_lock boolean, runs int, row_count bigint, "
     "mean_seconds double, rows_per_second double, times_best_effort double"
 )
 
 
 def time_overwrites(rows: DataFrame, table: Table, runs: int = RUNS) -> DataFrame:
-    """Overwrite a new table `runs` times in each way, and report the mean times, reading the source included.
+    """Overwrite a new table `runs` times in each way, and report the mean times and the kind of `target`.
 
-    The ways take turns, so that a cluster that warms up or gets busy favours none of them.
+    The rows are cached first, so that reading their source is not timed. The ways take turns, so that
+    a cluster that warms up or gets busy favours none of them. In folders, a lock only changes when
+    the rows appear, not how they are written.
     """
     if table.exists():
         raise TableExists(f"{table.name} exists, and timing would overwrite it")
+    with cached(rows):
+        return _timed(rows, table, runs)
+
+
+def _timed(rows: DataFrame, table: Table, runs: int) -> DataFrame:
     row_count = load(rows, table).rows_written
     ways: dict[tuple[str, bool], Callable[[], object]] = {(PLAIN, False): partial(_write_plainly, rows, table)}
     for lock in (False, True):
@@ -51,7 +58,8 @@ def time_overwrites(rows: DataFrame, table: Table, runs: int = RUNS) -> DataFram
     means = {way: fmean(times) for way, times in seconds.items()}
     yardstick = means[BEST_EFFORT, False]
     report = [(*way, runs, row_count, mean, row_count / mean, mean / yardstick) for way, mean in means.items()]
-    return small_frame(table.spark, report, TIMING_SCHEMA)
+    target = "jdbc" if isinstance(table, JdbcTable) else "folders"
+    return small_frame(table.spark, [(target, *way) for way in report], TIMING_SCHEMA)
 
 
 def _write_plainly(rows: DataFrame, table: Table) -> None:

@@ -18,6 +18,8 @@ from loadbay.plans.sql_types import is_nested, read_type
 
 @dataclass(frozen=True)
 class ColumnDefinition:
+    """`max_length` is in characters or, with `counts_utf16`, in UTF-16 code units, of which an emoji takes two."""
+
     name: str
     data_type: DataType
     nullable: bool = True
@@ -28,6 +30,7 @@ class ColumnDefinition:
     identity: bool = False
     encrypted: bool = False
     sql_type: str | None = None
+    counts_utf16: bool = False
 
     @classmethod
     def of(cls, name: str, data_type: DataType, nullable: bool = True, **rules) -> ColumnDefinition:
@@ -40,7 +43,9 @@ class ColumnDefinition:
     @classmethod
     def native(cls, name: str, sql_type: str, nullable: bool = True) -> ColumnDefinition:
         """A column declared with a database type, such as `money` or `nchar(8)`."""
-        return cls.of(name, DataType.fromDDL(read_type(sql_type)), nullable, sql_type=sql_type)
+        is_national = sql_type.lower().startswith(("nchar", "nvarchar"))
+        data_type = DataType.fromDDL(read_type(sql_type))
+        return cls.of(name, data_type, nullable, sql_type=sql_type, counts_utf16=is_national)
 
     @property
     def stored_type(self) -> DataType:
@@ -49,20 +54,17 @@ class ColumnDefinition:
 
 
 @dataclass(frozen=True)
-class InsertTrigger:
-    """Copies `columns` of every inserted row into the table `into`, in the same schema.
-
-    Of a trigger found in a JDBC database only the name is known.
-    """
+class Membership:
+    """What each node of a sharded table records: which table it is part of, its own number, and all numbers."""
 
-    name: str
-    into: str | None = None
-    columns: tuple[str, ...] = ()
+    table_id: str
+    node_no: int
+    node_numbers: tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """`policy` is set for a sharded table. `slice_by` and `options` shape the storage.
+    """`policy` is set for a sharded table, and `membership` too on each of its nodes.
 
     A folder table groups its files by the whole-number expression `slice_by`, so that replacing
     some rows rewrites only their slices. A JDBC table gets `options` after its `CREATE TABLE`.
@@ -70,8 +72,8 @@ class TableDefinition:
 
     columns: tuple[ColumnDefinition, ...]
     checks: tuple[str, ...] = ()
-    triggers: tuple[InsertTrigger, ...] = ()
     policy: str | None = None
+    membership: Membership | None = None
     slice_by: str | None = None
     options: str = ""
 
@@ -124,20 +126,21 @@ class TableDefinition:
         """The schema of a frame that fits the table exactly."""
         return replace(self, columns=tuple(self.writable(options))).schema
 
-    def with_policy(self, policy: str | None) -> TableDefinition:
-        return replace(self, policy=policy)
+    def placed(self, policy: str | None, membership: Membership | None = None) -> TableDefinition:
+        return replace(self, policy=policy, membership=membership)
 
     def to_json(self) -> dict:
         columns = [{**vars(c), "data_type": c.data_type.jsonValue()} for c in self.columns]
-        return {**vars(self), "columns": columns, "triggers": [asdict(t) for t in self.triggers]}
+        return {**vars(self), "columns": columns, "membership": self.membership and asdict(self.membership)}
 
     @classmethod
     def from_json(cls, value: dict) -> TableDefinition:
         columns = tuple(
             ColumnDefinition(**{**c, "data_type": type_from_json(c["data_type"])}) for c in value["columns"]
         )
-        triggers = tuple(InsertTrigger(t["name"], t["into"], tuple(t["columns"])) for t in value["triggers"])
-        return cls(**{**value, "columns": columns, "triggers": triggers, "checks": tuple(value["checks"])})
+        node = value.get("membership")
+        membership = node and Membership(node["table_id"], node["node_no"], tuple(node["node_numbers"]))
+        return cls(columns, tuple(value["checks"]), value["policy"], membership, value["slice_by"], value["options"])
 
 
 def type_from_json(value: dict | str) -> DataType:

@@ -106,18 +106,17 @@ class _Options:
         for key, value in (options or {}).items():
             if value is None:
                 continue
-            known = by_key.get(cls._canonical(key.lower()))
-            if known:
+            if known := by_key.get("isolationlevel" if names_isolation_level(key, value) else key.lower()):
                 values[known] = option_text(value)
-            else:
+            if key.lower() not in by_key:
                 passed_on[key] = option_text(value)
         parsed = {name: _parse(setting, text) for (name, setting), text in values.items()}
         return cls(passed_on=passed_on, given=frozenset(parsed), **parsed)
 
-    @staticmethod
-    def _canonical(key: str) -> str:
-        """Older jobs put a vendor prefix before `isolationLevel`."""
-        return "isolationlevel" if key.endswith("isolationlevel") else key
+
+def names_isolation_level(key: str, value: Any) -> bool:
+    """Older jobs put a vendor prefix before `isolationLevel`. The database may know such a key too, and gets it."""
+    return key.lower().endswith("isolationlevel") and str(value) in ISOLATION_LEVELS
 
 
 def _parse(setting: Setting, text: str) -> Any:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
 
 from loadbay.errors import InvalidOption
+from loadbay.functions.frames import named
 from loadbay.plans.definition import column_named
 
 
@@ -18,15 +21,23 @@ class RowsWhere:
 
 @dataclass(frozen=True)
 class RowsWithSameKey:
-    """The rows whose key occurs among the new rows. Null equals null."""
+    """The rows whose key occurs among the new rows or in `removed`, which thus go without successors.
+
+    Null equals null. `removed` has the key columns, in their order and types.
+    """
 
     columns: tuple[str, ...]
+    removed: DataFrame | None = None
+
+    def keys_of(self, new_rows: DataFrame) -> DataFrame:
+        keys = new_rows.select(*map(named, self.columns))
+        return keys if self.removed is None else keys.union(self.removed)
 
     def spelled_as(self, names: Sequence[str]) -> RowsWithSameKey:
         """The key in a table's own spelling. A part left out would replace too many rows, so that is refused."""
         if not self.columns:
             raise InvalidOption("replacing", "needs at least one key column")
-        return RowsWithSameKey(tuple(column_named(name, names, "replacing") for name in self.columns))
+        return replace(self, columns=tuple(column_named(name, names, "replacing") for name in self.columns))
 
 
 Replacement = RowsWhere | RowsWithSameKey

@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -25,6 +26,7 @@ _SCHEMES_WITH_TRUE_FOLDERS = ("file", "hdfs")
 _own_paths: set[str] = set()
 _scratch_paths: dict[str, str] = {}
 _scratch_lock = threading.Lock()
+_releasing: ContextVar[ExitStack] = ContextVar("releasing")
 
 
 class Folder:
@@ -167,11 +169,21 @@ def _shared_root(spark: SparkSession) -> str:
 def pin(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute a frame once and return the stored result, which outlives any executor.
 
-    Without a `folder`, it is kept until the application ends.
+    Without a `folder`, it is kept until the application ends, or the block of `pins_released` around it.
     """
+    if folder is None and (block := _releasing.get(None)):
+        return block.enter_context(pinned(frame))
     return _store(frame, folder or scratch_folder(frame.sparkSession).new_child("pinned"))
 
 
+@contextmanager
+def pins_released() -> Iterator[None]:
+    """Remove what this thread pins within the block when it ends, for work that is repeated without end."""
+    with ExitStack() as block:
+        block.callback(_releasing.reset, _releasing.set(block))
+        yield
+
+
 @contextmanager
 def pinned(frame: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
     """Like `pin`, but the copy is removed when the block ends.

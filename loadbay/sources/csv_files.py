@@ -42,10 +42,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
     return texts.withColumns({f.name: named(f.name).try_cast(f.dataType) for f in _typed_fields(schema)})
 
 
-def infer_csv_schema(spark: SparkSession, path: str, **options) -> StructType:
-    """The names in the files' header, each with the narrowest type that fits the field in every record."""
-    header = spark.read.options(**QUOTING, **TRIMMING, **options).csv(path, header=True).schema
-    columns = inferred_types(read_csv(spark, path, header, **options)).collect()
+def infer_csv_schema(spark: SparkSession, path: str, header: StructType | None = None, **options) -> StructType:
+    """The names in the files' header, each with the narrowest type that fits the field in every record.
+
+    An expected `header` is checked against every file, and gives the names even if there is none.
+    """
+    header = header or spark.read.options(**QUOTING, **TRIMMING, **options).csv(path, header=True).schema
+    columns = inferred_types(read_csv(spark, path, as_text(header), **options)).collect()
     return StructType([StructField(column.col_name, DataType.fromDDL(column.spark_type)) for column in columns])
 
 

@@ -6,28 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
-from loadbay.errors import NoSuchTable
+from loadbay.errors import ConcurrentChange, NoSuchTable
 from loadbay.functions.frames import named
 from loadbay.functions.values import JSON_TIME_FORMATS
 from loadbay.journal import Journal
+from loadbay.operators.copying import AS_STORED
+from loadbay.operators.load import LoadResult, load
 from loadbay.parallel import supervised
+from loadbay.plans.options import NO_DUPLICATES
 from loadbay.shared import Folder
 from loadbay.targets.base import Table
 from loadbay.targets.writers import failures_explained
 
 RUN_COLUMN = "run_no"
 
+# Readers of files pass over names that begin with an underscore.
+_COPY = "_copy"
+
 
 class Export:
-    """A folder that holds the latest full copy of a table, in Parquet, JSON or another file format.
+    """The folder `<path>/current`, which holds the latest full copy of a table and nothing else.
 
-    Each copy is written beside the one before and takes over only when it is complete, so a failed
-    export never costs the last good one.
+    Each copy is written beside it and takes its place only when it is complete, so a failed export
+    never costs the last good one. The copy before is removed if this process wrote it. One from an
+    earlier run is only set aside, and `unused_folders` lists it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.current = self.folder / "current"
         self._journal = Journal(self.folder)
 
     def replace(self, rows: DataFrame, file_format: str, split_by: str | None = None) -> str:
@@ -42,15 +50,24 @@ class Export:
             written = rows.withColumn(folder_key, named(split_by))
         with (
             failures_explained(f"the export to {self.folder.path} was left as it was"),
-            self.folder.child_unless_failed(file_format) as copy,
+            self.folder.child_unless_failed(_COPY) as copy,
             supervised(self.spark),
         ):
             written.write.options(**JSON_TIME_FORMATS).save(copy.path, file_format, partitionBy=folder_key)
         before = self._journal.read()
+        if before and self.current.exists():
+            self.current.become(self.folder / before["folder"])
         self._journal.update(lambda _: {"folder": copy.name, "format": file_format, "schema": rows.schema.jsonValue()})
+        if not copy.become(self.current):
+            raise ConcurrentChange(f"another writer has filled {self.current.path}")
         if before:
             (self.folder / before["folder"]).remove_if_own()
-        return copy.path
+        return self.current.path
+
+    def unused_folders(self) -> list[str]:
+        """The paths of replaced and unfinished copies."""
+        latest = self._journal.read().get("folder")
+        return [(self.folder / name).path for name in self.folder.names() if name.startswith(_COPY) and name != latest]
 
     def read(self) -> DataFrame:
         """The latest copy, with the schema that it was written with."""
@@ -58,8 +75,14 @@ class Export:
         if not latest:
             raise NoSuchTable(f"nothing has been exported to {self.folder.path}")
         schema = StructType.fromJson(latest["schema"])
+        # An export that was stopped between its renames has left the latest copy under its own name.
+        place = next(folder for folder in (self.folder / latest["folder"], self.current) if folder.exists())
         reader = self.spark.read.options(**JSON_TIME_FORMATS)
-        return reader.load((self.folder / latest["folder"]).path, latest["format"], schema).to(schema.toNullable())
+        return reader.load(place.path, latest["format"], schema).to(schema.toNullable())
+
+    def restore(self, table: Table) -> LoadResult:
+        """Replace all rows of a table by the latest copy, in one step. Its named loads can then be replayed."""
+        return load(self.read(), table, "overwrite", truncate=True, reliabilityLevel=NO_DUPLICATES, **AS_STORED)
 
 
 class IncrementalExtract:

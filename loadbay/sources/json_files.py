@@ -56,7 +56,7 @@ class LandedFeed:
         """All records, each with its interval."""
         fields = [field for field in schema if field.name.lower() != self.interval_column.lower()]
         with_interval = StructType(fields).add(self.interval_column, "integer")
-        return self.spark.read.options(**STRICT_JSON).json(self.folder.path, with_interval)
+        return session_for(self.spark, with_interval).read.options(**STRICT_JSON).json(self.folder.path, with_interval)
 
     def _interval_folders(self, folder: Folder) -> list[str]:
         return [name for name in folder.names() if name.startswith(self.interval_column + "=")]
@@ -69,11 +69,7 @@ def infer_json_schema(spark: SparkSession, path: str) -> StructType:
     type does the merging: its JSON reader would take an empty string for a number, and would fail
     on keys that are repeated or differ only in case.
     """
-    session = spark.newSession()
-    defaults = session.conf.getAll
-    for key, value in {**spark.conf.getAll, "spark.sql.variant.allowDuplicateKeys": "true"}.items():
-        if defaults.get(key) != value:
-            session.conf.set(key, value)
+    session = _session_with(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
     lines = session.read.text(path, recursiveFileLookup=True)
     merged = lines.agg(F.schema_of_variant_agg(F.try_parse_json("value"))).first()[0]
     as_ddl = re.sub(r"`(?:[^`]|``)*+`|(OBJECT<)", lambda match: "STRUCT<" if match[1] else match[0], merged)
@@ -88,13 +84,18 @@ def with_declared(inferred: DataType, declared: DataType) -> DataType:
     """
     if not (isinstance(inferred, StructType) and isinstance(declared, StructType)):
         return declared
-    fields = {field.name.lower(): field for field in _without_case_twins(inferred)}
+    fields = {field.name: field for field in inferred}
     for field in declared:
         seen = inferred[field.name].dataType if field.name in inferred.names else None
-        fields[field.name.lower()] = StructField(field.name, with_declared(seen, field.dataType))
+        fields[field.name] = StructField(field.name, with_declared(seen, field.dataType))
     return StructType(list(fields.values()))
 
 
+def session_for(spark: SparkSession, schema: StructType) -> SparkSession:
+    """A session that can read all fields. If some differ only in case, that takes one which tells them apart."""
+    return _session_with(spark, {"spark.sql.caseSensitive": "true"}) if _has_case_twins(schema) else spark
+
+
 def leaves(data_type: DataType, path: str | None = None) -> Iterator[tuple[str, str]]:
     """The path and type of each plain value in a schema, like `("tags[].text", "string")`."""
     if isinstance(data_type, StructType):
@@ -123,11 +124,18 @@ def _readable(data_type: DataType) -> DataType | None:
     return StringType()
 
 
-def _without_case_twins(data_type: DataType) -> DataType:
-    """Spark refuses to read fields whose names differ only in case, so one of each is kept."""
+def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like the caller's but for some settings, which the caller's does not get."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in (spark.conf.getAll | settings).items():
+        if defaults.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
+def _has_case_twins(data_type: DataType) -> bool:
     if isinstance(data_type, ArrayType):
-        return ArrayType(_without_case_twins(data_type.elementType))
-    if not isinstance(data_type, StructType):
-        return data_type
-    fields = {f.name.lower(): StructField(f.name, _without_case_twins(f.dataType)) for f in data_type}
-    return StructType(list(fields.values()))
+        return _has_case_twins(data_type.elementType)
+    fields = data_type.fields if isinstance(data_type, StructType) else []
+    return len({field.name.lower() for field in fields}) < len(fields) or any(_has_case_twins(f.dataType) for f in fields)

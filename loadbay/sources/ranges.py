@@ -67,7 +67,8 @@ def balanced_conditions(rows: DataFrame, columns: Sequence[str], ranges: int) ->
 
 
 def read_ranges(table: Table, conditions: Sequence[str], **options) -> DataFrame:
-    """The rows of each condition, with its place as `range_no`. They are separate reads that run at the same time."""
+    """The rows of each condition, with its place as `range_no`. All are read at once, by one connection each."""
+    options = {"numPartitions": 1, **options}
     return union_labelled(RANGE_COLUMN, {no: table.read(where, **options) for no, where in enumerate(conditions)})
 
 

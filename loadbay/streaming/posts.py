@@ -1,7 +1,7 @@
 """Reading the posts of a social feed, and the sinks that keep tables about them up to date.
 
-Frames of lines have `line_id`, `drop_no` and `raw_line`; `with_post` adds the parsed `post`. The sinks
-keep their state in tables, not in executors, so no watermark is needed and no post is ever too late.
+Frames of lines have `line_id`, `drop_no` and `raw_line`; `with_post` adds the parsed `post`. Authors and
+posts that have been seen are kept in Spark's state store, without a watermark, so no post is ever too late.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from loadbay.functions.times import SECONDS_PER_HOUR, wall_time
 from loadbay.operators.load import load
 from loadbay.operators.merge import merge_totals
 from loadbay.parallel import side_by_side
-from loadbay.plans.replacement import RowsWithSameKey
 from loadbay.shared import pinned
-from loadbay.streaming.sinks import MicroBatch, Sink
+from loadbay.streaming.sinks import SECONDS_FOR_READERS, MicroBatch, Sink
 from loadbay.targets.base import Database, Table
 
 # Reports show the time of a clock at this fixed offset from UTC, without daylight saving.
@@ -33,21 +32,15 @@ POST_FIELDS = (
 FLAT_POST_SCHEMA = "screen_name string, created_at timestamp_ntz, num_followers bigint, text string"
 AUTHOR_SCHEMA = (
     "author_id bigint, screen_name string, num_followers bigint, last_post_at timestamp_ntz, "
-    "line_count bigint, last_line_id bigint"
+    "line_count bigint, batch_no bigint"
 )
 HOURLY_SCHEMA = "hour_start timestamp_ntz, lang string, line_count bigint, post_count bigint"
-SIGHTING_SCHEMA = "hour_no bigint, lang string, post_id bigint, line_count bigint, batch_no bigint"
+DAILY_SLICES = 'PMOD(UNIX_DATE(CAST("hour_start" AS DATE)), 1024)'
 
 # The table that takes the lines of each route. Other lines are only noted.
 DESTINATIONS = {"post": "posts", "broken": "dead_letters", "bad_time": "dead_letters"}
 SKIPPED = "skipped"
 
-# Up to this many hours of a batch are counted anew by name. Beyond that, all hours are.
-MOST_HOURS_NAMED = 1000
-
-# How long the rows that a batch has replaced stay readable for queries that began before it.
-SECONDS_FOR_READERS = SECONDS_PER_HOUR
-
 _TIME_FORM = r"\A[A-Za-z]{3} ([A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} (?!0000)\d{4})\z"
 
 
@@ -121,51 +114,48 @@ def routing_sink(tables: Mapping[str, Table]) -> Sink:
     return store
 
 
-def author_sink(authors: Table) -> Sink:
-    """Keep a table of `AUTHOR_SCHEMA` at each author's latest post. A late older post only counts."""
-
-    def per_author(rows: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("last_post_at", "last_line_id", "screen_name", "num_followers")).alias("latest")
-        totals = rows.groupBy("author_id").agg(latest, F.sum("line_count").alias("line_count"))
-        return totals.select("author_id", "latest.*", "line_count")
-
-    def store(batch: MicroBatch) -> None:
-        lines = batch.rows.select(
-            F.col("post.user.id").alias("author_id"),
-            "post.user.screen_name",
-            F.col("post.user.followers_count").alias("num_followers"),
-            wall_time(F.col("posted")).alias("last_post_at"),
-            F.lit(1).alias("line_count"),
-            F.col("line_id").alias("last_line_id"),
-        )
-        with pinned(per_author(lines.dropna(subset=["author_id", "last_post_at"]))) as totals:
-            merge_totals(totals, authors, ["author_id"], per_author, **batch.once)
-        authors.vacuum(SECONDS_FOR_READERS)
-
-    return store
+def author_totals(parsed: DataFrame) -> DataFrame:
+    """Each author's latest post and number of lines. A late older post only counts.
 
-
-def hourly_sink(report: Table, sightings: Table) -> Sink:
-    """Keep a table of `HOURLY_SCHEMA` up to date. A post counts once, in whichever batches it comes.
-
-    Each batch notes its posts in `sightings`, a table of `SIGHTING_SCHEMA`. The hours that it
-    touches are then counted anew from there, and take the place of their rows in the report.
+    On a stream in update mode, a batch has the authors that it changes, ready for `LatestRows`.
+    """
+    lines = parsed.select(
+        F.col("post.user.id").alias("author_id"),
+        wall_time(F.col("posted")).alias("last_post_at"),
+        "line_id",
+        "post.user.screen_name",
+        F.col("post.user.followers_count").alias("num_followers"),
+    ).dropna(subset=["author_id", "last_post_at"])
+    latest = F.max(F.struct("last_post_at", "line_id", "screen_name", "num_followers")).alias("latest")
+    totals = lines.groupBy("author_id").agg(latest, F.count("*").alias("line_count"))
+    return totals.select("author_id", "latest.screen_name", "latest.num_followers", "latest.last_post_at", "line_count")
+
+
+def sightings(parsed: DataFrame) -> DataFrame:
+    """For `hourly_sink`, in update mode: a batch's lines, and how often each of its posts has been seen in all."""
+    hour = F.floor(F.col("posted") / SECONDS_PER_HOUR) * SECONDS_PER_HOUR
+    keys = wall_time(hour, REPORT_UTC_OFFSET).alias("hour_start"), "post.lang", F.col("post.id").alias("post_id")
+    lines = parsed.select(*keys).dropna(subset=["hour_start", "post_id"])
+    so_far = lines.groupBy(*lines.columns).agg(F.count("*").alias("in_all"))
+    return lines.withColumn("in_batch", F.lit(1)).unionByName(so_far, allowMissingColumns=True)
+
+
+def hourly_sink(report: Table) -> Sink:
+    """Add each batch of `sightings` to a table of `HOURLY_SCHEMA`, which is best sliced by `DAILY_SLICES`.
+
+    A post is new if all its sightings are in this batch. So it counts once, in whichever batches it
+    comes, and earlier posts are never read again.
     """
+    hour = ["hour_start", "lang"]
+
+    def per_hour(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*hour).agg(*(F.sum(name).alias(name) for name in ("line_count", "post_count")))
 
     def store(batch: MicroBatch) -> None:
-        options = {**batch.once, "ignoreNullability": True}
-        hour_no = F.floor(F.col("posted") / SECONDS_PER_HOUR).alias("hour_no")
-        lines = batch.rows.select(hour_no, "post.lang", F.col("post.id").alias("post_id"))
-        totals = F.count("*").alias("line_count"), F.lit(batch.number).cast("bigint").alias("batch_no")
-        posts = lines.dropna(subset=["hour_no", "post_id"]).groupBy(*lines.columns).agg(*totals)
-        load(posts, sightings, "append", **options)
-
-        touched = sightings.read(_is_hour_of(sightings.read(f'"batch_no" = {batch.number}')))
-        hour_start = wall_time(F.col("hour_no") * SECONDS_PER_HOUR, REPORT_UTC_OFFSET).alias("hour_start")
-        counts = touched.groupBy(hour_start, "lang").agg(
-            F.sum("line_count").alias("line_count"), F.count_distinct("post_id").alias("post_count")
-        )
-        load(counts, report, "append", replacing=RowsWithSameKey(("hour_start", "lang")), **options)
+        is_new = (F.sum("in_batch") == F.max("in_all")).cast("bigint").alias("post_count")
+        per_post = batch.rows.groupBy(*hour, "post_id").agg(F.sum("in_batch").alias("line_count"), is_new)
+        with pinned(per_hour(per_post)) as gains:
+            merge_totals(gains, report, hour, per_hour, **batch.once)
         report.vacuum(SECONDS_FOR_READERS)
 
     return store
@@ -178,11 +168,3 @@ def _flat_post() -> dict[str, Column]:
         "num_followers": F.col("post.user.followers_count"),
         "text": F.col("post.text"),
     }
-
-
-def _is_hour_of(posts: DataFrame) -> str | None:
-    """A condition for the hours of some posts, so that a batch does not read the sightings of all others."""
-    hours = [str(row.hour_no) for row in posts.select("hour_no").distinct().take(MOST_HOURS_NAMED + 1)]
-    if len(hours) > MOST_HOURS_NAMED:
-        return None
-    return f'"hour_no" IN ({", ".join(hours)})' if hours else "1 = 0"

@@ -4,18 +4,27 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadbay.functions.times import SECONDS_PER_HOUR
 from loadbay.operators.load import load
+from loadbay.operators.merge import newest_versions
 from loadbay.operators.shards import append_once_per_node
 from loadbay.plans.options import NO_DUPLICATES
-from loadbay.shared import Folder
+from loadbay.plans.replacement import RowsWhere
+from loadbay.shared import Folder, pins_released
 from loadbay.targets.base import Table
 from loadbay.targets.sharded import ShardedTable
 
+BATCH_COLUMN = "batch_no"
+
+# How long the rows that a batch has replaced stay readable for queries that began before it.
+SECONDS_FOR_READERS = SECONDS_PER_HOUR
+
 _STREAM_ID_FILE = "stream_id"
 
 
@@ -37,17 +46,18 @@ Sink = Callable[[MicroBatch], object]
 def append_once(table: Table, **options) -> Sink:
     """Publish each batch in one step and record its number with the table, in that same step.
 
-    Each node of a sharded table does so for its own share.
+    Each node of a sharded table does so for its own share. The sink returns the rows that it wrote.
     """
 
-    def store(batch: MicroBatch) -> None:
+    def store(batch: MicroBatch) -> int:
         if table.has_published(batch.stream_id, batch.number):
             # A stream with state saves that state only while its rows are computed.
             batch.rows.write.format("noop").mode("append").save()
-        elif isinstance(table, ShardedTable):
-            append_once_per_node(batch.rows, table, batch.stream_id, sequence=batch.number, **options)
-        else:
-            load(batch.rows, table, "append", **options | batch.once)
+            return 0
+        if isinstance(table, ShardedTable):
+            by_node = append_once_per_node(batch.rows, table, batch.stream_id, sequence=batch.number, **options)
+            return sum(result.rows_written for result in by_node.values())
+        return load(batch.rows, table, "append", **options | batch.once).rows_written
 
     return store
 
@@ -57,7 +67,42 @@ def append_best_effort(table: Table, **options) -> Sink:
     return lambda batch: load(batch.rows, table, "append", **options)
 
 
-def start_stream(stream: DataFrame, sink: Sink, progress_path: str, **trigger) -> StreamingQuery:
+class LatestRows:
+    """The results of an aggregate in update mode, in a table that each batch only appends its changed rows to.
+
+    The table has the aggregate's columns and `batch_no`, and `read` gives each key's latest row.
+    Outdated rows are cleared out when the table has grown `growth`-fold, so that over time the
+    work follows the batches and not the number of keys.
+    """
+
+    def __init__(self, table: Table, key: str, growth: int = 4):
+        self.table, self.key, self.growth = table, key, growth
+        self._rows = self._rows_when_compact = table.count()
+
+    def store(self, batch: MicroBatch) -> None:
+        numbered = batch.rows.withColumn(BATCH_COLUMN, F.lit(batch.number).cast("bigint"))
+        self._rows += append_once(self.table, ignoreNullability=True)(replace(batch, rows=numbered))
+        self._rows_when_compact = self._rows_when_compact or self._rows
+        if self._rows > self.growth * self._rows_when_compact:
+            self.compact()
+
+    def read(self) -> DataFrame:
+        return self._latest().drop(BATCH_COLUMN)
+
+    def compact(self) -> None:
+        """Leave one row per key in the table, in one step."""
+        options = {"reliabilityLevel": NO_DUPLICATES, "ignoreNullability": True}
+        result = load(self._latest(), self.table, "append", replacing=RowsWhere("1 = 1"), **options)
+        self._rows = self._rows_when_compact = result.rows_written
+        self.table.vacuum(SECONDS_FOR_READERS)
+
+    def _latest(self) -> DataFrame:
+        return newest_versions(self.table.read(), self.key, [BATCH_COLUMN])
+
+
+def start_stream(
+    stream: DataFrame, sink: Sink, progress_path: str, output_mode: str = "append", **trigger
+) -> StreamingQuery:
     """Start or resume a stream whose progress is kept in a folder on shared storage.
 
     The stream's id is kept in that folder too. A stream that begins anew in another folder counts
@@ -68,12 +113,13 @@ def start_stream(stream: DataFrame, sink: Sink, progress_path: str, **trigger) -
     stream_id = progress.read_text(_STREAM_ID_FILE)
 
     def store(rows: DataFrame, number: int) -> None:
-        sink(MicroBatch(rows, stream_id, number))
+        with pins_released():
+            sink(MicroBatch(rows, stream_id, number))
 
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", (progress / "spark").path)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return (writer.trigger(**trigger) if trigger else writer).start(outputMode=output_mode)
 
 
-def drain(stream: DataFrame, sink: Sink, progress_path: str) -> None:
+def drain(stream: DataFrame, sink: Sink, progress_path: str, output_mode: str = "append") -> None:
     """Process all input that is available now, and return."""
-    start_stream(stream, sink, progress_path, availableNow=True).awaitTermination()
+    start_stream(stream, sink, progress_path, output_mode, availableNow=True).awaitTermination()

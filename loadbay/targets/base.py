@@ -8,10 +8,10 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadbay.errors import InvalidName, NoSuchTable, ReadOnlyDatabase
+from loadbay.errors import InvalidName, NoSuchTable, PlacementRefused, ReadOnlyDatabase
 from loadbay.functions.frames import small_frame
 from loadbay.functions.values import with_nested_restored
-from loadbay.plans.definition import TableDefinition
+from loadbay.plans.definition import Membership, TableDefinition
 from loadbay.plans.load_plan import LoadPlan
 from loadbay.plans.names import DEFAULT_SCHEMA, TableName
 from loadbay.plans.options import ReadOptions
@@ -106,6 +106,10 @@ class Table(ABC):
         rows = self.scan(definition, where, parsed)
         return rows if as_stored else with_nested_restored(rows, definition)
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of these keys, among as few others as the table's layout allows."""
+        return self.read()
+
     @abstractmethod
     def scan(self, definition: TableDefinition, where: str | None, options: ReadOptions) -> DataFrame:
         """The stored rows, with nested columns still as text."""
@@ -125,6 +129,10 @@ class Table(ABC):
     def truncate(self) -> None:
         """Remove all rows and forget the named loads, but keep the definition."""
 
+    def record_membership(self, policy: str, membership: Membership) -> None:
+        """Note that this existing table is a node of a sharded one. Its rows stay as they are."""
+        raise PlacementRefused(f"{self.name} cannot be a node of a sharded table")
+
     @abstractmethod
     def has_published(self, load_id: str, sequence: int = 0) -> bool:
         """Whether the table has received this named load, or a later one of the same name."""

@@ -36,6 +36,10 @@ class Dialect:
     length_function = "LENGTH"
     # Whether check constraints and triggers can be switched off for a load.
     can_suspend_rules = False
+    # Whether the length of a text column is in UTF-16 code units.
+    counts_utf16 = False
+    # The longest text that can be compared as a key, if there is a limit.
+    longest_key: int | None = None
 
     def text(self, value: str) -> str:
         return literal(value)
@@ -44,9 +48,13 @@ class Dialect:
         """The clause after ORDER BY that keeps the first rows."""
         return f"OFFSET 0 ROWS FETCH NEXT {count} ROWS ONLY"
 
-    def comparable(self, value: str, column: ColumnDefinition) -> str:
-        """A column's value in a form that can be tested for equality."""
-        return value
+    def equal(self, first: str, second: str, column: ColumnDefinition) -> str:
+        """The condition that two values of a column are the same."""
+        return f"{first} = {second}"
+
+    def takes_straight(self, plan: LoadPlan) -> bool:
+        """Whether many connections can write a load into its table. An exclusive lock would let in only one."""
+        return not plan.options.table_lock
 
     def bounded_text(self, column: ColumnDefinition) -> str:
         return f"{'CHAR' if column.padded else 'VARCHAR'}({column.max_length})"
@@ -102,12 +110,23 @@ class Dialect:
 
 
 class Derby(Dialect):
+    counts_utf16 = True
+    longest_key = 32672
+
     def bounded_text(self, column: ColumnDefinition) -> str:
         # Spark sends null text as a CLOB, which a VARCHAR refuses. The load checks the length itself.
         return self.column_types["string"]
 
-    def comparable(self, value: str, column: ColumnDefinition) -> str:
-        return f"CAST({value} AS VARCHAR(32672))" if column.stored_type == StringType() else value
+    def equal(self, first: str, second: str, column: ColumnDefinition) -> str:
+        if column.stored_type != StringType():
+            return super().equal(first, second, column)
+        # A CLOB cannot be compared, and a VARCHAR ignores trailing blanks.
+        as_varchar = " = ".join(f"CAST({value} AS VARCHAR({self.longest_key}))" for value in (first, second))
+        return f"(LENGTH({first}) = LENGTH({second}) AND {as_varchar})"
+
+    def takes_straight(self, plan: LoadPlan) -> bool:
+        refuses_null_clob = (c.sql_type in ("CHAR", "VARCHAR", "LONG VARCHAR") for c in plan.sent_columns if c.nullable)
+        return super().takes_straight(plan) and not any(refuses_null_clob)
 
 
 class Postgres(Dialect):
@@ -128,6 +147,11 @@ class TransactSql(Dialect):
     generated_clause = "AS ({expression})"
     length_function = "LEN"
     can_suspend_rules = True
+    counts_utf16 = True
+
+    def takes_straight(self, plan: LoadPlan) -> bool:
+        """Bulk writers share their table lock."""
+        return True
 
     def text(self, value: str) -> str:
         return "N" + literal(value)

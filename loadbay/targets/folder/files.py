@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from loadbay.shared import Folder
 
 ROWS = "rows"
 _SLICE = "loadbay_slice"
+# What Spark calls the subfolder of null.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Each task moves its finished files into place itself, so ending a job does not take longer with more files.
 _COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -21,7 +24,7 @@ _COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 def store(rows: DataFrame, definition: TableDefinition, folder: Folder, split_by: Sequence[str] = ()) -> None:
     """Write whole rows, in a subfolder per value of `split_by` and, below that, per slice of the table."""
     if definition.slice_by:
-        rows, split_by = rows.withColumn(_SLICE, expression(definition.slice_by).cast("bigint")), [*split_by, _SLICE]
+        rows, split_by = rows.withColumn(_SLICE, _slice_number(definition)), [*split_by, _SLICE]
     rows.write.options(**_COMMIT_BY_TASK).parquet(folder.path, "append", partitionBy=list(split_by))
 
 
@@ -38,3 +41,21 @@ def entry_of(file_path: Column) -> Column:
 
 def load_folder_of(entry: str) -> str:
     return entry.partition("/")[0]
+
+
+def is_sliced_by(definition: TableDefinition, names: Sequence[str]) -> bool:
+    """Whether these columns alone decide a row's slice."""
+    others = (re.escape(column.name) for column in definition.columns if column.name not in names)
+    text = (definition.slice_by or "").replace('""', '"')
+    return bool(text) and not any(re.search(rf"(?<!\w){name}(?!\w)", text, re.IGNORECASE) for name in others)
+
+
+def entries_with(keys: DataFrame, entries: Sequence[str], definition: TableDefinition) -> list[str]:
+    """The entries that can hold rows with these keys, of a table that is sliced by them. No stored row is read."""
+    numbers = keys.select(_slice_number(definition)).distinct().collect()
+    wanted = {"", *(f"{_SLICE}={_NO_VALUE if number is None else number}" for (number,) in numbers)}
+    return [entry for entry in entries if numbers and entry.partition("/")[2] in wanted]
+
+
+def _slice_number(definition: TableDefinition) -> Column:
+    return expression(definition.slice_by).cast("bigint")

@@ -14,13 +14,15 @@ class Manifest:
     """`folders` grows with the number of loads and slices, not with the number of files or rows.
 
     `loads` holds the last sequence number published under each load id, and `last_key` the
-    greatest value handed out for the identity column.
+    greatest value handed out for the identity column. `staged` names the folders that no-duplicates
+    loads are filling, each with its load id, so that a restart in another process finds them.
     """
 
     definition: TableDefinition | None = None
     folders: tuple[str, ...] = ()
     loads: Mapping[str, int] = field(default_factory=dict)
     last_key: int = 0
+    staged: Mapping[str, str | None] = field(default_factory=dict)
 
     @property
     def load_folders(self) -> set[str]:
@@ -37,12 +39,20 @@ class Manifest:
         gone = set(instead_of)
         return replace(self, folders=(*(name for name in self.folders if name not in gone), *added))
 
+    def emptied(self, definition: TableDefinition | None) -> Manifest:
+        return Manifest(definition, staged=self.staged)
+
+    def staging(self, added: Mapping[str, str | None], instead_of: Iterable[str] = ()) -> Manifest:
+        gone = set(instead_of)
+        return replace(self, staged={name: load for name, load in self.staged.items() if name not in gone} | dict(added))
+
     def to_json(self) -> dict:
         return {**vars(self), "definition": self.definition and self.definition.to_json()}
 
     @classmethod
     def from_json(cls, value: dict) -> Manifest:
+        staged = value.get("staged", {})
         if not value.get("definition"):
-            return cls()
+            return cls(staged=staged)
         definition = TableDefinition.from_json(value["definition"])
-        return cls(definition, tuple(value["folders"]), value["loads"], value["last_key"])
+        return cls(definition, tuple(value["folders"]), value["loads"], value["last_key"], staged)

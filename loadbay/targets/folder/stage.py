@@ -30,22 +30,19 @@ if TYPE_CHECKING:
 # The part that holds the rows which a replacement has to write again. No caller's part has this name.
 _SURVIVORS = None
 
-# The unfinished attempt of each named load in this process, by table path and load id.
-_attempts: dict[tuple[str, str], FolderStage] = {}
-
 
 class FolderStage(Stage):
+    """Each folder is noted in the manifest before it is written, and counts only while that note stands."""
+
     def __init__(self, table: FolderTable, plan: LoadPlan):
         self._table = table
         self._plan = plan
         self._parts: dict[str | None, Folder] = {}
-        self._listed_at_start = table.manifest().folders
         self._is_discarded = False
-        self._attempt = table.folder.path, plan.options.load_id
+        manifest = table.manifest()
+        self._listed_at_start = manifest.folders
         if plan.options.load_id:
-            if earlier := _attempts.get(self._attempt):
-                earlier.discard()
-            _attempts[self._attempt] = self
+            self._withdraw([name for name, load_id in manifest.staged.items() if load_id == plan.options.load_id])
 
     def write(self, part: str, rows: DataFrame) -> Counter[int]:
         """The count that verifies the files reads only their footers."""
@@ -70,18 +67,21 @@ class FolderStage(Stage):
         except ConcurrentChange:
             self._parts = parts
             raise
-        if published:
-            self._table.fire_triggers(new_rows, self._plan)
-        else:
+        if not published:
             self._parts = parts
         return published
 
     def discard(self) -> None:
         self._is_discarded = True
-        while self._parts:
-            self._parts.popitem()[1].remove_if_own()
-        if _attempts.get(self._attempt) is self:
-            del _attempts[self._attempt]
+        self._withdraw([folder.name for folder in self._parts.values()])
+        self._parts = {}
+
+    def _withdraw(self, names: list[str]) -> None:
+        """Give staged folders up for good. Those of another process stay on the storage, as unused ones."""
+        if names:
+            listed = self._table.change(lambda now: now.staging({}, instead_of=names)).load_folders
+            for name in set(names) - listed:
+                (self._table.folder / name).remove_if_own()
 
     def _published(
         self, now: Manifest, added: list[str], outdated: list[str], replacing: Replacement | None
@@ -93,15 +93,21 @@ class FolderStage(Stage):
         expected = {Action.CREATE: None, Action.RECREATE: now.definition}.get(plan.action, plan.definition)
         if now.definition != expected or (replacing and now.folders != self._listed_at_start):
             raise ConcurrentChange(f"{self._table.name} was changed while this load was running")
+        own = set(map(files.load_folder_of, added))
+        if not own <= now.staged.keys():
+            raise ConcurrentChange(f"the rows staged for {self._table.name} have been discarded")
         named_load = {options.load_id: options.load_sequence} if options.load_id else {}
-        swapped = now.listing(added, instead_of=outdated if plan.action is Action.APPEND else now.folders)
-        return replace(swapped, definition=plan.definition, loads={**now.loads, **named_load})
+        if plan.action is not Action.APPEND:
+            # The rows of earlier loads go, so their names must be accepted again.
+            now = replace(now, definition=plan.definition, folders=(), loads={})
+        return replace(now.listing(added, outdated).staging({}, own), loads={**now.loads, **named_load})
 
     def _fresh_folder(self, part: str | None) -> Folder:
         if part in self._parts:
-            self._parts[part].remove_if_own()
-        self._parts[part] = self._table.folder.new_child(files.ROWS)
-        return self._parts[part]
+            self._withdraw([self._parts[part].name])
+        self._parts[part] = folder = self._table.folder.new_child(files.ROWS)
+        self._table.change(lambda now: now.staging({folder.name: self._plan.options.load_id}))
+        return folder
 
     def _entries(self) -> list[str]:
         return [entry for folder in self._parts.values() for entry in files.entries_for(folder, self._plan.definition)]
@@ -109,24 +115,28 @@ class FolderStage(Stage):
     def _stage_survivors(self, new_rows: list[str], replacing: Replacement) -> list[str]:
         """Find the entries that hold rows to replace, and stage their other rows. The rest stay put."""
         table, definition = self._table, self._plan.definition
+        by_key = not isinstance(replacing, RowsWhere)
+        keys = replacing.keys_of(table.rows_in(new_rows, definition)) if by_key else None
 
         def select(rows: DataFrame, replaced: bool) -> DataFrame:
-            if isinstance(replacing, RowsWhere):
+            if not by_key:
                 condition = expression(replacing.condition)
                 return rows.where(condition if replaced else ~condition.eqNullSafe(True))
-            keys = table.rows_in(new_rows, definition).select(*map(named, replacing.columns))
             same = (rows[backticked(name)].eqNullSafe(keys[backticked(name)]) for name in replacing.columns)
             return rows.join(keys, reduce(operator.and_, same), "left_semi" if replaced else "left_anti")
 
-        stored = table.rows_in(self._listed_at_start, definition).withColumn("_file", F.col("_metadata.file_path"))
-        hit = select(stored, replaced=True).select(files.entry_of(F.col("_file")).alias("entry")).distinct()
-        found = {name for row in hit.collect() for name in (row.entry, files.load_folder_of(row.entry))}
-        outdated = [entry for entry in self._listed_at_start if entry in found]
+        if by_key and files.is_sliced_by(definition, replacing.columns):
+            outdated = files.entries_with(keys, self._listed_at_start, definition)
+        else:
+            stored = table.rows_in(self._listed_at_start, definition).withColumn("_file", F.col("_metadata.file_path"))
+            hit = select(stored, replaced=True).select(files.entry_of(F.col("_file")).alias("entry")).distinct()
+            found = {name for row in hit.collect() for name in (row.entry, files.load_folder_of(row.entry))}
+            outdated = [entry for entry in self._listed_at_start if entry in found]
         if outdated:
             survivors = select(table.rows_in(outdated, definition), replaced=False)
             store = partial(files.store, definition=definition, folder=self._fresh_folder(_SURVIVORS))
             with supervised(table.spark):
                 kept = counted_write(survivors, None, store).total()
             if not kept:
-                self._parts.pop(_SURVIVORS).remove_if_own()
+                self._withdraw([self._parts.pop(_SURVIVORS).name])
         return outdated

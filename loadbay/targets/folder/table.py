@@ -14,17 +14,17 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.errors import ConcurrentChange, NoSuchTable, TableExists
+from loadbay.errors import ConcurrentChange, InvalidOption, NoSuchTable, TableExists
 from loadbay.functions.frames import named
 from loadbay.functions.ordering import numbered
 from loadbay.functions.sql_text import expression
-from loadbay.functions.values import converted
+from loadbay.functions.values import converted, with_nested_restored
 from loadbay.journal import Journal
 from loadbay.parallel import side_by_side, supervised
-from loadbay.plans.definition import TableDefinition
-from loadbay.plans.load_plan import LoadPlan, plan_load
+from loadbay.plans.definition import Membership, TableDefinition
+from loadbay.plans.load_plan import LoadPlan
 from loadbay.plans.names import TableName
-from loadbay.plans.options import LoadOptions, ReadOptions
+from loadbay.plans.options import ReadOptions
 from loadbay.shared import Folder, scratch_folder
 from loadbay.targets.base import Database, Table
 from loadbay.targets.dialects import SparkSql
@@ -33,12 +33,13 @@ from loadbay.targets.folder.manifest import Manifest
 from loadbay.targets.folder.row_rules import with_rules_applied
 from loadbay.targets.folder.stage import FolderStage
 from loadbay.targets.spark_reads import query_with_spark, with_read_options
-from loadbay.targets.writers import counted_by_value, counted_write, failures_explained
+from loadbay.targets.writers import counted_by_value, counted_write
 
 log = logging.getLogger(__name__)
 
 _DRAFT = "_draft"
 _SHARE = "loadbay_share"
+_FOR_JDBC_ONLY = {"batch_size", "fire_triggers", "isolation_level"}
 
 
 class FolderDatabase(Database):
@@ -67,7 +68,9 @@ class FolderDatabase(Database):
         return query_with_spark(self, text, ReadOptions.parse(options))
 
     def replica(self, **properties) -> FolderDatabase:
-        """Access to files is granted by the file system, so connection properties play no part."""
+        """Access to files is granted by the file system, so there is nothing that credentials could sign in to."""
+        if properties:
+            raise InvalidOption(min(properties), "is for a JDBC database, and a folder would ignore it")
         return FolderDatabase(self.spark, self.folder.path, read_only=True)
 
 
@@ -89,26 +92,36 @@ class FolderTable(Table):
         rows = self.rows_in(manifest.folders, manifest.definition or definition)
         return with_read_options(rows.where(expression(where)) if where else rows, options)
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        definition = self.existing_definition()
+        if not files.is_sliced_by(definition, keys.columns):
+            return self.read()
+        typed = keys.select(*(named(name).try_cast(definition.stored_schema[name].dataType) for name in keys.columns))
+        entries = files.entries_with(typed.toDF(*keys.columns), self.manifest().folders, definition)
+        return with_nested_restored(self.rows_in(entries, definition), definition)
+
     def rows_in(self, folders: Iterable[str], definition: TableDefinition) -> DataFrame:
         paths = [(self.folder / name).path for name in folders]
         return self.spark.read.schema(definition.stored_schema).parquet(*paths, recursiveFileLookup=True)
 
     def create(self, definition: TableDefinition) -> None:
-        if not self.change(lambda manifest: None if manifest.definition else Manifest(definition)):
+        if not self.change(lambda manifest: None if manifest.definition else manifest.emptied(definition)):
             raise TableExists(f"{self.name} exists already")
 
     def drop(self) -> None:
-        self._change_existing(lambda manifest: Manifest())
+        self._change_existing(lambda manifest: manifest.emptied(None))
 
     def truncate(self) -> None:
-        self._change_existing(lambda manifest: Manifest(manifest.definition))
+        self._change_existing(lambda manifest: manifest.emptied(manifest.definition))
+
+    def record_membership(self, policy: str, membership: Membership) -> None:
+        self._change_existing(lambda now: replace(now, definition=now.definition.placed(policy, membership)))
 
     def has_published(self, load_id: str, sequence: int = 0) -> bool:
         return self.manifest().has_published(load_id, sequence)
 
     def staging(self) -> list[str]:
-        history = map(Manifest.from_json, self._journal.history())
-        return self._folders_except({name for manifest in history for name in manifest.load_folders})
+        return [name for name in self.manifest().staged if (self.folder / name).exists()]
 
     def vacuum(self, grace_seconds: float = 0) -> None:
         for name, replaced_at in list(self._replaced_at.items()):
@@ -117,12 +130,14 @@ class FolderTable(Table):
                 self._replaced_at.pop(name, None)
 
     def unused_folders(self) -> list[str]:
-        return [(self.folder / name).path for name in self._folders_except(self.manifest().load_folders)]
+        names = {name for name in self.folder.names() if name.startswith((files.ROWS, _DRAFT))}
+        return [(self.folder / name).path for name in sorted(names - self.manifest().load_folders)]
 
     def check_load(self, plan: LoadPlan) -> None:
         super().check_load(plan)
-        if plan.options.passed_on:
-            log.warning("%s has no use for the options %s", self.name, ", ".join(plan.options.passed_on))
+        options = plan.options
+        if idle := [*options.passed_on, *(options.settings()[name].key for name in options.given & _FOR_JDBC_ONLY)]:
+            log.warning("%s has no use for the options %s", self.name, ", ".join(sorted(idle)))
 
     def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
         """Readers see each partition as it finishes or, under a table lock, all of them at the end."""
@@ -138,7 +153,6 @@ class FolderTable(Table):
         if plan.definition.slice_by:
             slices = files.entries_for(folder, plan.definition)
             self.change(lambda now: now.listing(slices, [folder.name]) if folder.name in now.folders else None)
-        self.fire_triggers([folder.name], plan)
         return written
 
     def adopt(self, finished: Folder, plan: LoadPlan) -> None:
@@ -171,15 +185,6 @@ class FolderTable(Table):
         with supervised(self.spark, plan.options.query_timeout), self._with_identity(rows, plan) as keyed:
             return counted_write(with_rules_applied(keyed, plan), plan.options.num_partitions, store)
 
-    def fire_triggers(self, folders: list[str], plan: LoadPlan) -> None:
-        for trigger in plan.definition.triggers if plan.options.fire_triggers else ():
-            target = FolderTable(self.database, TableName(self.name.schema, trigger.into))
-            rows = self.rows_in(folders, plan.definition).select(*map(named, trigger.columns))
-            existing, options = target.existing_definition(), LoadOptions(ignore_nullability=True)
-            copying = plan_load(rows.schema, target.name, existing, "append", options, case_sensitive=True)
-            with failures_explained(f"the rows are in {self.name}, but its trigger {trigger.name} failed"):
-                target.insert(rows, copying)
-
     @contextmanager
     def _with_identity(self, rows: DataFrame, plan: LoadPlan) -> Iterator[DataFrame]:
         """Keys come from a block reserved in the manifest, so that concurrent loads never share one."""
@@ -202,7 +207,6 @@ class FolderTable(Table):
         if not self.change(lambda now: now.listing(added) if now.has_columns_of(plan.definition) else None):
             folder.remove_if_own()
             raise ConcurrentChange(f"{self.name} was changed while this load was running")
-        self.fire_triggers([folder.name], plan)
 
     def _change_existing(self, step: Callable[[Manifest], Manifest]) -> Manifest:
         changed = self.change(lambda manifest: manifest.definition and step(manifest))
@@ -210,9 +214,6 @@ class FolderTable(Table):
             raise NoSuchTable(f"{self.name} does not exist")
         return changed
 
-    def _folders_except(self, used: set[str]) -> list[str]:
-        return [name for name in self.folder.names() if name.startswith((files.ROWS, _DRAFT)) and name not in used]
-
 
 def insert_shares(rows: DataFrame, share: Column, tables: Mapping[int, FolderTable], plan: LoadPlan) -> Counter[int]:
     """Add each row to the table whose key is its `share`, and return the rows that each table got.

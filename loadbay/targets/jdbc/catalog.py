@@ -78,7 +78,9 @@ def shape(connection: Connection, name: TableName) -> str:
     return digest(*(repr((column, facts[:3])) for column, facts in _column_facts(connection, name).items()))
 
 
-def describe_columns(connection: Connection, name: TableName, read_as: StructType) -> list[ColumnDefinition]:
+def describe_columns(
+    connection: Connection, name: TableName, read_as: StructType, counts_utf16: bool
+) -> list[ColumnDefinition]:
     """Add what the catalog knows about each column to the types that Spark reads them as."""
     by_name = _column_facts(connection, name)
     columns = []
@@ -95,6 +97,7 @@ def describe_columns(connection: Connection, name: TableName, read_as: StructTyp
                 generated=(default or "").removeprefix("GENERATED ALWAYS AS ") if generated == "YES" else None,
                 identity=identity == "YES",
                 sql_type=sql_type,
+                counts_utf16=bounded and counts_utf16,
             )
         )
     return columns

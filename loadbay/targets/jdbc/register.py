@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.protocol import Py4JJavaError
 
 from loadbay.functions.sql_text import literal
@@ -10,6 +12,8 @@ from loadbay.targets.dialects import Dialect
 from loadbay.targets.jdbc.catalog import OWN_PREFIX, catalog_lock, digest, ensure_schema, list_tables, sql_name
 from loadbay.targets.jdbc.connection import Connection
 
+DEFINITION = "definition"
+
 
 class Register:
     """A small table of the library's own, with a value for each subject that it records about a table.
@@ -55,12 +59,13 @@ class Register:
         self._connection.execute(f"{update} recorded = ? {where}", value)
         return before
 
-    def forget(self, but: str = "") -> None:
+    def forget(self, but: Sequence[str] = ()) -> None:
         if self.exists:
-            self._connection.execute(f"DELETE FROM {self._sql_name} {self._where(but, '<>')}")
+            others = "".join(f" AND subject_key <> {literal(digest(subject))}" for subject in but)
+            self._connection.execute(f"DELETE FROM {self._sql_name} WHERE table_key = {literal(self._key)}{others}")
 
-    def _where(self, subject: str, comparison: str = "=") -> str:
-        return f"WHERE table_key = {literal(self._key)} AND subject_key {comparison} {literal(digest(subject))}"
+    def _where(self, subject: str) -> str:
+        return f"WHERE table_key = {literal(self._key)} AND subject_key = {literal(digest(subject))}"
 
     def _is_created(self) -> bool:
         return self._name in list_tables(self._connection, self._name.schema, self._name.table)

@@ -15,21 +15,22 @@ from typing import TYPE_CHECKING
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StringType
 
-from loadbay.errors import CountMismatch
+from loadbay.errors import CountMismatch, InvalidOption
 from loadbay.functions.sql_text import quoted
 from loadbay.plans.definition import ColumnDefinition, TableDefinition
 from loadbay.plans.load_plan import LoadPlan
 from loadbay.plans.names import TableName
 from loadbay.plans.options import ISOLATION_LEVELS
-from loadbay.plans.replacement import Replacement, RowsWhere
+from loadbay.plans.replacement import Replacement, RowsWhere, RowsWithSameKey
 from loadbay.plans.save_modes import Action
 from loadbay.shared import pinned
 from loadbay.targets.base import Stage
 from loadbay.targets.jdbc import catalog
 from loadbay.targets.jdbc.catalog import catalog_lock, digest, sql_name
 from loadbay.targets.jdbc.connection import Connection, was_rolled_back
+from loadbay.targets.jdbc.register import DEFINITION
 from loadbay.targets.writers import counted_write
 
 if TYPE_CHECKING:
@@ -40,6 +41,9 @@ SECONDS_BEFORE_RETRIES = (0.1, 1, 10)
 
 _CHUNK = "loadbay_chunk"
 
+# The part that holds only the keys of rows to remove. No caller's part has this name.
+_REMOVED = None
+
 
 class JdbcStage(Stage):
     def __init__(self, table: JdbcTable, plan: LoadPlan):
@@ -47,12 +51,12 @@ class JdbcStage(Stage):
         self.plan = plan
         self._database = table.database
         self._load_key = digest(plan.options.load_id or uuid.uuid4().hex)
-        self._parts: dict[str, TableName] = {}
+        self._parts: dict[str | None, TableName] = {}
         with catalog_lock, self._database.connect() as connection:
             for leftover in table.staging_tables(connection, self._load_key):
                 connection.execute(f"DROP TABLE {sql_name(leftover)}")
 
-    def write(self, part: str, rows: DataFrame) -> Counter[int]:
+    def write(self, part: str | None, rows: DataFrame) -> Counter[int]:
         """A task that commits and is then run again doubles its rows, which the count reveals.
 
         The input is pinned in numbered chunks, so that only the chunks concerned are sent anew.
@@ -77,6 +81,8 @@ class JdbcStage(Stage):
 
     def publish(self, replacing: Replacement | None) -> bool:
         """A transaction that loses out to another one is tried again, since staging anew would cost far more."""
+        if isinstance(replacing, RowsWithSameKey) and replacing.removed is not None:
+            self.write(_REMOVED, replacing.removed.toDF(*replacing.columns))
         for seconds in SECONDS_BEFORE_RETRIES:
             try:
                 return self._publish_in_one_transaction(replacing)
@@ -103,11 +109,14 @@ class JdbcStage(Stage):
                         if int(last or -1) >= options.load_sequence:
                             connection.java.rollback()
                             return False
+                    if self.plan.action is not Action.APPEND:
+                        # The rows of earlier loads go, so their names must be accepted again.
+                        register.forget(but=(DEFINITION, f"load {options.load_id}"))
                     self._make_room(connection, replacing)
                     self._copy_parts(connection)
         return True
 
-    def _fresh_table(self, part: str) -> TableName:
+    def _fresh_table(self, part: str | None) -> TableName:
         if part in self._parts:
             self._drop(part)
         plain = [replace(c, nullable=True, default=None, identity=False, sql_type=None) for c in self.plan.sent_columns]
@@ -119,7 +128,7 @@ class JdbcStage(Stage):
         self._parts[part] = name
         return name
 
-    def _drop(self, part: str) -> None:
+    def _drop(self, part: str | None) -> None:
         with catalog_lock, self._database.connect() as connection:
             name = self._parts.pop(part)
             if catalog.find_table(connection, name):
@@ -142,11 +151,19 @@ class JdbcStage(Stage):
             keys = [column for column in self.plan.sent_columns if column.name in replacing.columns]
             same = " AND ".join(self._same_value(target, "staged", column) for column in keys)
             for staging in map(sql_name, self._parts.values()):
+                self._require_comparable(connection, staging, keys)
                 connection.execute(f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same})")
 
+    def _require_comparable(self, connection: Connection, staging: str, keys: list[ColumnDefinition]) -> None:
+        dialect = self._database.dialect
+        for name in (key.name for key in keys if dialect.longest_key and key.stored_type == StringType()):
+            ((longest,),) = connection.select(f"SELECT MAX({dialect.length_function}({quoted(name)})) FROM {staging}")
+            if int(longest or 0) > dialect.longest_key:
+                raise InvalidOption("replacing", f"{name} has a key of more than {dialect.longest_key} characters")
+
     def _same_value(self, left: str, right: str, column: ColumnDefinition) -> str:
         first, second = (f"{side}.{quoted(column.name)}" for side in (left, right))
-        equal = " = ".join(self._database.dialect.comparable(value, column) for value in (first, second))
+        equal = self._database.dialect.equal(first, second, column)
         return f"({equal} OR ({first} IS NULL AND {second} IS NULL))" if column.nullable else equal
 
     def _copy_parts(self, connection: Connection) -> None:
@@ -159,7 +176,7 @@ class JdbcStage(Stage):
         insert = f"{dialect.insert_into(target, plan.options)} ({', '.join(names)}) SELECT {', '.join(values)}"
         rules_query = dialect.active_rules(target)
         switches = dialect.around_insert(target, plan, connection.select(rules_query) if rules_query else [])
-        inserts = [f"{insert} FROM {sql_name(staging)}" for staging in self._parts.values()]
+        inserts = [f"{insert} FROM {sql_name(name)}" for part, name in self._parts.items() if part is not _REMOVED]
         for statement in (*(off for off, _ in switches), *inserts, *(on for _, on in switches)):
             connection.execute(statement)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections import Counter
 from collections.abc import Mapping
@@ -10,30 +11,28 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from loadbay.errors import InvalidOption, LoadbayError, NoSuchTable, TableExists
+from loadbay.errors import InvalidOption, NoSuchTable, TableExists
 from loadbay.functions.frames import backticked, named
-from loadbay.functions.sql_text import LITERAL_PATTERN, expression, quoted
+from loadbay.functions.sql_text import LITERAL_PATTERN, expression
 from loadbay.parallel import supervised
-from loadbay.plans.definition import ColumnDefinition, TableDefinition, chosen_types
+from loadbay.plans.definition import ColumnDefinition, Membership, TableDefinition, chosen_types
 from loadbay.plans.load_plan import LoadPlan
 from loadbay.plans.names import DEFAULT_SCHEMA, TableName
 from loadbay.plans.options import ISOLATION_LEVELS, LoadOptions, ReadOptions, fold_keys
+from loadbay.plans.save_modes import Action
 from loadbay.targets.base import Database, Table
 from loadbay.targets.dialects import dialect_for
 from loadbay.targets.jdbc import catalog
 from loadbay.targets.jdbc.catalog import OWN_PREFIX, catalog_lock, digest, sql_name
 from loadbay.targets.jdbc.connection import Connection, fetch
-from loadbay.targets.jdbc.register import Register
+from loadbay.targets.jdbc.register import DEFINITION, Register
+from loadbay.targets.jdbc.split_reads import LENGTH_COLUMN, split_read
 from loadbay.targets.jdbc.stage import JdbcStage
 from loadbay.targets.writers import counted_write
 
-# Unless told otherwise, a read opens a connection for each this many keys, up to a number that a server can bear.
-KEYS_PER_CONNECTION = 1_000_000
-MOST_CONNECTIONS = 64
+log = logging.getLogger(__name__)
 
-_DEFINITION = "definition"
 _CONSTANT_DEFAULT = rf"\(*N?({LITERAL_PATTERN}|[-+]?[0-9.]+|true|false|current_date|current_timestamp)\)*(::.*)?"
 
 
@@ -82,8 +81,10 @@ class JdbcDatabase(Database):
 
     def append(self, rows: DataFrame, name: TableName, options: LoadOptions) -> None:
         """Each partition is sent in batches and committed as one transaction."""
-        # Spark's writer does not know SNAPSHOT. Its inserts read nothing, so a snapshot would change nothing.
-        level = "READ_COMMITTED" if options.isolation_level == "SNAPSHOT" else options.isolation_level
+        level = options.isolation_level
+        if level == "SNAPSHOT":
+            level = "READ_COMMITTED"
+            log.warning("Spark's writer lacks SNAPSHOT, so rows go to %s as %s; its inserts read nothing", name, level)
         writer = rows.write.format("jdbc").mode("append")
         writer = writer.options(**{**self.dialect.bulk_properties(options), **self.properties, **options.passed_on})
         with supervised(self.spark):
@@ -105,11 +106,11 @@ class JdbcTable(Table):
             if not self._locate(connection):
                 return None
             read_as = self.database.reader(sql_name(self.name)).load().schema
-            columns = catalog.describe_columns(connection, self.name, read_as)
-            recorded = json.loads(self.register(connection).get(_DEFINITION) or "{}")
+            columns = catalog.describe_columns(connection, self.name, read_as, self.database.dialect.counts_utf16)
+            recorded = json.loads(self.register(connection).get(DEFINITION) or "{}")
             if recorded.get("shape") != catalog.shape(connection, self.name):
                 return TableDefinition(tuple(columns))
-        created = TableDefinition.from_json(recorded[_DEFINITION])
+        created = TableDefinition.from_json(recorded[DEFINITION])
         refined = tuple(
             replace(then, nullable=now.nullable, default=now.default) for then, now in zip(created.columns, columns)
         )
@@ -119,11 +120,10 @@ class JdbcTable(Table):
         types = {field.name: field.dataType for field in definition.stored_schema}
         types |= chosen_types(list(types), options.custom_schema, "customSchema")
         schema = ", ".join(f"{backticked(name)} {data_type.simpleString()}" for name, data_type in types.items())
-        source = sql_name(self.name)
-        if where:
-            source = f"(SELECT * FROM {source} WHERE {where}) {OWN_PREFIX}query"
-        split = {} if options.partition_column else self._split_by_key(definition, options)
-        return self.database.reader(source).options(**options.as_text() | split).load(customSchema=schema)
+        with self.database.connect(options.query_timeout or 0) as connection:
+            source, split = split_read(connection, self.database.dialect, self.name, definition, where, options)
+        rows = self.database.reader(source).options(**options.as_text() | split).load(customSchema=schema)
+        return rows.drop(LENGTH_COLUMN)
 
     def count(self) -> int:
         with self.database.connect() as connection:
@@ -147,7 +147,13 @@ class JdbcTable(Table):
         self.database.require_writable()
         with catalog_lock, self.database.connect() as connection, connection.transaction():
             connection.execute(f"TRUNCATE TABLE {sql_name(self._existing_name(connection))}")
-            self.register(connection).forget(but=_DEFINITION)
+            self.register(connection).forget(but=[DEFINITION])
+
+    def record_membership(self, policy: str, membership: Membership) -> None:
+        self.database.require_writable()
+        definition = self.existing_definition().placed(policy, membership)
+        with catalog_lock, self.database.connect() as connection:
+            self._record(connection, definition)
 
     def has_published(self, load_id: str, sequence: int = 0) -> bool:
         with self.database.connect() as connection:
@@ -170,7 +176,16 @@ class JdbcTable(Table):
                 raise InvalidOption(options.settings()[flag].key, "cannot be switched off in this database")
 
     def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
+        """What the writers cannot send straight, such as a load under an exclusive lock, goes through staging."""
         options = plan.options
+        if not self.database.dialect.takes_straight(plan):
+            stage = self.open_stage(replace(plan, action=Action.APPEND))
+            try:
+                written = stage.write("all", rows)
+                stage.publish(None)
+            finally:
+                stage.discard()
+            return written
         if not options.keep_nulls and not self.database.dialect.can_suspend_rules:
             rows = rows.select(*(_or_default(column).alias(column.name) for column in plan.sent_columns))
         return counted_write(rows, options.num_partitions, lambda sent: self.database.append(sent, self.name, options))
@@ -191,32 +206,18 @@ class JdbcTable(Table):
 
     def create_in(self, connection: Connection, definition: TableDefinition) -> None:
         """Create the table, and record its definition if the catalog alone would not give it back."""
-        if definition.triggers:
-            raise LoadbayError("the triggers of a JDBC table have to be created in the database")
-        dialect, register = self.database.dialect, self.register(connection)
         if self.name.database is None:
             catalog.ensure_schema(connection, self.name.schema)
-        connection.execute(dialect.create_table(sql_name(self.name), definition))
+        connection.execute(self.database.dialect.create_table(sql_name(self.name), definition))
         is_plain = not (definition.policy or definition.checks) and all(map(_reads_back_unaided, definition.columns))
-        if register.exists or not is_plain:
-            register.ensure(dialect)
-            record = {_DEFINITION: definition.to_json(), "shape": catalog.shape(connection, self.name)}
-            register.swap(_DEFINITION, json.dumps(record))
-
-    def _split_by_key(self, definition: TableDefinition, options: ReadOptions) -> dict[str, object]:
-        """Read options that spread a large table over connections by the first column of its primary key.
-
-        The key's index gives its least and greatest value at once, and finds each range without a scan.
-        """
-        whole_numbers = [column.name for column in definition.columns if isinstance(column.data_type, IntegralType)]
-        with self.database.connect() as connection:
-            key = catalog.first_key_column(connection, self.name)
-            if key not in whole_numbers:
-                return {}
-            queries = (f"SELECT {end}({quoted(key)}) FROM {sql_name(self.name)}" for end in ("MIN", "MAX"))
-            lower, upper = (int(connection.select(query)[0][0] or 0) for query in queries)
-        ranges = options.num_partitions or min((upper - lower) // KEYS_PER_CONNECTION + 1, MOST_CONNECTIONS)
-        return {"partitionColumn": quoted(key), "lowerBound": lower, "upperBound": upper, "numPartitions": ranges}
+        if self.register(connection).exists or not is_plain:
+            self._record(connection, definition)
+
+    def _record(self, connection: Connection, definition: TableDefinition) -> None:
+        register = self.register(connection)
+        register.ensure(self.database.dialect)
+        record = {DEFINITION: definition.to_json(), "shape": catalog.shape(connection, self.name)}
+        register.swap(DEFINITION, json.dumps(record))
 
     def _locate(self, connection: Connection) -> bool:
         found = catalog.find_table(connection, self.name)

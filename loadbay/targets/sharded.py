@@ -6,21 +6,23 @@ No transaction spans the nodes, so loads are best effort.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.errors import CountMismatch, NoSuchTable, PlacementRefused
+from loadbay.errors import CountMismatch, NoSuchTable, PlacementRefused, TableExists
 from loadbay.functions.frames import lookup_in, named, union_all
 from loadbay.functions.ordering import place_in_partition
 from loadbay.functions.sql_text import expression
 from loadbay.parallel import side_by_side
-from loadbay.plans.definition import TableDefinition
+from loadbay.plans.definition import Membership, TableDefinition
 from loadbay.plans.load_plan import LoadPlan
+from loadbay.plans.names import TableName
 from loadbay.plans.options import BY_ROW, POLICIES, REPLICATED, ROUND_ROBIN, LoadOptions, ReadOptions
 from loadbay.plans.sql_types import UNSHARDABLE_TYPES
 from loadbay.shared import pinned
@@ -66,15 +68,27 @@ class ShardedDatabase(Database):
 
 
 class ShardedTable(Table):
+    """Each node records its number and those of all others, and every read and load starts from these records.
+
+    So the order in which a caller lists the nodes does not matter, a stranger among them is left
+    alone, and a list that lacks a node is refused.
+    """
+
     database: ShardedDatabase
 
-    @cached_property
+    def __init__(self, database: ShardedDatabase, name: TableName):
+        super().__init__(database, name)
+        self._listed = {no: node.table(str(name)) for no, node in database.nodes.items()}
+        self._layout: _Layout | None = None
+
+    @property
     def shards(self) -> dict[int, Table]:
-        """The ordinary table on each node."""
-        return {no: node.table(str(self.name)) for no, node in self.database.nodes.items()}
+        """The ordinary table on each node, by its recorded number or, without records, by the listed one."""
+        return self._found().shards or self._listed
 
     def definition(self) -> TableDefinition | None:
-        return next(filter(None, (shard.definition() for shard in self.shards.values())), None)
+        self._layout = None
+        return self._found().definition
 
     def scan(self, definition: TableDefinition, where: str | None, options: ReadOptions) -> DataFrame:
         return union_all(shard.scan(definition, where, options) for shard in self._shards_to_read(definition))
@@ -85,59 +99,79 @@ class ShardedTable(Table):
 
     def read_nodes(self) -> DataFrame:
         """What every node holds, whatever the policy, with the node's number in a last column."""
-        shards = self.existing_shards().items()
-        return union_all(shard.read().withColumn(NODE_COLUMN, F.lit(no)) for no, shard in shards)
-
-    def existing_shards(self) -> dict[int, Table]:
-        shards = {no: shard for no, shard in self.shards.items() if shard.exists()}
-        if not shards:
-            raise NoSuchTable(f"{self.name} does not exist")
-        return shards
+        self.existing_definition()
+        return union_all(shard.read().withColumn(NODE_COLUMN, F.lit(no)) for no, shard in self.all_shards().items())
 
     def all_shards(self) -> dict[int, Table]:
-        """Like `shards`, but every node has to have the table."""
-        if lacking := sorted(self.shards.keys() - self.existing_shards().keys()):
-            raise NoSuchTable(f"{self.name} is missing on the nodes {lacking}")
+        """Like `shards`, but every node has to be listed and to have the table."""
+        if lacking := self._found().lacking:
+            raise NoSuchTable(f"{self.name} is missing on the nodes {lacking}, or these are not listed")
         return self.shards
 
     def create(self, definition: TableDefinition) -> None:
-        definition = definition.with_policy(_known_policy(definition.policy or ROUND_ROBIN))
-        for column in definition.columns:
-            if column.sql_type in UNSHARDABLE_TYPES:
-                raise PlacementRefused(f"column {column.name} is {column.sql_type}, which cannot be sharded")
-        side_by_side(self.spark, lambda shard: shard.create(definition), self.shards.values())
+        policy, table_id = _policy_for(definition, definition.policy or ROUND_ROBIN), uuid.uuid4().hex
+        if self.exists():
+            raise TableExists(f"{self.name} exists already")
+
+        def create_on(no: int) -> None:
+            self._listed[no].create(definition.placed(policy, Membership(table_id, no, tuple(self._listed))))
+
+        self._layout = None
+        side_by_side(self.spark, create_on, self._listed)
+
+    def register_nodes(self, policy: str) -> None:
+        """Make one sharded table of equal plain tables that exist on all listed nodes. No row is touched.
+
+        A registration that was interrupted is completed by the same call.
+        """
+        found = {no: shard.existing_definition() for no, shard in self._listed.items()}
+        first = found[min(found)]
+        if unlike := [no for no, definition in found.items() if definition.placed(None) != first.placed(None)]:
+            raise PlacementRefused(f"{self.name} has another definition on the nodes {unlike}")
+        table_id = next((d.membership.table_id for d in found.values() if d.membership), uuid.uuid4().hex)
+        wanted = {no: (_policy_for(first, policy), Membership(table_id, no, tuple(found))) for no in found}
+        if any(d.membership and (d.policy, d.membership) != wanted[no] for no, d in found.items()):
+            raise PlacementRefused(f"{self.name} is registered already, in another way")
+        self._layout = None
+        side_by_side(self.spark, lambda no: self._listed[no].record_membership(*wanted[no]), found)
 
     def create_for(self, plan: LoadPlan) -> None:
-        self.create(plan.definition.with_policy(plan.options.policy))
+        self.create(plan.definition.placed(plan.options.policy))
 
     def drop(self) -> None:
-        side_by_side(self.spark, lambda shard: shard.drop(), self.existing_shards().values())
+        self.existing_definition()
+        shards, self._layout = self.shards, None
+        side_by_side(self.spark, lambda shard: shard.drop(), shards.values())
 
     def truncate(self) -> None:
-        side_by_side(self.spark, lambda shard: shard.truncate(), self.existing_shards().values())
+        self.existing_definition()
+        side_by_side(self.spark, lambda shard: shard.truncate(), self.all_shards().values())
 
     def has_published(self, load_id: str, sequence: int = 0) -> bool:
-        return all(shard.has_published(load_id, sequence) for shard in self.shards.values())
+        return self.exists() and all(shard.has_published(load_id, sequence) for shard in self.all_shards().values())
 
     def staging(self) -> list[str]:
-        return [name for shard in self.shards.values() for name in shard.staging()]
+        return [name for shard in self._listed.values() for name in shard.staging()]
 
     def vacuum(self, grace_seconds: float = 0) -> None:
-        for shard in self.shards.values():
+        for shard in self._listed.values():
             shard.vacuum(grace_seconds)
 
     def unused_folders(self) -> list[str]:
-        return [path for shard in self.shards.values() for path in shard.unused_folders()]
+        return [path for shard in self._listed.values() for path in shard.unused_folders()]
 
     def check_load(self, plan: LoadPlan) -> None:
         wanted = _known_policy(plan.options.policy)
         if not plan.action.defines_table and plan.definition.policy != wanted:
-            raise PlacementRefused(f"{self.name} is {plan.definition.policy or 'not sharded'}, not {wanted}")
+            actual = plan.definition.policy or "not sharded until its nodes are registered"
+            raise PlacementRefused(f"{self.name} is {actual}, not {wanted}")
         if plan.options.no_duplicates:
             raise PlacementRefused(_NO_TRANSACTION)
         if any(column.identity for column in plan.definition.columns) and not plan.options.keep_identity:
             raise PlacementRefused("each node would assign identity values on its own: set keepIdentity")
-        for shard in (self.shards if plan.action.defines_table else self.all_shards()).values():
+        # A table can be made anew although a node has lost it, but not while a node is left out.
+        starts_afresh = plan.action.defines_table and len(self._listed) >= len(self._found().numbers)
+        for shard in (self._listed if starts_afresh else self.all_shards()).values():
             shard.check_load(plan)
 
     def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
@@ -198,9 +232,45 @@ class ShardedTable(Table):
     def _shards_to_read(self, definition: TableDefinition) -> list[Table]:
         """Any one replica holds a whole replicated table, but a round-robin table needs all nodes."""
         if definition.policy == REPLICATED:
-            return [next(iter(self.existing_shards().values()))]
+            return [next(iter(self.shards.values()))]
         return list(self.all_shards().values())
 
+    def _found(self) -> _Layout:
+        self._layout = layout = self._layout or self._ask_nodes()
+        return layout
+
+    def _ask_nodes(self) -> _Layout:
+        found = {no: definition for no, shard in self._listed.items() if (definition := shard.definition())}
+        first = next(iter(found.values()), None)
+        records = {no: definition.membership for no, definition in found.items()}
+        if not any(records.values()):
+            return _Layout(first, {no: self._listed[no] for no in found}, tuple(self._listed))
+        if len({record and record.table_id for record in records.values()}) > 1:
+            raise PlacementRefused(f"the listed nodes hold different tables called {self.name}")
+        listed_as = {record.node_no: no for no, record in records.items()}
+        shards = {node_no: self._listed[no] for node_no, no in sorted(listed_as.items())}
+        return _Layout(first.placed(first.policy), shards, first.membership.node_numbers)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """What the listed nodes hold: the table's definition, its shards by their numbers, and all its numbers."""
+
+    definition: TableDefinition | None
+    shards: dict[int, Table]
+    numbers: tuple[int, ...]
+
+    @property
+    def lacking(self) -> list[int]:
+        return [no for no in self.numbers if no not in self.shards]
+
+
+def _policy_for(definition: TableDefinition, policy: str) -> str:
+    for column in definition.columns:
+        if column.sql_type in UNSHARDABLE_TYPES:
+            raise PlacementRefused(f"column {column.name} is {column.sql_type}, which cannot be sharded")
+    return _known_policy(policy)
+
 
 def _known_policy(policy: str) -> str:
     if policy not in POLICIES:

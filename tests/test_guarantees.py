@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay import BEST_EFFORT, NO_DUPLICATES, Action, RowsWhere, RowsWithSameKey, StagedLoad, load
-from loadbay.errors import InvalidOption, LoadFailed, SchemaMismatch
+from loadbay.errors import InvalidOption, LoadbayError, LoadFailed, SchemaMismatch
 from loadbay.parallel import side_by_side
 from tests.helpers import assert_rows, failing_at
 
@@ -77,6 +77,28 @@ def test_a_named_load_is_published_once(spark, table):
     assert not table.has_published("a")
 
 
+@pytest.mark.parametrize("guarantee", [BEST_EFFORT, NO_DUPLICATES])
+@pytest.mark.parametrize("truncate", [False, True])
+def test_a_named_load_is_taken_again_after_an_overwrite(spark, table, guarantee, truncate):
+    load(spark.range(2), table, "append", loadId="a", **EXACTLY_ONCE)
+    load(spark.range(2, 4), table, "overwrite", truncate=truncate, **EXACTLY_ONCE | {"reliabilityLevel": guarantee})
+    load(spark.range(2), table, "append", loadId="a", **EXACTLY_ONCE)
+    assert_rows(table.read(), numbers(range(4)))
+
+
+def test_a_named_overwrite_remembers_itself(spark, table):
+    actions = [load(spark.range(2), table, "overwrite", loadId="a", **EXACTLY_ONCE).action for _ in range(2)]
+    assert actions == [Action.RECREATE, Action.SKIP]
+
+
+def test_an_attempt_that_a_restart_has_discarded_cannot_publish(spark, table):
+    with StagedLoad(spark.range(1), table, "append", loadId="a", **EXACTLY_ONCE) as stopped:
+        stopped.add("all", spark.range(5))
+        with StagedLoad(spark.range(1), table, "append", loadId="a", **EXACTLY_ONCE), pytest.raises(LoadbayError):
+            stopped.publish()
+    assert table.count() == 3
+
+
 def test_a_restart_discards_the_staging_of_its_own_load_only(spark, table):
     stopped, other = (StagedLoad(spark.range(1), table, "append", loadId=n, **EXACTLY_ONCE) for n in "ab")
     stopped.add("all", spark.range(100, 105))

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import loadbay
-from loadbay import NO_DUPLICATES, ColumnDefinition, TableDefinition, load
+from loadbay import BEST_EFFORT, NO_DUPLICATES, ColumnDefinition, RowsWithSameKey, TableDefinition, load
 from loadbay.errors import CountMismatch, InvalidOption, LoadbayError, LoadFailed
 from loadbay.plans.load_plan import plan_load
 from loadbay.plans.names import TableName
-from loadbay.plans.options import LoadOptions
+from loadbay.plans.options import ISOLATION_LEVELS, LoadOptions
 from loadbay.targets.dialects import Postgres, TransactSql, dialect_for
+from loadbay.targets.jdbc import split_reads
 from loadbay.targets.jdbc.connection import Connection
 from loadbay.targets.jdbc.sign_in import SignIn
 from tests.helpers import assert_rows, frame, plan_of, settings
+from tests.odd_tables import EMOJI
 
 
 def execute(database, *statements):
@@ -167,11 +169,68 @@ def test_a_table_that_could_not_be_created_anew_is_not_dropped(spark, numbers):
 
 
 @pytest.mark.parametrize("level", ["READ_UNCOMMITTED", "READ_COMMITTED", "REPEATABLE_READ", "SERIALIZABLE"])
-def test_loads_run_at_each_isolation_level_and_under_a_lock(spark, derby, level):
-    table = derby.table("numbers")
-    load(spark.range(5), table, isolationLevel=level)
-    load(spark.range(5), table, "append", isolationLevel=level, tableLock=True, reliabilityLevel=NO_DUPLICATES)
-    assert table.count() == 10
+@pytest.mark.parametrize("guarantee", [BEST_EFFORT, NO_DUPLICATES])
+def test_a_locked_load_holds_the_table_at_the_chosen_isolation_level(spark, derby, monkeypatch, level, guarantee):
+    table, run, seen = derby.create_table("numbers", "id bigint not null"), Connection.execute, []
+    locks = "SELECT mode FROM SYSCS_DIAG.LOCK_TABLE WHERE tablename = 'numbers' AND type = 'TABLE'"
+
+    def watch_the_insert(connection, sql, *parameters):
+        if sql.startswith("INSERT"):
+            seen.append((connection.java.getTransactionIsolation(), ("X",) in connection.select(locks)))
+        return run(connection, sql, *parameters)
+
+    monkeypatch.setattr(Connection, "execute", watch_the_insert)
+    load(spark.range(5), table, "append", isolationLevel=level)
+    load(spark.range(5), table, "append", isolationLevel=level, tableLock=True, reliabilityLevel=guarantee)
+    assert seen == [(ISOLATION_LEVELS[level], True)]
+    assert table.count() == 10 and table.staging() == []
+
+
+@pytest.mark.parametrize("guarantee", [BEST_EFFORT, NO_DUPLICATES])
+def test_bounded_text_columns_made_by_others_take_nulls_and_cut_nothing(spark, derby, guarantee):
+    execute(derby, "CREATE TABLE notes (note VARCHAR(4))")
+    table, notes = derby.table("notes"), [(None,), ("",), ("ab  ",), (EMOJI * 2,)]
+    load(frame(spark, "note string", *notes), table, "append", reliabilityLevel=guarantee)
+    with pytest.raises(LoadFailed, match="NOTE is longer than 4"):
+        load(frame(spark, "note string", (EMOJI * 2 + " ",)), table, "append", reliabilityLevel=guarantee)
+    assert_rows(table.read(), notes)
+
+
+@pytest.mark.parametrize("guarantee", [BEST_EFFORT, NO_DUPLICATES])
+def test_the_triggers_of_the_database_fire_once_for_each_row(spark, derby, guarantee):
+    trigger = "CREATE TRIGGER noted AFTER INSERT ON items REFERENCING NEW AS n FOR EACH ROW INSERT INTO audit VALUES (n.id)"
+    execute(derby, "CREATE TABLE items (id BIGINT NOT NULL)", "CREATE TABLE audit (id BIGINT)", trigger)
+    load(spark.range(0, 5, 1, 1), derby.table("items"), "append", fireTriggers=True, reliabilityLevel=guarantee)
+    assert_rows(derby.table("audit").read(), spark.range(5))
+
+
+def test_text_keys_are_compared_whole_or_refused(spark, derby):
+    table, long = derby.table("words"), "x" * derby.dialect.longest_key
+    load(frame(spark, "word string", ("a",), ("a ",), (long + "y",)), table)
+    by_word = {"replacing": RowsWithSameKey(("word",)), "reliabilityLevel": NO_DUPLICATES}
+    load(frame(spark, "word string", ("a",), (long,)), table, "append", **by_word)
+    with pytest.raises(InvalidOption, match="more than 32672"):
+        load(frame(spark, "word string", (long + "z",)), table, "append", **by_word)
+    assert_rows(table.read(), [("a",), ("a ",), (long,), (long + "y",)])
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "id * 90000000000000000",
+        "CAST(id / 3 AS DECIMAL(9, 2))",
+        "date_add(DATE'2021-01-01', CAST(id AS INT))",
+        "timestamp_seconds(id * 1000)",
+        "repeat('x', CAST(id AS INT))",
+    ],
+)
+def test_a_table_without_a_key_is_read_through_several_connections(spark, derby, monkeypatch, value):
+    rows, table = spark.range(100).selectExpr(f"if(id > 0, {value}, NULL) AS value", "true AS flag"), derby.table("rows")
+    load(rows, table)
+    assert table.read(numPartitions=3).rdd.getNumPartitions() == 3
+    monkeypatch.setattr(split_reads, "ROWS_PER_CONNECTION", 25)
+    assert [20 <= size <= 30 for _, size in table.read().groupBy(F.spark_partition_id()).count().collect()] == [True] * 4
+    assert_rows(table.read(), rows)
 
 
 def test_each_dialect_spells_a_definition_its_own_way(spark):

@@ -9,6 +9,7 @@ from loadbay.jobs import (
     modelling,
     planned_loads,
     reads,
+    recovery,
     reporting,
     sales,
     save_modes,
@@ -27,6 +28,7 @@ SQL_BY_JOB = {
     census.census_untyped_load: census.CENSUS_RAW_FIELDS_SQL,
     census.csv_schema_inference: census.CENSUS_COLUMN_TYPES_SQL,
     census.census_quarantine_load: census.CENSUS_LINE_VERDICTS_SQL,
+    census.csv_inferred_load: census.CENSUS_VALUES_BY_KIND_SQL,
     column_types.create_with_column_types: column_types.ROWS_IN_CHOSEN_TYPES_SQL,
     column_types.lenient_type_conversion_load: column_types.WIDENED_VALUES_SQL,
     column_types.all_types_round_trip: column_types.PLAIN_VALUES_SQL,
@@ -49,7 +51,6 @@ SQL_BY_JOB = {
     planned_loads.frame_schema_drift: planned_loads.SCHEMA_CHANGES_SQL,
     planned_loads.load_readiness_report: planned_loads.LOAD_VERDICTS_SQL,
     planned_loads.create_table_statements: planned_loads.CREATE_STATEMENTS_SQL,
-    reads.authenticated_replica_read: reads.COUNTRIES_WITH_SCORE_COUNTS_SQL,
     reads.parallel_range_read: reads.SALES_BY_RANGE_SQL,
     reads.pushed_query_read: reads.QUERIED_ENTRIES_SQL,
     reads.filtered_column_read: reads.FILTERED_SALES_SQL,
@@ -59,6 +60,7 @@ SQL_BY_JOB = {
     reads.table_top_n_read: reads.LEAST_PROFITABLE_SALES_SQL,
     reads.table_export_to_files: reads.REPORTS_PER_FORMAT_SQL,
     reads.incremental_table_extract: reads.REPORTS_BY_RUN_SQL,
+    recovery.table_restore_and_replay: recovery.REPORTS_BY_DELIVERY_SQL,
     reporting.scores_publish_fact: reporting.SCORE_FACTS_SQL,
     reporting.union_sources_load: reporting.HISTORY_SQL,
     reporting.case_reports_upsert: reporting.CURRENT_REPORTS_SQL,
@@ -68,7 +70,6 @@ SQL_BY_JOB = {
     sales.store_sales_bulk_overwrite: sales.ALL_SALES_SQL,
     sales.store_sales_overwrite_no_duplicates: sales.ALL_SALES_SQL,
     sales.load_restart_after_stop: sales.SALES_BY_DELIVERY_SQL,
-    sales.isolated_load_under_readers: sales.ISOLATED_LOAD_COUNTS_SQL,
     sales.sales_period_reload: sales.SALES_WITH_CLEAN_2023_SQL,
     sales.customer_summary_publish: sales.CUSTOMER_SUMMARY_SQL,
     save_modes.configured_load_entry_point: save_modes.CONFIGURED_CALL_OUTCOMES_SQL,
@@ -87,10 +88,11 @@ SQL_BY_JOB = {
     sharding.sharded_star_join_report: sharding.MONTHS_BY_CONTINENT_SQL,
     sharding.replica_checksum_audit: sharding.DIFFERING_BLOCKS_SQL,
     sharding.sharded_load_resume: sharding.ALL_WARNINGS_SQL,
+    sharding.sharded_recorded_nodes_load: sharding.WARNINGS_BY_CALLER_SQL,
+    table_rules.existing_bounded_text_append: table_rules.SHORT_ENTRIES_SQL,
     table_rules.concurrent_loads: table_rules.ENTRIES_BY_TARGET_SQL,
     table_rules.null_defaults_load: table_rules.WARNINGS_WITH_AND_WITHOUT_DEFAULTS_SQL,
     table_rules.constraint_checked_load: table_rules.CONSTRAINT_OUTCOMES_SQL,
-    table_rules.trigger_firing_load: table_rules.AUDITED_ENTRY_COUNTS_SQL,
     table_rules.not_null_target_load: table_rules.REPORTS_BY_COMPLETENESS_SQL,
 }
 
@@ -116,6 +118,7 @@ def test_in_folders(spark, sample_dir, odd_dir, job):
     reads.literal_text_filter,
     reads.parallel_range_read,
     reads.pushed_top_n_join,
+    recovery.table_restore_and_replay,
     reporting.scores_publish_fact,
     sales.load_restart_after_stop,
     sales.sales_period_reload,

@@ -1,15 +1,16 @@
 """Jobs whose result is partly open, checked against plain Python on awkward rows."""
 
 import json
-import math
 from collections import Counter
+from datetime import date, datetime, timedelta
+from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
-from loadbay.jobs import census, column_types, feed, reads, sales, sharding, table_rules
-from loadbay.plans.sql_types import READ_TYPES
+from loadbay.jobs import census, column_types, feed, reads, recovery, sales, sharding, table_rules
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, assert_rows, json_object
+from tests.helpers import assert_matches_sql, assert_rows, frame, json_object, rows_of
 
 
 def test_a_sharded_census_has_every_record_twice_and_evenly_spread(spark, odd_dir):
@@ -66,24 +67,93 @@ def test_nested_values_come_back_from_their_json_text(spark, odd_dir):
         assert "null" not in (row["tags_json"], row["origin_json"])
 
 
-def test_every_native_type_takes_the_values_that_it_can_hold(spark, odd_dir):
-    def is_storable(value):
-        return value is not None and not (isinstance(value, float) and not math.isfinite(value))
-
-    # For each table, the first type that cannot hold a value, and the rows that have such a one.
-    unfit = {"numbers": ("tinyint", [1]), "amounts": ("smallmoney", [1, 2]), "codes": ("char(8)", [3])}
-    rows, expected = spark.read.parquet(f"{odd_dir}/typed_rows.parquet").toArrow().to_pylist(), []
-    for table, feeds in column_types.NATIVE_TABLES.items():
-        culprit, row_ids = unfit.get(table, (None, []))
-        fitting = [row for row in rows if row["row_id"] not in row_ids]
-        for column, sql_types in feeds.items():
-            values = sum(is_storable(row[column]) for row in fitting)
-            expected += [(name, len(fitting), values, len(row_ids) * (name == culprit)) for name in sql_types]
-    report = column_types.native_types_append(spark, odd_dir)
-    assert_rows(report.drop("spark_type"), expected)
-    read_as = dict(report.select("sql_type", "spark_type").collect())
-    assert len(read_as) == 27
-    assert all(READ_TYPES.get(sql_type.split("(")[0], "decimal(10,3)") == read_as[sql_type] for sql_type in read_as)
+def test_the_values_that_a_native_type_cannot_hold_are_counted(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/typed_rows.parquet").toArrow().to_pylist()
+    report = column_types.native_type_fit_report(spark, odd_dir).collect()
+    holds = {
+        "tinyint": lambda value: value >= 0,
+        "smallmoney": lambda value: -(2**31) <= value * 10_000 < 2**31,
+        "money": lambda value: -(2**63) <= value * 10_000 < 2**63,
+        **dict.fromkeys(("char(8)", "varchar(8)"), lambda value: len(value) <= 8),
+        **dict.fromkeys(("nchar(8)", "nvarchar(8)"), lambda value: len(value.encode("utf-16-le")) <= 16),
+    }
+    assert len({row.sql_type for row in report}) == 27
+    for name, sql_type, value_count, unfit_count in report:
+        values = [row[name] for row in rows if row[name] is not None]
+        unfit = sum(not holds[sql_type](value) for value in values) if sql_type in holds else 0
+        assert (value_count, unfit_count) == (len(values), unfit)
+
+
+def test_readers_see_unfinished_work_of_an_unlocked_best_effort_load_at_most(spark, odd_dir):
+    lines, trials = odd_tables.store_sales(), sales.isolated_load_under_readers(spark, odd_dir).collect()
+    earlier = sum(len(line) > 2 and line[2] is not None and line[2] < sales.START_OF_2023 for line in lines)
+    assert {trial[:2] for trial in trials} == set(product(("BEST_EFFORT", "NO_DUPLICATES"), (False, True)))
+    assert all((trial.rows_before, trial.rows_after) == (earlier, len(lines)) for trial in trials)
+    assert all(trial.partial_reads == 0 for trial in trials if trial[:2] != ("BEST_EFFORT", False))
+
+
+def test_a_migration_reports_exact_totals_of_every_column(spark, odd_dir):
+    def amount(value):
+        if isinstance(value, datetime):
+            return (value - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        if isinstance(value, date):
+            return (value - date(1970, 1, 1)).days
+        return len(value.encode()) if isinstance(value, str) else value
+
+    expected = [
+        (table, place, name, len(values), values.count(None), sum(amount(v) for v in values if v is not None))
+        for table in recovery.MIGRATED_TABLES
+        for place, (name, values) in enumerate(pq.read_table(f"{odd_dir}/{table}.parquet").to_pydict().items(), 1)
+    ]
+    assert_rows(recovery.database_migration(spark, odd_dir), expected)
+
+
+def test_lines_follow_their_orders_to_the_assigned_keys(spark, tmp_path):
+    lines = (5, 1, 10), (5, 1, 10), (5, None, None), (6, 1, 11), (9, 2, 12)
+    frame(spark, "l_orderkey long, l_linenumber int, l_partkey long", *lines).write.parquet(f"{tmp_path}/lineitem.parquet")
+    frame(spark, "o_orderkey long, o_custkey long", (5, 1), (6, None), (7, 1)).write.parquet(f"{tmp_path}/orders.parquet")
+    stored = table_rules.orders_with_lines_load(spark, str(tmp_path))
+    paired = [("line", key, {5: 1, 6: None}[key], *rest) for key, *rest in lines[:4]]
+    assert_rows(stored.drop("order_id"), [*paired, ("empty_order", 7, 1, None, None), ("rejected", 9, None, 2, 12)])
+    keys = stored.select("source_key", "order_id").distinct().collect()
+    assert len(keys) == 4 and {order_id for _, order_id in keys} == {1, 2, 3, None}
+
+
+def node_rows(spark, folder, policy):
+    copies = spark.read.parquet(f"{folder}/node_copies.parquet").where(f"dist_policy = '{policy}'")
+    return copies.select(*sharding.WARNING_COLUMNS, "node_no")
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_a_repair_gives_the_source_and_leaves_sound_rows_on_their_nodes(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    warnings, before = spark.read.parquet(f"{folder}/geo_warnings.parquet"), node_rows(spark, folder, "ROUND_ROBIN").collect()
+    copies, wanted = Counter(row.warning_id for row in before), set(warnings.collect())
+    repaired = sharding.sharded_load_repair(spark, folder)
+    assert_rows(repaired.drop("action", "node_no"), warnings)
+    sound = [row for row in before if copies[row.warning_id] == 1 and row[:-1] in wanted]
+    assert_rows(repaired.where("action = 'kept'").drop("action"), sound)
+
+
+def test_registered_node_tables_keep_their_rows_and_take_new_ones(spark, odd_dir):
+    warnings, stored = spark.read.parquet(f"{odd_dir}/geo_warnings.parquet"), sharding.existing_node_tables_append(spark, odd_dir)
+    for policy in ("ROUND_ROBIN", "REPLICATED"):
+        before = node_rows(spark, odd_dir, policy)
+        added = rows_of(stored.where(f"dist_policy = '{policy}'").select(*before.columns))
+        assert rows_of(before) <= added
+        added -= rows_of(before)
+        nodes = {0, 1, 2, 3, *(row.node_no for row in before.collect())}
+        assert set(added.values()) == {1}
+        assert Counter(row[:-1] for row in added) == dict.fromkeys(rows_of(warnings), len(nodes) if policy == "REPLICATED" else 1)
+
+
+def test_balanced_ranges_rise_with_the_key_and_share_out_a_large_customer(spark, tmp_path):
+    lines = [(ticket, 1, None, None, (7, None, ticket)[ticket % 3]) for ticket in range(9000)]
+    odd_tables.write_table(tmp_path, "store_sales", lines)
+    read = reads.balanced_range_read(spark, str(tmp_path)).orderBy("ss_customer_sk", "ss_ticket_number").collect()
+    numbers = [row.range_no for row in read]
+    assert sorted(row.ss_ticket_number for row in read) == list(range(9000)) and numbers == sorted(numbers)
+    assert all(abs(numbers.count(number) - 9000 / 16) <= 0.02 * 9000 for number in range(16))
 
 
 def test_range_bounds_are_quantiles_of_a_skewed_column(spark, tmp_path):

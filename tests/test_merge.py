@@ -1,7 +1,9 @@
 """Merging by key, and that doing so again changes nothing."""
 
+import re
+
 from loadbay import load
-from loadbay.operators.merge import add_new_members, upsert_newest
+from loadbay.operators.merge import add_new_members, key_slices, upsert_newest
 from tests.helpers import assert_rows, frame
 
 
@@ -15,6 +17,16 @@ def test_only_a_newer_version_replaces_a_row_and_it_does_so_whole(spark, databas
     assert table.staging() == []
 
 
+def test_an_upsert_reads_and_writes_only_the_slices_of_its_keys(spark, folders):
+    table = folders.create_table("notes", "key bigint, version int", slice_by=key_slices("key", width=10))
+    load(spark.range(40).selectExpr("nullif(id, 0) AS key", "1 AS version"), table, "append", ignoreNullability=True)
+    delivery, before = frame(spark, "key bigint, version int", (12, 2), (25, 0), (None, 2)), set(table.read().inputFiles())
+    assert table.read_around(delivery.select("key")).count() == 21
+    upsert_newest(delivery, table, "key", ["version"])
+    assert before & set(table.read().inputFiles()) == {file for file in before if re.search("slice=[023]/", file)}
+    assert_rows(table.read(), [(key or None, 1 + (key in (0, 12))) for key in range(40)])
+
+
 def test_new_members_are_numbered_on_by_name_and_added_once(spark, database):
     dimension = database.table("members")
     load(frame(spark, "id bigint, name string, size int", (7, "known", 1), (3, None, 2)), dimension)

@@ -5,9 +5,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StringType, StructField, StructType
 
-from loadbay import ColumnDefinition, InsertTrigger, TableDefinition
+from loadbay import ColumnDefinition, TableDefinition
 from loadbay.errors import InvalidName, InvalidOption
 from loadbay.jobs.planned_loads import REPORTED_OPTIONS, load_option_validation, table_name_resolution
+from loadbay.plans.definition import Membership
 from loadbay.plans.names import TableName
 from loadbay.plans.options import LoadOptions, ReadOptions
 from loadbay.plans.reconcile import reconcile, same_schema
@@ -60,6 +61,10 @@ def test_option_keys_ignore_case_and_the_last_spelling_wins():
     assert LoadOptions.parse({"vendorIsolationLevel": "SNAPSHOT"}).isolation_level == "SNAPSHOT"
 
 
+def test_a_connection_property_about_isolation_reaches_the_database():
+    assert LoadOptions.parse({"defaultIsolationLevel": 2}).passed_on == {"defaultIsolationLevel": "2"}
+
+
 def test_a_load_is_best_effort_and_strict_by_default():
     options = LoadOptions.parse(None)
     assert (options.reliability_level, options.isolation_level) == ("BEST_EFFORT", "READ_COMMITTED")
@@ -115,7 +120,7 @@ def test_schemas_are_compared_without_their_metadata():
 
 
 def test_a_definition_survives_being_stored(spark):
-    rules = {"checks": ('"id" > 0',), "triggers": (InsertTrigger("note", "log", ("id",)),), "policy": "REPLICATED"}
+    rules = {"checks": ('"id" > 0',), "membership": Membership("table", 1, (0, 1)), "policy": "REPLICATED"}
     definition = TableDefinition.of("id bigint, code char(3), tags map<string, array<int>>", identity="id", **rules)
     assert TableDefinition.from_json(definition.to_json()) == definition
     assert ColumnDefinition.native("price", "NUMERIC(10, 3)").data_type.simpleString() == "decimal(10,3)"

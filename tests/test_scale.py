@@ -97,6 +97,17 @@ def test_a_frequent_key_finds_its_previous_rows_across_tasks(spark, skewed):
         assert tasks.distinct().count() > 1
 
 
+def test_a_measured_dimension_is_computed_once(spark, skewed):
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: computed.add(1) or number, "bigint")
+    assert lookup_join(skewed, spark.range(5).select(counted("id").alias("key")), "key", "inner").count() == 2002
+    assert computed.value == 5
+
+
+def test_the_readiness_report_scans_the_planned_loads_once(spark, sample_dir):
+    assert plan_of(planned_loads.load_readiness_report(spark, sample_dir)).count("load_requests.parquet") == 1
+
+
 def test_versions_are_reduced_before_the_shuffle(skewed):
     assert "partial_max" in plan_of(newest_versions(skewed, "key", ["id"]))
 
@@ -106,11 +117,12 @@ def test_versions_are_reduced_before_the_shuffle(skewed):
     [
         (planned_loads.load_option_validation, 0),
         (planned_loads.table_name_resolution, 0),
-        (planned_loads.load_write_plan, 1),
-        (planned_loads.load_column_mapping, 1),
-        (planned_loads.load_schema_check_report, 1),
+        (planned_loads.load_write_plan, 0),
+        (planned_loads.load_column_mapping, 0),
+        (planned_loads.load_schema_check_report, 0),
+        (planned_loads.load_readiness_report, 0),
         (modelling.report_feature_rows, 0),
-        (sharding.replica_drift_audit, 1),
+        (sharding.replica_drift_audit, 2),
         (sharding.sharded_load_reconcile, 2),
     ],
     ids=lambda value: getattr(value, "__name__", value),

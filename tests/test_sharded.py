@@ -1,5 +1,7 @@
 """Tables over several nodes, which are folders or JDBC databases."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +77,60 @@ def test_a_missing_node_fails_a_round_robin_read_but_not_a_replicated_one(spark,
         nodes.table(ROUND_ROBIN).read()
 
 
+def listing(nodes, *order):
+    return ShardedDatabase(nodes.spark, [nodes.nodes[no] for no in order])
+
+
+def test_a_list_that_lacks_a_node_is_refused_before_anything_is_read_or_written(spark, nodes):
+    load(spark.range(0, 30, 1, 3), nodes.table("numbers"))
+    short = listing(nodes, 0, 2).table("numbers")
+    loads = (partial(load, spark.range(3), short, mode) for mode in ("append", "overwrite"))
+    for action in (short.read, short.count, short.read_nodes, short.truncate, *loads):
+        with pytest.raises(NoSuchTable, match=r"nodes \[1\]"):
+            action()
+    assert nodes.table("numbers").count() == 30
+
+
+def test_a_load_is_resumed_rightly_through_a_reordered_list(spark, nodes):
+    table = nodes.create_table("numbers", "id bigint")
+    with pytest.raises(ReadOnlyDatabase):
+        shards.append_once_per_node(spark.range(60), with_last_node_read_only(nodes).table("numbers"), "first")
+    shards.append_once_per_node(spark.range(60), listing(nodes, 2, 0, 1).table("numbers"), "first")
+    assert_rows(table.read(), spark.range(60))
+
+
+def test_the_nodes_of_two_tables_are_not_mixed_up(spark, nodes):
+    listing(nodes, 0, 1).create_table("numbers", "id bigint")
+    listing(nodes, 2).create_table("numbers", "id bigint")
+    with pytest.raises(PlacementRefused, match="different tables"):
+        nodes.table("numbers").read()
+
+
+def test_node_tables_made_by_others_take_an_append_once_they_are_registered(spark, nodes):
+    for no, node in nodes.nodes.items():
+        load(spark.range(no, no + 1), node.table("numbers"))
+        node.create_table("unlike", "id int" if no else "id bigint")
+    table = nodes.table("numbers")
+    with pytest.raises(PlacementRefused, match="registered"):
+        load(spark.range(3, 6, 1, 3), table, "append")
+    table.register_nodes(ROUND_ROBIN)
+    load(spark.range(3, 6, 1, 3), listing(nodes, 2, 1, 0).table("numbers"), "append")
+    assert_rows(table.read_nodes(), [(number, number % 3) for number in range(6)])
+    for name, problem in (("numbers", "in another way"), ("unlike", "another definition")):
+        with pytest.raises(PlacementRefused, match=problem):
+            nodes.table(name).register_nodes(REPLICATED)
+
+
+def test_a_repair_sends_only_unsound_keys_and_a_second_one_nothing(spark, nodes):
+    table, schema = nodes.create_table("words", "id int, word string"), "id int, word string"
+    held = (1, "sound", 2), (2, "doubled", 0), (2, "doubled", 1), (3, "changed", 1), (9, "unknown", 0)
+    shards.restore_nodes(frame(spark, f"{schema}, node_no int", *held), table)
+    source = frame(spark, schema, (1, "sound"), (2, "doubled"), (3, None), (4, "lost"))
+    assert [shards.repair(source, table, "id").count() for _ in range(2)] == [4, 0]
+    assert_rows(table.read(), source)
+    assert_rows(table.read_nodes().where("id = 1"), held[:1])
+
+
 def test_large_object_types_cannot_be_sharded(nodes):
     with pytest.raises(PlacementRefused, match="xml"):
         nodes.table("pages").create(TableDefinition((ColumnDefinition.native("body", "xml"),)))

@@ -7,13 +7,14 @@ from operator import contains, eq
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadbay import load
 from loadbay.errors import LoadFailed
 from loadbay.functions.lines import is_json_object
 from loadbay.sources import csv_files, ranges
 from loadbay.sources.exports import Export, IncrementalExtract
-from loadbay.sources.json_files import LandedFeed
+from loadbay.sources.json_files import LandedFeed, with_declared
 from loadbay.sources.text_match import read_matching
 from tests.helpers import assert_rows, failing_at, frame, json_object, plan_of, settings
 
@@ -39,6 +40,13 @@ def test_landing_an_interval_again_adds_nothing(spark, tmp_path):
     assert_rows(feed.read(feed.inferred_schema()), [(1, None, 1), (1, None, 1), (None, "yes", 2)])
 
 
+def test_keys_that_differ_only_in_case_are_both_read(spark, tmp_path):
+    feed = LandedFeed(spark, str(tmp_path), "drop_no")
+    feed.land(frame(spark, "drop_no int, line string", (1, '{"Geo": 1, "geo": 2, "ID": 3}')), "line")
+    records = feed.read(with_declared(feed.inferred_schema(), StructType.fromDDL("id bigint")))
+    assert records.first().asDict() == {"Geo": 1, "geo": 2, "ID": 3, "id": None, "drop_no": 1}
+
+
 def test_one_odd_value_in_any_file_decides_a_csv_type(spark, tmp_path):
     (tmp_path / "a.csv").write_text("small, big, real, word, nothing\n" + "1, 1, 1, 1,\n" * 500)
     (tmp_path / "b.csv").write_text("small,big,real,word,nothing\n-07,2147483648,1e3,NaN\n")
@@ -90,7 +98,7 @@ def test_an_export_replaces_the_one_before_only_when_it_is_complete(spark, tmp_p
     with pytest.raises(LoadFailed, match="provoked"):
         export.replace(failing_at(rows, "id", 3, attempts=9), file_format)
     assert_rows(export.read(), rows)
-    assert len(list(tmp_path.glob(f"{file_format}-*"))) == 1
+    assert export.folder.names() == ["_journal", "current"]
 
 
 def test_an_export_split_by_text_keeps_empty_text_apart_from_null(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Shared storage: the journal, what may be removed, and what readers of a folder table see."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay import NO_DUPLICATES, RowsWhere, StagedLoad, load, shared
-from loadbay.errors import ConcurrentChange, LoadbayError, LoadFailed
+from loadbay.errors import ConcurrentChange, InvalidOption, LoadbayError, LoadFailed
 from loadbay.journal import Journal
 from loadbay.operators.copying import rewrite_table
 from loadbay.operators.load import publish_deliveries
@@ -21,7 +22,15 @@ def test_no_update_of_a_journal_is_lost(spark, tmp_path):
         Journal(Folder(spark, str(tmp_path))).update(lambda state: {"count": state.get("count", 0) + 1})
 
     side_by_side(spark, add_one, range(12))
-    assert [state["count"] for state in Journal(Folder(spark, str(tmp_path))).history()] == list(range(1, 13))
+    entries = sorted(tmp_path.glob("_journal/*.json"))
+    assert [json.loads(entry.read_text())["count"] for entry in entries] == list(range(1, 13))
+
+
+def test_the_staging_is_found_in_the_last_entry_of_the_journal(spark, folders, monkeypatch):
+    table, read, names = folders.create_table("numbers", "id bigint not null"), Folder.read_text, []
+    publish_deliveries({name: spark.range(2) for name in "ab"}, table)
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: names.append(name) or read(folder, name))
+    assert table.staging() == [] and len(names) == 1
 
 
 def test_a_folder_that_was_given_is_never_removed(spark, tmp_path):
@@ -38,8 +47,16 @@ def test_pinned_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
     assert files and not any(file.exists() for file in files)
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    context = SimpleNamespace(applicationId="on a cluster", master="yarn", getCheckpointDir=lambda: None)
+def test_what_a_repeated_step_pins_goes_with_that_step(spark):
+    with shared.pins_released():
+        files = [Path(file.removeprefix("file://")) for file in shared.pin(spark.range(3)).inputFiles()]
+    assert files and not any(file.exists() for file in files)
+    assert shared.pin(spark.range(3)).count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_has_to_name_its_shared_folder(master):
+    context = SimpleNamespace(applicationId="on a cluster", master=master, getCheckpointDir=lambda: None)
     with pytest.raises(LoadbayError, match="spark.checkpoint.dir"):
         shared.scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -93,6 +110,14 @@ def test_a_misspelled_option_is_pointed_out(spark, folders, caplog):
     assert "no use for the options reliability" in caplog.text
 
 
+def test_a_folder_takes_no_credentials_and_points_out_options_of_databases(spark, folders, caplog):
+    with pytest.raises(InvalidOption, match="accessToken"):
+        # The token is made up for the test.
+        folders.replica(accessToken="made-up")
+    load(spark.range(1), folders.table("numbers"), isolationLevel="SERIALIZABLE", fireTriggers=True)
+    assert "no use for the options fireTriggers, isolationLevel" in caplog.text
+
+
 def test_rows_staged_for_an_old_definition_are_not_published(spark, folders):
     table = folders.create_table("numbers", "id bigint not null")
     with StagedLoad(spark.range(1), table, "append") as staged, pytest.raises(ConcurrentChange):

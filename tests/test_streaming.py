@@ -1,7 +1,11 @@
 """Streams into tables: batches, restarts, late rows and lines that are not what they should be."""
 
+import os
 from datetime import datetime
+from itertools import count
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,13 +13,13 @@ from loadbay.errors import ReadOnlyDatabase
 from loadbay.jobs.workspace import drain_with_restart
 from loadbay.streaming import posts
 from loadbay.streaming.replay import replayed
-from loadbay.streaming.sinks import MicroBatch, append_once, drain
-from tests.helpers import assert_rows, frame
+from loadbay.streaming.sinks import LatestRows, MicroBatch, append_once, drain, start_stream
+from tests.helpers import assert_rows, frame, settings
 from tests.odd_tables import post
 
 
-def parsed(spark, *lines, first_id=0):
-    numbered = [(line_id, 0, line) for line_id, line in enumerate(lines, first_id)]
+def parsed(spark, *lines):
+    numbered = [(line_id, 0, line) for line_id, line in enumerate(lines)]
     return posts.with_post(frame(spark, "line_id bigint, drop_no int, raw_line string", *numbered))
 
 
@@ -66,23 +70,50 @@ def test_a_stop_between_the_routing_tables_is_made_up_for(spark, folders):
     assert_rows(tables["skipped"].read(), [(2, 0, "blank")])
 
 
-def test_a_late_older_post_counts_but_replaces_nothing(spark, database):
-    authors = database.create_table("authors", posts.AUTHOR_SCHEMA)
-    late = MicroBatch(parsed(spark, post(2, at="Sat Mar 13 09:00:00 +0900 2021"), first_id=1), "stream", 1)
-    for batch in (MicroBatch(parsed(spark, post(1)), "stream", 0), late, late):
-        posts.author_sink(authors)(batch)
-    assert_rows(authors.read(), [(5, "name_1", 10, datetime(2021, 3, 13, 7, 5, 9), 2, 0)])
-
-
-@pytest.mark.parametrize("hours_named", [1, posts.MOST_HOURS_NAMED])
-def test_a_post_counts_once_in_its_hour_whichever_batches_bring_it(spark, folders, monkeypatch, hours_named):
-    monkeypatch.setattr(posts, "MOST_HOURS_NAMED", hours_named)
-    report = folders.create_table("report", posts.HOURLY_SCHEMA)
-    sink = posts.hourly_sink(report, folders.create_table("sightings", posts.SIGHTING_SCHEMA))
-    again = [post(1, lang=None), post(2, lang=None), post(3, at="Mon Jan 01 05:59:59 +0000 2001")]
-    for number, lines in ((0, [post(1, lang=None)]), (1, again), (1, again), (2, ["no post"])):
-        sink(MicroBatch(parsed(spark, *lines), "stream", number))
-    assert_rows(report.read(), [(datetime(2021, 3, 13, 2), None, 3, 2), (datetime(2001, 1, 1), "en", 1, 1)])
+def feed_of(spark, folder, batches):
+    """A parsed stream with these lines in each micro-batch."""
+    line_ids = count()
+    for number, lines in enumerate(batches):
+        rows = [{"line_id": next(line_ids), "raw_line": line} for line in lines]
+        pq.write_table(pa.Table.from_pylist(rows), file := folder / f"{number}.parquet")
+        os.utime(file, (number, number))
+    reader = spark.readStream.schema("line_id bigint, raw_line string").option("maxFilesPerTrigger", 1)
+    return posts.with_post(reader.parquet(f"{folder}/*.parquet"))
+
+
+def test_a_late_older_post_counts_but_replaces_nothing(spark, database, tmp_path):
+    authors = LatestRows(database.create_table("authors", posts.AUTHOR_SCHEMA), "author_id", growth=2)
+    late = post(2, at="Sat Mar 13 09:00:00 +0900 2021")
+    drain_with_restart(posts.author_totals(feed_of(spark, tmp_path, [[post(1)], [late], [late]])), authors.store, "update")
+    assert_rows(authors.read(), [(5, "name_1", 10, datetime(2021, 3, 13, 7, 5, 9), 3)])
+    assert authors.table.count() == 1
+
+
+def test_a_post_counts_once_in_its_hour_whichever_batches_bring_it(spark, database, tmp_path):
+    report = database.create_table("report", posts.HOURLY_SCHEMA, slice_by=posts.DAILY_SLICES)
+    again = [post(1, lang=None), post(2, lang=None), post(2, lang=None), post(3, at="Mon Jan 01 05:59:59 +0000 2001")]
+    feed = feed_of(spark, tmp_path, [[post(1, lang=None)], again, ["no post"]])
+    drain_with_restart(posts.sightings(feed), posts.hourly_sink(report), "update")
+    assert_rows(report.read(), [(datetime(2021, 3, 13, 2), None, 4, 2), (datetime(2001, 1, 1), "en", 1, 1)])
+
+
+def test_the_rows_that_a_batch_handles_do_not_grow_with_the_history(spark, folders, tmp_path):
+    feed = feed_of(spark, tmp_path, [[post(n, author=n) for n in range(b * 5, b * 5 + 5)] for b in range(10)])
+    authors = LatestRows(folders.create_table("authors", posts.AUTHOR_SCHEMA), "author_id")
+    report = folders.create_table("report", posts.HOURLY_SCHEMA, slice_by=posts.DAILY_SLICES)
+    streams = {"authors": (posts.author_totals(feed), authors.store), "hours": (posts.sightings(feed), posts.hourly_sink(report))}
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        queries = [start_stream(*both, str(tmp_path / name), "update", availableNow=True) for name, both in streams.items()]
+    for query in queries:
+        query.awaitTermination()
+        states = [batch.stateOperators[0] for batch in query.recentProgress]
+        assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(5, 5 * n) for n in range(1, 11)]
+
+    def ever_written(table):
+        return spark.read.parquet(f"{table.folder.path}/rows-*", recursiveFileLookup=True).count()
+
+    assert (authors.read().count(), ever_written(authors.table), ever_written(report)) == (50, 75, 10)
+    assert_rows(report.read().select("line_count", "post_count"), [(50, 50)])
 
 
 def test_only_real_times_are_read(spark):

@@ -65,6 +65,26 @@ def test_no_value_is_cut_or_turned_into_null(spark, database, row):
         load(frame(spark, "amount string, code string", row), table, "append", schemaCheckEnabled=False)
 
 
+@pytest.mark.parametrize(
+    ("column_type", "exact", "lossy"),
+    [
+        ("int", "2.0D", "1.9D"),
+        ("float", "0.5D", "0.1D"),
+        ("double", "9007199254740992L", "9007199254740993L"),
+        ("decimal(5,1)", "1.20", "1.25"),
+        ("decimal(5,1)", "'01.20'", "'1.25'"),
+        ("date", "TIMESTAMP_NTZ'2021-03-14 00:00:00'", "TIMESTAMP_NTZ'2021-03-14 08:00:00'"),
+        ("date", "'2021-03-14'", "'2021-03-14 08:00:00'"),
+    ],
+)
+def test_a_lenient_load_converts_only_what_stays_the_same(spark, folders, column_type, exact, lossy):
+    table = folders.create_table("narrow", f"value {column_type}")
+    load(spark.sql(f"SELECT {exact} AS value"), table, "append", schemaCheckEnabled=False)
+    with pytest.raises(LoadFailed, match="would not be the same"):
+        load(spark.sql(f"SELECT {lossy} AS value"), table, "append", schemaCheckEnabled=False)
+    assert table.count() == 1
+
+
 def test_fixed_width_text_is_padded(spark, database):
     table = database.table("codes")
     load(frame(spark, "code string", ("a",), (None,)), table, createTableColumnTypes="CODE char(3)")
