@@ -41,7 +41,6 @@ VERDICTS = (
 )
 
 _SETTINGS = LoadOptions.settings()
-_WHOLE_NAME = rf"\A{NAME_PATTERN}\z"
 _NAME_PARTS = ("db_name", "db_schema", "db_table")
 
 
@@ -63,17 +62,8 @@ def _with_settings(requests: DataFrame, columns: Mapping[str, str]) -> DataFrame
 
 def resolved_names(requests: DataFrame, *kept: str) -> DataFrame:
     """Each load's `dbtable` as database, schema and table, all null if it is malformed, then any `kept` columns."""
-
-    def part(number: int) -> Column:
-        return F.regexp_extract("dbtable", _WHOLE_NAME, number)
-
-    def unbracketed(name: str) -> Column:
-        inside = F.replace(F.substr(name, F.lit(2), F.length(name) - 2), F.lit("]]"), F.lit("]"))
-        return F.nullif(F.when(F.col(name).startswith("["), inside).otherwise(F.col(name)), F.lit(""))
-
-    parts = requests.withColumns({name: part(number) for number, name in enumerate(_NAME_PARTS, 1)})
     is_valid = F.isnotnull("db_table")
-    return parts.withColumns({name: unbracketed(name) for name in _NAME_PARTS}).select(
+    return _with_name_parts(requests).select(
         "load_id",
         is_valid.alias("is_valid"),
         F.when(is_valid, F.col("db_name")).alias("db_name"),
@@ -83,6 +73,18 @@ def resolved_names(requests: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _with_name_parts(requests: DataFrame) -> DataFrame:
+    def part(number: int) -> Column:
+        return F.regexp_extract("dbtable", rf"\A{NAME_PATTERN}\z", number)
+
+    def unbracketed(name: str) -> Column:
+        inside = F.replace(F.substr(name, F.lit(2), F.length(name) - 2), F.lit("]]"), F.lit("]"))
+        return F.nullif(F.when(F.col(name).startswith("["), inside).otherwise(F.col(name)), F.lit(""))
+
+    parts = requests.withColumns({name: part(number) for number, name in enumerate(_NAME_PARTS, 1)})
+    return parts.withColumns({name: unbracketed(name) for name in _NAME_PARTS})
+
+
 def write_plans(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """What each load's save mode does, its policy if it is sharded, and why it must be refused, if so."""
     loads = lookup_join(requests, catalog.groupBy("table_id").agg(*_placement()), "table_id")
@@ -197,14 +199,14 @@ def create_statements(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 def verdicts(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """All checks in one `verdict` per load, the first of `VERDICTS` that applies, from one lookup and one pass."""
     loads = _with_plan(_with_findings(lookup_join(requests, _table_columns(catalog), "table_id")))
-    loads = _with_settings(loads, {f"set_{name}": name for name in _SETTINGS})
+    loads = _with_settings(_with_name_parts(loads), {f"set_{name}": name for name in _SETTINGS})
     action, findings = F.col("action"), F.col("findings.finding")
     # Only a load that keeps its table is held to that table's schema.
     misfit = F.when(F.array_contains(findings, "missing"), "missing_column")
     misfit = misfit.when((F.size(findings) > 0) & F.col("set_schema_check_enabled"), "schema_mismatch")
     verdict = F.coalesce(
         F.when(F.col("invalid_count") > 0, "invalid_option"),
-        F.when(~F.col("dbtable").rlike(_WHOLE_NAME).eqNullSafe(True), "invalid_name"),
+        F.when(F.isnull("db_table"), "invalid_name"),
         lookup_in({"invalid": "invalid_mode", "fail": "table_exists", "skip": "skipped"}, action),
         "refusal",
         F.when(_keeps_table(action), misfit),
