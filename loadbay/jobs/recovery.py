@@ -30,7 +30,7 @@ def database_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_restore_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo a delivery that was loaded twice: restore the table's saved copy, and replay the later deliveries once each."""
+    """Undo a delivery that was loaded twice: restore the table's saved copy, and replay the later ones."""
     reports = source(spark, data_dir, "case_reports").select(*REPORT_COLUMNS, F.expr(DELIVERY).alias("delivery"))
     base, first_half, rest = (reports.where(F.col("delivery") == name) for name in ("base", "first_half", "rest"))
     table, saved = new_database(spark).create_table("reports", reports.schema), Export(spark, new_path(spark, "saved"))

@@ -176,7 +176,8 @@ def sharded_recorded_nodes_load(spark: SparkSession, data_dir: str) -> DataFrame
     warnings, addresses = source(spark, data_dir, "geo_warnings"), [new_address(spark) for _ in NODES]
 
     def append_and_count(caller_no: int, listed: list[str]) -> int:
-        table, rows = connect(spark, listed).table("warnings"), warnings.select(F.lit(caller_no).alias("caller_no"), "*")
+        table = connect(spark, listed).table("warnings")
+        rows = warnings.select(F.lit(caller_no).alias("caller_no"), "*")
         load(rows, table, "append", dataPoolPartitionBy=f"pmod(warning_id, {WARNING_PARTITIONS})")
         return table.count()
 

@@ -59,9 +59,9 @@ WARNINGS_WITH_AND_WITHOUT_DEFAULTS_SQL = """
 
 
 def orders_with_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load orders into a table that assigns its own keys, then their lines under those keys, and list all three tables."""
-    database = new_database(spark)
-    orders = database.create_table("orders", "o_orderkey bigint, o_custkey bigint, order_id bigint", identity="order_id")
+    """Load orders into a table that assigns its own keys, then their lines under those keys or as rejects."""
+    database, order_schema = new_database(spark), "o_orderkey bigint, o_custkey bigint, order_id bigint"
+    orders = database.create_table("orders", order_schema, identity="order_id")
     lines = database.create_table("order_lines", "order_id bigint, l_linenumber int, l_partkey bigint")
     rejects = database.table("rejected_lines")
     new_orders = source(spark, data_dir, "orders").select("o_orderkey", "o_custkey")

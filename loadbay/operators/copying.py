@@ -20,6 +20,10 @@ from loadbay.targets.base import Database, Table
 # Stored rows go back in as they are: no default replaces a null, and no new identity is assigned.
 AS_STORED = {"keepNulls": True, "keepIdentity": True, "ignoreNullability": True}
 
+TOTALS_SCHEMA = (
+    "db_table string, col_pos int, col_name string, row_count bigint, null_count bigint, control_total decimal(38,2)"
+)
+
 
 def copy_table(old: Table, new: Table, **options) -> LoadResult:
     """Append all rows of `old` to `new`, which gets the same definition if it is absent, and verify the count.
@@ -48,8 +52,7 @@ def copy_database(old: Database, new: Database) -> DataFrame:
             raise CountMismatch(f"the copy of {table.name} differs from its original")
         return [(table.name.table, *totals) for totals in found]
 
-    schema = "db_table string, col_pos int, col_name string, row_count long, null_count long, control_total decimal(38,2)"
-    return small_frame(old.spark, chain.from_iterable(side_by_side(old.spark, copy, old.tables())), schema)
+    return small_frame(old.spark, chain.from_iterable(side_by_side(old.spark, copy, old.tables())), TOTALS_SCHEMA)
 
 
 def rewrite_table(table: Table) -> LoadResult:

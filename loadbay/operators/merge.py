@@ -25,7 +25,7 @@ _MERGE_OPTIONS = {"reliabilityLevel": NO_DUPLICATES, "ignoreNullability": True}
 
 
 def key_slices(key: str, width: int = 2**16, slices: int = 1024) -> str:
-    """A `slice_by` for a table that is merged by a whole-number key. Neighbouring keys, like recent ones, share a slice."""
+    """A `slice_by` for merging by a whole-number key. Neighbouring keys, like the recent ones, share a slice."""
     return f"PMOD(FLOOR({quoted(key)} / {width}), {slices})"
 
 

@@ -18,7 +18,8 @@ UNFIT_COLUMN = "unfit_column"
 
 def first_unfit_column(definition: TableDefinition, options: LoadOptions = LoadOptions()) -> Column:
     """The name of the first column that lacks a required value or has one that its type cannot hold, or null."""
-    return first_match((is_unfit(column, options), column.name) for column in definition.writable(options)).cast("string")
+    cases = ((is_unfit(column, options), column.name) for column in definition.writable(options))
+    return first_match(cases).cast("string")
 
 
 def is_unfit(column: ColumnDefinition, options: LoadOptions = LoadOptions()) -> Column:

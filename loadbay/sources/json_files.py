@@ -138,4 +138,5 @@ def _has_case_twins(data_type: DataType) -> bool:
     if isinstance(data_type, ArrayType):
         return _has_case_twins(data_type.elementType)
     fields = data_type.fields if isinstance(data_type, StructType) else []
-    return len({field.name.lower() for field in fields}) < len(fields) or any(_has_case_twins(f.dataType) for f in fields)
+    folded = {field.name.lower() for field in fields}
+    return len(folded) < len(fields) or any(_has_case_twins(field.dataType) for field in fields)

@@ -44,7 +44,8 @@ class Manifest:
 
     def staging(self, added: Mapping[str, str | None], instead_of: Iterable[str] = ()) -> Manifest:
         gone = set(instead_of)
-        return replace(self, staged={name: load for name, load in self.staged.items() if name not in gone} | dict(added))
+        staying = {name: load_id for name, load_id in self.staged.items() if name not in gone}
+        return replace(self, staged={**staying, **added})
 
     def to_json(self) -> dict:
         return {**vars(self), "definition": self.definition and self.definition.to_json()}

@@ -56,6 +56,8 @@ SCHEMAS = {
     "frame_cols array<struct<col_name: string, spark_type: string, is_nullable: boolean>>",
     "documents": "doc_id bigint, text string",
     "pages": "page_id bigint, html string",
+    "orders": "o_orderkey bigint, o_custkey bigint",
+    "lineitem": "l_orderkey bigint, l_linenumber int, l_partkey bigint",
 }
 
 

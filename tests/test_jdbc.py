@@ -198,7 +198,8 @@ def test_bounded_text_columns_made_by_others_take_nulls_and_cut_nothing(spark, d
 
 @pytest.mark.parametrize("guarantee", [BEST_EFFORT, NO_DUPLICATES])
 def test_the_triggers_of_the_database_fire_once_for_each_row(spark, derby, guarantee):
-    trigger = "CREATE TRIGGER noted AFTER INSERT ON items REFERENCING NEW AS n FOR EACH ROW INSERT INTO audit VALUES (n.id)"
+    action = "INSERT INTO audit VALUES (n.id)"
+    trigger = f"CREATE TRIGGER noted AFTER INSERT ON items REFERENCING NEW AS n FOR EACH ROW {action}"
     execute(derby, "CREATE TABLE items (id BIGINT NOT NULL)", "CREATE TABLE audit (id BIGINT)", trigger)
     load(spark.range(0, 5, 1, 1), derby.table("items"), "append", fireTriggers=True, reliabilityLevel=guarantee)
     assert_rows(derby.table("audit").read(), spark.range(5))
@@ -225,11 +226,13 @@ def test_text_keys_are_compared_whole_or_refused(spark, derby):
     ],
 )
 def test_a_table_without_a_key_is_read_through_several_connections(spark, derby, monkeypatch, value):
-    rows, table = spark.range(100).selectExpr(f"if(id > 0, {value}, NULL) AS value", "true AS flag"), derby.table("rows")
+    rows = spark.range(100).selectExpr(f"if(id > 0, {value}, NULL) AS value", "true AS flag")
+    table = derby.table("rows")
     load(rows, table)
     assert table.read(numPartitions=3).rdd.getNumPartitions() == 3
     monkeypatch.setattr(split_reads, "ROWS_PER_CONNECTION", 25)
-    assert [20 <= size <= 30 for _, size in table.read().groupBy(F.spark_partition_id()).count().collect()] == [True] * 4
+    sizes = [size for _, size in table.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and all(20 <= size <= 30 for size in sizes)
     assert_rows(table.read(), rows)
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from loadbay.jobs import census, column_types, feed, reads, recovery, sales, sharding, table_rules
 from tests import odd_tables
-from tests.helpers import assert_matches_sql, assert_rows, frame, json_object, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, json_object, rows_of
 
 
 def test_a_sharded_census_has_every_record_twice_and_evenly_spread(spark, odd_dir):
@@ -110,8 +110,8 @@ def test_a_migration_reports_exact_totals_of_every_column(spark, odd_dir):
 
 def test_lines_follow_their_orders_to_the_assigned_keys(spark, tmp_path):
     lines = (5, 1, 10), (5, 1, 10), (5, None, None), (6, 1, 11), (9, 2, 12)
-    frame(spark, "l_orderkey long, l_linenumber int, l_partkey long", *lines).write.parquet(f"{tmp_path}/lineitem.parquet")
-    frame(spark, "o_orderkey long, o_custkey long", (5, 1), (6, None), (7, 1)).write.parquet(f"{tmp_path}/orders.parquet")
+    odd_tables.write_table(tmp_path, "lineitem", lines)
+    odd_tables.write_table(tmp_path, "orders", [(5, 1), (6, None), (7, 1)])
     stored = table_rules.orders_with_lines_load(spark, str(tmp_path))
     paired = [("line", key, {5: 1, 6: None}[key], *rest) for key, *rest in lines[:4]]
     assert_rows(stored.drop("order_id"), [*paired, ("empty_order", 7, 1, None, None), ("rejected", 9, None, 2, 12)])
@@ -127,7 +127,8 @@ def node_rows(spark, folder, policy):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_a_repair_gives_the_source_and_leaves_sound_rows_on_their_nodes(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    warnings, before = spark.read.parquet(f"{folder}/geo_warnings.parquet"), node_rows(spark, folder, "ROUND_ROBIN").collect()
+    warnings = spark.read.parquet(f"{folder}/geo_warnings.parquet")
+    before = node_rows(spark, folder, "ROUND_ROBIN").collect()
     copies, wanted = Counter(row.warning_id for row in before), set(warnings.collect())
     repaired = sharding.sharded_load_repair(spark, folder)
     assert_rows(repaired.drop("action", "node_no"), warnings)
@@ -136,7 +137,8 @@ def test_a_repair_gives_the_source_and_leaves_sound_rows_on_their_nodes(spark, r
 
 
 def test_registered_node_tables_keep_their_rows_and_take_new_ones(spark, odd_dir):
-    warnings, stored = spark.read.parquet(f"{odd_dir}/geo_warnings.parquet"), sharding.existing_node_tables_append(spark, odd_dir)
+    warnings = spark.read.parquet(f"{odd_dir}/geo_warnings.parquet")
+    stored = sharding.existing_node_tables_append(spark, odd_dir)
     for policy in ("ROUND_ROBIN", "REPLICATED"):
         before = node_rows(spark, odd_dir, policy)
         added = rows_of(stored.where(f"dist_policy = '{policy}'").select(*before.columns))
@@ -144,7 +146,8 @@ def test_registered_node_tables_keep_their_rows_and_take_new_ones(spark, odd_dir
         added -= rows_of(before)
         nodes = {0, 1, 2, 3, *(row.node_no for row in before.collect())}
         assert set(added.values()) == {1}
-        assert Counter(row[:-1] for row in added) == dict.fromkeys(rows_of(warnings), len(nodes) if policy == "REPLICATED" else 1)
+        holders = len(nodes) if policy == "REPLICATED" else 1
+        assert Counter(row[:-1] for row in added) == dict.fromkeys(rows_of(warnings), holders)
 
 
 def test_balanced_ranges_rise_with_the_key_and_share_out_a_large_customer(spark, tmp_path):

@@ -20,7 +20,8 @@ def test_only_a_newer_version_replaces_a_row_and_it_does_so_whole(spark, databas
 def test_an_upsert_reads_and_writes_only_the_slices_of_its_keys(spark, folders):
     table = folders.create_table("notes", "key bigint, version int", slice_by=key_slices("key", width=10))
     load(spark.range(40).selectExpr("nullif(id, 0) AS key", "1 AS version"), table, "append", ignoreNullability=True)
-    delivery, before = frame(spark, "key bigint, version int", (12, 2), (25, 0), (None, 2)), set(table.read().inputFiles())
+    delivery = frame(spark, "key bigint, version int", (12, 2), (25, 0), (None, 2))
+    before = set(table.read().inputFiles())
     assert table.read_around(delivery.select("key")).count() == 21
     upsert_newest(delivery, table, "key", ["version"])
     assert before & set(table.read().inputFiles()) == {file for file in before if re.search("slice=[023]/", file)}

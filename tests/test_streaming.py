@@ -84,7 +84,8 @@ def feed_of(spark, folder, batches):
 def test_a_late_older_post_counts_but_replaces_nothing(spark, database, tmp_path):
     authors = LatestRows(database.create_table("authors", posts.AUTHOR_SCHEMA), "author_id", growth=2)
     late = post(2, at="Sat Mar 13 09:00:00 +0900 2021")
-    drain_with_restart(posts.author_totals(feed_of(spark, tmp_path, [[post(1)], [late], [late]])), authors.store, "update")
+    feed = feed_of(spark, tmp_path, [[post(1)], [late], [late]])
+    drain_with_restart(posts.author_totals(feed), authors.store, "update")
     assert_rows(authors.read(), [(5, "name_1", 10, datetime(2021, 3, 13, 7, 5, 9), 3)])
     assert authors.table.count() == 1
 
@@ -101,9 +102,12 @@ def test_the_rows_that_a_batch_handles_do_not_grow_with_the_history(spark, folde
     feed = feed_of(spark, tmp_path, [[post(n, author=n) for n in range(b * 5, b * 5 + 5)] for b in range(10)])
     authors = LatestRows(folders.create_table("authors", posts.AUTHOR_SCHEMA), "author_id")
     report = folders.create_table("report", posts.HOURLY_SCHEMA, slice_by=posts.DAILY_SLICES)
-    streams = {"authors": (posts.author_totals(feed), authors.store), "hours": (posts.sightings(feed), posts.hourly_sink(report))}
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        queries = [start_stream(*both, str(tmp_path / name), "update", availableNow=True) for name, both in streams.items()]
+        options = {"output_mode": "update", "availableNow": True}
+        queries = [
+            start_stream(posts.author_totals(feed), authors.store, f"{tmp_path}/authors", **options),
+            start_stream(posts.sightings(feed), posts.hourly_sink(report), f"{tmp_path}/hours", **options),
+        ]
     for query in queries:
         query.awaitTermination()
         states = [batch.stateOperators[0] for batch in query.recentProgress]
