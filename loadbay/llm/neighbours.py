@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.frames import small_frame
+from loadbay.functions.frames import small_frame, union_all
 from loadbay.llm.arrays import list_rows, matrix_of
 from loadbay.llm.batches import map_groups, ship_library
 from loadbay.llm.forest import Forest
@@ -30,6 +31,7 @@ SAMPLE_ROWS_PER_LEAF = 64
 TRIAL_QUERIES = 200
 BLOCK_ROWS = 2048
 
+_ROUTE = pa.struct({"leaves": pa.list_(pa.int32()), "reach": pa.float64()})
 _NEIGHBOURS = "query_id long, vec_id long, score double"
 
 
@@ -50,13 +52,14 @@ class ForestIndex:
         seed: int = 0,
     ) -> ForestIndex:
         """Index all usable rows with trees grown on at most `sample_rows` of them."""
+        ship_library(vectors.sparkSession)
         lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = _usable(vectors, dimension)
         # Thinning first spares the task that takes the lowest draws from getting some of every partition.
         draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(2**40))
         thinned = usable.withColumn("draw", draw).where(F.col("draw") < 2**40 * 1.2 * sample_rows / max(count, 1))
-        drawn = thinned.distinct().orderBy("draw", "embedding").limit(sample_rows)
+        drawn = thinned.groupBy("draw").agg(F.min("embedding").alias("embedding")).orderBy("draw").limit(sample_rows)
         sample = matrix_of(drawn.toArrow()["embedding"], dimension)
         forest = Forest.grow(sample, trees, sample_rows_per_leaf, seed)
         shared = vectors.sparkSession.sparkContext.broadcast(forest)
@@ -66,7 +69,7 @@ class ForestIndex:
             leaves = shared.value.leaves_of(matrix_of(embeddings, dimension))
             return list_rows(leaves.ravel(), np.arange(len(leaves) + 1) * trees)
 
-        return cls(forest, sample, *_with_leaves(usable, own_leaves("embedding"), forest))
+        return cls(forest, sample, *_counted(usable.withColumn("leaves", own_leaves("embedding")), forest))
 
     def search(self, queries: DataFrame, k: int = 10, recall: float = 0.96, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """The `k` nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and the distance as `score`.
@@ -74,31 +77,22 @@ class ForestIndex:
         A row with the query's own id is never its neighbour. Ties go to the smaller id, and repeated
         rows count once. Rows that share an id count by the nearest of their vectors.
         """
-        spark, dimension, sizes = queries.sparkSession, self.forest.dimension, self.leaf_sizes
-        shared, visits = spark.sparkContext.broadcast(self.forest), self.visits_for(k, recall)
-        # Even if all trees offer the same rows, this many entries hold k rows besides the query's own.
-        enough = (k + 1) * len(self.forest.cuts)
-
-        def leaves_for(query: np.ndarray) -> list[int]:
-            chosen, entries = [], 0
-            for visited, leaf in enumerate(shared.value.nearest_leaves(query)):
-                if visited >= visits and entries >= enough:
-                    break
-                chosen.append(leaf)
-                entries += sizes[leaf]
-            return chosen
-
-        @F.arrow_udf("array<int>")
-        def visited_leaves(embeddings: pa.Array) -> pa.Array:
-            return pa.array(map(leaves_for, matrix_of(embeddings, dimension)), pa.list_(pa.int32()))
-
-        asking, demand = _with_leaves(_usable(queries, dimension), visited_leaves("embedding"), self.forest)
-        in_use = np.flatnonzero((sizes > 0) & (demand > 0)).tolist()
-        blocks = [(leaf, math.ceil(sizes[leaf] / block_rows), math.ceil(demand[leaf] / block_rows)) for leaf in in_use]
-        one_per_leaf = F.broadcast(small_frame(spark, blocks, "leaf int, row_blocks int, query_blocks int"))
-        both = _in_blocks(self.rows, one_per_leaf, "row", "query").unionByName(_in_blocks(asking, one_per_leaf, "query", "row"))
-        found = map_groups(both, ["leaf", "row_block", "query_block"], lambda rows: _rerank(rows, dimension, k), _NEIGHBOURS)
-        return _nearest(found, k)
+        spark, dimension = queries.sparkSession, self.forest.dimension
+        router = spark.sparkContext.broadcast(_Router(self.forest, self.sample, self.leaf_sizes))
+        visits = self.visits_for(k, recall)
+
+        @F.arrow_udf("leaves array<int>, reach double")
+        def route(embeddings: pa.Array) -> pa.Array:
+            return pa.array((router.value.route(query, visits, k) for query in matrix_of(embeddings, dimension)), _ROUTE)
+
+        routed = _usable(queries, dimension).withColumn("route", route("embedding"))
+        asking, demand = _counted(routed.select("vec_id", "embedding", "route.*"), self.forest)
+        blocks = np.ceil(np.column_stack([self.leaf_sizes, demand]) / block_rows).astype(int).tolist()
+        in_use = [(leaf, *counts) for leaf, counts in enumerate(blocks) if all(counts)]
+        one_per_leaf = F.broadcast(small_frame(spark, in_use, "leaf int, row_blocks int, query_blocks int"))
+        sides = _in_blocks(self.rows, one_per_leaf, "row", "query"), _in_blocks(asking, one_per_leaf, "query", "row")
+        rerank = partial(_rerank, dimension=dimension, k=k)
+        return _nearest(map_groups(union_all(sides), ["leaf", "row_block", "query_block"], rerank, _NEIGHBOURS), k)
 
     def visits_for(self, k: int, recall: float) -> int:
         """The leaves per query that find this share of the true neighbours within the sample.
@@ -109,12 +103,46 @@ class ForestIndex:
         squares = (self.sample**2).sum(axis=1)
         for query in self.sample[:TRIAL_QUERIES]:
             turn = np.argsort(np.fromiter(self.forest.nearest_leaves(query), np.int64))
-            nearest = np.argsort(squares - 2 * self.sample @ query)[: k + 1]
+            nearest = np.argsort(squares - 2 * (self.sample @ query))[: k + 1]
             # Copies of the query are found at once, and would hide how hard the others are.
             needed += turn[homes[nearest[(self.sample[nearest] != query).any(axis=1)]]].min(axis=1).tolist()
         return 1 + int(np.quantile(needed, recall, method="higher"))
 
 
+@dataclass(frozen=True)
+class _Router:
+    forest: Forest
+    sample: np.ndarray
+    leaf_sizes: np.ndarray
+
+    def route(self, query: np.ndarray, visits: int, k: int) -> tuple[list[int], float]:
+        """The leaves that a query goes to, and the distance beyond which they need not report a row.
+
+        The sampled rows in these leaves are candidates too, and have distinct ids. So the k + 1
+        nearest of them, of which one may be the query, are no nearer than the result will be.
+        """
+        # Even if all trees offer the same rows, this many entries hold k rows besides the query's own.
+        leaves, lacking = [], (k + 1) * len(self.forest.cuts)
+        for leaf in self.forest.nearest_leaves(query):
+            if len(leaves) >= visits and lacking <= 0:
+                break
+            leaves.append(leaf)
+            lacking -= self.leaf_sizes[leaf]
+        met = np.flatnonzero(np.isin(self._homes, leaves).any(axis=1))
+        if len(met) <= k:
+            return leaves, math.inf
+        nearest = met[np.argpartition((self._squares - 2 * (self.sample @ query))[met], k)[: k + 1]]
+        return leaves, float(_distances(self.sample[nearest], query).max())
+
+    @cached_property
+    def _homes(self) -> np.ndarray:
+        return self.forest.leaves_of(self.sample)
+
+    @cached_property
+    def _squares(self) -> np.ndarray:
+        return (self.sample**2).sum(axis=1)
+
+
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     # NaN sorts above infinity, and the extremes ignore nulls.
     low, high = F.array_min("embedding"), F.array_max("embedding")
@@ -124,40 +152,39 @@ def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     return rows.where(F.size("embedding") == dimension) if dimension else rows
 
 
-def _with_leaves(vectors: DataFrame, leaves: Column, forest: Forest) -> tuple[DataFrame, np.ndarray]:
-    """Store the vectors with their leaves, and count the vectors of each leaf."""
-    ship_library(vectors.sparkSession)
-    stored = pin(vectors.withColumns({"number": F.monotonically_increasing_id(), "leaves": leaves}))
+def _counted(vectors: DataFrame, forest: Forest) -> tuple[DataFrame, np.ndarray]:
+    """Store vectors that have their `leaves`, and count the vectors of each leaf."""
+    stored = pin(vectors.withColumn("number", F.monotonically_increasing_id()))
     counts = stored.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
     return stored, np.bincount(counts["leaf"].to_numpy(), counts["count"].to_numpy(), forest.cuts.size)
 
 
 def _in_blocks(vectors: DataFrame, blocks: DataFrame, side: str, other_side: str) -> DataFrame:
     """In each of its leaves a vector has one block of its own side, and meets every block of the other."""
+    own = F.pmod(F.xxhash64("number"), F.col(f"{side}_blocks")).cast("int")
     return (
-        vectors.select("vec_id", "embedding", "number", F.explode("leaves").alias("leaf"))
+        vectors.withColumn("leaf", F.explode("leaves"))
         .join(blocks, "leaf")
-        .select(
-            "leaf",
-            F.pmod(F.xxhash64("number"), F.col(f"{side}_blocks")).cast("int").alias(f"{side}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)).alias(f"{other_side}_block"),
-            F.lit(side == "query").alias("is_query"),
-            "vec_id",
-            "embedding",
-        )
+        .withColumn(f"{side}_block", own)
+        .withColumn(f"{other_side}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1)))
+        .drop("leaves", "number", "row_blocks", "query_blocks")
     )
 
 
+def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    return np.sqrt(((vectors - query) ** 2).sum(axis=1))
+
+
 def _rerank(block: pa.Table, dimension: int, k: int) -> pa.Table:
-    """Each query's `k` nearest rows of one block, by their exact distances."""
-    is_query = block["is_query"].to_numpy()
-    all_ids, all_vectors = block["vec_id"].to_numpy(), matrix_of(block["embedding"], dimension)
-    ids, vectors = all_ids[~is_query], all_vectors[~is_query]
+    """Each query's `k` nearest rows of one block that are within its reach, by their exact distances."""
+    rows, queries = block.filter(block["reach"].is_null()), block.filter(block["reach"].is_valid())
+    ids, vectors = rows["vec_id"].to_numpy(), matrix_of(rows["embedding"], dimension)
+    asked = zip(queries["vec_id"].to_pylist(), matrix_of(queries["embedding"], dimension), queries["reach"].to_pylist())
     query_ids, vec_ids, scores = [], [], []
-    for query_id, query in zip(all_ids[is_query].tolist(), all_vectors[is_query]):
-        distances, nearest = np.sqrt(((vectors - query) ** 2).sum(axis=1)), {}
-        order = np.lexsort((ids, distances))
-        for vec_id, distance in zip(ids[order].tolist(), distances[order].tolist()):
+    for query_id, query, reach in asked:
+        distances, nearest = _distances(vectors, query), {}
+        close = distances <= reach
+        for distance, vec_id in sorted(zip(distances[close].tolist(), ids[close].tolist())):
             if len(nearest) == k:
                 break
             if vec_id != query_id:
