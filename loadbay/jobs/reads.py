@@ -35,10 +35,10 @@ REMARK_PROBES = (
 
 def parallel_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sales in four date ranges at once, and sum each range up. The bounds filter nothing."""
-    table = _stored(spark, data_dir, "store_sales", slice_by=YEARLY_SLICES)
+    table = _stored(spark, data_dir, "store_sales", slice_by=YEARLY_SLICES, slices_rise=True)
     sales = ranges.read_ranges(
         table,
-        ranges.range_conditions("ss_sold_date_sk", ranges.even_bounds(START_OF_2020, START_OF_2023, 4)),
+        ranges.key_ranges("ss_sold_date_sk", ranges.even_bounds(START_OF_2020, START_OF_2023, 4)),
         fetchSize=10_000,
         queryTimeout=0,
         sessionInitStatement=spark.conf.get(SESSION_START_SETTING, None),

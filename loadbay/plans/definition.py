@@ -67,7 +67,9 @@ class TableDefinition:
     """`policy` is set for a sharded table, and `membership` too on each of its nodes.
 
     A folder table groups its files by the whole-number expression `slice_by`, so that replacing
-    some rows rewrites only their slices. A JDBC table gets `options` after its `CREATE TABLE`.
+    some rows rewrites only their slices. `slices_rise` promises that the expression never falls as
+    its one column rises, so that a range of that column is read from its own slices only. A JDBC
+    table gets `options` after its `CREATE TABLE`.
     """
 
     columns: tuple[ColumnDefinition, ...]
@@ -75,6 +77,7 @@ class TableDefinition:
     policy: str | None = None
     membership: Membership | None = None
     slice_by: str | None = None
+    slices_rise: bool = False
     options: str = ""
 
     @classmethod
@@ -140,7 +143,8 @@ class TableDefinition:
         )
         node = value.get("membership")
         membership = node and Membership(node["table_id"], node["node_no"], tuple(node["node_numbers"]))
-        return cls(columns, tuple(value["checks"]), value["policy"], membership, value["slice_by"], value["options"])
+        storage = value["slice_by"], value.get("slices_rise", False), value["options"]
+        return cls(columns, tuple(value["checks"]), value["policy"], membership, *storage)
 
 
 def type_from_json(value: dict | str) -> DataType:

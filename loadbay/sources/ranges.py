@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadbay.errors import InvalidOption
 from loadbay.functions.frames import named, union_labelled
 from loadbay.functions.sql_text import quoted
+from loadbay.plans.key_range import KeyRange
 from loadbay.targets.base import Table
 
 RANGE_COLUMN = "range_no"
@@ -44,17 +45,13 @@ def balanced_bounds(rows: DataFrame, column: str, ranges: int) -> DataFrame:
     return listed.selectExpr("pos + 1 AS bound_no", "col AS upper_bound")
 
 
-def range_conditions(column: str, bounds: Sequence[int]) -> list[str]:
-    """SQL conditions of which every row meets exactly one. The outer two are open, and the first takes nulls."""
-    name = quoted(column)
-    if not bounds:
-        return [_ALWAYS]
-    inner = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(bounds)]
-    return [f"{name} < {bounds[0]} OR {name} IS NULL", *inner, f"{name} >= {bounds[-1]}"]
+def key_ranges(column: str, bounds: Sequence[int]) -> list[KeyRange]:
+    """Ranges of which every row is in exactly one. The outer two are open, and the first takes nulls."""
+    return [KeyRange(column, low, high) for low, high in pairwise([None, *bounds, None])]
 
 
 def balanced_conditions(rows: DataFrame, columns: Sequence[str], ranges: int) -> list[str]:
-    """Like `range_conditions`, for near-equal ranges in the order of several columns.
+    """SQL conditions of which every row meets exactly one, for near-equal ranges in the order of several columns.
 
     No bound on one column can divide the rows of a frequent value, or of null. Here the next
     column divides them. A small sample places the bounds; it has no say in which rows are read.
@@ -66,10 +63,14 @@ def balanced_conditions(rows: DataFrame, columns: Sequence[str], ranges: int) ->
     return [f"NOT ({low}) AND ({high})" for low, high in pairwise(edges)]
 
 
-def read_ranges(table: Table, conditions: Sequence[str], **options) -> DataFrame:
-    """The rows of each condition, with its place as `range_no`. All are read at once, by one connection each."""
-    options = {"numPartitions": 1, **options}
-    return union_labelled(RANGE_COLUMN, {no: table.read(where, **options) for no, where in enumerate(conditions)})
+def read_ranges(table: Table, shares: Sequence[KeyRange | str], **options) -> DataFrame:
+    """The rows of each range or condition, with its place as `range_no`. All are read at once, by a connection each."""
+
+    def rows_of(share: KeyRange | str) -> DataFrame:
+        read = table.read_range if isinstance(share, KeyRange) else table.read
+        return read(share, **{"numPartitions": 1, **options})
+
+    return union_labelled(RANGE_COLUMN, dict(enumerate(map(rows_of, shares))))
 
 
 def _is_below(columns: Sequence[str], bound: Sequence[int | None]) -> str:

@@ -12,6 +12,7 @@ from loadbay.errors import InvalidName, NoSuchTable, PlacementRefused, ReadOnlyD
 from loadbay.functions.frames import small_frame
 from loadbay.functions.values import with_nested_restored
 from loadbay.plans.definition import Membership, TableDefinition
+from loadbay.plans.key_range import KeyRange
 from loadbay.plans.load_plan import LoadPlan
 from loadbay.plans.names import DEFAULT_SCHEMA, TableName
 from loadbay.plans.options import ReadOptions
@@ -106,6 +107,9 @@ class Table(ABC):
         rows = self.scan(definition, where, parsed)
         return rows if as_stored else with_nested_restored(rows, definition)
 
+    def read_range(self, keys: KeyRange, **options) -> DataFrame:
+        return self.read(keys.condition, **options)
+
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows that have one of these keys, among as few others as the table's layout allows."""
         return self.read()

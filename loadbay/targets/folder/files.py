@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.frames import small_frame
 from loadbay.functions.sql_text import expression
 from loadbay.plans.definition import TableDefinition
+from loadbay.plans.key_range import KeyRange
 from loadbay.shared import Folder
 
 ROWS = "rows"
@@ -52,9 +54,31 @@ def is_sliced_by(definition: TableDefinition, names: Sequence[str]) -> bool:
 
 def entries_with(keys: DataFrame, entries: Sequence[str], definition: TableDefinition) -> list[str]:
     """The entries that can hold rows with these keys, of a table that is sliced by them. No stored row is read."""
-    numbers = keys.select(_slice_number(definition)).distinct().collect()
-    wanted = {"", *(f"{_SLICE}={_NO_VALUE if number is None else number}" for (number,) in numbers)}
-    return [entry for entry in entries if numbers and entry.partition("/")[2] in wanted]
+    numbers = {number for (number,) in keys.select(_slice_number(definition)).distinct().collect()}
+    return _entries_of(entries, lambda number: number in numbers) if numbers else []
+
+
+def entries_within(
+    spark: SparkSession, keys: KeyRange, entries: Sequence[str], definition: TableDefinition
+) -> list[str]:
+    """The entries that can hold rows of a range, of a table whose slices rise with the range's column."""
+    ends = small_frame(spark, [(keys.low,), (None if keys.high is None else keys.high - 1,), (None,)], "value bigint")
+    typed = ends.select(F.col("value").try_cast(definition.stored_schema[keys.column].dataType).alias(keys.column))
+    its_slice = _slice_number(definition)
+    (low, _), (high, _), (_, of_null) = typed.select(F.when(typed[0].isNotNull(), its_slice), its_slice).collect()
+
+    def is_wanted(number: int | None) -> bool:
+        if number is None or (keys.low is None and number == of_null):
+            return True
+        return (low is None or low <= number) and (high is None or number <= high)
+
+    return _entries_of(entries, is_wanted)
+
+
+def _entries_of(entries: Sequence[str], is_wanted: Callable[[int | None], bool]) -> list[str]:
+    """The entries of the wanted slices, and those of running loads, which are not listed by slice yet."""
+    names = ((entry, entry.partition("=")[2]) for entry in entries)
+    return [entry for entry, name in names if not name or is_wanted(None if name == _NO_VALUE else int(name))]
 
 
 def _slice_number(definition: TableDefinition) -> Column:

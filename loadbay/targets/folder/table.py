@@ -22,6 +22,7 @@ from loadbay.functions.values import converted, with_nested_restored
 from loadbay.journal import Journal
 from loadbay.parallel import side_by_side, supervised
 from loadbay.plans.definition import Membership, TableDefinition
+from loadbay.plans.key_range import KeyRange
 from loadbay.plans.load_plan import LoadPlan
 from loadbay.plans.names import TableName
 from loadbay.plans.options import ReadOptions
@@ -92,6 +93,14 @@ class FolderTable(Table):
         rows = self.rows_in(manifest.folders, manifest.definition or definition)
         return with_read_options(rows.where(expression(where)) if where else rows, options)
 
+    def read_range(self, keys: KeyRange, **options) -> DataFrame:
+        definition = self.existing_definition()
+        if not (definition.slices_rise and files.is_sliced_by(definition, [keys.column])):
+            return super().read_range(keys, **options)
+        entries = files.entries_within(self.spark, keys, self.manifest().folders, definition)
+        rows = self.rows_in(entries, definition).where(expression(keys.condition))
+        return with_nested_restored(with_read_options(rows, ReadOptions.parse(options)), definition)
+
     def read_around(self, keys: DataFrame) -> DataFrame:
         definition = self.existing_definition()
         if not files.is_sliced_by(definition, keys.columns):

@@ -61,6 +61,15 @@ def test_every_written_file_gets_one_header(spark, tmp_path):
     assert_rows(csv_files.read_csv(spark, path, spark.range(1).schema), spark.range(1, 50))
 
 
+@pytest.mark.parametrize("slice_by", ['FLOOR("id" / 10)', 'COALESCE(FLOOR("id" / 10), 9)'])
+def test_a_range_is_read_from_its_own_slices_only(spark, folders, slice_by):
+    table = folders.create_table("numbers", "id bigint", slice_by=slice_by, slices_rise=True)
+    load(spark.range(50).selectExpr("nullif(id, 0) AS id"), table, "append")
+    shares = ranges.key_ranges("id", [15, 30])
+    assert_rows(ranges.read_ranges(table, shares), [((n >= 15) + (n >= 30), n or None) for n in range(50)])
+    assert set(re.findall(r"slice=(\d)", str(table.read_range(shares[1]).inputFiles()))) == {"1", "2"}
+
+
 @pytest.mark.parametrize("frequent", [7, None])
 def test_balanced_ranges_share_out_a_value_with_half_of_the_rows(spark, database, frequent):
     key = F.when(F.col("id") % 2 == 0, frequent).otherwise(F.col("id") % 500).alias("key")
