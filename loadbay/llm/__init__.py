@@ -1,6 +1,7 @@
 """Preparing text for the training of language models: filtering, deduplicating, tokenizing and laying it out.
 
-The operators take a frame of documents with a whole-number `doc_id` and a `text`. A null text counts
-as an empty one. Columns that an operator adds replace those of the same name, and other columns never
-influence a result. Nothing else in the library depends on this package.
+The operators take a frame of documents with a whole-number `doc_id` and a `text`. Unless an operator
+says otherwise, a null text counts as an empty one, and an empty frame gives an empty result. Columns
+that an operator adds replace those of the same name, and other columns never influence a result.
+Nothing else in the library depends on this package.
 """

@@ -79,7 +79,8 @@ class ChosenPaths:
         minima = np.full((len(sets), TOKENS), 2**64 - 1, np.uint64)
         for lowest, shingles in zip(minima, sets):
             for start in range(0, len(shingles), _SHINGLES_PER_STEP):
-                np.minimum(lowest, (shingles[start : start + _SHINGLES_PER_STEP, None] * factors).min(axis=0), out=lowest)
+                permuted = shingles[start : start + _SHINGLES_PER_STEP, None] * factors
+                np.minimum(lowest, permuted.min(axis=0), out=lowest)
         tokens, rows = mix(minima), np.arange(len(sets) + 1)
         fields = {
             "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
@@ -154,7 +155,7 @@ class ChosenPaths:
             children.append(mix(mix(~draws[taken]) + tokens[rows[taken], draws[taken] % TOKENS]))
         return np.concatenate(child_rows), np.concatenate(children).view(np.int64)
 
-    def _agreeing(self, rows: np.ndarray, buckets: np.ndarray, tokens: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _agreeing(self, rows: np.ndarray, buckets: np.ndarray, tokens: np.ndarray) -> list[tuple]:
         """The candidate pairs of sorted buckets: each row against the next, then the one after, and so on."""
         pairs, places = [], np.arange(len(rows))
         for gap in range(1, BRUTE_FORCE_SETS):

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFram
         near = F.when(F.col("hook") == F.col("parent"), F.col("node")).otherwise(F.col("hook"))
         far = F.coalesce("parents_hook", "parent")
         moved = (near != F.col("node")) | (far != F.col("parent"))
-        carried = hooked.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("parent"), moved.alias("moved"))
+        carried = hooked.select(F.greatest(near, far), F.least(near, far), moved).toDF("node", "parent", "moved")
         edges = store(carried.where("node != parent").groupBy("node", "parent").agg(F.max("moved").alias("moved")))
         if not edges.agg(F.max("moved")).first()[0]:
             members = edges.select("node", F.col("parent").alias("component"))

@@ -70,7 +70,8 @@ WITH split AS (
 ), numbered AS (
     SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-    SELECT row, place, list(word) OVER (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+    SELECT row, place,
+           list(word) OVER (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM numbered QUALIFY len(five) = 5
 ), covered AS (
     SELECT row, count(DISTINCT place + step) AS n_covered

@@ -207,8 +207,8 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 
 def _updated_shard(number: pa.Scalar, shard: _Shard, crossings: pa.Table) -> pa.Table:
-    is_common = dict(sorted(zip(crossings["key"].to_pylist(), crossings["common"].to_pylist())))
-    shard = shard.changed([key for key in is_common if is_common[key]], [key for key in is_common if not is_common[key]])
+    keys = sorted(zip(crossings["key"].to_pylist(), crossings["common"].to_pylist()))
+    shard = shard.changed([key for key, common in keys if common], [key for key, common in keys if not common])
     return pa.table({"shard": [number], "filter": [bytes(shard.filter)], "keys": [shard.keys.tobytes()]})
 
 

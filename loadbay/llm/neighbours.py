@@ -83,7 +83,8 @@ class ForestIndex:
 
         @F.arrow_udf("leaves array<int>, reach double")
         def route(embeddings: pa.Array) -> pa.Array:
-            return pa.array((router.value.route(query, visits, k) for query in matrix_of(embeddings, dimension)), _ROUTE)
+            routes = [router.value.route(query, visits, k) for query in matrix_of(embeddings, dimension)]
+            return pa.array(routes, _ROUTE)
 
         routed = _usable(queries, dimension).withColumn("route", route("embedding"))
         asking, demand = _counted(routed.select("vec_id", "embedding", "route.*"), self.forest)

@@ -81,13 +81,8 @@ def assemble(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id`, with its `ids` and, for masking attention, its pieces' `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(parts)
-        .select(
-            "sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
-        )
-    )
+    sequences = packed.groupBy("sequence_id").agg(parts).select("sequence_id", ids, "parts.doc_id", "parts.offset")
+    return sequences.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
 def _place(pieces: pa.Table, capacity: int) -> pa.Table:

@@ -67,7 +67,9 @@ class QualityModel:
     probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, statistics: DataFrame, labels: DataFrame, features: int = FOURIER_FEATURES, seed: int = 0) -> QualityModel:
+    def fit(
+        cls, statistics: DataFrame, labels: DataFrame, features: int = FOURIER_FEATURES, seed: int = 0
+    ) -> QualityModel:
         """Learn from all labelled rows of `document_statistics`, which is read twice and best stored first.
 
         `labels` has `doc_id` and `label`, 1 for good. Without any label every text scores one half.

@@ -94,12 +94,12 @@ def _preceding(summaries: DataFrame) -> DataFrame:
         return F.coalesce(F.sum("documents").over(earlier), F.lit(0)), F.max("last_end").over(earlier)
 
     blocks = summaries.withColumn("stretch", F.expr(f"block div {BLOCKS_PER_STRETCH}"))
-    totals = blocks.groupBy("path", "stretch").agg(F.sum("documents").alias("documents"), F.max("last_end").alias("last_end"))
-    across = totals.select("path", "stretch", *before("stretch", "path")).toDF("path", "stretch", "far_count", "far_end")
+    totals = F.sum("documents").alias("documents"), F.max("last_end").alias("last_end")
+    across = blocks.groupBy("path", "stretch").agg(*totals).select("path", "stretch", *before("stretch", "path"))
     within = blocks.select("path", "stretch", "block", *before("block", "path", "stretch"))
     return (
         within.toDF("path", "stretch", "block", "near_count", "near_end")
-        .join(across, ["path", "stretch"])
+        .join(across.toDF("path", "stretch", "far_count", "far_end"), ["path", "stretch"])
         .select(
             "path",
             "block",

@@ -86,7 +86,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from whole labelled texts, as many of each class as the two bounds allow.
 
-        `labels` has `doc_id` and `label`, 1 for toxic. Without toxic examples every text scores low.
+        `labels` has `doc_id` and `label`, 1 for toxic. Copies of a text, and rows that share an id,
+        are one example. Without toxic examples every text scores low.
         """
         texts, toxic = _sample(documents, labels, documents_per_class, bytes_per_class)
         uses, folds = _WordUses(texts, toxic), np.arange(len(texts)) % CALIBRATION_FOLDS
@@ -166,9 +167,11 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int, most_bytes: int)
     with pinned(one_label_each(labels).join(documents.select("doc_id").distinct(), "doc_id")) as present:
         drawn = (present.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(most) for label in (0, 1))
         rows = documents.select("doc_id", document_text().alias("text")).join(F.broadcast(union_all(drawn)), "doc_id")
-        with pinned(rows.select("label", "text", F.xxhash64("label", "text").alias("draw"))) as candidates:
+        one_each = rows.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+        with pinned(one_each.select("label", "text", F.xxhash64("label", "text").alias("draw"))) as candidates:
             room, taken = [most_bytes, most_bytes], []
-            for draw, label, size in sorted(candidates.select("draw", "label", F.octet_length("text")).distinct().collect()):
+            sizes = candidates.select("draw", "label", F.octet_length("text")).distinct().collect()
+            for draw, label, size in sorted(sizes):
                 if size <= room[label]:
                     room[label] -= size
                     taken.append(f"{draw}L")
@@ -190,7 +193,12 @@ def _fragments(word: bytes) -> list[bytes]:
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     """Only a dictionary's content is used. Its letter frequencies would tell languages apart, not abuse."""
     settings = zstandard.ZstdCompressionParameters(
-        window_log=18, hash_log=17, chain_log=17, search_log=4, min_match=SHORTEST_MATCH, strategy=zstandard.STRATEGY_GREEDY
+        window_log=18,
+        hash_log=17,
+        chain_log=17,
+        search_log=4,
+        min_match=SHORTEST_MATCH,
+        strategy=zstandard.STRATEGY_GREEDY,
     )
     content = zstandard.ZstdCompressionDict(bytes(8) + dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)

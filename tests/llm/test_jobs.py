@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadbay.llm import jobs
+from loadbay.llm.line_dedup import LineIndex
+from loadbay.llm.sharding import Ring, assign_shards
 from loadbay.shared import pin
-from tests.helpers import assert_matches_sql, assert_rows, frame
+from tests.helpers import assert_matches_sql, assert_rows, failing_at, frame
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, documents, edited, junk, prose, with_clashing_columns
 
 
@@ -33,12 +35,22 @@ def test_held_out_labels_influence_no_score(spark, sample_dir, tmp_path, job):
     scored = job(spark, sample_dir).collect()
     held_out = [row.doc_id for row in scored if zlib.crc32(str(row.doc_id).encode()) % 5 == 0]
     assert [row.doc_id for row in scored if row.held_out] == held_out
-    flipped = {name: F.col(name).bitwiseXOR(F.col("doc_id").isin(held_out).cast("int")) for name in ("quality", "toxic")}
+    flip = F.col("doc_id").isin(held_out).cast("int")
+    flipped = {name: F.col(name).bitwiseXOR(flip) for name in ("quality", "toxic")}
     table(spark, sample_dir, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(job(spark, str(tmp_path)), scored)
 
 
+def test_tasks_that_fail_halfway_change_no_result(spark, sample_dir):
+    def laid_out(rows):
+        cleaned = LineIndex.build(rows, min_documents=3).without_common_lines(rows)
+        return jobs.packing_plan(cleaned).join(assign_shards(rows, Ring(4)), "doc_id")
+
+    rows = table(spark, sample_dir, "documents")
+    assert_rows(laid_out(failing_at(rows, "doc_id", 150, attempts=1)), laid_out(rows))
+
+
 def test_shards_report_the_size_and_checksum_of_each_text(spark, tmp_path):
     documents(spark, ODD_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
     contents = [(text or "").encode() for text in ODD_TEXTS]

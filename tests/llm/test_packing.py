@@ -70,6 +70,7 @@ def test_sequences_hold_every_piece_of_every_document_once(spark):
 
 
 def test_no_documents_and_an_overlong_piece(spark):
-    assert pack(cut_into_pieces(documents(spark, []), tokenizing.tokenizer_file("word_bpe_49k.json"), 8, 0), 8).isEmpty()
+    path = tokenizing.tokenizer_file("word_bpe_49k.json")
+    assert pack(cut_into_pieces(documents(spark, []), path, 8, 0), 8).isEmpty()
     with pytest.raises(PySparkException, match="from 1 to 8"):
         pack(frame(spark, "doc_id bigint, piece int, length bigint", (1, 0, 9)), 8)

@@ -46,7 +46,8 @@ def test_asking_for_more_than_there_are_gives_each_segmentation_once(spark, mode
 
 def test_samples_are_drawn_without_replacement_and_inclusion_scores_are_unbiased(spark, model):
     trials, expected = 20_000, probabilities(Vocabulary(model, alpha=0.15), "to be")
-    rows = sample_segmentations(documents(spark, ["to be"] * trials), model, samples=3, alpha=0.15).toArrow().to_pylist()
+    sampled = sample_segmentations(documents(spark, ["to be"] * trials), model, samples=3, alpha=0.15)
+    rows = sampled.toArrow().to_pylist()
     drawn, estimated = Counter((row["sample"], tuple(row["ids"])) for row in rows), defaultdict(float)
     for row in rows:
         estimated[tuple(row["ids"])] += math.exp(row["log_probability"] - row["log_inclusion"]) / trials
