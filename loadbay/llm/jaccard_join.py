@@ -2,12 +2,14 @@
 
 1. Documents with the same set of shingles become one node, however many they are.
 2. The chosen-path recursion finds candidates, and connects them into neighbourhoods.
-3. Each neighbourhood is compared exactly, in tiles of bounded size. A tile reports only how many
-   links each node has and what it is connected with, so pairs are never listed.
+3. The sets close to the centre of a large neighbourhood are linked without being compared, so a
+   huge group of near copies takes linear work.
+4. The rest is compared exactly, in tiles of bounded size. A tile reports only how many links each
+   node has and what it is connected with, so pairs are never listed.
 
 Words are split at ASCII white space and compared in lower case. A text of fewer words than a shingle
-is one shingle. A null or blank text has none and is linked with nothing. Every row is a document,
-even if its `doc_id` is null or repeated.
+is one shingle. Blank texts have none and are copies of each other. A null text is unknown, and so is
+linked with nothing. Every row is a document, even if its `doc_id` is null or repeated.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.frames import named
+from loadbay.functions.frames import named, union_all
 from loadbay.functions.joins import lookup_join
 from loadbay.llm.batches import document_text, map_batches, map_groups, map_many_groups, text_function
 from loadbay.llm.chosen_paths import SKETCH, ChosenPaths
@@ -64,15 +66,18 @@ def _locator() -> Column:
 def _classified(documents: DataFrame, paths: ChosenPaths) -> DataFrame:
     """The result of `similarity_classes`, with each row's `locator` and whether it `leads` its class."""
     sketch = text_function(documents.sparkSession, paths.sketches, SKETCH)(document_text())
-    sketched = documents.select("doc_id", _locator(), F.monotonically_increasing_id().alias("row"), sketch.alias("sketch"))
+    row, sketch = F.monotonically_increasing_id(), F.when(F.isnotnull("text"), sketch)
+    sketched = documents.select("doc_id", _locator(), row.alias("row"), sketch.alias("sketch"))
     with pinning() as store:
         rows = store(sketched.select("doc_id", "locator", "row", "sketch.*"))
         first = F.struct(*_precedence(F.col("row").alias("node")), "locator", "size", "tokens", "buckets")
-        distinct = rows.where("size > 0").groupBy("digest").agg(F.min(first).alias("first"), F.count("*").alias("copies"))
+        by_set = rows.where("digest IS NOT NULL").groupBy("digest")
+        distinct = by_set.agg(F.min(first).alias("first"), F.count("*").alias("copies"))
         sets = store(distinct.select("digest", "copies", "first.*"))
 
         neighbourhoods = connected_components(_candidate_edges(sets, paths, store), store)
-        links = store(_verified(documents, store(sets.drop("tokens", "buckets").join(neighbourhoods, "node")), paths, store))
+        members = store(sets.select("node", "locator", "size", "copies").join(neighbourhoods, "node"))
+        links = store(_verified(store(_with_texts(members, documents)), paths, store))
         verdicts = store(_classes(sets, links, store))
         return pin(
             rows.join(verdicts, "digest", "left").select(
@@ -108,22 +113,73 @@ def _candidate_edges(sets: DataFrame, paths: ChosenPaths, store: Store) -> DataF
     return edges.unionByName(in_company(deepest).select("node", "parent"))
 
 
-def _verified(documents: DataFrame, members: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame:
-    """Fetch the texts of the candidates, and compare every block of a neighbourhood with every other and itself."""
-    load = F.sum(F.greatest(F.lit(1 / BLOCK_SETS), F.least(F.col("size") / BLOCK_SHINGLES, F.lit(1.0))))
-    layout = store(members.groupBy("component").agg(F.ceil(load).alias("blocks")))
+def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """Sets are as large as their texts, so they are not kept but made again for the candidates."""
     texts = lookup_join(documents.select(_locator(), "text"), members.select("locator"), "locator", "inner")
-    placed = members.join(layout, "component").join(texts.dropDuplicates(["locator"]), "locator").select(
-        "component",
-        "node",
-        "copies",
-        document_text().alias("text"),
-        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    load = F.greatest(F.lit(1 / BLOCK_SETS), F.least(F.col("size") / BLOCK_SHINGLES, F.lit(1.0)))
+    found = members.join(texts.dropDuplicates(["locator"]), "locator")
+    return found.select("component", "node", "copies", load.alias("load"), document_text().alias("text"))
+
+
+def _verified(members: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame:
+    """`node`, a `parent` that it is connected with, and a number of `links`, in one or more rows per linked node."""
+    core = store(_cores(members, paths, store))
+    members = members.join(core.select("node", F.lit(True).alias("in_core")), "node", "left").fillna({"in_core": False})
+    in_core = F.col("in_core")
+    layout = members.groupBy("component").agg(
+        F.ceil(F.sum(F.when(in_core, 0).otherwise(F.col("load")))).alias("rim_blocks"),
+        F.ceil(F.sum(F.when(in_core, F.col("load")).otherwise(0))).alias("core_blocks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(in_core, F.col("node"))).alias("parent"),
+    )
+    layout, rim_blocks = store(layout), F.col("rim_blocks")
+    within_core = core.join(layout, "component").selectExpr("node", "parent", "core_copies - copies AS links")
+
+    # The blocks of the rim come first. They meet all blocks, whereas those of the core meet only them.
+    block = F.when(in_core, rim_blocks + _block_among("core_blocks")).otherwise(_block_among("rim_blocks"))
+    partners = rim_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks"))
+    placed = members.join(layout.where(rim_blocks > 0), "component").select(
+        "component", "node", "copies", "text", block.alias("block"), _each_below(partners).alias("other")
     )
     tiles = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     schema = "node long, parent long, links long"
-    return map_groups(tiles, ["component", "low", "high"], lambda tile: _compare(tile, paths), schema)
+    compared = map_groups(tiles, ["component", "low", "high"], lambda tile: _compare(tile, paths), schema)
+    return compared.unionByName(within_core.where("links > 0"))
+
+
+def _cores(members: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame:
+    """The sets of each large neighbourhood that lie within half the allowed distance of its centre.
+
+    Jaccard distance obeys the triangle inequality, so all of these are linked with each other. Any
+    centre would be right; a good one is the shingles that most sets of one block have.
+    """
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        shingles, holders = np.unique_counts(np.concatenate(paths.shingle_sets(block["text"])))
+        centre = pa.array([shingles[2 * holders > len(block)].tobytes()])
+        return block.select(["component", "blocks"])[:1].append_column("centre", centre)
+
+    def near_centre(block: pa.Table) -> pa.Table:
+        centre = np.frombuffer(b"".join(block["centre"].drop_null().to_pylist()), np.uint64)
+        block = block.filter(block["centre"].is_null())
+        counts = [(len(one), len(np.intersect1d(one, centre, True))) for one in paths.shingle_sets(block["text"])]
+        near = [2 * shared > (1 + paths.threshold) * (size + len(centre) - shared) for size, shared in counts]
+        return block.filter(pa.array(near, pa.bool_())).select(["component", "node", "copies"])
+
+    sizes = members.groupBy("component").agg(F.ceil(F.sum("load")).alias("blocks"))
+    large = members.join(store(sizes.where("blocks > 1")), "component").withColumn("block", _block_among("blocks"))
+    first_blocks = large.where("block = 0")
+    centres = map_groups(first_blocks, ["component"], centre_of, "component long, blocks long, centre binary")
+    both = union_all([large, centres.withColumn("block", _each_below(F.col("blocks")))])
+    return map_groups(both, ["component", "block"], near_centre, "component long, node long, copies long")
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def _compare(tile: pa.Table, paths: ChosenPaths) -> pa.Table:

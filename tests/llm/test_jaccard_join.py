@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, SCHEMA, documents, edited, prose, with_c
 def classes_by_brute_force(texts):
     def shingles(text):
         words = (text or "").lower().encode().split()
-        return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+        return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, text is not None))}
 
     sets, links, classes = list(map(shingles, texts)), [0] * len(texts), list(range(len(texts)))
     for left, right in combinations(range(len(texts)), 2):
@@ -51,11 +51,20 @@ def test_classes_and_links_are_those_of_comparing_all_pairs(spark, monkeypatch):
     assert_rows(similarity_classes(with_clashing_columns(documents(spark, texts))), classes_by_brute_force(texts))
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 20)
+    monkeypatch.setattr(jaccard_join, "_compare", None)
+    draw = random.Random(4)
+    original = prose(draw, 300)
+    classes = similarity_classes(documents(spark, [edited(draw, original, 2) for _ in range(200)]))
+    assert_rows(classes, [(doc_id, 0, 199) for doc_id in range(200)])
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     draw = random.Random(2)
     first, second, third = (prose(draw, 100) for _ in range(3))
-    staying = [(1, first), (1, second), (None, third), (5, None), (6, "")]
-    going = [(1, first), (2, first), (3, edited(draw, first, 1)), (None, second), (None, third)]
+    staying = [(1, first), (1, second), (None, third), (5, None), (5, None), (6, "")]
+    going = [(1, first), (2, first), (3, edited(draw, first, 1)), (None, second), (None, third), (7, " ")]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, SCHEMA, *going, *staying)))
     assert_rows(kept, with_clashing_columns(frame(spark, SCHEMA, *staying)))
 
@@ -69,8 +78,8 @@ def test_pairs_at_the_threshold_stay_together_to_full_depth_as_often_as_promised
     paths, pairs = ChosenPaths(recall=recall), 600
     texts = [" ".join(f"w{pair}.{n}" for n in range(words)) for pair in range(pairs) for words in (44, 54)]
     sketches = paths.sketches(pa.array(texts))
-    nodes = sketches.field("buckets").value_parent_indices()
-    members = {"node": nodes, "bucket": sketches.field("buckets").flatten(), "tokens": sketches.field("tokens").take(nodes)}
+    nodes, buckets = sketches.field("buckets").value_parent_indices(), sketches.field("buckets").flatten()
+    members = {"node": nodes, "bucket": buckets, "tokens": sketches.field("tokens").take(nodes)}
     deepest = paths.deepest_buckets(pa.record_batch(members))
     reached = set(zip(deepest["node"].to_pylist(), deepest["bucket"].to_pylist()))
     together = {node // 2 for node, bucket in reached if (node ^ 1, bucket) in reached}
