@@ -2,8 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the tables.
 All but the last return the columns that they were given. Null and empty texts go at the first stage;
-on their own, the later ones treat a null text as an empty one. Of repeated rows, one survives the
-fourth stage. No documents give no sequences.
+a later one that is given some treats them as its operator says. Of repeated rows, and of the texts
+that lose all their lines, one survives the fourth stage. No documents give no sequences.
 """
 
 from __future__ import annotations
