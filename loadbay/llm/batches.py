@@ -27,11 +27,16 @@ def document_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Runs of whole texts of about `slice_bytes` each."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of about `slice_bytes` each.
+
+    Arrow and numpy cannot use each other's spare memory, so Arrow's is given back after each run.
+    """
     sizes = pc.binary_length(texts).to_numpy()
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1
-    return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(
@@ -54,6 +59,18 @@ def map_batches(frame: DataFrame, function: Callable[[pa.RecordBatch], pa.Record
     return frame.mapInArrow(lambda batches: map(function, batches), schema)
 
 
+def map_texts(
+    frame: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Like `map_batches` for a frame with a `text`, where results are large: those of each slice leave at once."""
+
+    def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (function(batch[part]) for batch in batches for part in text_slices(batch["text"], slice_bytes))
+
+    ship_library(frame.sparkSession)
+    return frame.mapInArrow(by_slice, schema)
+
+
 def map_groups(frame: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
     """Turn each group into any number of rows. The caller sees to it that a group fits in memory."""
     ship_library(frame.sparkSession)

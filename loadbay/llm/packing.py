@@ -19,13 +19,15 @@ from pyspark.sql.types import StructType
 from loadbay.functions.frames import named
 from loadbay.functions.ordering import numbered
 from loadbay.llm import tokenizing
-from loadbay.llm.arrays import binary_rows, list_rows, offsets_of, ranges
-from loadbay.llm.batches import document_text, map_groups, text_function
+from loadbay.llm.arrays import binary_rows, offsets_of, ranges, row_numbers
+from loadbay.llm.batches import document_text, map_groups, map_texts
 from loadbay.llm.bin_completion import pack_sizes
 from loadbay.shared import pinned
 
 PIECES_PER_GROUP = 8192
 
+_PIECES = "doc_id long, piece int, start long, length long, ids binary"
+
 
 def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each text, append `end_id`, and cut after every `capacity` ids.
@@ -36,20 +38,23 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     """
     encoder = documents.sparkSession.sparkContext.broadcast(tokenizing.Encoder(tokenizer_path))
 
-    def pieces(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.value.encode(texts, end_id)
+    def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = encoder.value.encode(batch["text"], end_id)
         counts = -(-np.diff(offsets) // capacity)
-        starts = np.repeat(offsets[:-1], counts) + capacity * ranges(0, counts)
-        return list_rows(binary_rows(ids.astype("<u4"), np.append(starts, len(ids))), offsets_of(counts))
-
-    cut = text_function(documents.sparkSession, pieces, "array<binary>", tokenizing.SLICE_BYTES)
-    return documents.select("doc_id", F.posexplode(cut(document_text())).alias("piece", "ids")).select(
-        "doc_id",
-        "piece",
-        (F.col("piece").cast("long") * capacity).alias("start"),
-        (F.octet_length("ids") / 4).cast("long").alias("length"),
-        "ids",
-    )
+        rows, numbers = row_numbers(offsets_of(counts)), ranges(0, counts)
+        cuts = np.append(offsets[rows] + capacity * numbers, len(ids))
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "piece": numbers.astype(np.int32),
+                "start": capacity * numbers,
+                "length": np.diff(cuts),
+                "ids": binary_rows(ids.astype("<u4", copy=False), cuts),
+            }
+        )
+
+    texts = documents.select(F.col("doc_id").cast("long"), document_text().alias("text"))
+    return map_texts(texts, pieces, _PIECES, tokenizing.SLICE_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:

@@ -17,7 +17,7 @@ from loadbay.llm.arrays import list_rows, offsets_of
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Each call looks through all remembered words once, so it should be given this much text.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 3 * 2**20
 REMEMBERED_BYTES = 48 * 2**20
 
 _TEXTS_PER_CALL = 512
