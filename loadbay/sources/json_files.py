@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -130,7 +132,9 @@ def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession
     defaults = session.conf.getAll
     for key, value in (spark.conf.getAll | settings).items():
         if defaults.get(key) != value:
-            session.conf.set(key, value)
+            # A later `getOrCreate` can leave start-up settings in a session, which no session may change.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     return session
 
 

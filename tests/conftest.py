@@ -17,7 +17,8 @@ JVM_OPTIONS = "-Duser.timezone=UTC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCache
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A local session that gives each task two attempts, so that tests can provoke real retries."""
-    home = tmp_path_factory.mktemp("spark")
+    home = tmp_path_factory.getbasetemp() / "spark"
+    home.mkdir(exist_ok=True)
     session = (
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
