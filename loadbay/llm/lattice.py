@@ -43,10 +43,11 @@ class Vocabulary:
         self.adds_blank = model.normalize("a").startswith(SPACE_MARK)
 
     def normalized(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self.processor.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()], pa.binary())
+        marked = map(self.processor.normalize, texts.to_pylist())
+        return pa.array([text.replace(SPACE_MARK, " ") for text in marked], pa.binary())
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The bytes that each list of ids stands for; null if the list, or an id in it, is null or unknown to the model."""
+        """The bytes that each list of ids stands for; null if the list, or an id in it, is null or unknown."""
         ids = id_lists.flatten()
         known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.surfaces))), ids, None)
         lengths = id_lists.value_lengths().fill_null(0).to_numpy()
@@ -111,7 +112,8 @@ class Lattice:
         words = binary_rows(data, cuts).dictionary_encode()
         data, word_offsets = flat_bytes(words.dictionary)
 
-        self.starts, self.ends, self.pieces = vocabulary.matches(data, np.repeat(word_offsets[1:], np.diff(word_offsets)))
+        word_ends = np.repeat(word_offsets[1:], np.diff(word_offsets))
+        self.starts, self.ends, self.pieces = vocabulary.matches(data, word_ends)
         self.first_edge = offsets_of(np.bincount(self.starts))
         reach = np.maximum.accumulate(self.ends[self.first_edge[:-1]])
         self.is_joint = np.append(True, reach == np.arange(1, len(data) + 1))
@@ -126,8 +128,11 @@ class Lattice:
         self.segments = joints[ranges(first_joint[word], segments_per_word)]
         self.segment_offsets = offsets_of(segments_per_word)[np.searchsorted(cuts, text_offsets)]
 
+    def edges_from(self, node: int) -> range:
+        return range(self.first_edge[node], self.first_edge[node + 1])
+
     def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One random path through every text, decided by its seed alone: the edges, and each segment's offset in them."""
+        """One random path through every text, decided by its seed alone: the edges, and each segment's offset."""
         counts = np.diff(self.segment_offsets)
         noise = np.repeat(seeds, counts) ^ ranges(0, counts).view(np.uint64)
         walking, nodes, steps = np.arange(len(self.segments)), self.segments, []

@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import math
 import random
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable
 from itertools import count
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from loadbay.functions.frames import named
 from loadbay.llm.arrays import list_rows, mix, offsets_of, ranges
-from loadbay.llm.batches import document_text, ship_library, text_slices
+from loadbay.llm.batches import document_text, map_texts, ship_library
 from loadbay.llm.lattice import Lattice, Vocabulary
 
 _SAMPLES = "sample int, ids array<int>, log_probability double, log_inclusion double, lossless boolean"
@@ -44,18 +44,12 @@ def sample_segmentations(
     and a null key is a key too. A text with fewer segmentations gives all of them, each certain to
     be included. A null or empty text has one, without ids.
     """
-    ship_library(documents.sparkSession)
     vocabulary = documents.sparkSession.sparkContext.broadcast(Vocabulary(model_path, alpha))
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                yield _sample_batch(vocabulary.value, batch[part], samples)
-
     row_seed = F.xxhash64(named(key), F.lit(seed).cast("long"))
     rows = documents.select(named(key).alias("key"), document_text().alias("text"), row_seed.alias("seed"))
     schema = StructType([rows.schema["key"], *StructType.fromDDL(_SAMPLES)])
-    return rows.mapInArrow(segment, schema).withColumnRenamed("key", key)
+    sampled = map_texts(rows, lambda batch: _sample_batch(vocabulary.value, batch, samples), schema)
+    return sampled.withColumnRenamed("key", key)
 
 
 def decode(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
@@ -75,21 +69,22 @@ def decode(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
 
 class _Path(NamedTuple):
     edges: np.ndarray
-    # The log probability of the edges from each place on, and 0 for none.
-    log_rest: np.ndarray
+    # Minus the log probability of the first 0, 1, 2 and so on edges.
+    costs: np.ndarray
 
 
-class _Subtree(NamedTuple):
-    """The paths that share their first `depth` edges with a path found earlier, and then take the edge `turn`.
-
-    Without a turn they go on in any way but that of the earlier path.
-    """
+class _Departures(NamedTuple):
+    """The paths that follow one found earlier and leave it at a place from `first` up to `stop`."""
 
     earlier: _Path
-    depth: int
-    turn: int | None
-    log_prefix: float
-    segments_begun: int
+    first: int
+    stop: int
+
+
+class _Turn(NamedTuple):
+    """The paths that begin with these edges. None of them has been found yet."""
+
+    edges: np.ndarray
 
 
 class _PerturbedSearch:
@@ -97,65 +92,68 @@ class _PerturbedSearch:
 
     def __init__(self, lattice: Lattice, seed: int):
         self.lattice, self.random, self.arrivals = lattice, random.Random(seed), count()
-        self.frontier: list[tuple[float, int, _Subtree | None]] = [(-self._gumbel(0.0), next(self.arrivals), None)]
+        self.frontier: list[tuple[float, int, _Departures | _Turn]] = []
+        self._queue(_Turn(np.empty(0, np.int64)), self._gumbel(0.0))
 
     @property
     def threshold(self) -> float:
         """The perturbed value of the best path not yet found."""
         return -self.frontier[0][0] if self.frontier else -math.inf
 
-    def next_path(self, fresh_edges_from: Callable[[int], np.ndarray]) -> _Path | None:
-        """`fresh_edges_from(segment)` is a random path from that segment on, independent of all earlier ones."""
+    def next_path(self, fresh_edges: np.ndarray, segment_offsets: np.ndarray) -> _Path | None:
+        """`fresh_edges` are a random path through the text, independent of all earlier ones."""
         while self.frontier:
-            negated, _, subtree = heapq.heappop(self.frontier)
-            if subtree and subtree.turn is None:
-                self._expand(subtree, -negated)
+            negated, _, paths = heapq.heappop(self.frontier)
+            if isinstance(paths, _Departures):
+                self._expand(paths, -negated)
                 continue
-            parts = [subtree.earlier.edges[: subtree.depth], self._to_joint(subtree.turn)] if subtree else []
-            depth, log_prefix, begun = (subtree.depth + 1, *subtree[3:]) if subtree else (0, 0.0, 0)
-            edges = np.concatenate([*parts, fresh_edges_from(begun)])
-            path = _Path(edges, np.append(np.cumsum(self.lattice.log_probabilities[edges[::-1]])[::-1], 0.0))
-            others = _Subtree(path, depth, None, log_prefix, begun)
-            self._offer(others, self._log_mass(others), below=-negated)
+            begun = np.count_nonzero(self.lattice.is_joint[self.lattice.starts[paths.edges]])
+            parts = [paths.edges[:-1], self._to_joint(paths.edges[-1])] if begun else []
+            edges = np.concatenate([*parts, fresh_edges[segment_offsets[begun] : segment_offsets[-1]]])
+            path = _Path(edges, np.cumsum(np.append(0.0, -self.lattice.log_probabilities[edges])))
+            self._offer_departures(path, len(paths.edges), len(edges), below=-negated)
             return path
         return None
 
-    def _expand(self, subtree: _Subtree, value: float) -> None:
-        """Split a set by its next edge. One part, chosen by mass, holds the best path; the others score less."""
-        lattice, (earlier, depth, _, log_prefix, begun) = self.lattice, subtree
-        taken = int(earlier.edges[depth])
-        node = lattice.starts[taken]
-        begun, parts = begun + bool(lattice.is_joint[node]), []
-        for edge in range(lattice.first_edge[node], lattice.first_edge[node + 1]):
-            way = (depth + 1, None) if edge == taken else (depth, edge)
-            parts.append(_Subtree(earlier, *way, log_prefix + float(lattice.log_probabilities[edge]), begun))
-        masses = list(map(self._log_mass, parts))
-        best = max(range(len(parts)), key=lambda part: self._gumbel(masses[part]))
-        heapq.heappush(self.frontier, (-value, next(self.arrivals), parts.pop(best)))
-        for part, mass in zip(parts, masses[:best] + masses[best + 1 :]):
-            self._offer(part, mass, below=value)
-
-    def _offer(self, subtree: _Subtree, log_mass: float, below: float) -> None:
-        """Queue a set of paths, unless it is empty, with a Gumbel draw that is truncated at `below`."""
-        if log_mass > -math.inf:
-            low, high = sorted((self._gumbel(log_mass), below))
-            heapq.heappush(self.frontier, (math.log1p(math.exp(low - high)) - low, next(self.arrivals), subtree))
+    def _expand(self, departures: _Departures, value: float) -> None:
+        """Split a set around the turn that its best path takes, which is drawn by mass. The other parts score less."""
+        lattice, (earlier, first, stop) = self.lattice, departures
+        low, high = earlier.costs[first], earlier.costs[stop]
+        cost = low - math.log1p(self.random.random() * math.expm1(low - high))
+        place = int(np.searchsorted(earlier.costs, min(cost, math.nextafter(high, 0)), side="right")) - 1
+        self._offer_departures(earlier, first, place, below=value)
+        self._offer_departures(earlier, place + 1, stop, below=value)
+
+        node = lattice.starts[earlier.edges[place]]
+        turns = [edge for edge in lattice.edges_from(node) if edge != earlier.edges[place]]
+        best = self._choice(turns)
+        for edge in turns:
+            log_mass = lattice.log_probabilities[edge] - earlier.costs[place]
+            score = value if edge == best else self._gumbel(log_mass, below=value)
+            self._queue(_Turn(np.append(earlier.edges[:place], edge)), score)
+
+    def _offer_departures(self, earlier: _Path, first: int, stop: int, below: float) -> None:
+        if leaving := -math.expm1(earlier.costs[first] - earlier.costs[stop]):
+            log_mass = math.log(leaving) - earlier.costs[first]
+            self._queue(_Departures(earlier, first, stop), self._gumbel(log_mass, below))
+
+    def _queue(self, paths: _Departures | _Turn, value: float) -> None:
+        heapq.heappush(self.frontier, (-value, next(self.arrivals), paths))
 
     def _to_joint(self, edge: int) -> list[int]:
         """An edge and random ones after it, to the end of its segment."""
-        lattice, edges = self.lattice, [edge]
-        while not lattice.is_joint[node := lattice.ends[edges[-1]]]:
-            choices = range(lattice.first_edge[node], lattice.first_edge[node + 1])
-            edges.append(max(choices, key=lambda choice: self._gumbel(lattice.log_probabilities[choice])))
+        edges = [edge]
+        while not self.lattice.is_joint[node := self.lattice.ends[edges[-1]]]:
+            edges.append(self._choice(self.lattice.edges_from(node)))
         return edges
 
-    def _gumbel(self, location: float) -> float:
-        return location - math.log(self.random.expovariate() or math.ulp(0.0))
+    def _choice(self, edges: Iterable[int]) -> int:
+        return max(edges, key=lambda edge: self._gumbel(self.lattice.log_probabilities[edge]))
 
-    @staticmethod
-    def _log_mass(subtree: _Subtree) -> float:
-        unfound = 1.0 if subtree.turn is not None else -math.expm1(subtree.earlier.log_rest[subtree.depth])
-        return subtree.log_prefix + math.log(unfound) if unfound > 0 else -math.inf
+    def _gumbel(self, location: float, below: float = math.inf) -> float:
+        """A Gumbel draw, given that it is less than `below`."""
+        free = float(location) - math.log(self.random.expovariate() or math.ulp(0.0))
+        return min(free, below) - math.log1p(math.exp(-abs(free - below)))
 
 
 def _sample_batch(vocabulary: Vocabulary, batch: pa.RecordBatch, samples: int) -> pa.RecordBatch:
@@ -167,8 +165,8 @@ def _sample_batch(vocabulary: Vocabulary, batch: pa.RecordBatch, samples: int) -
         edges, offsets = lattice.draw(seeds)
         for row, search in enumerate(searches):
             bounds = offsets[lattice.segment_offsets[row] : lattice.segment_offsets[row + 1] + 1]
-            if path := search.next_path(lambda segment: edges[bounds[segment] : bounds[-1]]):
-                found[row].append((lattice.pieces[path.edges], float(path.log_rest[0])))
+            if path := search.next_path(edges, bounds):
+                found[row].append((lattice.pieces[path.edges], 0.0 - float(path.costs[-1])))
 
     counts = np.array(list(map(len, found)))
     rows = np.repeat(np.arange(len(found)), counts)
