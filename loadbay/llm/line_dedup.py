@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import named, small_frame
+from loadbay.functions.joins import lookup_join
 from loadbay.llm.batches import document_text, map_groups, text_function
 from loadbay.llm.cuckoo import CuckooFilter, FilterFull
 from loadbay.shared import Folder, pin
@@ -132,10 +133,11 @@ class LineIndex:
             return _without_lines(texts, lambda _: common.flatten().to_pylist())
 
         # Texts whose hashes collide merely learn of common keys that they do not have.
-        keys = pin(_keys_by(F.xxhash64("text").alias("text_hash"), rows).distinct())
+        rows = rows.withColumn("text_hash", F.xxhash64("text"))
+        keys = pin(_keys_by(F.col("text_hash"), rows).distinct())
         common = pin(self._by_shard(keys.select("key").distinct(), _confirmed_keys, "key binary"))
-        lists = pin(keys.join(common, "key", "semi").groupBy("text_hash").agg(F.collect_list("key").alias("common")))
-        listed = rows.join(lists, F.xxhash64("text") == F.col("text_hash"), "left")
+        lists = keys.join(common, "key", "semi").groupBy("text_hash").agg(F.collect_list("key").alias("common"))
+        listed = lookup_join(rows, lists, "text_hash", broadcast_bytes=broadcast_bytes)
         return listed.withColumn("cleaned", text_function(spark, drop_listed_lines, _CLEANED)("text", "common"))
 
     def _by_shard(self, keys: DataFrame, function: Callable, schema: str) -> DataFrame:
