@@ -2,7 +2,8 @@
 
 The trees are grown on a bounded sample and then index every row. A query is sent only to the leaves
 that its priority queue names, and is compared exactly with the rows there. How many leaves that takes
-is measured on the sample against brute force. Full leaves and busy ones are cut into blocks.
+is measured on the sample against brute force. Full leaves and busy ones are cut into blocks, and a
+vector with very many copies costs no more than one with a few.
 
 Frames have `vec_id` and `embedding`. A row takes no part if its id or vector is null, if the vector
 is zero or has a null or non-finite component, or if its length is not the most frequent one.
@@ -31,6 +32,7 @@ SAMPLE_ROWS_PER_LEAF = 64
 TRIAL_QUERIES = 200
 BLOCK_ROWS = 2048
 
+_ROUNDING_MARGIN = 1e-10
 _ROUTE = pa.struct({"leaves": pa.list_(pa.int32()), "reach": pa.float64()})
 _NEIGHBOURS = "query_id long, vec_id long, score double"
 
@@ -69,7 +71,8 @@ class ForestIndex:
             leaves = shared.value.leaves_of(matrix_of(embeddings, dimension))
             return list_rows(leaves.ravel(), np.arange(len(leaves) + 1) * trees)
 
-        return cls(forest, sample, *_counted(usable.withColumn("leaves", own_leaves("embedding")), forest))
+        rows = _stored(usable.withColumn("leaves", own_leaves("embedding")))
+        return cls(forest, sample, rows, _leaf_sizes(rows, forest))
 
     def search(self, queries: DataFrame, k: int = 10, recall: float = 0.96, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """The `k` nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and the distance as `score`.
@@ -78,7 +81,8 @@ class ForestIndex:
         rows count once. Rows that share an id count by the nearest of their vectors.
         """
         spark, dimension = queries.sparkSession, self.forest.dimension
-        router = spark.sparkContext.broadcast(_Router(self.forest, self.sample, self.leaf_sizes))
+        rows, leaf_sizes = self.contenders(k)
+        router = spark.sparkContext.broadcast(_Router(self.forest, self.sample, leaf_sizes))
         visits = self.visits_for(k, recall)
 
         @F.arrow_udf("leaves array<int>, reach double")
@@ -87,14 +91,32 @@ class ForestIndex:
             return pa.array(routes, _ROUTE)
 
         routed = _usable(queries, dimension).withColumn("route", route("embedding"))
-        asking, demand = _counted(routed.select("vec_id", "embedding", "route.*"), self.forest)
-        blocks = np.ceil(np.column_stack([self.leaf_sizes, demand]) / block_rows).astype(int).tolist()
+        asking = _stored(routed.select("vec_id", "embedding", "route.*"))
+        demand = _leaf_sizes(asking, self.forest)
+        blocks = np.ceil(np.column_stack([leaf_sizes, demand]) / block_rows).astype(int).tolist()
         in_use = [(leaf, *counts) for leaf, counts in enumerate(blocks) if all(counts)]
         one_per_leaf = F.broadcast(small_frame(spark, in_use, "leaf int, row_blocks int, query_blocks int"))
-        sides = _in_blocks(self.rows, one_per_leaf, "row", "query"), _in_blocks(asking, one_per_leaf, "query", "row")
+        sides = _in_blocks(rows, one_per_leaf, "row", "query"), _in_blocks(asking, one_per_leaf, "query", "row")
         rerank = partial(_rerank, dimension=dimension, k=k)
         return _nearest(map_groups(union_all(sides), ["leaf", "row_block", "query_block"], rerank, _NEIGHBOURS), k)
 
+    def contenders(self, k: int) -> tuple[DataFrame, np.ndarray]:
+        """The rows that a search has to look at, and how many of them each leaf has.
+
+        Equal vectors share their leaves and tie by id, so no query can get any but the first k + 1.
+        The sample shows which leaves have so many copies that it pays to set the others aside.
+        """
+        distinct, copies = np.unique(self.sample, axis=0, return_counts=True)
+        crowded = set(self.forest.leaves_of(distinct[copies > k + 1])[:, 0].tolist())
+        if not crowded:
+            return self.rows, self.leaf_sizes
+        is_crowded = F.col("leaves")[0].isin(crowded)
+        once = self.rows.where(is_crowded).dropDuplicates(["vec_id", "embedding"])
+        # Spark applies this limit in each task before it shuffles, so no task gets all copies.
+        ranked = once.withColumn("place", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id")))
+        rows = self.rows.where(~is_crowded).unionByName(pin(ranked.where(F.col("place") <= k + 1).drop("place")))
+        return rows, _leaf_sizes(rows, self.forest)
+
     def visits_for(self, k: int, recall: float) -> int:
         """The leaves per query that find this share of the true neighbours within the sample.
 
@@ -153,11 +175,14 @@ def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     return rows.where(F.size("embedding") == dimension) if dimension else rows
 
 
-def _counted(vectors: DataFrame, forest: Forest) -> tuple[DataFrame, np.ndarray]:
-    """Store vectors that have their `leaves`, and count the vectors of each leaf."""
-    stored = pin(vectors.withColumn("number", F.monotonically_increasing_id()))
-    counts = stored.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
-    return stored, np.bincount(counts["leaf"].to_numpy(), counts["count"].to_numpy(), forest.cuts.size)
+def _stored(vectors: DataFrame) -> DataFrame:
+    return pin(vectors.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _leaf_sizes(vectors: DataFrame, forest: Forest) -> np.ndarray:
+    """How many of the vectors name each leaf among their `leaves`."""
+    counts = vectors.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
+    return np.bincount(counts["leaf"].to_numpy(), counts["count"].to_numpy(), forest.cuts.size)
 
 
 def _in_blocks(vectors: DataFrame, blocks: DataFrame, side: str, other_side: str) -> DataFrame:
@@ -176,21 +201,40 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(((vectors - query) ** 2).sum(axis=1))
 
 
+def _screened(vectors: np.ndarray, queries: np.ndarray, reaches: np.ndarray, wanted: int) -> np.ndarray:
+    """For each query, the vectors that may be among its `wanted` nearest and within its reach.
+
+    One matrix product orders all distances, though with rounding errors. So a vector is ruled out
+    only by a clear margin, and never by a number that has overflowed.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        squares, query_squares = (vectors**2).sum(axis=1), (queries**2).sum(axis=1)
+        rough = (-2 * queries) @ vectors.T
+        rough += squares
+        limits = reaches**2 - query_squares
+        for query in np.flatnonzero(np.count_nonzero(rough <= limits[:, None], axis=1) > wanted):
+            limits[query] = np.partition(rough[query], wanted - 1)[wanted - 1]
+        limits += _ROUNDING_MARGIN * (squares.max(initial=0) + query_squares) + np.finfo(float).tiny
+        return ~(rough > limits[:, None])
+
+
 def _rerank(block: pa.Table, dimension: int, k: int) -> pa.Table:
     """Each query's `k` nearest rows of one block that are within its reach, by their exact distances."""
     rows, queries = block.filter(block["reach"].is_null()), block.filter(block["reach"].is_valid())
     ids, vectors = rows["vec_id"].to_numpy(), matrix_of(rows["embedding"], dimension)
-    asked = zip(queries["vec_id"].to_pylist(), matrix_of(queries["embedding"], dimension), queries["reach"].to_pylist())
+    own_ids, asked = queries["vec_id"].to_numpy(), matrix_of(queries["embedding"], dimension)
+    reaches = queries["reach"].to_numpy()
+    # So many rows have k distinct ids besides the query's own.
+    possible = _screened(vectors, asked, reaches, wanted=k + 1 + len(ids) - len(np.unique(ids)))
     query_ids, vec_ids, scores = [], [], []
-    for query_id, query, reach in asked:
-        distances, nearest = _distances(vectors, query), {}
-        close = distances <= reach
-        for distance, vec_id in sorted(zip(distances[close].tolist(), ids[close].tolist())):
-            if len(nearest) == k:
+    for query in np.flatnonzero(possible.any(axis=1)):
+        distances, nearest = _distances(vectors[possible[query]], asked[query]), {}
+        for distance, vec_id in sorted(zip(distances.tolist(), ids[possible[query]].tolist())):
+            if len(nearest) == k or distance > reaches[query]:
                 break
-            if vec_id != query_id:
+            if vec_id != own_ids[query]:
                 nearest.setdefault(vec_id, distance)
-        query_ids += [query_id] * len(nearest)
+        query_ids += [own_ids[query]] * len(nearest)
         vec_ids += nearest
         scores += nearest.values()
     columns = {"query_id": np.array(query_ids, np.int64), "vec_id": np.array(vec_ids, np.int64)}

@@ -38,6 +38,27 @@ def test_copies_of_one_vector_are_cut_into_blocks_and_tie_by_id(spark):
     assert_rows(found, [(0, 1, 3, 0.0), (0, 2, 6, 0.0), (150, 1, 0, 0.0), (150, 2, 3, 0.0)])
 
 
+def test_a_search_looks_at_few_copies_of_a_frequent_vector(spark):
+    rows = frame(spark, SCHEMA, *((n, [1.0, 0.0 if n % 3 == 0 else n]) for n in [*range(300), 0, 0, 3]))
+    contenders, leaf_sizes = ForestIndex.build(rows, trees=2).contenders(k=2)
+    assert_rows(contenders.where("embedding[1] = 0").select("vec_id"), [(0,), (3,), (6,)])
+    assert contenders.count() == 203 == leaf_sizes.sum() / 2
+
+
+@pytest.mark.parametrize(("centre", "step"), [(1.0, 1.0), (1e9, 1e-3)])
+def test_reranking_is_exact_with_ties_shared_ids_and_far_from_the_origin(spark, centre, step):
+    draw = np.random.default_rng(3)
+    ids, vectors = [*range(90), *[89] * 10], centre + step * draw.integers(4, size=(100, 4))
+    rows, expected = frame(spark, SCHEMA, *zip(ids, vectors.tolist())), []
+    for query in range(30):
+        nearest = {}
+        for distance, other in sorted(zip(np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1)).tolist(), ids)):
+            nearest.setdefault(other, distance)
+        del nearest[query]
+        expected += [(query, rank, *found) for rank, found in enumerate(list(nearest.items())[:5], 1)]
+    assert_rows(ForestIndex.build(rows, trees=1).search(rows.where("vec_id < 30"), k=5), expected)
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     unusable = None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]
     usable = (1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [5.0, 0.0]), (None, [1.0, 1.0])
