@@ -121,24 +121,6 @@ class ChosenPaths:
             rows, buckets = self._split(rows, buckets, tokens)
         return pa.record_batch({"node": members["node"].take(rows), "bucket": buckets})
 
-    def similar(self, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which of the sets numbered in `left` reach the threshold with which in `right`, by exact counts."""
-        sizes = np.array(list(map(len, sets)))
-        shingles = np.concatenate(sets)
-        order = np.argsort(shingles, kind="stable")
-        holders = np.unique_counts(shingles).counts
-        # A table of which set has which shared shingle, built in slabs of bounded size.
-        owners = row_numbers(offsets_of(sizes))[order][np.repeat(holders > 1, holders)]
-        bounds = offsets_of(holders[holders > 1])
-        columns, width = row_numbers(bounds), max(2**22 // len(sets), 1)
-        shared = np.zeros((len(left), len(right)))
-        for first in range(0, len(bounds) - 1, width):
-            stop = min(first + width, len(bounds) - 1)
-            slab, entries = np.zeros((len(sets), stop - first), np.float32), slice(bounds[first], bounds[stop])
-            slab[owners[entries], columns[entries] - first] = 1
-            shared += slab[left] @ slab[right].T
-        return shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
-
     @cached_property
     def _agreement_chances(self) -> np.ndarray:
         """How likely a pair at the threshold is to have each number of equal tokens."""
@@ -167,5 +149,24 @@ class ChosenPaths:
         return pairs
 
 
+def similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of each set numbered in `left` with each other one in `right`, by exact counts."""
+    sizes = np.array(list(map(len, sets)))
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    holders = np.unique_counts(shingles).counts
+    # A table of which set has which shared shingle, built in slabs of bounded size.
+    owners = row_numbers(offsets_of(sizes))[order][np.repeat(holders > 1, holders)]
+    bounds = offsets_of(holders[holders > 1])
+    columns, width = row_numbers(bounds), max(2**22 // len(sets), 1)
+    shared = np.zeros((len(left), len(right)))
+    for first in range(0, len(bounds) - 1, width):
+        stop = min(first + width, len(bounds) - 1)
+        slab, entries = np.zeros((len(sets), stop - first), np.float32), slice(bounds[first], bounds[stop])
+        slab[owners[entries], columns[entries] - first] = 1
+        shared += slab[left] @ slab[right].T
+    return shared / (sizes[left, None] + sizes[right] - shared)
+
+
 def _tokens_of(members: pa.RecordBatch) -> np.ndarray:
     return flat_bytes(members["tokens"])[0].view("<u2").reshape(-1, TOKENS)

@@ -2,8 +2,8 @@
 
 1. Documents with the same set of shingles become one node, however many they are.
 2. The chosen-path recursion finds candidates, and connects them into neighbourhoods.
-3. The sets close to the centre of a large neighbourhood are linked without being compared, so a
-   huge group of near copies takes linear work.
+3. The sets close to the centre of a large neighbourhood are its core. They are not compared with
+   each other, so a huge group of near copies takes linear work.
 4. The rest is compared exactly, in tiles of bounded size. A tile reports only how many links each
    node has and what it is connected with, so pairs are never listed.
 
@@ -18,13 +18,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.frames import named, union_all
 from loadbay.functions.joins import lookup_join
 from loadbay.llm.batches import document_text, map_batches, map_groups, map_many_groups, text_function
-from loadbay.llm.chosen_paths import SKETCH, ChosenPaths
+from loadbay.llm.chosen_paths import SKETCH, ChosenPaths, similarities
 from loadbay.llm.components import connected_components, lowest_connected
 from loadbay.shared import pin, pinning
 
@@ -33,6 +34,8 @@ SETS_PER_TASK = 1024
 # A tile compares two blocks, each of about this many sets or shingles at most.
 BLOCK_SETS = 512
 BLOCK_SHINGLES = 500_000
+# Where links are not counted, a link with one of this many sets of a class puts a set into the core.
+ANCHORS = 64
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -43,12 +46,12 @@ def similarity_classes(documents: DataFrame, paths: ChosenPaths = ChosenPaths())
     A link joins two documents that reach the threshold, copies included, and is never false. A
     class is all that links connect, and its id is the smallest `doc_id` in it.
     """
-    return _classified(documents, paths).select("doc_id", "class_id", "n_links")
+    return _classified(documents, paths, count_links=True).select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
     """Keep the document with the smallest id of each class, unchanged. Of its repeated rows, one stays."""
-    by_locator = _classified(documents, paths).where("n_links > 0").groupBy("locator")
+    by_locator = _classified(documents, paths, count_links=False).where("n_links > 0").groupBy("locator")
     verdicts = by_locator.agg(F.max("leads").alias("leads"), F.count("*").alias("rows"))
     exceptions = pin(verdicts.where("NOT leads OR rows > 1").drop("rows"))
     rows = documents.select(_locator(), F.struct(*map(named, documents.columns)).alias("row"))
@@ -63,8 +66,11 @@ def _locator() -> Column:
     return F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("locator")
 
 
-def _classified(documents: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """The result of `similarity_classes`, with each row's `locator` and whether it `leads` its class."""
+def _classified(documents: DataFrame, paths: ChosenPaths, count_links: bool) -> DataFrame:
+    """The result of `similarity_classes`, with each row's `locator` and whether it `leads` its class.
+
+    Without `count_links` the classes are the same, but `n_links` only tells whether a row has any.
+    """
     sketch = text_function(documents.sparkSession, paths.sketches, SKETCH)(document_text())
     row, sketch = F.monotonically_increasing_id(), F.when(F.isnotnull("text"), sketch)
     sketched = documents.select("doc_id", _locator(), row.alias("row"), sketch.alias("sketch"))
@@ -77,10 +83,10 @@ def _classified(documents: DataFrame, paths: ChosenPaths) -> DataFrame:
 
         neighbourhoods = connected_components(_candidate_edges(sets, paths, store), store)
         members = store(sets.select("node", "locator", "size", "copies").join(neighbourhoods, "node"))
-        links = store(_verified(store(_with_texts(members, documents)), paths, store))
-        verdicts = store(_classes(sets, links, store))
+        members = store(_with_texts(members, documents))
+        links = store(_verified(members, store(_cores(members, paths, count_links, store)), paths, store))
         return pin(
-            rows.join(verdicts, "digest", "left").select(
+            lookup_join(rows, _classes(sets, links, store), "digest").select(
                 "doc_id",
                 F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -121,11 +127,10 @@ def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
     return found.select("component", "node", "copies", load.alias("load"), document_text().alias("text"))
 
 
-def _verified(members: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame:
+def _verified(members: DataFrame, core: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame:
     """`node`, a `parent` that it is connected with, and a number of `links`, in one or more rows per linked node."""
-    core = store(_cores(members, paths, store))
-    members = members.join(core.select("node", F.lit(True).alias("in_core")), "node", "left").fillna({"in_core": False})
-    in_core = F.col("in_core")
+    members = lookup_join(members, core.select("node", F.lit(True).alias("in_core")), "node")
+    in_core = F.isnotnull("in_core")
     layout = members.groupBy("component").agg(
         F.ceil(F.sum(F.when(in_core, 0).otherwise(F.col("load")))).alias("rim_blocks"),
         F.ceil(F.sum(F.when(in_core, F.col("load")).otherwise(0))).alias("core_blocks"),
@@ -138,7 +143,7 @@ def _verified(members: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame
     # The blocks of the rim come first. They meet all blocks, whereas those of the core meet only them.
     block = F.when(in_core, rim_blocks + _block_among("core_blocks")).otherwise(_block_among("rim_blocks"))
     partners = rim_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks"))
-    placed = members.join(layout.where(rim_blocks > 0), "component").select(
+    placed = lookup_join(members, layout.where(rim_blocks > 0), "component", "inner").select(
         "component", "node", "copies", "text", block.alias("block"), _each_below(partners).alias("other")
     )
     tiles = placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -147,31 +152,51 @@ def _verified(members: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame
     return compared.unionByName(within_core.where("links > 0"))
 
 
-def _cores(members: DataFrame, paths: ChosenPaths, store: Store) -> DataFrame:
-    """The sets of each large neighbourhood that lie within half the allowed distance of its centre.
+def _cores(members: DataFrame, paths: ChosenPaths, count_links: bool, store: Store) -> DataFrame:
+    """The sets of each large neighbourhood that need not be compared with each other.
 
-    Jaccard distance obeys the triangle inequality, so all of these are linked with each other. Any
-    centre would be right; a good one is the shingles that most sets of one block have.
+    If links are counted, these lie within half the allowed distance of one centre: Jaccard distance
+    obeys the triangle inequality, so all of them are linked. Otherwise they only have to be of one
+    class, which a link with any of its anchors proves. The centres come from one block. Any would
+    give the same result, and good ones leave few sets outside the core.
     """
 
-    def centre_of(block: pa.Table) -> pa.Table:
-        shingles, holders = np.unique_counts(np.concatenate(paths.shingle_sets(block["text"])))
-        centre = pa.array([shingles[2 * holders > len(block)].tobytes()])
-        return block.select(["component", "blocks"])[:1].append_column("centre", centre)
+    def centres_of(block: pa.Table) -> pa.Table:
+        sets = paths.shingle_sets(block.sort_by("node")["text"])
+        centres = [_majority(sets)] if count_links else _anchors(sets, paths)
+        packed = pa.array([[centre.tobytes() for centre in centres]])
+        return block.select(["component", "blocks"])[:1].append_column("centres", packed)
 
-    def near_centre(block: pa.Table) -> pa.Table:
-        centre = np.frombuffer(b"".join(block["centre"].drop_null().to_pylist()), np.uint64)
-        block = block.filter(block["centre"].is_null())
-        counts = [(len(one), len(np.intersect1d(one, centre, True))) for one in paths.shingle_sets(block["text"])]
-        near = [2 * shared > (1 + paths.threshold) * (size + len(centre) - shared) for size, shared in counts]
-        return block.filter(pa.array(near, pa.bool_())).select(["component", "node", "copies"])
+    def near_centres(block: pa.Table) -> pa.Table:
+        centres = [np.frombuffer(centre, np.uint64) for centre in pc.list_flatten(block["centres"]).to_pylist()]
+        block = block.filter(block["centres"].is_null())
+        sets = centres + paths.shingle_sets(block["text"])
+        best = similarities(sets, *np.split(np.arange(len(sets)), [len(centres)])).max(axis=0, initial=0)
+        near = best > (1 + paths.threshold) / 2 if count_links else best >= paths.threshold
+        return block.filter(near).select(["component", "node", "copies"])
 
     sizes = members.groupBy("component").agg(F.ceil(F.sum("load")).alias("blocks"))
-    large = members.join(store(sizes.where("blocks > 1")), "component").withColumn("block", _block_among("blocks"))
+    large = lookup_join(members, sizes.where("blocks > 1"), "component", "inner")
+    large = large.withColumn("block", _block_among("blocks"))
     first_blocks = large.where("block = 0")
-    centres = map_groups(first_blocks, ["component"], centre_of, "component long, blocks long, centre binary")
+    centres = map_groups(first_blocks, ["component"], centres_of, "component long, blocks long, centres array<binary>")
     both = union_all([large, centres.withColumn("block", _each_below(F.col("blocks")))])
-    return map_groups(both, ["component", "block"], near_centre, "component long, node long, copies long")
+    return map_groups(both, ["component", "block"], near_centres, "component long, node long, copies long")
+
+
+def _majority(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have."""
+    shingles, holders = np.unique_counts(np.concatenate(sets))
+    return shingles[2 * holders > len(sets)]
+
+
+def _anchors(sets: list[np.ndarray], paths: ChosenPaths) -> list[np.ndarray]:
+    """The best linked set and the best linked of its partners, which are thus all of one class."""
+    everyone = np.arange(len(sets))
+    linked = similarities(sets, everyone, everyone) >= paths.threshold
+    np.fill_diagonal(linked, True)
+    order = np.argsort(-linked.sum(axis=1), kind="stable")
+    return [sets[number] for number in order[linked[order[0], order]][:ANCHORS]]
 
 
 def _block_among(blocks: str) -> Column:
@@ -188,7 +213,7 @@ def _compare(tile: pa.Table, paths: ChosenPaths) -> pa.Table:
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    similar = paths.similar(paths.shingle_sets(tile["text"]), left, right)
+    similar = similarities(paths.shingle_sets(tile["text"]), left, right) >= paths.threshold
     in_left, in_right = np.nonzero(np.triu(similar, 1) if low == high else similar)
     left, right = left[in_left], right[in_right]
     links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))

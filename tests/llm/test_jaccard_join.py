@@ -48,7 +48,9 @@ def test_classes_and_links_are_those_of_comparing_all_pairs(spark, monkeypatch):
         "A b c\nd e f g h i",
     ]
     draw.shuffle(texts)
-    assert_rows(similarity_classes(with_clashing_columns(documents(spark, texts))), classes_by_brute_force(texts))
+    rows, expected = with_clashing_columns(documents(spark, texts)), classes_by_brute_force(texts)
+    assert_rows(similarity_classes(rows), expected)
+    assert_rows(drop_near_duplicates(rows).select("doc_id"), list({(class_id,) for _, class_id, _ in expected}))
 
 
 def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
@@ -60,6 +62,16 @@ def test_a_large_group_of_close_copies_is_linked_without_comparing_its_pairs(spa
     assert_rows(classes, [(doc_id, 0, 199) for doc_id in range(200)])
 
 
+def test_a_large_loose_group_is_dropped_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 60)
+    monkeypatch.setattr(jaccard_join, "_compare", None)
+    draw = random.Random(5)
+    original = prose(draw, 200)
+    texts = [edited(draw, original, 1 if n % 3 == 0 else 3) for n in range(240)]
+    assert min(links for _, _, links in classes_by_brute_force(texts)) < 120
+    assert_rows(drop_near_duplicates(documents(spark, texts)), [(0, texts[0])])
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     draw = random.Random(2)
     first, second, third = (prose(draw, 100) for _ in range(3))
