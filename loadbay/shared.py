@@ -61,6 +61,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of all files inside, at any depth."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open((self / name)._location)
         try:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.times import SECONDS_PER_HOUR
-from loadbay.operators.load import load
+from loadbay.operators.load import LoadResult, load
 from loadbay.operators.merge import newest_versions
 from loadbay.operators.shards import append_once_per_node
 from loadbay.plans.options import NO_DUPLICATES
@@ -54,6 +54,7 @@ def append_once(table: Table, **options) -> Sink:
             # A stream with state saves that state only while its rows are computed.
             batch.rows.write.format("noop").mode("append").save()
             return 0
+        _tidy(table)
         if isinstance(table, ShardedTable):
             by_node = append_once_per_node(batch.rows, table, batch.stream_id, sequence=batch.number, **options)
             return sum(result.rows_written for result in by_node.values())
@@ -64,7 +65,18 @@ def append_once(table: Table, **options) -> Sink:
 
 def append_best_effort(table: Table, **options) -> Sink:
     """Append each batch straight to the table. This is the fastest way, but a restart may repeat a batch."""
-    return lambda batch: load(batch.rows, table, "append", **options)
+
+    def store(batch: MicroBatch) -> LoadResult:
+        _tidy(table)
+        return load(batch.rows, table, "append", **options)
+
+    return store
+
+
+def _tidy(table: Table) -> None:
+    """Keep the cost of a batch, and of a read, from growing with the number of batches so far."""
+    table.gather_small_loads()
+    table.vacuum(SECONDS_FOR_READERS)
 
 
 class LatestRows:

@@ -24,6 +24,8 @@ CATALOG_SCHEMA = (
     "col_pos int, col_name string, spark_type string, is_nullable boolean, is_computed boolean"
 )
 
+LOADS_PER_GATHERING = 16
+
 
 class Database(ABC):
     spark: SparkSession
@@ -152,6 +154,12 @@ class Table(ABC):
         to all this itself.
         """
 
+    def gather_small_loads(self, at_once: int = LOADS_PER_GATHERING) -> None:
+        """Store small loads together once there are `at_once` of them. The rows stay the same.
+
+        A JDBC database sees to this itself.
+        """
+
     def unused_folders(self) -> list[str]:
         """The paths that hold replaced or unpublished rows, those of running loads included."""
         return []

@@ -36,6 +36,15 @@ def entries_for(folder: Folder, definition: TableDefinition) -> list[str]:
     return [f"{folder.name}/{name}" for name in inside if name.startswith(_SLICE)] or [folder.name]
 
 
+def growing_entry(load_folder: str) -> str:
+    """The entry of a folder that is read already while its load is still adding files."""
+    return f"{load_folder}/"
+
+
+def is_growing(entry: str) -> bool:
+    return entry.endswith("/")
+
+
 def entry_of(file_path: Column) -> Column:
     """The entry that `entries_for` gives for the folder of a file."""
     return F.regexp_extract(file_path, rf"/({ROWS}-\w+(?:/{_SLICE}=[^/]*)?)/[^/]+$", 1)

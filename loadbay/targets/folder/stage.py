@@ -130,7 +130,9 @@ class FolderStage(Stage):
         else:
             stored = table.rows_in(self._listed_at_start, definition).withColumn("_file", F.col("_metadata.file_path"))
             hit = select(stored, replaced=True).select(files.entry_of(F.col("_file")).alias("entry")).distinct()
-            found = {name for row in hit.collect() for name in (row.entry, files.load_folder_of(row.entry))}
+            found = {row.entry for row in hit.collect()}
+            whole = set(map(files.load_folder_of, found))
+            found |= whole | set(map(files.growing_entry, whole))
             outdated = [entry for entry in self._listed_at_start if entry in found]
         if outdated:
             survivors = select(table.rows_in(outdated, definition), replaced=False)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
@@ -14,7 +15,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.errors import ConcurrentChange, InvalidOption, NoSuchTable, TableExists
+from loadbay.errors import ConcurrentChange, CountMismatch, InvalidOption, NoSuchTable, TableExists
 from loadbay.functions.frames import named
 from loadbay.functions.ordering import numbered
 from loadbay.functions.sql_text import expression
@@ -27,7 +28,7 @@ from loadbay.plans.load_plan import LoadPlan
 from loadbay.plans.names import TableName
 from loadbay.plans.options import ReadOptions
 from loadbay.shared import Folder, scratch_folder
-from loadbay.targets.base import Database, Table
+from loadbay.targets.base import LOADS_PER_GATHERING, Database, Table
 from loadbay.targets.dialects import SparkSql
 from loadbay.targets.folder import files
 from loadbay.targets.folder.manifest import Manifest
@@ -38,6 +39,8 @@ from loadbay.targets.writers import counted_by_value, counted_write
 
 log = logging.getLogger(__name__)
 
+SMALL_LOAD_BYTES = 2**30
+
 _DRAFT = "_draft"
 _SHARE = "loadbay_share"
 _FOR_JDBC_ONLY = {"batch_size", "fire_triggers", "isolation_level"}
@@ -81,6 +84,7 @@ class FolderTable(Table):
         self.folder = database.folder / _as_folder_name(name.schema) / _as_folder_name(name.table)
         self._journal = Journal(self.folder)
         self._replaced_at: dict[str, float] = {}
+        self._sizes: dict[str, int] = {}
 
     def manifest(self) -> Manifest:
         return Manifest.from_json(self._journal.read())
@@ -138,6 +142,21 @@ class FolderTable(Table):
                 (self.folder / name).remove_if_own()
                 self._replaced_at.pop(name, None)
 
+    def gather_small_loads(self, at_once: int = LOADS_PER_GATHERING) -> None:
+        """Only folders of a like size are gathered, so a row is rewritten a logarithmic number of times."""
+        manifest = self.manifest()
+        finished = manifest.load_folders - set(map(files.load_folder_of, filter(files.is_growing, manifest.folders)))
+        if len(finished) < at_once:
+            return
+        self._sizes = {name: self._sizes.get(name) or (self.folder / name).size() for name in finished}
+        by_magnitude = defaultdict(set)
+        for name, size in self._sizes.items():
+            if size < SMALL_LOAD_BYTES:
+                by_magnitude[int(math.log(1 + size, at_once))].add(name)
+        for names in by_magnitude.values():
+            if len(names) >= at_once:
+                self._gather({entry for entry in manifest.folders if files.load_folder_of(entry) in names}, manifest)
+
     def unused_folders(self) -> list[str]:
         names = {name for name in self.folder.names() if name.startswith((files.ROWS, _DRAFT))}
         return [(self.folder / name).path for name in sorted(names - self.manifest().load_folders)]
@@ -149,7 +168,11 @@ class FolderTable(Table):
             log.warning("%s has no use for the options %s", self.name, ", ".join(sorted(idle)))
 
     def insert(self, rows: DataFrame, plan: LoadPlan) -> Counter[int]:
-        """Readers see each partition as it finishes or, under a table lock, all of them at the end."""
+        """Readers see each partition as it finishes or, under a table lock, all of them at the end.
+
+        The end of the load changes the manifest again. So if a rewrite has read only a part of the
+        load, whichever of the two ends later fails, and no rows get lost unnoticed.
+        """
         if plan.options.table_lock:
             with self.folder.child_unless_failed(files.ROWS) as folder:
                 written = self.write_files(rows, plan, folder)
@@ -157,11 +180,12 @@ class FolderTable(Table):
             return written
 
         folder = self.folder.new_child(files.ROWS).make()
-        self._change_existing(lambda now: now.listing([folder.name]))
+        growing = files.growing_entry(folder.name)
+        self._change_existing(lambda now: now.listing([growing]))
         written = self.write_files(rows, plan, folder)
-        if plan.definition.slice_by:
-            slices = files.entries_for(folder, plan.definition)
-            self.change(lambda now: now.listing(slices, [folder.name]) if folder.name in now.folders else None)
+        finished = files.entries_for(folder, plan.definition)
+        if not self.change(lambda now: now.listing(finished, [growing]) if growing in now.folders else None):
+            raise ConcurrentChange(f"the rows of {self.name} were replaced while this load was running")
         return written
 
     def adopt(self, finished: Folder, plan: LoadPlan) -> None:
@@ -211,6 +235,17 @@ class FolderTable(Table):
                 key = named(column.name) + (last_key - count + 1)
                 yield rows.withColumn(column.name, converted(key, column.data_type, column.name))
 
+    def _gather(self, entries: set[str], manifest: Manifest) -> None:
+        """If another job has replaced some of the entries meanwhile, the copy is given up."""
+        rows = self.rows_in(entries, manifest.definition)
+        with self.folder.child_unless_failed(files.ROWS) as folder, supervised(self.spark):
+            files.store(rows, manifest.definition, folder)
+            if self.rows_in([folder.name], manifest.definition).count() != rows.count():
+                raise CountMismatch(f"the gathered loads of {self.name} differ from their originals")
+        added = files.entries_for(folder, manifest.definition)
+        if not self.change(lambda now: now.listing(added, entries) if entries <= set(now.folders) else None):
+            folder.remove_if_own()
+
     def _list_finished(self, folder: Folder, plan: LoadPlan) -> None:
         added = files.entries_for(folder, plan.definition)
         if not self.change(lambda now: now.listing(added) if now.has_columns_of(plan.definition) else None):

@@ -26,7 +26,7 @@ from loadbay.plans.names import TableName
 from loadbay.plans.options import BY_ROW, POLICIES, REPLICATED, ROUND_ROBIN, LoadOptions, ReadOptions
 from loadbay.plans.sql_types import UNSHARDABLE_TYPES
 from loadbay.shared import pinned
-from loadbay.targets.base import Database, Stage, Table
+from loadbay.targets.base import LOADS_PER_GATHERING, Database, Stage, Table
 from loadbay.targets.dialects import SparkSql
 from loadbay.targets.folder.table import FolderTable, insert_shares
 from loadbay.targets.spark_reads import query_with_spark
@@ -157,6 +157,9 @@ class ShardedTable(Table):
         for shard in self._listed.values():
             shard.vacuum(grace_seconds)
 
+    def gather_small_loads(self, at_once: int = LOADS_PER_GATHERING) -> None:
+        side_by_side(self.spark, lambda shard: shard.gather_small_loads(at_once), self._listed.values())
+
     def unused_folders(self) -> list[str]:
         return [path for shard in self._listed.values() for path in shard.unused_folders()]
 

@@ -1,6 +1,7 @@
 """Shared storage: the journal, what may be removed, and what readers of a folder table see."""
 
 import json
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -138,6 +139,51 @@ def test_a_replacement_does_not_swallow_rows_that_arrived_while_it_ran(spark, fo
     assert table.staging() == []
 
 
+@pytest.mark.parametrize("slice_by", [None, '"id" % 2'])
+def test_a_best_effort_load_fails_if_a_rewrite_has_taken_only_its_first_rows(spark, folders, monkeypatch, slice_by):
+    table = folders.create_table("numbers", "id bigint not null", slice_by=slice_by)
+    write_files = table.write_files
+
+    def write_around_a_rewrite(rows, plan, folder):
+        first = write_files(rows.where("id < 3"), plan, folder)
+        rewrite_table(folders.table("numbers"))
+        return first + write_files(rows.where("id >= 3"), plan, folder)
+
+    monkeypatch.setattr(table, "write_files", write_around_a_rewrite)
+    with pytest.raises(ConcurrentChange):
+        load(spark.range(5), table, "append")
+    assert_rows(table.read(), spark.range(3))
+
+
+def test_a_rewrite_fails_if_a_best_effort_load_has_ended_since_it_began(spark, folders, monkeypatch):
+    table = folders.create_table("numbers", "id bigint not null")
+    write_files, rewrites = table.write_files, []
+
+    def write_around_the_start_of_a_rewrite(rows, plan, folder):
+        first = write_files(rows.where("id < 3"), plan, folder)
+        rewrites.append(open_loads.enter_context(StagedLoad(rows, folders.table("numbers"), "append")))
+        rewrites[0].add("all", spark.range(3))
+        return first + write_files(rows.where("id >= 3"), plan, folder)
+
+    monkeypatch.setattr(table, "write_files", write_around_the_start_of_a_rewrite)
+    with ExitStack() as open_loads:
+        load(spark.range(5), table, "append")
+        with pytest.raises(ConcurrentChange):
+            rewrites[0].publish(RowsWhere("1 = 1"))
+    assert_rows(table.read(), spark.range(5))
+
+
+def test_gathering_small_loads_keeps_their_slices_and_leaves_a_larger_load_alone(spark, folders):
+    table = folders.create_table("numbers", "id bigint not null", slice_by='"id" % 2')
+    load(spark.range(6, 50_000, 1, 1), table, "append")
+    large = set(table.read().inputFiles())
+    for first in (0, 2, 4):
+        load(spark.range(first, first + 2, 1, 1), table, "append")
+    table.gather_small_loads(at_once=3)
+    assert large < set(table.read().inputFiles()) and len(table.manifest().folders) == 4
+    assert_rows(table.read_around(frame(spark, "id bigint", (1,))), spark.range(1, 50_000, 2))
+
+
 def test_a_rewrite_gathers_the_folders_and_keeps_keys_nulls_and_named_loads(spark, folders):
     table = folders.create_table("amounts", "key bigint, amount int", identity="key", defaults={"amount": "7"})
     for name, amount in (("first", None), ("second", 4)):

@@ -32,6 +32,15 @@ def test_a_table_is_replayed_whole_in_at_least_three_batches(spark, tmp_path, fi
     assert sorted(row.id for rows in batches for row in rows) == list(range(100))
 
 
+def test_a_long_stream_leaves_few_folders_and_still_takes_each_batch_once(spark, folders):
+    table = folders.create_table("numbers", "id bigint not null")
+    sink = append_once(table)
+    for number in (*range(18), 17, 3):
+        sink(MicroBatch(spark.range(number, number + 1, 1, 1), "stream", number))
+    assert len(table.manifest().folders) == 3
+    assert_rows(table.read(), spark.range(18))
+
+
 def test_a_batch_stored_before_a_stop_is_skipped_but_a_new_stream_is_not(spark, database, tmp_path):
     spark.range(0, 30, 1, 3).write.parquet(str(tmp_path / "numbers"))
     stream, table = replayed(spark, str(tmp_path / "numbers")), database.create_table("numbers", "id bigint")
