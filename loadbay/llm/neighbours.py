@@ -41,6 +41,7 @@ _NEIGHBOURS = "query_id long, vec_id long, score double"
 class ForestIndex:
     forest: Forest
     sample: np.ndarray
+    homes: np.ndarray  # the leaves of each sampled vector
     rows: DataFrame  # vec_id, embedding, number, leaves
     leaf_sizes: np.ndarray
 
@@ -72,7 +73,7 @@ class ForestIndex:
             return list_rows(leaves.ravel(), np.arange(len(leaves) + 1) * trees)
 
         rows = _stored(usable.withColumn("leaves", own_leaves("embedding")))
-        return cls(forest, sample, rows, _leaf_sizes(rows, forest))
+        return cls(forest, sample, forest.leaves_of(sample), rows, _leaf_sizes(rows, forest))
 
     def search(self, queries: DataFrame, k: int = 10, recall: float = 0.96, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """The `k` nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and the distance as `score`.
@@ -82,7 +83,7 @@ class ForestIndex:
         """
         spark, dimension = queries.sparkSession, self.forest.dimension
         rows, leaf_sizes = self.contenders(k)
-        router = spark.sparkContext.broadcast(_Router(self.forest, self.sample, leaf_sizes))
+        router = spark.sparkContext.broadcast(_Router(self.forest, self.sample, self.homes, leaf_sizes))
         visits = self.visits_for(k, recall)
 
         @F.arrow_udf("leaves array<int>, reach double")
@@ -122,13 +123,12 @@ class ForestIndex:
 
         All rows lie at least as densely as the sample, so their neighbours are no harder to find.
         """
-        homes, needed = self.forest.leaves_of(self.sample), [0]
-        squares = (self.sample**2).sum(axis=1)
+        squares, needed = (self.sample**2).sum(axis=1), [0]
         for query in self.sample[:TRIAL_QUERIES]:
             turn = np.argsort(np.fromiter(self.forest.nearest_leaves(query), np.int64))
             nearest = np.argsort(squares - 2 * (self.sample @ query))[: k + 1]
             # Copies of the query are found at once, and would hide how hard the others are.
-            needed += turn[homes[nearest[(self.sample[nearest] != query).any(axis=1)]]].min(axis=1).tolist()
+            needed += turn[self.homes[nearest[(self.sample[nearest] != query).any(axis=1)]]].min(axis=1).tolist()
         return 1 + int(np.quantile(needed, recall, method="higher"))
 
 
@@ -136,6 +136,7 @@ class ForestIndex:
 class _Router:
     forest: Forest
     sample: np.ndarray
+    homes: np.ndarray
     leaf_sizes: np.ndarray
 
     def route(self, query: np.ndarray, visits: int, k: int) -> tuple[list[int], float]:
@@ -151,16 +152,12 @@ class _Router:
                 break
             leaves.append(leaf)
             lacking -= self.leaf_sizes[leaf]
-        met = np.flatnonzero(np.isin(self._homes, leaves).any(axis=1))
+        met = np.flatnonzero(np.bincount(leaves, minlength=len(self.leaf_sizes))[self.homes].any(axis=1))
         if len(met) <= k:
             return leaves, math.inf
         nearest = met[np.argpartition((self._squares - 2 * (self.sample @ query))[met], k)[: k + 1]]
         return leaves, float(_distances(self.sample[nearest], query).max())
 
-    @cached_property
-    def _homes(self) -> np.ndarray:
-        return self.forest.leaves_of(self.sample)
-
     @cached_property
     def _squares(self) -> np.ndarray:
         return (self.sample**2).sum(axis=1)
