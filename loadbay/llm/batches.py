@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import loadbay
-from loadbay.shared import scratch_folder
+from loadbay.shared import ship_library
 
 # Working arrays are many times the size of their text, so a batch is worked on in slices of about this size.
 SLICE_BYTES = 2**20
@@ -95,18 +90,3 @@ def map_many_groups(
 
     ship_library(frame.sparkSession)
     return frame.repartition(key).sortWithinPartitions(key).mapInArrow(cut_between_groups, schema)
-
-
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library although it is not installed there."""
-    package = Path(loadbay.__file__).parent
-    # Otherwise it came in an archive, which Spark has handed out already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        folder = scratch_folder(spark).new_child("library")
-        folder.create_once(f"{folder.name}.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/{folder.name}.zip")

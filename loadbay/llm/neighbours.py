@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.frames import small_frame, union_all
 from loadbay.llm.arrays import list_rows, matrix_of
-from loadbay.llm.batches import map_groups, ship_library
+from loadbay.llm.batches import map_groups
 from loadbay.llm.forest import Forest
-from loadbay.shared import pin
+from loadbay.shared import pin, ship_library
 
 TREES = 8
 SAMPLE_ROWS = 32_768

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.arrays import list_rows, matrix_of, row_counts, row_numbers
-from loadbay.llm.batches import document_text, map_batches, ship_library, text_function
+from loadbay.llm.batches import document_text, map_batches, text_function
 from loadbay.llm.labels import one_label_each
 from loadbay.llm.words import Words
-from loadbay.shared import pinned
+from loadbay.shared import pinned, ship_library
 
 FOURIER_FEATURES = 256
 # In standard deviations of the statistics.

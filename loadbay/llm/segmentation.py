@@ -24,8 +24,9 @@ from pyspark.sql.types import StructType
 
 from loadbay.functions.frames import named
 from loadbay.llm.arrays import list_rows, mix, offsets_of, ranges
-from loadbay.llm.batches import document_text, map_texts, ship_library
+from loadbay.llm.batches import document_text, map_texts
 from loadbay.llm.lattice import Lattice, Vocabulary
+from loadbay.shared import ship_library
 
 _SAMPLES = "sample int, ids array<int>, log_probability double, log_inclusion double, lossless boolean"
 

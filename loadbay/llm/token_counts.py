@@ -13,8 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadbay.llm.batches import ship_library
-from loadbay.shared import pin
+from loadbay.shared import pin, ship_library
 
 BLOCK_BYTES = 16 * 2**20
 BLOCKS_PER_TASK = 8

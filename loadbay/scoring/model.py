@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import product
+from math import ceil
 from statistics import fmean
 
 from pyspark.ml.feature import VectorAssembler
@@ -17,11 +18,15 @@ from loadbay.errors import LoadbayError
 from loadbay.parallel import side_by_side
 from loadbay.scoring.features import COUNTRY_INDEX, FEATURES, LABEL, MEASURES, MOST_CATEGORIES, with_country_index
 from loadbay.scoring.split import SEED, TRAINING_SHARE, with_draw
+from loadbay.scoring.validation import EXAMPLES_PER_BATCH, STEP_SIZE, Trial, bin_edges, errors_on_unseen
 from loadbay.shared import Folder, pin
 
 TREES = 10
 FOLDS = 3
 
+# With fewer examples, starting a task costs more than its share of a pass.
+LEAST_EXAMPLES_PER_TASK = 100_000
+
 # A report's side of the split is drawn from these columns. Its deaths have no say in it.
 DRAWN_BY = ("report_id", "load_date", "cases")
 
@@ -52,13 +57,19 @@ class CountryCoding:
     countries: int
     base: int
 
-    def with_features(self, indexed: DataFrame) -> DataFrame:
-        index, digits, unit = F.coalesce(COUNTRY_INDEX, F.lit(self.countries)), {}, 1
+    def digits(self) -> list[tuple[int, int]]:
+        """Each digit's unit, and the number of values that it takes."""
+        digits, unit = [], 1
         while self.base > 1 and unit <= self.countries:
-            name, values = f"_country_{unit}", min(self.base, self.countries // unit + 1)
-            as_category = {"ml_attr": {"type": "nominal", "num_vals": values}}
-            digits[name] = (F.floor(index / unit) % self.base).cast("double").alias(name, metadata=as_category)
+            digits.append((unit, min(self.base, self.countries // unit + 1)))
             unit *= self.base
+        return digits
+
+    def with_features(self, indexed: DataFrame) -> DataFrame:
+        index, digits = F.coalesce(COUNTRY_INDEX, F.lit(self.countries)), {}
+        for unit, values in self.digits():
+            name, as_category = f"_country_{unit}", {"ml_attr": {"type": "nominal", "num_vals": values}}
+            digits[name] = (F.floor(index / unit) % self.base).cast("double").alias(name, metadata=as_category)
         assembler = VectorAssembler(inputCols=[*MEASURES, *digits], outputCol="features")
         return assembler.transform(indexed.select("*", *digits.values()))
 
@@ -141,13 +152,12 @@ class TrainingSet:
         self.mean = sum(fold.deaths for fold in self._folds) / sum(fold.reports for fold in self._folds)
 
     def fit(self, candidate: Candidate = CANDIDATES[0], without_fold: int = -1) -> DeathsModel:
-        # Spark wants no more categories than examples.
-        examples = sum(totals.examples for totals in self._folds if totals.fold != without_fold)
-        coding = CountryCoding(self._country_count, min(MOST_CATEGORIES, candidate.max_bins, examples))
+        coding = self._coding(candidate, without_fold)
         learner = GBTRegressor(
             labelCol=LABEL,
             weightCol="weight",
             maxIter=TREES,
+            stepSize=STEP_SIZE,
             maxDepth=candidate.max_depth,
             maxBins=candidate.max_bins,
             seed=SEED,
@@ -158,19 +168,20 @@ class TrainingSet:
     def tune(self, candidates: Sequence[Candidate] = CANDIDATES) -> Tuning:
         """Cross validate the candidates and fit the best one on all examples.
 
-        Growing a tree is a chain of short jobs, so all fits run at once to keep the cluster busy.
+        Every level of a tree takes a pass over the examples, so all candidates and folds share their passes.
         """
         folds = sorted(totals.fold for totals in self._folds)
         if len(folds) < 2:
             raise LoadbayError("there are too few reports with known deaths for cross validation")
 
-        def error_on_unseen(trial: tuple[Candidate, int]) -> float:
-            candidate, fold = trial
-            unseen = self.fit(candidate, without_fold=fold).predict(self.examples.where(F.col("fold") == fold))
-            return _weighted_error(unseen, F.col("prediction"))
+        def as_trial(pair: tuple[Candidate, int]) -> Trial:
+            candidate, fold = pair
+            edges = bin_edges(self.examples.where(F.col("fold") != fold), self._count(fold), candidate.max_bins)
+            return Trial(fold, candidate.max_depth, edges, self._coding(candidate, fold).digits())
 
-        trials = list(product(candidates, folds))
-        by_trial = dict(zip(trials, side_by_side(self.examples.sparkSession, error_on_unseen, trials)))
+        pairs = list(product(candidates, folds))
+        trials = side_by_side(self.examples.sparkSession, as_trial, pairs)
+        by_trial = dict(zip(pairs, errors_on_unseen(self._spread_examples(), trials, TREES)))
         errors = {candidate: fmean(by_trial[candidate, fold] for fold in folds) for candidate in candidates}
         best = min(candidates, key=lambda candidate: (errors[candidate], candidate))
         return Tuning(errors, best, self.fit(best))
@@ -179,6 +190,23 @@ class TrainingSet:
         """The mean absolute error of always predicting the mean, which any useful model has to beat."""
         return _weighted_error(self.examples, F.lit(self.mean))
 
+    def _spread_examples(self) -> DataFrame:
+        """Stored examples are too compact for their files to occupy all cores. In order of cases, they share nodes."""
+        indexed = self.examples.fillna(self._country_count, COUNTRY_INDEX)
+        cores = indexed.sparkSession.sparkContext.defaultParallelism
+        waves = ceil(self._count() / (cores * EXAMPLES_PER_BATCH))
+        tasks = min(cores * waves, self._count() // LEAST_EXAMPLES_PER_TASK)
+        if tasks < 2:
+            return indexed
+        return indexed.repartition(tasks, *indexed.columns).sortWithinPartitions("cases", *indexed.columns)
+
+    def _count(self, without_fold: int = -1) -> int:
+        return sum(totals.examples for totals in self._folds if totals.fold != without_fold)
+
+    def _coding(self, candidate: Candidate, without_fold: int) -> CountryCoding:
+        # Spark wants no more categories than examples.
+        return CountryCoding(self._country_count, min(MOST_CATEGORIES, candidate.max_bins, self._count(without_fold)))
+
 
 @dataclass(frozen=True)
 class Tuning:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import os
 import re
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cached_property
+from functools import cache, cached_property
+from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -170,6 +173,21 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+@cache
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this library although it is not installed there."""
+    package = Path(__file__).parent
+    # Otherwise it came in an archive, which Spark has handed out already.
+    if package.is_dir():
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        folder = scratch_folder(spark).new_child("library")
+        folder.create_once(f"{folder.name}.zip", content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{folder.name}.zip")
+
+
 def pin(frame: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute a frame once and return the stored result, which outlives any executor.
 

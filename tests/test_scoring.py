@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 from statistics import fmean
 
@@ -11,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.errors import LoadbayError
+from loadbay.functions.frames import small_frame
 from loadbay.jobs import modelling, reporting
 from loadbay.jobs.workspace import source
-from loadbay.scoring import features
-from loadbay.scoring.model import Candidate, TrainingSet, with_held_out
+from loadbay.parallel import side_by_side
+from loadbay.scoring import features, validation
+from loadbay.scoring.model import CANDIDATES, Candidate, CountryCoding, TrainingSet, with_held_out
 from loadbay.scoring.split import with_draw
 from tests import odd_tables
 from tests.helpers import assert_rows
@@ -99,6 +102,52 @@ def test_the_grid_search_marks_the_candidate_with_the_least_error(spark, reports
     assert best.cv_mae <= 0.1 * best.baseline_mae
 
 
+def noisy_training_set(spark, reports):
+    """Every report differs, so the trees grow to their full depth. Each comes up to three times."""
+    draw, rows = random.Random(5), []
+    for number in range(reports):
+        day, month, country, cases = draw.randint(1, 28), draw.randint(1, 12), number % 250, draw.randint(-5, 900)
+        deaths = cases * (country % 7 + 1) + 40 * day + 90 * month + draw.randint(0, 50)
+        rows += [(f"land {country}", day, month, 2022, cases, deaths, number % 3)] * draw.randint(1, 3)
+    schema = "country_name string, rep_day int, rep_month int, rep_year int, cases int, deaths int, fold int"
+    countries = [(f"land {number}", number) for number in range(250)]
+    numbering = small_frame(spark, countries, "country_name string, country_ml_index int")
+    return TrainingSet(small_frame(spark, rows, schema), numbering)
+
+
+def error_of_own_fit(training, candidate, fold):
+    unseen = training.fit(candidate, without_fold=fold).predict(training.examples.where(f"fold = {fold}")).collect()
+    return fmean([abs(row.prediction - row.deaths) for row in unseen], [row.weight for row in unseen])
+
+
+def test_candidates_and_folds_share_their_passes_and_keep_the_errors_of_their_own_fits(spark, monkeypatch):
+    monkeypatch.setattr("loadbay.scoring.model.TREES", 2)
+    training, context = noisy_training_set(spark, 3000), spark.sparkContext
+
+    def last_job():
+        spark.range(1).collect()
+        return max(context.statusTracker().getJobIdsForGroup())
+
+    before = last_job()
+    tuning = training.tune()
+    passes_of_separate_fits = 2 * 3 * sum(candidate.max_depth for candidate in CANDIDATES)
+    assert last_job() - before < passes_of_separate_fits / 3
+    for candidate in (CANDIDATES[0], CANDIDATES[-1]):
+        expected = fmean(side_by_side(spark, partial(error_of_own_fit, training, candidate), range(3)))
+        assert tuning.errors[candidate] == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.mark.parametrize(("reports", "partitions"), [(2, 1), (900, 5)])
+def test_a_trial_has_the_error_of_its_own_fit_however_its_examples_are_spread(spark, monkeypatch, reports, partitions):
+    monkeypatch.setattr("loadbay.scoring.model.TREES", 1)
+    training, candidate = noisy_training_set(spark, reports), Candidate(max_depth=4)
+    seen = training.examples.where("fold <> 0")
+    edges = validation.bin_edges(seen, seen.count(), candidate.max_bins)
+    trial = validation.Trial(0, candidate.max_depth, edges, CountryCoding(250, min(210, seen.count())).digits())
+    errors = validation.errors_on_unseen(training.examples.repartition(partitions), [trial], rounds=1)
+    assert errors == pytest.approx([error_of_own_fit(training, candidate, 0)], rel=1e-12)
+
+
 def test_more_trees_never_raise_the_training_error(spark, reports_dir):
     steps = modelling.deaths_boosting_rounds(spark, reports_dir).orderBy("round_no").collect()
     assert [step.round_no for step in steps] == list(range(1, 11))
