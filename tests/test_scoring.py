@@ -120,18 +120,28 @@ def error_of_own_fit(training, candidate, fold):
     return fmean([abs(row.prediction - row.deaths) for row in unseen], [row.weight for row in unseen])
 
 
-def test_candidates_and_folds_share_their_passes_and_keep_the_errors_of_their_own_fits(spark, monkeypatch):
-    monkeypatch.setattr("loadbay.scoring.model.TREES", 2)
-    training, context = noisy_training_set(spark, 3000), spark.sparkContext
+def last_job(spark):
+    spark.range(1).collect()
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+
+def test_the_grid_search_takes_fewer_jobs_than_its_trials_have_levels(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("loadbay.scoring.model.TREES", 1)
+    draw = random.Random(7).randint
+    reports = [(n, None, draw(1, 28), draw(1, 12), 2022, draw(0, 900), draw(0, 90), "Avalor") for n in range(2000)]
+    odd_tables.write_table(tmp_path, "case_reports", reports)
+    before = last_job(spark)
+    rows = modelling.deaths_model_grid_search(spark, str(tmp_path)).collect()
+    assert last_job(spark) - before < 3 * sum(row.max_depth for row in rows)
 
-    def last_job():
-        spark.range(1).collect()
-        return max(context.statusTracker().getJobIdsForGroup())
 
-    before = last_job()
+def test_candidates_and_folds_share_their_passes_and_keep_the_errors_of_their_own_fits(spark, monkeypatch):
+    monkeypatch.setattr("loadbay.scoring.model.TREES", 2)
+    training = noisy_training_set(spark, 3000)
+    before = last_job(spark)
     tuning = training.tune()
     passes_of_separate_fits = 2 * 3 * sum(candidate.max_depth for candidate in CANDIDATES)
-    assert last_job() - before < passes_of_separate_fits / 3
+    assert last_job(spark) - before < passes_of_separate_fits / 3
     for candidate in (CANDIDATES[0], CANDIDATES[-1]):
         expected = fmean(side_by_side(spark, partial(error_of_own_fit, training, candidate), range(3)))
         assert tuning.errors[candidate] == pytest.approx(expected, rel=1e-12)
