@@ -168,7 +168,7 @@ class TrainingSet:
     def tune(self, candidates: Sequence[Candidate] = CANDIDATES) -> Tuning:
         """Cross validate the candidates and fit the best one on all examples.
 
-        Every level of a tree takes a pass over the examples, so all candidates and folds share their passes.
+        A tree takes several passes over the examples, so all candidates and folds share their passes.
         """
         folds = sorted(totals.fold for totals in self._folds)
         if len(folds) < 2:
@@ -198,7 +198,9 @@ class TrainingSet:
         tasks = min(cores * waves, self._count() // LEAST_EXAMPLES_PER_TASK)
         if tasks < 2:
             return indexed
-        return indexed.repartition(tasks, *indexed.columns).sortWithinPartitions("cases", *indexed.columns)
+        # Examples that may share all their bins meet in one task, to be merged. A key spans only 256 of each count.
+        alike = [F.shiftright(name, 8) if name in ("cases", LABEL) else name for name in (*FEATURES, LABEL)]
+        return indexed.repartition(tasks, *alike).sortWithinPartitions("cases", *indexed.columns)
 
     def _count(self, without_fold: int = -1) -> int:
         return sum(totals.examples for totals in self._folds if totals.fold != without_fold)

@@ -1,7 +1,8 @@
 """Cross validation of boosted regression trees, with all trials grown in the same passes over the examples.
 
-Each level of the trees is one Spark job, however many trials there are. Tasks sum their examples'
+Each upper level of the trees is one Spark job, however many trials there are. Tasks sum their examples'
 residuals by node and bin, the occupied bins are shuffled by node, and the driver gets the best splits.
+Once all nodes of a tree are small, the examples are shuffled by node, and one job grows all lower levels.
 Bins, gains and steps follow `GBTRegressor`, so the errors are those of the learner that is being tuned.
 """
 
@@ -11,11 +12,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, groupby, islice, pairwise
-from operator import attrgetter
+from itertools import groupby, pairwise, zip_longest
+from math import ceil
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,6 +36,13 @@ NODES_PER_GROUP = 256
 # So many examples fit the processor's cache while they are led down a tree.
 EXAMPLES_PER_BLOCK = 2**13
 
+# A node's examples meet in one task only below so many levels, and only if they weigh no more than this.
+LEAST_UPPER_LEVELS = 3
+MOST_NODE_WEIGHT = 2**20
+
+# Light nodes are shuffled together with their neighbours, up to about this weight.
+WEIGHT_PER_GROUP = 2**16
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -61,6 +71,11 @@ class _Block:
     weights: np.ndarray
     predicted: np.ndarray | None = None
 
+    @property
+    def targets(self) -> np.ndarray:
+        """What the next tree has to learn."""
+        return self.labels if self.predicted is None else 2 * (self.labels - self.predicted)
+
 
 class _Level(NamedTuple):
     """For each node of a level: the feature that splits it, a bit for each bin that goes right, and its two sides."""
@@ -69,6 +84,7 @@ class _Level(NamedTuple):
     right_bins: np.ndarray
     means: np.ndarray
     variances: np.ndarray
+    weights: np.ndarray
 
     @property
     def open_sides(self) -> np.ndarray:
@@ -88,7 +104,7 @@ def bin_edges(examples: DataFrame, count: int, max_bins: int) -> list[np.ndarray
 def errors_on_unseen(examples: DataFrame, trials: Sequence[Trial], rounds: int) -> list[float]:
     """Boost each trial for so many rounds, and return its mean absolute error on the fold that it did not see."""
     ship_library(examples.sparkSession)
-    rows = examples.select(*FEATURES, LABEL, "weight", "fold").rdd
+    rows = examples.select(*FEATURES, LABEL, "weight", "fold").mapInArrow(_packed, "values binary").rdd
     seen, unseen = (rows.mapPartitions(partial(_blocks, trials, in_fold)) for in_fold in (False, True))
     with ExitStack() as held:
         earlier = None
@@ -106,24 +122,62 @@ def errors_on_unseen(examples: DataFrame, trials: Sequence[Trial], rounds: int)
 
 def _grow_trees(blocks: RDD, trials: Sequence[Trial]) -> list[list[_Level]]:
     """One more tree for each trial."""
-    trees, nodes = [[] for _ in trials], dict.fromkeys(range(len(trials)), 1)
+    trees, nodes, light = [[] for _ in trials], dict.fromkeys(range(len(trials)), 1), {}
     while nodes:
         growing = blocks.context.broadcast({number: trees[number] for number in nodes})
         tasks = min(blocks.context.defaultParallelism, sum(nodes.values()) // (4 * NODES_PER_GROUP) + 1)
         try:
             sums = blocks.mapPartitionsWithIndex(partial(_sums_by_bin, trials, growing))
-            by_group = sums.groupByKey(tasks).map(partial(_best_splits, trials, growing))
+            by_group = sums.groupByKey(tasks).map(partial(_next_level, trials, growing))
             splits = by_group.collectAsMap()
             by_group.cleanShuffleDependencies()
         finally:
             growing.destroy()
         for number in list(nodes):
-            groups = (splits[number, first] for first in range(0, nodes.pop(number), NODES_PER_GROUP))
-            level = _Level(*map(np.concatenate, zip(*groups)))
+            level = _joined(splits[number, first] for first in range(0, nodes.pop(number), NODES_PER_GROUP))
             trees[number].append(level)
-            if len(trees[number]) < trials[number].max_depth and level.open_sides.any():
-                nodes[number] = int(level.open_sides.sum())
-    return trees
+            weights = level.weights[level.open_sides]
+            if len(trees[number]) >= trials[number].max_depth or not len(weights):
+                continue
+            if len(trees[number]) >= LEAST_UPPER_LEVELS and weights.max() <= MOST_NODE_WEIGHT:
+                light[number] = trees[number]
+            else:
+                nodes[number] = len(weights)
+    lower = _grow_lower_levels(blocks, trials, light) if light else {}
+    return [levels + lower.get(number, []) for number, levels in enumerate(trees)]
+
+
+def _grow_lower_levels(blocks: RDD, trials: Sequence[Trial], upper: dict[int, list[_Level]]) -> dict[int, list[_Level]]:
+    """The remaining levels of some trials' trees. Groups of nodes are dealt to the tasks, the heaviest first."""
+    weights = {}
+    for number, (*_, last) in upper.items():
+        for first, end in pairwise(_group_bounds(last)):
+            weights[number, first] = last.weights[last.open_sides][first:end].sum()
+    places = {group: place for place, group in enumerate(sorted(weights, key=weights.get, reverse=True))}
+    cores = blocks.context.defaultParallelism
+    tasks = min(len(places), cores * ceil(sum(weights.values()) / (cores * EXAMPLES_PER_BATCH)))
+    growing = blocks.context.broadcast(upper)
+    try:
+        examples = blocks.mapPartitionsWithIndex(partial(_examples_by_node, growing))
+        by_group = examples.groupByKey(tasks, places.get).map(partial(_subtrees, trials, growing))
+        subtrees = by_group.collectAsMap()
+        by_group.cleanShuffleDependencies()
+    finally:
+        growing.destroy()
+    return {
+        number: [_joined(filter(None, parts)) for parts in zip_longest(*map(subtrees.get, groups))]
+        for number, groups in groupby(sorted(subtrees), itemgetter(0))
+    }
+
+
+def _group_bounds(above: _Level) -> list[int]:
+    """The first node of each group below a level, and then the number of nodes."""
+    shares = above.weights[above.open_sides].cumsum() // WEIGHT_PER_GROUP
+    return [*np.unique(shares, return_index=True)[1].tolist(), len(shares)]
+
+
+def _joined(parts: Iterable[_Level]) -> _Level:
+    return _Level(*map(np.concatenate, zip(*parts)))
 
 
 def _even_edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
@@ -139,17 +193,54 @@ def _even_edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarra
     return np.array(edges)
 
 
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as the bytes of one matrix, so that no example becomes a Python object."""
+    for batch in batches:
+        values = np.column_stack([np.asarray(column, float) for column in batch.columns])
+        yield pa.RecordBatch.from_pydict({"values": [values.tobytes()]})
+
+
+def _unpacked(rows: Iterable[Row]) -> Iterator[np.ndarray]:
+    """Packed examples again as matrices, of about `EXAMPLES_PER_BATCH` rows."""
+    parts, count = [], 0
+    for (values,) in rows:
+        parts.append(np.frombuffer(values).reshape(-1, len(FEATURES) + 3))
+        count += len(parts[-1])
+        if count >= EXAMPLES_PER_BATCH:
+            yield np.concatenate(parts)
+            parts, count = [], 0
+    if parts:
+        yield np.concatenate(parts)
+
+
 def _blocks(trials: Sequence[Trial], in_fold: bool, rows: Iterable[Row]) -> Iterator[_Block]:
-    rows = iter(rows)
-    while (values := np.fromiter(chain.from_iterable(islice(rows, EXAMPLES_PER_BATCH)), float)).size:
-        values = values.reshape(-1, len(FEATURES) + 3)
+    for values in _unpacked(rows):
+        *columns, folds = map(_narrowed, values.T)
         for number, trial in enumerate(trials):
-            own = np.flatnonzero((values[:, -1] == trial.fold) == in_fold)
-            for start in range(0, len(own), EXAMPLES_PER_BLOCK):
-                *measures, country, labels, weights, _ = values[own[start : start + EXAMPLES_PER_BLOCK]].T
-                bins = [edges.searchsorted(measure) for edges, measure in zip(trial.edges, measures)]
-                bins += [country.astype(int) // unit % base for unit, base in trial.digits]
-                yield _Block(number, *map(_narrowed, (np.column_stack(bins), labels, weights)))
+            own = np.flatnonzero((folds == trial.fold) == in_fold)
+            *measures, country, labels, weights = (column.take(own) for column in columns)
+            bins = [edges.searchsorted(measure) for edges, measure in zip(trial.edges, measures)]
+            bins += [country.astype(int) // unit % base for unit, base in trial.digits]
+            arrays = np.column_stack([*map(_narrowed, bins)]), labels, weights
+            # An absolute error needs every label itself, so unseen examples stay apart.
+            arrays = arrays if in_fold else _merged(*arrays)
+            for start in range(0, len(arrays[0]), EXAMPLES_PER_BLOCK):
+                yield _Block(number, *(_narrowed(array[start : start + EXAMPLES_PER_BLOCK]) for array in arrays))
+
+
+def _merged(bins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Examples with equal bins as one, with their mean label and their whole weight, if that saves a block.
+
+    No split can part them, and under squared loss their differences change neither a gain nor a leaf.
+    """
+    order = np.lexsort(bins.T)
+    ordered = bins.take(order, axis=0)
+    starts = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1)))
+    if len(bins) - len(starts) < EXAMPLES_PER_BLOCK:
+        return bins, labels, weights
+    weights = weights.take(order).astype(float)
+    totals, sums = (np.add.reduceat(terms, starts) for terms in (weights, weights * labels.take(order)))
+    return ordered.take(starts, axis=0), sums / totals, totals
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
@@ -161,7 +252,7 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
 
 def _router(levels: Sequence[_Level]) -> Callable[[np.ndarray], np.ndarray]:
     """From examples' bins to the sides at which they end. Counted through all levels, node n has 2n and 2n + 1."""
-    tree = _Level(*map(np.concatenate, zip(*levels)))
+    tree = _joined(levels)
     goes_right = np.unpackbits(np.pad(tree.right_bins, ((0, 1), (0, 0))), axis=1)
     # An open side leads on to a node. Any other leads back to itself, by an added node that sends nothing right.
     leads_on = tree.open_sides.ravel()
@@ -179,6 +270,19 @@ def _router(levels: Sequence[_Level]) -> Callable[[np.ndarray], np.ndarray]:
     return sides
 
 
+def _node_finder(levels: Sequence[_Level]) -> Callable[[np.ndarray], np.ndarray]:
+    """From examples' bins to their nodes in the next level. Those that have reached a leaf get one after the last."""
+    if not levels:
+        return lambda bins: np.zeros(len(bins), int)
+    earlier_sides = np.zeros(sum(level.means.size for level in levels[:-1]), bool)
+    sides, node_of_side = _router(levels), _nodes_below(np.append(earlier_sides, levels[-1].open_sides))
+    return lambda bins: node_of_side.take(sides(bins))
+
+
+def _nodes_below(open_sides: np.ndarray) -> np.ndarray:
+    return np.where(open_sides, open_sides.cumsum() - 1, open_sides.sum())
+
+
 def _sums_by_bin(trials: Sequence[Trial], trees: Broadcast, partition: int, blocks: Iterable[_Block]) -> Iterator:
     """For each trial, group of nodes and feature: the occupied bins with their weight, sum and sum of squares."""
     for number, own_blocks in groupby(blocks, attrgetter("trial")):
@@ -197,14 +301,10 @@ def _sums_by_bin(trials: Sequence[Trial], trees: Broadcast, partition: int, bloc
 def _histograms(levels: Sequence[_Level], bin_counts: Sequence[int], blocks: Iterable[_Block]) -> list[tuple]:
     """Each feature's weights by node and bin, and likewise the residuals' sums and squares as one complex number."""
     count = int(levels[-1].open_sides.sum()) if levels else 1
-    if levels:
-        # Examples that have reached a leaf are summed in a node after the last, which is left out.
-        sides, node_of_side = _router(levels), np.full(sum(level.means.size for level in levels), count)
-        node_of_side[-levels[-1].means.size :][levels[-1].open_sides.ravel()] = np.arange(count)
+    find_nodes = _node_finder(levels)
     sums = [(np.zeros((count + 1, width)), np.zeros((count + 1, width), complex)) for width in bin_counts]
     for block in blocks:
-        nodes = node_of_side.take(sides(block.bins)) if levels else np.zeros(len(block.bins), int)
-        targets = block.labels if block.predicted is None else 2 * (block.labels - block.predicted)
+        nodes, targets = find_nodes(block.bins), block.targets
         weights, powers = block.weights.astype(float), np.empty(len(nodes), complex)
         powers.real = weights * targets
         powers.imag = powers.real * targets
@@ -215,8 +315,8 @@ def _histograms(levels: Sequence[_Level], bin_counts: Sequence[int], blocks: Ite
     return [(weight_sums[:-1], power_sums[:-1]) for weight_sums, power_sums in sums]
 
 
-def _best_splits(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tuple[tuple[int, int], _Level]:
-    """Split each node of a group where the variance falls most. Ties go to the first feature and bin."""
+def _next_level(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tuple[tuple[int, int], _Level]:
+    """The splits of a group of nodes, from every partition's sums for them."""
     (number, first), parts = group
     trial, levels = trials[number], trees.value[number]
     totals = _added_up(parts, first, trial.bin_counts)
@@ -225,9 +325,54 @@ def _best_splits(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tup
         mean, variance = above.means[above.open_sides][own], above.variances[above.open_sides][own]
     else:
         mean, variance = _moments(totals[0].cumsum(axis=2)[:, :1, -1])
+    return (number, first), _best_splits(trial, totals, mean, variance)
+
+
+def _examples_by_node(trees: Broadcast, partition: int, blocks: Iterable[_Block]) -> Iterator:
+    """For each trial and group of nodes: its examples' nodes, counted from its first, bins, targets and weights."""
+    for number, own_blocks in groupby(blocks, attrgetter("trial")):
+        if number not in trees.value:
+            continue
+        find_nodes, bounds = _node_finder(trees.value[number]), _group_bounds(trees.value[number][-1])
+        found = ((_narrowed(find_nodes(block.bins)), block.bins, block.targets, block.weights) for block in own_blocks)
+        nodes, *arrays = map(np.concatenate, zip(*found))
+        order = nodes.argsort(kind="stable")
+        for first, own in zip(bounds[:-1], np.split(order, nodes.take(order).searchsorted(bounds[1:]))):
+            if len(own):
+                examples = [nodes.take(own) - first, *(array.take(own, axis=0) for array in arrays)]
+                yield (number, first), (partition, examples)
+
+
+def _subtrees(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tuple[tuple[int, int], list[_Level]]:
+    """All levels from a group of nodes down, from their examples."""
+    (number, first), parts = group
+    trial, upper, levels = trials[number], trees.value[number], []
+    nodes, bins, targets, weights = map(np.concatenate, zip(*_in_order(parts)))
+    nodes, bins, weights, places = nodes.astype(int), bins.T.copy(), weights.astype(float), np.arange(len(nodes))
+    terms = weights, weights * targets, weights * targets * targets
+    above, own = upper[-1], slice(first, first + nodes.max() + 1)
+    mean, variance = above.means[above.open_sides][own], above.variances[above.open_sides][own]
+    while True:
+        count = len(mean)
+        totals = [_totals(nodes * width + row, terms, count + 1, width) for row, width in zip(bins, trial.bin_counts)]
+        spans = (slice(start, start + NODES_PER_GROUP) for start in range(0, count, NODES_PER_GROUP))
+        level = _joined(_best_splits(trial, [sums[:, at] for sums in totals], mean[at], variance[at]) for at in spans)
+        levels.append(level)
+        mean, variance = level.means[level.open_sides], level.variances[level.open_sides]
+        if len(upper) + len(levels) == trial.max_depth or not len(mean):
+            return (number, first), levels
+        # The node after the last keeps the examples that have reached a leaf.
+        goes_right = np.unpackbits(np.pad(level.right_bins, ((0, 1), (0, 0))), axis=1)
+        below = _nodes_below(np.append(level.open_sides, [False, False])).reshape(-1, 2)
+        deciding = bins.take(np.append(level.features * len(places), 0).take(nodes) + places)
+        nodes = np.where(goes_right, below[:, 1:], below[:, :1]).take(nodes * goes_right.shape[1] + deciding)
+
+
+def _best_splits(trial: Trial, totals: Sequence[np.ndarray], mean: np.ndarray, variance: np.ndarray) -> _Level:
+    """Split each node where the variance falls most. Ties go to the first feature and bin."""
     count = len(mean)
     best, features = np.zeros(count), np.zeros(count, int)
-    means, variances = np.column_stack([mean, mean]), np.zeros((count, 2))
+    means, variances, weights = np.column_stack([mean, mean]), np.zeros((count, 2)), np.zeros((count, 2))
     goes_right = np.zeros((count, max(trial.bin_counts)), bool)
     for feature, sums in enumerate(totals if trial.max_depth else ()):
         sums, width = sums[:, :count], sums.shape[2]
@@ -235,7 +380,11 @@ def _best_splits(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tup
         if feature >= len(trial.edges):
             # Categories are cut in the order of their means, with those that the node lacks last.
             order = _moments(sums)[0].argsort(kind="stable")
-            sums = np.take_along_axis(sums, order[None], axis=2)
+            occupied = np.arange(np.count_nonzero(sums[0], axis=1).max())
+            sums = np.take_along_axis(sums, order[None, :, occupied], axis=2)
+        else:
+            occupied = np.flatnonzero(sums[0].any(axis=0))
+            sums = sums.take(occupied, axis=2)
         left = sums.cumsum(axis=2)
         right, weight = left[:, :, -1:] - left, left[0, :, -1:]
         left_variance, right_variance = _moments(left)[1], _moments(right)[1]
@@ -245,21 +394,30 @@ def _best_splits(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tup
         better = np.flatnonzero(gains.max(axis=1) > best)
         cut = gains[better].argmax(axis=1)
         best[better], features[better] = gains[better, cut], feature
-        goes_right[better[:, None], order[better]] = np.arange(width) > cut[:, None]
-        means[better], variances[better] = _moments(np.stack([left[:, better, cut], right[:, better, cut]], axis=2))
-    return (number, first), _Level(features, np.packbits(goes_right, axis=1), means, variances)
+        goes_right[better[:, None], order[better]] = np.arange(width) > occupied[cut, None]
+        sides = np.stack([left[:, better, cut], right[:, better, cut]], axis=2)
+        weights[better], (means[better], variances[better]) = sides[0], _moments(sides)
+    return _Level(features, np.packbits(goes_right, axis=1), means, variances, weights)
 
 
 def _added_up(parts: Iterable[tuple], first: int, bin_counts: Sequence[int]) -> list[np.ndarray]:
-    """Each feature's three sums by node and bin. Adding in a fixed order makes their rounding repeatable."""
+    """Each feature's three sums by node and bin."""
     totals = []
-    for width, found in zip(bin_counts, zip(*(group for _, group in sorted(parts, key=lambda part: part[0])))):
+    for width, found in zip(bin_counts, zip(*_in_order(parts))):
         cells, terms = (np.concatenate(arrays, axis=-1) for arrays in zip(*found))
-        sums = [np.bincount(cells - first * width, term, NODES_PER_GROUP * width) for term in terms]
-        totals.append(np.reshape(sums, (3, -1, width)))
+        totals.append(_totals(cells - first * width, terms, NODES_PER_GROUP, width))
     return totals
 
 
+def _in_order(parts: Iterable[tuple]) -> list:
+    """What the partitions sent. Adding it in a fixed order makes the rounding repeatable."""
+    return [part for _, part in sorted(parts, key=itemgetter(0))]
+
+
+def _totals(cells: np.ndarray, terms: Iterable[np.ndarray], count: int, width: int) -> np.ndarray:
+    return np.reshape([np.bincount(cells, term, count * width) for term in terms], (3, count, width))
+
+
 def _moments(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the variance."""
     weight, total, squares = sums

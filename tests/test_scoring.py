@@ -158,6 +158,44 @@ def test_a_trial_has_the_error_of_its_own_fit_however_its_examples_are_spread(sp
     assert errors == pytest.approx([error_of_own_fit(training, candidate, 0)], rel=1e-12)
 
 
+def trial_without_first_fold(training, candidate):
+    seen = training.examples.where("fold <> 0")
+    edges = validation.bin_edges(seen, seen.count(), candidate.max_bins)
+    return validation.Trial(0, candidate.max_depth, edges, CountryCoding(training.countries.count(), 210).digits())
+
+
+def test_levels_take_passes_of_their_own_only_while_a_node_is_heavy(spark, monkeypatch):
+    examples = (training := noisy_training_set(spark, 1500)).examples.repartition(3)
+    trials = [trial_without_first_fold(training, Candidate(depth)) for depth in (2, 15)]
+    monkeypatch.setattr(validation, "WEIGHT_PER_GROUP", 100, raising=False)
+    jobs, errors = [], []
+    for most in (10_000, 100, 0):
+        monkeypatch.setattr(validation, "MOST_NODE_WEIGHT", most, raising=False)
+        before = last_job(spark)
+        errors.append(validation.errors_on_unseen(examples, trials, rounds=1))
+        jobs.append(last_job(spark) - before)
+    assert errors[0] == errors[1] == errors[2]
+    assert jobs[0] < jobs[1] < 15 < jobs[2]
+
+
+def test_examples_with_equal_bins_are_learned_as_one_and_keep_the_error(spark, monkeypatch):
+    monkeypatch.setattr("loadbay.scoring.model.TREES", 2)
+    date = "1 AS rep_day", "int(id % 4) AS rep_month", "2022 AS rep_year"
+    counts = "int(id % 25) AS cases", "int(id % 25 * (id % 4 + 1) * 40 + id DIV 100) AS deaths"
+    reports = spark.range(0, 14_000, 1, 1).selectExpr("'Avalor' AS country_name", *date, *counts, "int(id % 3) AS fold")
+    training = TrainingSet(reports, small_frame(spark, [("Avalor", 0)], "country_name string, country_ml_index int"))
+    grow_trees, learned, candidate = validation._grow_trees, [], Candidate(max_depth=5)
+
+    def counting(blocks, trials):
+        learned.append(sum(len(block.labels) for block in blocks.collect()))
+        return grow_trees(blocks, trials)
+
+    monkeypatch.setattr(validation, "_grow_trees", counting)
+    errors = validation.errors_on_unseen(training.examples, [trial_without_first_fold(training, candidate)], rounds=2)
+    assert errors == pytest.approx([error_of_own_fit(training, candidate, 0)], rel=1e-12)
+    assert learned == [4 * 25, 4 * 25]
+
+
 def test_more_trees_never_raise_the_training_error(spark, reports_dir):
     steps = modelling.deaths_boosting_rounds(spark, reports_dir).orderBy("round_no").collect()
     assert [step.round_no for step in steps] == list(range(1, 11))
