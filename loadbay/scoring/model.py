@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from loadbay.errors import LoadbayError
 from loadbay.parallel import side_by_side
+from loadbay.scoring.ensemble import as_spark_model
 from loadbay.scoring.features import COUNTRY_INDEX, FEATURES, LABEL, MEASURES, MOST_CATEGORIES, with_country_index
 from loadbay.scoring.split import SEED, TRAINING_SHARE, with_draw
-from loadbay.scoring.validation import EXAMPLES_PER_BATCH, STEP_SIZE, Trial, bin_edges, errors_on_unseen
+from loadbay.scoring.validation import EXAMPLES_PER_BATCH, STEP_SIZE, Trial, bin_edges, boosted_trees, errors_on_unseen
 from loadbay.shared import Folder, pin
 
 TREES = 10
@@ -153,15 +154,7 @@ class TrainingSet:
 
     def fit(self, candidate: Candidate = CANDIDATES[0], without_fold: int = -1) -> DeathsModel:
         coding = self._coding(candidate, without_fold)
-        learner = GBTRegressor(
-            labelCol=LABEL,
-            weightCol="weight",
-            maxIter=TREES,
-            stepSize=STEP_SIZE,
-            maxDepth=candidate.max_depth,
-            maxBins=candidate.max_bins,
-            seed=SEED,
-        )
+        learner = GBTRegressor(**_settings(candidate))
         used = coding.with_features(self.examples.where(F.col("fold") != without_fold))
         return DeathsModel(learner.fit(used), self.countries, coding)
 
@@ -173,23 +166,29 @@ class TrainingSet:
         folds = sorted(totals.fold for totals in self._folds)
         if len(folds) < 2:
             raise LoadbayError("there are too few reports with known deaths for cross validation")
-
-        def as_trial(pair: tuple[Candidate, int]) -> Trial:
-            candidate, fold = pair
-            edges = bin_edges(self.examples.where(F.col("fold") != fold), self._count(fold), candidate.max_bins)
-            return Trial(fold, candidate.max_depth, edges, self._coding(candidate, fold).digits())
-
         pairs = list(product(candidates, folds))
-        trials = side_by_side(self.examples.sparkSession, as_trial, pairs)
+        trials = side_by_side(self.examples.sparkSession, lambda pair: self._trial(*pair), pairs)
         by_trial = dict(zip(pairs, errors_on_unseen(self._spread_examples(), trials, TREES)))
         errors = {candidate: fmean(by_trial[candidate, fold] for fold in folds) for candidate in candidates}
         best = min(candidates, key=lambda candidate: (errors[candidate], candidate))
-        return Tuning(errors, best, self.fit(best))
+        return Tuning(errors, best, self.refit(best))
+
+    def refit(self, candidate: Candidate) -> DeathsModel:
+        """Fit a candidate on all examples in the way of its trials. Unlike `fit`, that takes no pass for each level."""
+        trial = self._trial(candidate)
+        trees = boosted_trees(self._spread_examples(), trial, TREES)
+        model = as_spark_model(self.examples.sparkSession, trial, trees, _settings(candidate))
+        return DeathsModel(model, self.countries, self._coding(candidate, trial.fold))
 
     def error_of_mean(self) -> float:
         """The mean absolute error of always predicting the mean, which any useful model has to beat."""
         return _weighted_error(self.examples, F.lit(self.mean))
 
+    def _trial(self, candidate: Candidate, without_fold: int = -1) -> Trial:
+        seen = self.examples.where(F.col("fold") != without_fold)
+        edges = bin_edges(seen, self._count(without_fold), candidate.max_bins)
+        return Trial(without_fold, candidate.max_depth, edges, self._coding(candidate, without_fold).digits())
+
     def _spread_examples(self) -> DataFrame:
         """Stored examples are too compact for their files to occupy all cores. In order of cases, they share nodes."""
         indexed = self.examples.fillna(self._country_count, COUNTRY_INDEX)
@@ -219,5 +218,17 @@ class Tuning:
     model: DeathsModel
 
 
+def _settings(candidate: Candidate) -> dict[str, object]:
+    return {
+        "labelCol": LABEL,
+        "weightCol": "weight",
+        "maxIter": TREES,
+        "stepSize": STEP_SIZE,
+        "maxDepth": candidate.max_depth,
+        "maxBins": candidate.max_bins,
+        "seed": SEED,
+    }
+
+
 def _weighted_error(examples: DataFrame, prediction: Column) -> float:
     return examples.agg(F.sum(F.abs(prediction - F.col(LABEL)) * F.col("weight")) / F.sum("weight")).first()[0]

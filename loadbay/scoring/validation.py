@@ -9,7 +9,7 @@ Bins, gains and steps follow `GBTRegressor`, so the errors are those of the lear
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise, zip_longest
@@ -77,7 +77,7 @@ class _Block:
         return self.labels if self.predicted is None else 2 * (self.labels - self.predicted)
 
 
-class _Level(NamedTuple):
+class Level(NamedTuple):
     """For each node of a level: the feature that splits it, a bit for each bin that goes right, and its two sides."""
 
     features: np.ndarray
@@ -103,24 +103,38 @@ def bin_edges(examples: DataFrame, count: int, max_bins: int) -> list[np.ndarray
 
 def errors_on_unseen(examples: DataFrame, trials: Sequence[Trial], rounds: int) -> list[float]:
     """Boost each trial for so many rounds, and return its mean absolute error on the fold that it did not see."""
-    ship_library(examples.sparkSession)
-    rows = examples.select(*FEATURES, LABEL, "weight", "fold").mapInArrow(_packed, "values binary").rdd
-    seen, unseen = (rows.mapPartitions(partial(_blocks, trials, in_fold)) for in_fold in (False, True))
+    rows = _packed_rows(examples)
+    unseen = rows.mapPartitions(partial(_blocks, trials, True))
+    with _boosted(rows, trials, rounds) as by_round:
+        for trees in by_round:
+            unseen = unseen.mapPartitions(partial(_with_trees, trees))
+        totals = unseen.map(_absolute_error).reduceByKeyLocally(np.add)
+    return [float(np.divide(*totals[number])) for number in range(len(trials))]
+
+
+def boosted_trees(examples: DataFrame, trial: Trial, rounds: int) -> list[list[Level]]:
+    """Boost one trial for so many rounds, and return the levels of each round's tree."""
+    with _boosted(_packed_rows(examples), [trial], rounds) as by_round:
+        return [trees.value[0] for trees in by_round]
+
+
+@contextmanager
+def _boosted(rows: RDD, trials: Sequence[Trial], rounds: int) -> Iterator[list[Broadcast]]:
+    """For each round, the trees of all trials. The executors hold them until the block ends."""
+    seen, earlier, by_round = rows.mapPartitions(partial(_blocks, trials, False)), None, []
     with ExitStack() as held:
-        earlier = None
         for _ in range(rounds):
             held.callback(seen.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
             trees = rows.context.broadcast(_grow_trees(seen, trials))
             held.callback(trees.destroy)
+            by_round.append(trees)
             if earlier:
                 earlier.unpersist()
-            earlier = seen
-            seen, unseen = (blocks.mapPartitions(partial(_with_trees, trees)) for blocks in (seen, unseen))
-        totals = unseen.map(_absolute_error).reduceByKeyLocally(np.add)
-    return [float(np.divide(*totals[number])) for number in range(len(trials))]
+            earlier, seen = seen, seen.mapPartitions(partial(_with_trees, trees))
+        yield by_round
 
 
-def _grow_trees(blocks: RDD, trials: Sequence[Trial]) -> list[list[_Level]]:
+def _grow_trees(blocks: RDD, trials: Sequence[Trial]) -> list[list[Level]]:
     """One more tree for each trial."""
     trees, nodes, light = [[] for _ in trials], dict.fromkeys(range(len(trials)), 1), {}
     while nodes:
@@ -147,7 +161,7 @@ def _grow_trees(blocks: RDD, trials: Sequence[Trial]) -> list[list[_Level]]:
     return [levels + lower.get(number, []) for number, levels in enumerate(trees)]
 
 
-def _grow_lower_levels(blocks: RDD, trials: Sequence[Trial], upper: dict[int, list[_Level]]) -> dict[int, list[_Level]]:
+def _grow_lower_levels(blocks: RDD, trials: Sequence[Trial], upper: dict[int, list[Level]]) -> dict[int, list[Level]]:
     """The remaining levels of some trials' trees. Groups of nodes are dealt to the tasks, the heaviest first."""
     weights = {}
     for number, (*_, last) in upper.items():
@@ -170,14 +184,14 @@ def _grow_lower_levels(blocks: RDD, trials: Sequence[Trial], upper: dict[int, li
     }
 
 
-def _group_bounds(above: _Level) -> list[int]:
+def _group_bounds(above: Level) -> list[int]:
     """The first node of each group below a level, and then the number of nodes."""
     shares = above.weights[above.open_sides].cumsum() // WEIGHT_PER_GROUP
     return [*np.unique(shares, return_index=True)[1].tolist(), len(shares)]
 
 
-def _joined(parts: Iterable[_Level]) -> _Level:
-    return _Level(*map(np.concatenate, zip(*parts)))
+def _joined(parts: Iterable[Level]) -> Level:
+    return Level(*map(np.concatenate, zip(*parts)))
 
 
 def _even_edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
@@ -193,6 +207,11 @@ def _even_edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarra
     return np.array(edges)
 
 
+def _packed_rows(examples: DataFrame) -> RDD:
+    ship_library(examples.sparkSession)
+    return examples.select(*FEATURES, LABEL, "weight", "fold").mapInArrow(_packed, "values binary").rdd
+
+
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch as the bytes of one matrix, so that no example becomes a Python object."""
     for batch in batches:
@@ -250,7 +269,7 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
         return next((copy for copy in copies if np.array_equal(copy, values)), values)
 
 
-def _router(levels: Sequence[_Level]) -> Callable[[np.ndarray], np.ndarray]:
+def _router(levels: Sequence[Level]) -> Callable[[np.ndarray], np.ndarray]:
     """From examples' bins to the sides at which they end. Counted through all levels, node n has 2n and 2n + 1."""
     tree = _joined(levels)
     goes_right = np.unpackbits(np.pad(tree.right_bins, ((0, 1), (0, 0))), axis=1)
@@ -270,7 +289,7 @@ def _router(levels: Sequence[_Level]) -> Callable[[np.ndarray], np.ndarray]:
     return sides
 
 
-def _node_finder(levels: Sequence[_Level]) -> Callable[[np.ndarray], np.ndarray]:
+def _node_finder(levels: Sequence[Level]) -> Callable[[np.ndarray], np.ndarray]:
     """From examples' bins to their nodes in the next level. Those that have reached a leaf get one after the last."""
     if not levels:
         return lambda bins: np.zeros(len(bins), int)
@@ -298,7 +317,7 @@ def _sums_by_bin(trials: Sequence[Trial], trees: Broadcast, partition: int, bloc
             yield (number, place * NODES_PER_GROUP), (partition, group)
 
 
-def _histograms(levels: Sequence[_Level], bin_counts: Sequence[int], blocks: Iterable[_Block]) -> list[tuple]:
+def _histograms(levels: Sequence[Level], bin_counts: Sequence[int], blocks: Iterable[_Block]) -> list[tuple]:
     """Each feature's weights by node and bin, and likewise the residuals' sums and squares as one complex number."""
     count = int(levels[-1].open_sides.sum()) if levels else 1
     find_nodes = _node_finder(levels)
@@ -315,7 +334,7 @@ def _histograms(levels: Sequence[_Level], bin_counts: Sequence[int], blocks: Ite
     return [(weight_sums[:-1], power_sums[:-1]) for weight_sums, power_sums in sums]
 
 
-def _next_level(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tuple[tuple[int, int], _Level]:
+def _next_level(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tuple[tuple[int, int], Level]:
     """The splits of a group of nodes, from every partition's sums for them."""
     (number, first), parts = group
     trial, levels = trials[number], trees.value[number]
@@ -343,7 +362,7 @@ def _examples_by_node(trees: Broadcast, partition: int, blocks: Iterable[_Block]
                 yield (number, first), (partition, examples)
 
 
-def _subtrees(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tuple[tuple[int, int], list[_Level]]:
+def _subtrees(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tuple[tuple[int, int], list[Level]]:
     """All levels from a group of nodes down, from their examples."""
     (number, first), parts = group
     trial, upper, levels = trials[number], trees.value[number], []
@@ -368,7 +387,7 @@ def _subtrees(trials: Sequence[Trial], trees: Broadcast, group: tuple) -> tuple[
         nodes = np.where(goes_right, below[:, 1:], below[:, :1]).take(nodes * goes_right.shape[1] + deciding)
 
 
-def _best_splits(trial: Trial, totals: Sequence[np.ndarray], mean: np.ndarray, variance: np.ndarray) -> _Level:
+def _best_splits(trial: Trial, totals: Sequence[np.ndarray], mean: np.ndarray, variance: np.ndarray) -> Level:
     """Split each node where the variance falls most. Ties go to the first feature and bin."""
     count = len(mean)
     best, features = np.zeros(count), np.zeros(count, int)
@@ -397,7 +416,7 @@ def _best_splits(trial: Trial, totals: Sequence[np.ndarray], mean: np.ndarray, v
         goes_right[better[:, None], order[better]] = np.arange(width) > occupied[cut, None]
         sides = np.stack([left[:, better, cut], right[:, better, cut]], axis=2)
         weights[better], (means[better], variances[better]) = sides[0], _moments(sides)
-    return _Level(features, np.packbits(goes_right, axis=1), means, variances, weights)
+    return Level(features, np.packbits(goes_right, axis=1), means, variances, weights)
 
 
 def _added_up(parts: Iterable[tuple], first: int, bin_counts: Sequence[int]) -> list[np.ndarray]:

@@ -17,7 +17,7 @@ from loadbay.jobs import modelling, reporting
 from loadbay.jobs.workspace import source
 from loadbay.parallel import side_by_side
 from loadbay.scoring import features, validation
-from loadbay.scoring.model import CANDIDATES, Candidate, CountryCoding, TrainingSet, with_held_out
+from loadbay.scoring.model import CANDIDATES, Candidate, CountryCoding, DeathsModel, TrainingSet, with_held_out
 from loadbay.scoring.split import with_draw
 from tests import odd_tables
 from tests.helpers import assert_rows
@@ -196,6 +196,34 @@ def test_examples_with_equal_bins_are_learned_as_one_and_keep_the_error(spark, m
     assert learned == [4 * 25, 4 * 25]
 
 
+def test_the_best_candidate_is_refitted_in_few_passes_to_the_model_of_its_own_fit(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("loadbay.scoring.model.TREES", 3)
+    training, candidate, validated = noisy_training_set(spark, 1500), CANDIDATES[-1], []
+
+    def noting_the_end(*arguments):
+        errors = validation.errors_on_unseen(*arguments)
+        validated.append(last_job(spark))
+        return errors
+
+    monkeypatch.setattr("loadbay.scoring.model.errors_on_unseen", noting_the_end)
+    tuned = training.tune([candidate]).model
+    assert last_job(spark) - validated[0] < 2 * candidate.max_depth
+    tuned.save(str(tmp_path / "model"))
+    own, partly_unseen = training.fit(candidate), noisy_training_set(spark, 3000).examples
+    for model in (tuned, DeathsModel.load(spark, str(tmp_path / "model"))):
+        assert model.predict(partly_unseen).collect() == own.predict(partly_unseen).collect()
+        assert list(model.trees.featureImportances) == pytest.approx(list(own.trees.featureImportances))
+
+
+@pytest.mark.parametrize("reports", [1, 2])
+def test_a_refit_needs_no_more_examples_than_a_fit(spark, monkeypatch, reports):
+    monkeypatch.setattr("loadbay.scoring.model.TREES", 2)
+    training = noisy_training_set(spark, reports)
+    scored = training.refit(Candidate()).predict(training.examples).collect()
+    assert len(scored) == reports
+    assert all(row.prediction == row.deaths for row in scored)
+
+
 def test_more_trees_never_raise_the_training_error(spark, reports_dir):
     steps = modelling.deaths_boosting_rounds(spark, reports_dir).orderBy("round_no").collect()
     assert [step.round_no for step in steps] == list(range(1, 11))
